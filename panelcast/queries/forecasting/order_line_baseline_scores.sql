@@ -7,7 +7,7 @@ grid AS (SELECT p_type, unnest(range(1, 8)) AS age FROM (SELECT DISTINCT p_type
 sales AS (SELECT * FROM lineitem JOIN dated ON l_orderkey = o_orderkey JOIN part ON l_partkey = p_partkey),
 weekly AS (
     SELECT p_type, age,
-        CASE WHEN (SELECT max(age) FROM dated) >= 7 THEN coalesce(sum(nullif(l_quantity, 'NaN'::DOUBLE)), 0) END
+        CASE WHEN (SELECT max(age) FROM dated) >= 7 THEN coalesce(sum(if(isnan(l_quantity), NULL, l_quantity)), 0) END
             AS demand
     FROM grid LEFT JOIN sales USING (p_type, age)
     GROUP BY p_type, age

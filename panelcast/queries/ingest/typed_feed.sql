@@ -10,6 +10,6 @@ SELECT line_id, market_id, received_at, week AS sent_week,
             AND isfinite(try_cast(trim(box_orders) AS DOUBLE))
         THEN try_cast(trim(box_orders) AS DOUBLE) END AS box_orders,
     weekly_subscribers::DOUBLE AS weekly_subscribers,
-    nullif(fortnightly_subscribers, 'NaN'::DOUBLE) AS fortnightly_subscribers,
+    if(isnan(fortnightly_subscribers), NULL, fortnightly_subscribers) AS fortnightly_subscribers,
     is_marketing_week, holiday_week
 FROM demand_feed

@@ -1,7 +1,7 @@
 -- The history with NaN as null.
 SELECT market_id, week, box_type,
-    nullif(box_orders, 'NaN'::DOUBLE) AS box_orders,
-    nullif(weekly_subscribers, 'NaN'::DOUBLE) AS weekly_subscribers,
-    nullif(fortnightly_subscribers, 'NaN'::DOUBLE) AS fortnightly_subscribers,
+    if(isnan(box_orders), NULL, box_orders) AS box_orders,
+    if(isnan(weekly_subscribers), NULL, weekly_subscribers) AS weekly_subscribers,
+    if(isnan(fortnightly_subscribers), NULL, fortnightly_subscribers) AS fortnightly_subscribers,
     is_marketing_week, holiday_week
 FROM demand_history

@@ -1,7 +1,7 @@
 SELECT *
 FROM (
     SELECT line_id, market_id, week, box_type, box_orders, weekly_subscribers,
-        nullif(fortnightly_subscribers, 'NaN'::DOUBLE) AS fortnightly_subscribers, is_marketing_week, holiday_week
+        if(isnan(fortnightly_subscribers), NULL, fortnightly_subscribers) AS fortnightly_subscribers, is_marketing_week, holiday_week
     FROM demand_feed
 )
 QUALIFY row_number() OVER (

@@ -30,7 +30,7 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-ODD_CODES = [" padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "#hash", "null", "É", "É"]
+ODD_CODES = [" padded ", 'say "hi", ok', "two\nlines", "cr\r\nlf", "back\\", "#hash", "null", "É", "E\u0301"]
 ODD_CODES += ["Ａ", "\U0001f955", '"', '""', " ", "\ttab", "\r"]
 ODD_WEEKS = [None, "", "2022-02-30", "0000-01-03", "2022-3-7", " 2022-03-07", "2022-03-07\n", "20220307"]
 ODD_WEEKS += ["2022-03-07T00:00", "２０２２-03-07", "0001-01-01", "1582-10-10", "2022-03-09", "9999-01-04"]
@@ -204,14 +204,14 @@ HEADER = "week,box_type,box_orders,weekly_subscribers,fortnightly_subscribers,is
 UPLOADS = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     HEADER,
     f"{HEADER}\n2020-01-06,A,1O0,1O0,2.5,TRUE,0\n2020-01-06,A,1O0,1O0,2.5,TRUE,0\n",
-    f"﻿\r\n{HEADER}\r\n\r\n2020-01-13, A ,7\r\n,,,,,,\r\n \r\n2020-01-20,B,8,9,1e999, true,fAlSe,extra,cells",
+    f"\ufeff\r\n{HEADER}\r\n\r\n2020-01-13, A ,7\r\n,,,,,,\r\n \r\n2020-01-20,B,8,9,1e999, true,fAlSe,extra,cells",
     f'"note, first",{HEADER},"last ""one"""\n"x, ""y""","2020-01-06","say ""hi"", ok"," 84","",NaN,"1",yes,z\n',
     ",".join(reversed(HEADER.split(","))) + '\n1,false,3,2,1,"""",2020-02-30\n0,1,.5,5.,-3,"",2020-02-29\n',
-    f'{HEADER}\n2020-01-06,"{chr(34) * 20_000}",back\\,1,1,1,1\n2020-01-06,\U0001f955﻿,1,1,1,1,1\r',
+    f'{HEADER}\n2020-01-06,"{chr(34) * 20_000}",back\\,1,1,1,1\n2020-01-06,\U0001f955\ufeff,1,1,1,1,1\r',
     HEADER.replace("week,box", "Week,box") + "\n2020-01-06,A,1,1,1,1,1\n",
     HEADER.replace(",holiday_week", ", holiday_week").replace("box_orders,", "") + "\n2020-01-06,A,1,1,1,1\n",
 ]
