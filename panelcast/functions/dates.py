@@ -34,5 +34,5 @@ def yearly_wave(week_number: Column, wave: Callable[[float], float]) -> Column:
     makes mirrored weeks exactly equal, so that no tree can split them on floating-point noise.
     """
     angles = (math.tau * week / WEEKS_PER_YEAR for week in range(WEEKS_PER_YEAR))
-    values = ", ".join(f"{round(wave(angle), 14) + 0.0}D" for angle in angles)
+    values = ", ".join(f"{round(wave(angle), 13) + 0.0}D" for angle in angles)
     return F.get(F.expr(f"array({values})"), week_number % WEEKS_PER_YEAR)

@@ -14,6 +14,8 @@ ORDER_TYPOS = {"1O0": "100"}
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # Possessive quantifiers keep matching linear on pasted notes of thousands of characters.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
+# Nearly all cells look like this, and need no second reading to rule out an overflow.
+_SHORT_NUMBER = r"\A[0-9]{1,18}+(?:\.[0-9])?+\z"
 _TRUE = r"(?i)\A(?:true|1)\z"
 _FALSE = r"(?i)\A(?:false|0)\z"
 
@@ -35,8 +37,8 @@ def parse_date(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """The finite decimal number that the text spells, allowing outer spaces, a sign and an exponent."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    number = text.try_cast("double")
+    return F.when(text.rlike(_SHORT_NUMBER) | (text.rlike(_NUMBER) & (F.abs(number) < float("inf"))), number)
 
 
 def parse_orders(text: Column, typos: Mapping[str, str] = ORDER_TYPOS) -> Column:

@@ -12,19 +12,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows that NumPy works on at once: enough to outweigh its calls, few enough to stay in the CPU's cache.
-CHUNK_ROWS = 12_000
+CHUNK_ROWS = 20_000
 
 
-def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row per key, with its other columns in the array `rows`, in week order.
+def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Partition by key into a fixed number of tasks.
 
-    The key must be a series or a market's weekly table, whose rows are bounded by the calendar. The number
-    of partitions is fixed, because fitting is slow for its size and must not be coalesced into few tasks.
+    Adaptive execution sizes tasks by bytes, and would leave most cores idle while a small table is fitted.
+    Spark skips a repartitioning that an earlier window has already done, so call this before such a window.
     """
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(partitions, *key)
+
+
+def gather(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key, with its other columns in the array `rows`, in week order.
+
+    The key must be a series or a market's weekly table, whose rows are bounded by the calendar.
+    """
     row = F.struct("week", *(name for name in rows.columns if name not in (*key, "week")))
-    return rows.repartition(partitions, *key).groupBy(*key).agg(F.sort_array(F.collect_list(row)).alias("rows"))
+    return spread(rows, key).groupBy(*key).agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
 
 def as_matrix(array: str, fields: Sequence[str]) -> Column:

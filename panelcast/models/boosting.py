@@ -2,7 +2,7 @@
 
 A weekly series has a few hundred rows at most, so fitting models one by one would spend its time in
 the interpreter. Here the rows of a batch of models lie end to end, and each NumPy call advances all of
-them. Splits are exact. Residuals are summed as integers, so a model never depends on its neighbours.
+them. Every possible split is tried, and a model never depends on its neighbours in the batch.
 """
 
 from typing import NamedTuple
@@ -15,37 +15,30 @@ from panelcast.settings import Boosting
 # whose `feature` exceeds `threshold`. An unused leaf has an infinite threshold and takes none.
 LEAF = np.dtype([("parent", "u1"), ("feature", "<u2"), ("threshold", "<f8"), ("value", "<f8")])
 
-# Integer units of a model's largest initial residual; leaves room to sum millions of rows.
-_RESOLUTION = 2.0**40
 
-
-class _Nodes(NamedTuple):
-    """Leaves that may still split. `rows[f]` lists their rows leaf by leaf, each sorted by feature f."""
+class _Level(NamedTuple):
+    """The leaves that may still split, with their rows end to end, in one sorted order per feature."""
 
     model: np.ndarray
     leaf: np.ndarray
     size: np.ndarray
     rows: np.ndarray
+    ranks: np.ndarray
+    cut_weight: np.ndarray
 
 
-class _Cuts(NamedTuple):
-    """The positions in `_Nodes.rows` after which a cut leaves enough rows on both sides."""
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
 
-    node: np.ndarray
-    first_of_node: np.ndarray
-    position: np.ndarray
-    left_rows: np.ndarray
-    weight: np.ndarray
 
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """Each element's place in its own run, for runs of these sizes laid end to end."""
+    return np.arange(sizes.sum()) - _starts(sizes).repeat(sizes)
 
-def _starts(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
 
-
-def _owners(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For runs of these sizes laid end to end: each element's run, and its place in the run."""
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    return owner, np.arange(len(owner)) - _starts(sizes)[owner]
+def _pick(source: np.ndarray, indices: np.ndarray) -> np.ndarray:
+    """Index into the flattened source. Wrapping spares the bounds check, which costs half of the time."""
+    return source.take(indices, mode="wrap")
 
 
 def _blank_forests(models: int, trees: int, leaves: int) -> np.ndarray:
@@ -54,76 +47,100 @@ def _blank_forests(models: int, trees: int, leaves: int) -> np.ndarray:
     return forests
 
 
-def _cuts(x: np.ndarray, nodes: _Nodes, min_rows: int) -> _Cuts:
-    counts = nodes.size - 2 * min_rows + 1
-    node, place = _owners(counts)
-    left, size = place + min_rows, nodes.size[node]
-    position = _starts(nodes.size)[node] + left - 1
-    values = x.take(nodes.rows + np.arange(len(x))[:, None] * x.shape[1])
-    separates = (values[:, 1:] > values[:, :-1]).take(position, axis=1)
-    return _Cuts(node, _starts(counts), position, left, separates * (size / (left * (size - left))))
-
-
-def _best_cuts(units: np.ndarray, nodes: _Nodes, cuts: _Cuts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's greatest drop in squared error, with the feature and the cut that give it."""
-    sums = units.take(nodes.rows)
-    np.cumsum(sums, axis=1, out=sums)
-    through = sums[0, np.cumsum(nodes.size) - 1]
-    before = np.concatenate(([0], through[:-1]))
-    left_sums = sums.take(cuts.position, axis=1)
-    left_sums -= before[cuts.node]
-    gains = left_sums - cuts.left_rows * ((through - before) / nodes.size)[cuts.node]
-    gains *= gains
-    gains *= cuts.weight
-    per_cut = gains.max(axis=0)
-    best = np.maximum.reduceat(per_cut, cuts.first_of_node)
-    winners = np.flatnonzero(per_cut == best[cuts.node])
-    cut = winners[np.searchsorted(winners, cuts.first_of_node)]
-    return best, gains[:, cut].argmax(axis=0), cut
-
-
-def _grow(x: np.ndarray, units: np.ndarray, nodes: _Nodes, cuts: _Cuts, trees: np.ndarray, min_rows: int):
+def _cut_weights(sizes: np.ndarray, min_rows: int) -> np.ndarray:
+    """For a cut after each row: 1 / sqrt(rows left × rows right), or 0 if a side would be too small."""
+    left = _places(sizes) + 1.0
+    product = left * (sizes.repeat(sizes) - left)
+    least = (min_rows * (sizes - min_rows)).astype(float).repeat(sizes)
+    return (product >= least) / np.sqrt(np.maximum(product, least))
+
+
+def _best_cuts(residuals: np.ndarray, level: _Level) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each leaf's greatest drop in squared error, with the feature and the position of the cut.
+
+    Residuals are centred per leaf and turned into integers that sum to exactly zero. A single running sum
+    then starts afresh at every leaf, and its size at a cut tells how far the two sides' means lie apart.
+    """
+    sizes, starts = level.size, _starts(level.size)
+    centred = _pick(residuals, level.rows[0])
+    totals = np.add.reduceat(centred, starts)
+    centred -= (totals / sizes).repeat(sizes)
+    spread = np.add.reduceat(np.abs(centred), starts)
+    scale = 2.0**30 / np.where(spread > 1e-9 * np.abs(totals), spread, np.inf)
+    counted = (centred * scale.repeat(sizes)).astype(np.int32)
+    counted[starts] -= np.add.reduceat(counted, starts, dtype=np.int32)
+    units = np.empty(len(residuals), np.int32)
+    units[level.rows[0]] = counted
+
+    imbalance = _pick(units, level.rows)
+    np.abs(imbalance.cumsum(axis=1, out=imbalance), out=imbalance)
+    imbalance[:, :-1] *= level.ranks[:, :-1] != level.ranks[:, 1:]
+    merit = imbalance.max(axis=0) * level.cut_weight
+    best = np.maximum.reduceat(merit, starts)
+    winners = np.flatnonzero(merit == best.repeat(sizes))
+    position = winners[winners.searchsorted(starts)]
+    # Making integers moves each row by less than one unit, so a merit of up to 2 may be nothing but that.
+    gain = np.where(best > 2, sizes * (best * spread / 2.0**30) ** 2, 0.0)
+    return gain, imbalance[:, position].argmax(axis=0), position
+
+
+def _grow(x: np.ndarray, residuals: np.ndarray, level: _Level, trees: np.ndarray, min_rows: int) -> np.ndarray:
     """Grow one tree per model, level by level, into `trees`. Returns the leaf of every row."""
-    leaf_of_row = np.zeros(x.shape[1], np.intp)
+    leaf_of_row = np.zeros(len(residuals), np.uint8)
+    side = np.empty(len(residuals), np.int8)
     leaves_used = np.ones(len(trees), np.intp)
-    side = np.zeros(x.shape[1], np.int8)
     while True:
-        gain, feature, cut = _best_cuts(units, nodes, cuts)
-        position, left_size = cuts.position[cut], cuts.left_rows[cut]
-
-        # A gain within the error of counting in units is none. The greatest gains get the free leaves.
-        useful = np.flatnonzero(gain > nodes.size)
-        useful = useful[np.lexsort((-gain[useful], nodes.model[useful]))]
-        wanted = np.bincount(nodes.model[useful], minlength=len(trees))
-        new_leaf = np.zeros_like(nodes.leaf)
-        new_leaf[useful] = leaves_used[nodes.model[useful]] + _owners(wanted)[1]
+        gain, feature, position = _best_cuts(residuals, level)
+
+        # A model's free leaves go to its greatest gains.
+        useful = np.flatnonzero(gain)
+        useful = useful[np.lexsort((-gain[useful], level.model[useful]))]
+        wanted = np.bincount(level.model[useful], minlength=len(trees))
+        new_leaf = np.zeros_like(level.leaf)
+        new_leaf[useful] = leaves_used.repeat(wanted) + _places(wanted)
         leaves_used += wanted
         splits = (new_leaf > 0) & (new_leaf < trees.shape[1])
 
-        low, high = (x[feature, nodes.rows[feature, position + step]] for step in (0, 1))
+        low, high = (x[feature, level.rows[feature, position + step]] for step in (0, 1))
         middle = low / 2 + high / 2
-        made = nodes.model[splits], new_leaf[splits]
-        trees["parent"][made] = nodes.leaf[splits]
+        made = level.model[splits], new_leaf[splits]
+        trees["parent"][made] = level.leaf[splits]
         trees["feature"][made] = feature[splits]
         trees["threshold"][made] = np.where(middle < high, middle, low)[splits]
 
-        node = np.repeat(np.arange(len(gain)), nodes.size)
-        places = np.arange(len(node))
-        rows = nodes.rows.take((feature * len(node))[node] + places)
-        child = node + len(gain) * (places > np.where(splits, position, len(node))[node])
-        child_leaf = np.concatenate((nodes.leaf, new_leaf))
-        child_size = np.concatenate((left_size, nodes.size - left_size))
-        leaf_of_row[rows] = child_leaf[child]
+        # Each of these has a row of left children and a row of right ones.
+        left = position + 1 - _starts(level.size)
+        size = np.array([left, level.size - left])
+        leaf = np.array([level.leaf, np.where(splits, new_leaf, level.leaf)])
+        is_open = splits & (size >= 2 * min_rows)
 
-        is_open = np.concatenate((splits, splits)) & (child_size >= 2 * min_rows)
+        width = level.rows.shape[1]
+        by_child = _pick(level.rows, (feature * width).repeat(level.size) + np.arange(width))
+        leaf_of_row[by_child] = leaf.T.astype(np.uint8).repeat(size.T.ravel())
         if not is_open.any():
             return leaf_of_row
-        side[rows] = (is_open * np.repeat(np.int8([1, 2]), len(gain)))[child]
-        sides = side.take(nodes.rows)
-        halves = [nodes.rows.take(np.flatnonzero(sides == which)).reshape(len(x), -1) for which in (1, 2)]
-        child_model = np.concatenate((nodes.model, nodes.model))
-        nodes = _Nodes(child_model[is_open], child_leaf[is_open], child_size[is_open], np.hstack(halves))
-        cuts = _cuts(x, nodes, min_rows)
+        markers = np.int8([[1], [2]])
+        side[by_child] = (is_open * markers).T.repeat(size.T.ravel())
+        sides = _pick(side, level.rows)
+        kept = np.hstack([np.flatnonzero(sides == marker).reshape(len(x), -1) for marker in (1, 2)])
+        level = _Level(
+            level.model[is_open.nonzero()[1]],
+            leaf[is_open],
+            size[is_open],
+            _pick(level.rows, kept),
+            _pick(level.ranks, kept),
+            _cut_weights(size[is_open], min_rows),
+        )
+
+
+def _roots(x: np.ndarray, sizes: np.ndarray, growing: np.ndarray, min_rows: int) -> _Level:
+    """The first level of every tree of the `growing` models. Features are sorted here, once."""
+    model = np.arange(len(sizes)).repeat(sizes)
+    rows = np.stack([np.lexsort((values, model))[growing[model]] for values in x])
+    ordered = np.take_along_axis(x, rows, axis=1)
+    ranks = (ordered != np.roll(ordered, 1, axis=1)).cumsum(axis=1, dtype=np.int32)
+    models = np.flatnonzero(growing)
+    return _Level(models, np.zeros_like(models), sizes[models], rows, ranks, _cut_weights(sizes[models], min_rows))
 
 
 def fit(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, shape: Boosting) -> tuple[list, np.ndarray]:
@@ -133,27 +150,21 @@ def fit(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, shape: Boosting) -> tup
     of `LEAF`, the label mean being part of the first tree, and the residual of every training row.
     """
     x = np.where(np.isnan(x), -np.inf, x)
-    model, starts = _owners(sizes)[0], _starts(sizes)
-    means = np.bincount(model, y) / sizes
-    residuals = y - means[model]
+    means = np.add.reduceat(y, _starts(sizes)) / sizes
+    residuals = y - means.repeat(sizes)
     leaves = np.clip(sizes // shape.min_leaf_rows, 1, shape.max_leaves)
     forests = _blank_forests(len(sizes), shape.trees, leaves.max())
 
-    largest = np.maximum.reduceat(np.abs(residuals), starts)
-    growing = (leaves > 1) & (largest > 0) & np.isfinite(largest)
+    growing = leaves > 1
     if growing.any():
-        unit = np.where(growing, largest / _RESOLUTION, np.inf)[model]
-        rows = np.stack([np.lexsort((values, model))[growing[model]] for values in x])
-        roots = _Nodes(np.flatnonzero(growing), np.zeros(growing.sum(), np.intp), sizes[growing], rows)
-        root_cuts = _cuts(x, roots, shape.min_leaf_rows)
-        rate = np.repeat(growing * shape.learning_rate, leaves.max())
+        roots = _roots(x, sizes, growing, shape.min_leaf_rows)
+        first_slot = (np.arange(len(sizes)) * leaves.max()).repeat(sizes)
         for trees in forests.swapaxes(0, 1):
-            units = np.rint(residuals / unit).astype(np.int64)
-            slot = model * leaves.max() + _grow(x, units, roots, root_cuts, trees, shape.min_leaf_rows)
+            slot = first_slot + _grow(x, residuals, roots, trees, shape.min_leaf_rows)
             counts = np.bincount(slot, minlength=trees.size)
-            values = rate * np.bincount(slot, residuals, trees.size) / np.maximum(counts, 1)
-            trees["value"] = values.reshape(trees.shape)
-            residuals -= values[slot]
+            leaf_means = np.bincount(slot, residuals, trees.size) / np.maximum(counts, 1)
+            trees["value"][growing] = shape.learning_rate * leaf_means.reshape(trees.shape)[growing]
+            residuals -= _pick(trees["value"], slot)
 
     forests["value"][:, 0] += means[:, None]
     return [forest[:, :width] for forest, width in zip(forests, leaves)], residuals
@@ -164,11 +175,11 @@ def predict(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     stacked = _blank_forests(len(forests), *np.max([forest.shape for forest in forests], axis=0))
     for target, forest in zip(stacked, forests):
         target[: forest.shape[0], : forest.shape[1]] = forest
-    model, place = _owners(sizes)
+    models = np.arange(len(forests))
+    model, place = models.repeat(sizes), _places(sizes)
     padded = np.zeros((len(forests), len(x), sizes.max()))
     padded[model, :, place] = x.T
 
-    models = np.arange(len(forests))
     scores = np.zeros((len(forests), sizes.max()))
     for trees in stacked.swapaxes(0, 1):
         leaf = np.zeros(scores.shape, np.uint8)
@@ -177,7 +188,7 @@ def predict(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
             moves = padded[models, split["feature"]] > split["threshold"][:, None]
             moves &= leaf == split["parent"][:, None]
             np.maximum(leaf, moves * np.uint8(number), out=leaf)
-        scores += trees["value"].take(leaf + models[:, None] * trees.shape[1])
+        scores += _pick(trees["value"], leaf + models[:, None] * trees.shape[1])
     return scores[model, place]
 
 

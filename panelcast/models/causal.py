@@ -109,7 +109,7 @@ def _pool_within_markets(effects: DataFrame) -> DataFrame:
         (1 / precision).alias("market_variance"),
     )
     own = F.col("between") / (F.col("between") + variance)
-    return lookup(effects, markets, group, salts=4).withColumns(
+    return lookup(effects, markets, group, "left", salts=4).withColumns(
         {
             "effect": own * effect + (1 - own) * F.col("market_effect"),
             "variance": own * variance + (1 - own) * F.col("market_variance"),
@@ -125,7 +125,7 @@ def causal_uplift(panel: DataFrame, listed: DataFrame | None = None, settings: S
     """
     controls = _controls()
     weeks = only_listed(panel, listed).where(F.col("box_orders") >= 0).dropna(subset=FLAGS)
-    rows = weeks.withColumns(controls).select(*PANEL_KEY, "box_orders", *FLAGS, *controls)
+    rows = batches.spread(weeks, SERIES).withColumns(controls).select(*PANEL_KEY, "box_orders", *FLAGS, *controls)
     plain = uplift_table(weeks, settings).withColumnRenamed("uplift", "plain_uplift")
     effects = plain.join(_series_effects(rows, list(controls)), [*SERIES, "event_type"])
     pooled = _pool_within_markets(materialize(effects.withColumn("series_uplift", F.expm1("effect")), "effects"))

@@ -140,9 +140,9 @@ def rank_features(fitted: DataFrame, key: Sequence[str], features: Sequence[str]
         F.struct((-F.col("importances")[index]).alias("order"), F.lit(name).alias("feature"))
         for index, name in enumerate(features)
     )
-    ranked = fitted.where(F.col("train_rows").isNotNull()).select(
-        *key, "train_rows", F.posexplode(F.sort_array(F.array(*entries))).alias("position", "entry")
-    )
+    # Rows without a model explode to nothing. A filter would be pushed down and make Spark fit twice.
+    ranking = F.when(F.col("train_rows").isNotNull(), F.sort_array(F.array(*entries)))
+    ranked = fitted.select(*key, "train_rows", F.posexplode(ranking).alias("position", "entry"))
     return ranked.select(
         *key,
         "entry.feature",

@@ -79,7 +79,7 @@ def _examples(panel: DataFrame, settings: Settings) -> DataFrame:
     usable = levelled.withColumns({"noise": noise, **terms}).dropna(subset=["box_orders", "rolling_baseline", *FLAGS])
     starts = holdout_weeks(panel, MARKET, settings.horizon).select(*MARKET, F.array_min("holdout_weeks").alias("start"))
     split = split_label(F.col("week") >= F.col("start"))
-    return lookup(usable, starts, MARKET).select(
+    return lookup(usable, starts, MARKET, "left").select(
         *PANEL_KEY, split.alias("split"), "box_orders", "rolling_baseline", "noise", *terms
     )
 

@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.windows import all_weeks, by_week
-from panelcast.models import grouped
+from panelcast.models import batches, grouped
 from panelcast.operators import hierarchy, metrics
 from panelcast.operators.adjustment import apply_learned_uplift, uplift_table
+from panelcast.operators.features import with_features
 from panelcast.operators.holdout import is_test, is_train, tail_split
 from panelcast.operators.scoring import with_error_terms, with_rolling_baseline
 from panelcast.schema import FLAGS, MARKET, MARKET_WEEK, PANEL_KEY, SERIES, require_columns
@@ -40,8 +41,19 @@ def _training_label(column: str) -> Column:
     return F.when(is_train(), F.col(column))
 
 
+def features_for_fitting(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The features of a panel, partitioned so that fitting its series will use every core."""
+    return with_features(batches.spread(panel, SERIES), settings)
+
+
+def total_rows(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`total_model_input`, partitioned so that fitting its markets will use every core."""
+    weeks = batches.spread(hierarchy.unfilled_total_input(features, settings), MARKET)
+    return hierarchy.fill_and_split(weeks, MARKET, settings)
+
+
 def predict_totals(weeks: DataFrame, settings: Settings = DEFAULTS, key: Sequence[str] = MARKET) -> DataFrame:
-    """Fit each market's model to the training weeks of `total_model_input` and add `total_pred`."""
+    """Fit each market's model to the training weeks of `total_rows` and add `total_pred`."""
     label = _training_label("total_orders")
     return grouped.fit_and_apply(weeks, key, settings.total_features, label, "total_pred", settings.boosting)
 
@@ -145,7 +157,7 @@ def forecast(
     `keep` saves a table under a name and returns the saved copy; it is called once per stage.
     """
     require_columns(features.columns, [*settings.total_features, *settings.share_features], "the feature table")
-    weeks = _with_holdout_start(hierarchy.total_model_input(features, settings), MARKET)
+    weeks = _with_holdout_start(total_rows(features, settings), MARKET)
     totals = keep(predict_totals(weeks, settings), "total_stage")
     boxes = _predict_boxes(features, totals, listed, settings)
     adjusted = apply_learned_uplift(boxes, SERIES, settings, uplift_from_train).select(
@@ -165,7 +177,7 @@ def backtest(
     key = [*MARKET, "fold"]
     later_weeks = F.count("*").over(all_weeks(MARKET)) - F.row_number().over(by_week(MARKET))
     weeks = (
-        hierarchy.unfilled_total_input(features, settings)
+        batches.spread(hierarchy.unfilled_total_input(features, settings), MARKET)
         .withColumn("last_fold", F.least(F.floor(later_weeks / settings.horizon).cast("int"), F.lit(folds - 1)))
         .withColumn("fold", F.explode(F.sequence(F.lit(0), "last_fold")))
         .drop("last_fold")

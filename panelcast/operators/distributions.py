@@ -74,7 +74,7 @@ def event_box_plots(panel: DataFrame) -> DataFrame:
     known = by_event(panel).where(F.col("in_event").isNotNull())
     ranked = rank_values(value_counts(known, group, "box_orders"), group)
     boxes = ranked.groupBy(*group).agg(*quartiles())
-    return _box_plot(lookup(ranked.select(*group, "value", "n"), boxes, group, spread_by="value"), group)
+    return _box_plot(lookup(ranked.select(*group, "value", "n"), boxes, group, "left", spread_by="value"), group)
 
 
 def sample_drift(past: DataFrame, recent: DataFrame, columns: Sequence[str] = COUNTS) -> DataFrame:

@@ -56,7 +56,7 @@ def fill_and_split(weeks: DataFrame, key: list[str], settings: Settings) -> Data
 
 def with_shares(panel: DataFrame, weeks: DataFrame) -> DataFrame:
     """Add the columns of a weekly table that has `total_orders`, and each row's `box_share` of it."""
-    return lookup_weekly(panel, weeks).withColumn("box_share", F.try_divide("box_orders", "total_orders"))
+    return lookup_weekly(panel, weeks, how="left").withColumn("box_share", F.try_divide("box_orders", "total_orders"))
 
 
 def allocate_boxes(shares: DataFrame, totals: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ ALERT_MAPE = 25.0
 
 def errors_by_stage(scored: DataFrame, history: DataFrame) -> DataFrame:
     """Per run and market: the forecast's error, and what is left of it if one stage were perfect."""
-    totals = market_totals(history).where(F.col("total_orders") != 0)
     return (
-        with_shares(scored, totals)
+        with_shares(scored, market_totals(history))
+        .where(F.col("total_orders") != 0)
         .withColumn("with_true_share", F.col("issued_total") * F.col("box_share"))
         .withColumn("with_true_total", F.col("issued_share") * F.col("total_orders"))
         .groupBy(*RUN_MARKET)

@@ -37,11 +37,10 @@ def weekly_panel(
     products = parts.select(
         F.col("p_partkey").alias("l_partkey"), *(F.col(source).alias(name) for name, source in group.items())
     ).dropna(subset=list(group))
+    in_range = order_weeks(orders.where(F.col("o_orderdate") >= F.array_min(weeks)))
+    # Both joins lie directly on their shuffles, where adaptive execution splits a best-seller or a huge order.
     sales = (
-        lines.join(
-            order_weeks(orders).where(F.col("week") >= F.array_min(weeks)),
-            F.col("l_orderkey") == F.col("o_orderkey"),
-        )
+        lines.join(in_range, F.col("l_orderkey") == F.col("o_orderkey"))
         .join(products, "l_partkey")
         .groupBy("week", *group)
         .agg(

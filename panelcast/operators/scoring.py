@@ -32,7 +32,8 @@ def scored_rows(shares: DataFrame, totals: DataFrame, history: DataFrame, listed
     however many copies there are, and leaves the rows partitioned by series, as all later windows need them.
     """
     actuals = history.where(F.col("box_orders").isNotNull()).select(*PANEL_KEY, "box_orders", *FLAGS)
-    matched = box_forecasts(shares, totals).join(actuals, PANEL_KEY)
+    # The history compresses so well that its file size would let Spark broadcast millions of rows.
+    matched = box_forecasts(shares, totals).join(actuals.hint("merge"), PANEL_KEY)
     row = F.struct(*(name for name in matched.columns if name not in SERIES))
     series = matched.groupBy(*SERIES).agg(F.collect_set(row).alias("rows"))
     return only_listed(series, listed).select(*SERIES, F.inline("rows"))

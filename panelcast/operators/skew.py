@@ -31,7 +31,8 @@ def lookup(
     oversized partition further. The table may grow with the data, so broadcasting it is left to Spark's
     own size check. `how` is one of inner, left, left_semi and left_anti.
     """
-    salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), F.lit(salts)))
+    # A salt that cannot be null adds no inferred filter to `rows`, whose shuffles thus stay reusable.
+    salted = rows.withColumn(_SALT, F.coalesce(F.pmod(F.hash(spread_by), F.lit(salts)), F.lit(0)))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.statistics import correlation
 from panelcast.operators import cleaning, correlations, distributions, events, profiling, quality, trends
 from panelcast.schema import COUNTS, EVENT_FLAGS, FLAGS, MARKET, PANEL_COLUMNS
-from panelcast.settings import DEFAULT_RUN
 from panelcast.sources.exports import Export
 from panelcast.sources.runs import RunStore
 
+REPORT_RUN = "exploration"
 TEXT_COLUMNS = ["week", "box_type", "box_orders", *FLAGS]
 
 
@@ -35,10 +35,10 @@ def headline_figures(panel: DataFrame, weekly: DataFrame, effects: DataFrame) ->
     return figures.select(*dict.fromkeys([*MARKET, "n_rows", "n_weeks", *figures.columns]))
 
 
-def explore(export: Export, store: RunStore, run_name: str = DEFAULT_RUN) -> DataFrame:
+def explore(export: Export, store: RunStore, run_name: str = REPORT_RUN) -> DataFrame:
     """Print the export's first rows, publish the report's tables and return its `headlines`."""
     with store.begin(run_name) as draft:
-        raw = draft.keep(export.feed(), "raw")
+        raw = draft.keep(export.feed, "raw")
         typed = cleaning.type_demand(raw)
         draft.save(lambda: profiling.numeric_profile(typed, COUNTS), "numeric_profile")
         draft.save(profiling.text_profile(raw, TEXT_COLUMNS), "text_profile")
@@ -52,7 +52,8 @@ def explore(export: Export, store: RunStore, run_name: str = DEFAULT_RUN) -> Dat
         effects = draft.keep(events.effects_of_events(current), "effects")
         draft.save(effects, "event_effects")
 
-        weekly = draft.keep(trends.weekly_trends(trends.weekly_summary(cleaning.impute_weekly_median(current))), "weekly")
+        summary = trends.weekly_summary(cleaning.impute_weekly_median(current))
+        weekly = draft.keep(trends.weekly_trends(summary), "weekly")
         draft.save(headline_figures(current, weekly, effects), "headlines")
         draft.save(weekly, "subscriber_trends")
         draft.save(trends.decompose_subscribers(weekly), "subscriber_decomposition")

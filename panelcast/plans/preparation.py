@@ -19,20 +19,20 @@ class UnevenWeeksError(ValueError):
     """Some week does not hold one row per listed box type, and the job was asked to be strict."""
 
 
-def clean_panel(feed: DataFrame, listed: DataFrame | None, draft: RunDraft, strict: bool = False) -> DataFrame:
+def clean_panel(export: Export, draft: RunDraft, strict: bool = False) -> DataFrame:
     """The current, imputed rows of every market whose weeks all have as many rows as it lists box types.
 
     Other markets are left out whole, since an uneven week would distort their totals and shares; with
-    `strict` they fail the job instead. Without `listed`, a market lists every box type that it has sent.
+    `strict` they fail the job instead. Without a list, a market lists every box type that it has sent.
     Saves the tables `quarantine`, `integrity` and `rejected_markets`.
     """
-    typed = draft.keep(cleaning.type_demand(feed), "typed")
+    typed = draft.keep(cleaning.type_demand(export.feed), "typed")
     draft.save(cleaning.quarantined_rows(typed), "quarantine")
     draft.save(quality.integrity_findings(typed), "integrity")
 
     current = draft.keep(cleaning.current_rows(typed).select(*PANEL_COLUMNS), "current")
-    expected = current.select(*SERIES).distinct() if listed is None else listed
-    weeks = quality.weekly_structure(current, expected)
+    listed = current.select(*SERIES).distinct() if export.listed_boxes is None else export.listed_boxes
+    weeks = quality.weekly_structure(current, listed)
     faults = draft.keep(weeks.where(~F.col("week_ok")).drop("week_ok", "market_ok"), "faults")
     if strict and not faults.isEmpty():
         examples = first_rows(faults.select(*MARKET_WEEK), MARKET_WEEK).collect()
@@ -49,8 +49,7 @@ def prepare(
 ) -> DataFrame:
     """Publish an export's feature table and quality findings under `run_name`; return the saved features."""
     with store.begin(run_name) as draft:
-        panel = clean_panel(export.feed(), export.listed_boxes(), draft, strict)
-        draft.save(with_features(panel, settings), FEATURES_TABLE)
+        draft.save(with_features(clean_panel(export, draft, strict), settings), FEATURES_TABLE)
     return store.read(run_name, FEATURES_TABLE)
 
 

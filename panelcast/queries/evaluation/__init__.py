@@ -101,7 +101,8 @@ def residual_bands(spark: SparkSession, folder: str) -> DataFrame:
     """An 80 percent band around each adjusted holdout forecast, from its series' earlier errors."""
     adjusted = adjustment.apply_learned_uplift(_scored(spark, folder, with_holdout=True), RUN_SERIES)
     bands = intervals.with_residual_bands(adjusted, RUN_SERIES)
-    return bands.select(*RUN_PANEL_KEY, "box_orders", "adjusted_prediction", "n_residuals", "band_low", "band_high", "covered")
+    outcome = ["n_residuals", "band_low", "band_high", "covered"]
+    return bands.select(*RUN_PANEL_KEY, "box_orders", "adjusted_prediction", *outcome)
 
 
 def bootstrap_horizon_intervals(spark: SparkSession, folder: str) -> DataFrame:

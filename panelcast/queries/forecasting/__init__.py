@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.models import future, grouped, pooled, two_stage
-from panelcast.operators import baselines, hierarchy, order_lines, trends
-from panelcast.operators.features import with_features
+from panelcast.operators import baselines, order_lines, trends
 from panelcast.operators.holdout import is_test
 from panelcast.plans import forecasting, preparation
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, SERIES
@@ -51,14 +50,16 @@ def subscriber_projection(spark: SparkSession, folder: str) -> DataFrame:
     return trends.project_subscribers(trends.weekly_summary(Tables(spark, folder)["demand_history"]))
 
 
+def _features(spark: SparkSession, folder: str) -> DataFrame:
+    return two_stage.features_for_fitting(Tables(spark, folder)["demand_history"])
+
+
 def _fitted_totals(spark: SparkSession, folder: str) -> DataFrame:
-    features = with_features(Tables(spark, folder)["demand_history"])
-    return two_stage.predict_totals(hierarchy.total_model_input(features))
+    return two_stage.predict_totals(two_stage.total_rows(_features(spark, folder)))
 
 
 def _share_rows(spark: SparkSession, folder: str) -> DataFrame:
-    tables = Tables(spark, folder)
-    return two_stage.share_rows(with_features(tables["demand_history"]), tables["listed_boxes"])
+    return two_stage.share_rows(_features(spark, folder), Tables(spark, folder)["listed_boxes"])
 
 
 def total_demand_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,15 +108,13 @@ def forecast_batch_run(spark: SparkSession, folder: str) -> DataFrame:
 def model_development_run(spark: SparkSession, folder: str) -> DataFrame:
     """The model study on the latest snapshot; returns holdout accuracy before and after adjustment."""
     tables = Tables(spark, folder)
-    listed, store = tables["listed_boxes"], scratch_store(spark, "study")
-    run_name, features = preparation.latest_snapshot(store, stage_export(tables["demand_feed"], listed))
-    return forecasting.run_study(features, listed, store, f"{run_name}-study")
+    export = stage_export(tables["demand_feed"], tables["listed_boxes"])
+    return forecasting.study_latest(export, scratch_store(spark, "study"))
 
 
 def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's accuracy on three successive four-week holdouts, with both stages refitted for each."""
-    tables = Tables(spark, folder)
-    scores = two_stage.backtest(with_features(tables["demand_history"]), tables["listed_boxes"])
+    scores = two_stage.backtest(_features(spark, folder), Tables(spark, folder)["listed_boxes"])
     errors = ["rmse", "mae", "rmse_baseline", "mae_baseline"]
     return scores.select(*MARKET, "fold", "holdout_start", "n_rows", "mean_actual", *errors)
 
@@ -123,7 +122,7 @@ def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def next_weeks_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed box type's orders in the four weeks after the history, saved under the run's name."""
     tables, store = Tables(spark, folder), scratch_store(spark, "ahead")
-    features = with_features(tables["demand_history"])
+    features = _features(spark, folder)
     ahead = future.forecast_ahead(features, tables["listed_boxes"], tables["markets"], tables["event_calendar"])
     with store.begin(DEFAULT_RUN) as draft:
         draft.save(ahead, "next_weeks")

@@ -15,7 +15,7 @@ from panelcast.sources.tables import Tables
 def load_raw_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the feed, read from CSV files and typed; unreadable cells are null."""
     export = exports.stage_export(Tables(spark, folder)["demand_feed"])
-    return cleaning.type_demand(export.feed()).select("line_id", *PANEL_COLUMNS)
+    return cleaning.type_demand(export.feed).select("line_id", *PANEL_COLUMNS)
 
 
 def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""A Spark session set up for the library's jobs. Results do not depend on these options."""
+"""Spark sessions set up for the library's jobs. These options affect speed only, never results."""
 
 from collections.abc import Mapping
 
@@ -11,12 +11,32 @@ SESSION_OPTIONS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Splitting an oversized join partition is worth a further shuffle when one market dominates.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job runs many stages, and a stream the same ones for every batch; keep their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine stages are short, so what counts is their fixed cost and that they use every core.
+LOCAL_OPTIONS = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
+
+
+def build_session(options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on the cluster that spark-submit was given."""
+    return SparkSession.builder.appName("panelcast").config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
+
 
-def build_session(master: str | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("panelcast").config(map={**SESSION_OPTIONS, **(options or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, memory: str = "4g", options: Mapping[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine."""
+    sizing = {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.sql.shuffle.partitions": str(cores),
+    }
+    return build_session({**LOCAL_OPTIONS, **sizing, **(options or {})})

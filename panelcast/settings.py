@@ -1,6 +1,10 @@
 """Parameters of feature building, model fitting and evaluation."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 WEEKS_PER_YEAR = 52
 DEFAULT_RUN = "001"
@@ -80,5 +84,11 @@ class Settings:
         _require(self.horizon >= 1, "horizon must be at least 1")
         _require(bool(self.total_features and self.share_features), "both models need a feature")
 
+    @classmethod
+    def from_dict(cls, changes: Mapping[str, Any]) -> Settings:
+        """The defaults with some changed, as read from JSON: `{"horizon": 8, "boosting": {"trees": 50}}`."""
+        values = {name: tuple(value) if isinstance(value, list) else value for name, value in changes.items()}
+        return cls(**{**values, "boosting": Boosting(**values.get("boosting", {}))})
+
 
 DEFAULTS = Settings()

@@ -1,6 +1,7 @@
 """Headed CSV files. Text survives a round trip exactly, and columns are bound by name."""
 
 import csv
+import re
 from collections import defaultdict
 from functools import reduce
 from itertools import islice
@@ -61,6 +62,11 @@ def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], li
     return files
 
 
+def _literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark will not take for a pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or folder with a declared schema, whatever the order of columns in each file.
 
@@ -77,5 +83,6 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
             for index, name in enumerate(header)
         ]
         reader = spark.read.schema(StructType(fields)).options(**READ_OPTIONS)
-        scans.append(reader.csv(path if len(layouts) == 1 else [unquote(file) for file in files]).select(*declared.names))
+        paths = path if len(layouts) == 1 else [_literal_path(file) for file in files]
+        scans.append(reader.csv(paths).select(*declared.names))
     return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], declared)

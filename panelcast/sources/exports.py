@@ -5,6 +5,7 @@ market can instead give a plain file or folder with just the seven demand column
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ class Export:
     spark: SparkSession
     path: str
 
+    @cached_property
     def feed(self) -> DataFrame:
         """The raw demand lines. Those of a single market's plain files are numbered in file order."""
         folder = Folder(self.spark, self.path) / FEED_FOLDER
@@ -38,6 +40,7 @@ class Export:
             F.monotonically_increasing_id().alias("line_id"), F.lit(SOLE_MARKET).cast("bigint").alias("market_id"), "*"
         )
 
+    @cached_property
     def listed_boxes(self) -> DataFrame | None:
         """The box types that each market forecasts, if the export names them."""
         folder = Folder(self.spark, self.path) / LISTED_FOLDER

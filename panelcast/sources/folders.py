@@ -100,8 +100,12 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
-    """A fresh folder under `spark.checkpoint.dir`. Only a local session may leave that setting out."""
-    return Folder(spark, _shared_root(spark)) / f"{label}-{uuid.uuid4().hex}"
+    """A fresh folder under `spark.checkpoint.dir`. Only a local session may leave that setting out.
+
+    All of an application's folders lie in one that bears its id, which may be removed once it has ended.
+    """
+    application = Folder(spark, _shared_root(spark)) / f"panelcast-{spark.sparkContext.applicationId}"
+    return application / f"{label}-{uuid.uuid4().hex}"
 
 
 def materialize(table: DataFrame, label: str) -> DataFrame:

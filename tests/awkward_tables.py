@@ -96,7 +96,8 @@ def _feed(chance: random.Random) -> list[tuple]:
     def as_sent(row: tuple) -> tuple:
         market, week, code, orders, weekly, *rest = row
         count = None if orders is None else f"{orders:g}"
-        return market, week.isoformat(), code, count, None if weekly is None or math.isnan(weekly) else int(weekly), *rest
+        subscribers = None if weekly is None or math.isnan(weekly) else int(weekly)
+        return market, week.isoformat(), code, count, subscribers, *rest
 
     cells = []
     for week in range(HISTORY_WEEKS - 2, HISTORY_WEEKS + 50):

@@ -5,21 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from panelcast.session import build_session
+from panelcast.session import local_session
 from tests import awkward_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     options = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that anything which leans on the session's time zone fails.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = build_session("local[*]", options)
+    session = local_session(8, options=options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

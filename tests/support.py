@@ -1,23 +1,21 @@
 """Helpers for building tiny tables and comparing results."""
 
-import inspect
+import io
 import math
-from collections.abc import Callable, Iterable
-from contextlib import contextmanager
+from collections.abc import Iterable
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.queries import analysis, evaluation, features, forecasting, ingest, quality, streams
 from panelcast.queries.definitions import definition
 from panelcast.schema import PANEL_DDL
 from tests.awkward_tables import SCHEMAS, monday
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for topic in (ingest, quality, features, analysis, forecasting, evaluation, streams)
-    for name, function in inspect.getmembers(topic, inspect.isfunction)
-    if function.__module__ == topic.__name__ and not name.startswith("_")
+# As on a cluster, where no table is small enough to broadcast and groups span many partitions.
+CLUSTER_PLANS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -98,3 +96,24 @@ def session_options(spark: SparkSession, options: dict[str, str]):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def physical_plan(table: DataFrame) -> str:
+    """The text of a table's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain()
+    return text.getvalue()
+
+
+def final_plan(table: DataFrame) -> str:
+    """The plan that adaptive execution ended up running."""
+    table.collect()
+    return physical_plan(table).partition("== Initial Plan ==")[0]
+
+
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+def stop(*_):
+    raise Stop
