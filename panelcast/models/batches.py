@@ -1,7 +1,7 @@
 """Handing whole series to NumPy, many at a time.
 
 A series travels as one row of arrays. A task then receives thousands of series per Arrow batch, where
-a grouped map would pay for a call and a data frame each, and the rows keep their partitioning.
+a grouped map would pay for a call and a data frame each.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows that NumPy works on at once: enough to outweigh its calls, few enough to stay in the CPU's cache.
-CHUNK_ROWS = 20_000
+CHUNK_ROWS = 16_000
 
 
 def spread(rows: DataFrame, key: Sequence[str]) -> DataFrame:

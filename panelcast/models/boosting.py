@@ -138,7 +138,8 @@ def _roots(x: np.ndarray, sizes: np.ndarray, growing: np.ndarray, min_rows: int)
     model = np.arange(len(sizes)).repeat(sizes)
     rows = np.stack([np.lexsort((values, model))[growing[model]] for values in x])
     ordered = np.take_along_axis(x, rows, axis=1)
-    ranks = (ordered != np.roll(ordered, 1, axis=1)).cumsum(axis=1, dtype=np.int32)
+    # Ranks only tell a model's values apart, so they may wrap around in the smallest type that holds its rows.
+    ranks = (ordered != np.roll(ordered, 1, axis=1)).cumsum(axis=1, dtype=np.min_scalar_type(sizes.max()))
     models = np.flatnonzero(growing)
     return _Level(models, np.zeros_like(models), sizes[models], rows, ranks, _cut_weights(sizes[models], min_rows))
 

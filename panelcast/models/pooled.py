@@ -7,8 +7,7 @@ size. Forecasts are one week ahead, and no term holds the orders of the week tha
 
 import math
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -84,25 +83,36 @@ def _examples(panel: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
+def _least_squares(rows: DataFrame, terms: list[Column], label: Column) -> list[float]:
+    """The coefficients of `label` on `terms`. Spark sums the normal equations, one per term, in one pass.
+
+    A slight ridge keeps them solvable, and gives 0 to a term about which the rows say nothing.
+    """
+    sums = (
+        rows.select("*", F.posexplode(F.array(*terms)).alias("equation", "factor"))
+        .groupBy("equation")
+        .agg(F.array(*(F.sum(F.col("factor") * value) for value in (*terms, label))))
+    )
+    system = np.eye(len(terms), len(terms) + 1)
+    for equation, products in sums.collect():
+        system[equation] += products
+    return np.linalg.solve(system[:, :-1], system[:, -1]).tolist()
+
+
 def pooled_predictions(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Fit the model on all training rows and add `predicted_box_orders` to every usable row.
 
-    The fit is one pass that sums the normal equations. Spikes are capped in the label, so that they do not
-    drag the coefficients. Without any training row the forecast is the rolling baseline.
+    Spikes are capped in the label, so that they do not drag the coefficients. Without any training row the
+    forecast is the rolling baseline.
     """
     examples = materialize(_examples(panel, settings), "pooled-examples")
-    terms = [name for name in examples.columns if name.startswith(_TERM)]
+    names = [name for name in examples.columns if name.startswith(_TERM)]
+    terms = [F.lit(1.0), *(F.col(name).cast("double") for name in names)]
     distance = (F.col("box_orders") - F.col("rolling_baseline")) / F.col("noise")
     spread = F.col(f"{_TERM}highest_gap") - F.col(f"{_TERM}lowest_gap")
-    training = examples.where(is_train()).withColumn("label", _clip(distance, 4 + spread))
-
-    correction = F.lit(0.0)
-    if not training.isEmpty():
-        regression = LinearRegression(solver="normal", regParam=1e-4)
-        model = regression.fit(VectorAssembler(inputCols=terms, outputCol="features").transform(training))
-        weighted = (F.col(term).cast("double") * float(weight) for term, weight in zip(terms, model.coefficients))
-        correction = (model.intercept + add_up(weighted)) * F.col("noise")
-    return examples.withColumn("predicted_box_orders", F.col("rolling_baseline") + correction).drop(*terms)
+    weights = _least_squares(examples.where(is_train()), terms, _clip(distance, 4 + spread))
+    correction = F.col("noise") * add_up(term * weight for term, weight in zip(terms, weights))
+    return examples.withColumn("predicted_box_orders", F.col("rolling_baseline") + correction).drop(*names)
 
 
 def quantile_bands(predictions: DataFrame) -> DataFrame:

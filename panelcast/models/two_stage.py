@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.windows import all_weeks, by_week
 from panelcast.models import batches, grouped
 from panelcast.operators import hierarchy, metrics
-from panelcast.operators.adjustment import apply_learned_uplift, uplift_table
+from panelcast.operators.adjustment import uplift_table, with_adjusted, with_learned_uplift
 from panelcast.operators.features import with_features
 from panelcast.operators.holdout import is_test, is_train, tail_split
 from panelcast.operators.scoring import with_error_terms, with_rolling_baseline
@@ -89,19 +89,23 @@ def _with_holdout_start(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     return weeks.withColumn("holdout_start", F.min(F.when(is_test(), F.col("week"))).over(all_weeks(key)))
 
 
-def _predict_boxes(
+def _rows_to_forecast(
     features: DataFrame, totals: DataFrame, listed: DataFrame | None, settings: Settings, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The second stage, on top of predicted totals. `scope` names further columns that set models apart."""
-    key = [*SERIES, *scope]
+    """The `share_rows` that have orders, with their week's predicted total and their rolling baseline.
+
+    `scope` names columns of `totals` that set models apart. Windows belong here and not after the fit, which
+    would cost another shuffle: Spark forgets the partitioning of rows that have passed through Python.
+    """
     weeks = totals.select(*MARKET_WEEK, *scope, "split", "holdout_start", "total_orders", "total_pred")
     rows = share_rows(features, listed, settings, weeks).where(F.col("box_orders").isNotNull())
+    return with_rolling_baseline(batches.spread(rows, [*SERIES, *scope]), [*SERIES, *scope], settings)
+
+
+def _predict_boxes(rows: DataFrame, settings: Settings, key: Sequence[str] = SERIES) -> DataFrame:
     label = _training_label("box_share")
-    return (
-        grouped.fit_and_apply(rows, key, settings.share_features, label, "predicted_share", settings.boosting)
-        .withColumn("predicted_box_orders", F.col("predicted_share") * F.col("total_pred"))
-        .transform(with_rolling_baseline, key, settings)
-    )
+    shares = grouped.fit_and_apply(rows, key, settings.share_features, label, "predicted_share", settings.boosting)
+    return shares.withColumn("predicted_box_orders", F.col("predicted_share") * F.col("total_pred"))
 
 
 @dataclass(frozen=True)
@@ -134,7 +138,8 @@ class Forecast:
 
     def uplifts(self) -> DataFrame:
         """The uplifts that the adjusted forecasts use."""
-        return uplift_table(self.boxes, self.settings)
+        lessons = self.boxes.where(is_train()) if self.settings.uplift_from_train else self.boxes
+        return uplift_table(lessons, self.settings)
 
     def comparison(self) -> DataFrame:
         """Chart data: each series' actual, forecast, adjusted and baseline curves."""
@@ -150,7 +155,6 @@ def forecast(
     listed: DataFrame | None = None,
     settings: Settings = DEFAULTS,
     keep: Callable[[DataFrame, str], DataFrame] = materialize,
-    uplift_from_train: bool = False,
 ) -> Forecast:
     """Fit both stages on all but each market's last `horizon` weeks, score every week and adjust for events.
 
@@ -159,10 +163,9 @@ def forecast(
     require_columns(features.columns, [*settings.total_features, *settings.share_features], "the feature table")
     weeks = _with_holdout_start(total_rows(features, settings), MARKET)
     totals = keep(predict_totals(weeks, settings), "total_stage")
-    boxes = _predict_boxes(features, totals, listed, settings)
-    adjusted = apply_learned_uplift(boxes, SERIES, settings, uplift_from_train).select(
-        *PREDICTION_COLUMNS, *FLAGS, "holdout_start", "train_rows", "importances"
-    )
+    rows = _rows_to_forecast(features, totals, listed, settings)
+    boxes = _predict_boxes(with_learned_uplift(rows, SERIES, settings), settings)
+    adjusted = with_adjusted(boxes).select(*PREDICTION_COLUMNS, *FLAGS, "holdout_start", "train_rows", "importances")
     return Forecast(totals, keep(adjusted, "share_stage"), settings)
 
 
@@ -184,5 +187,6 @@ def backtest(
         .transform(hierarchy.fill_and_split, key, settings)
         .transform(_with_holdout_start, key)
     )
-    boxes = _predict_boxes(features, predict_totals(weeks, settings, key), listed, settings, ["fold"])
+    rows = _rows_to_forecast(features, predict_totals(weeks, settings, key), listed, settings, ["fold"])
+    boxes = _predict_boxes(rows, settings, [*SERIES, "fold"])
     return metrics.accuracy(boxes.where(is_test()), [*key, "holdout_start"])

@@ -30,18 +30,19 @@ def _is_supported(n_base: Column, n_event: Column, settings: Settings) -> Column
     return (n_base >= settings.min_base_rows) & (n_event >= settings.min_event_rows)
 
 
-def _with_adjusted(forecasts: DataFrame) -> DataFrame:
-    return forecasts.withColumn("adjusted_prediction", F.col("predicted_box_orders") * (1 + F.zeroifnull("uplift")))
-
-
-def _apply_by_priority(forecasts: DataFrame, uplifts: Mapping[str, str]) -> DataFrame:
-    """Adjust by the columns that `uplifts` names for each event, which are then dropped."""
+def _choose_by_priority(rows: DataFrame, uplifts: Mapping[str, str]) -> DataFrame:
+    """Replace the columns that `uplifts` names for each event by `applied_event` and its `uplift`."""
     ranked = [(event, F.when(_flag(event), F.col(uplifts[event]))) for event in reversed(EVENT_FLAGS)]
     chosen = {
         "applied_event": F.coalesce(*(F.when(uplift.isNotNull(), event) for event, uplift in ranked)),
         "uplift": F.coalesce(*(uplift for _, uplift in ranked)),
     }
-    return _with_adjusted(forecasts.withColumns(chosen).drop(*uplifts.values()))
+    return rows.withColumns(chosen).drop(*uplifts.values())
+
+
+def with_adjusted(forecasts: DataFrame) -> DataFrame:
+    """Add `adjusted_prediction`: the forecast scaled by the row's `uplift`, unchanged if that is null."""
+    return forecasts.withColumn("adjusted_prediction", F.col("predicted_box_orders") * (1 + F.zeroifnull("uplift")))
 
 
 def uplift_table(rows: DataFrame, settings: Settings = DEFAULTS, key: Sequence[str] = SERIES) -> DataFrame:
@@ -67,23 +68,23 @@ def apply_uplift_table(forecasts: DataFrame, uplifts: DataFrame, key: Sequence[s
     wide = uplifts.groupBy(*key).agg(
         *(F.max(F.when(F.col("event_type") == event, F.col("uplift"))).alias(name) for event, name in names.items())
     )
-    return _apply_by_priority(forecasts.join(wide, list(key), "left"), names)
-
+    return with_adjusted(_choose_by_priority(forecasts.join(wide, list(key), "left"), names))
 
-def apply_learned_uplift(
-    forecasts: DataFrame, key: Sequence[str] = SERIES, settings: Settings = DEFAULTS, train_only: bool = False
-) -> DataFrame:
-    """Learn `uplift_table` from the forecast rows themselves and apply it, in one pass over each series.
 
-    By default the holdout takes part in learning, which flatters its adjusted errors. `train_only` avoids that.
-    """
+def with_learned_uplift(rows: DataFrame, key: Sequence[str] = SERIES, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add `applied_event` and `uplift`, learned like `uplift_table` from the rows themselves, in one pass."""
     frame = all_weeks(key)
     learned = {}
     for event in EVENT_FLAGS:
-        in_event = F.when(is_train(), _flag(event)) if train_only else _flag(event)
+        in_event = F.when(is_train(), _flag(event)) if settings.uplift_from_train else _flag(event)
         n_base, n_event, uplift = _evidence(in_event, lambda aggregate: aggregate.over(frame))
         learned[f"{event}_uplift"] = F.when(_is_supported(n_base, n_event, settings), uplift)
-    return _apply_by_priority(forecasts.withColumns(learned), dict(zip(EVENT_FLAGS, learned)))
+    return _choose_by_priority(rows.withColumns(learned), dict(zip(EVENT_FLAGS, learned)))
+
+
+def apply_learned_uplift(forecasts: DataFrame, key: Sequence[str] = SERIES, settings: Settings = DEFAULTS) -> DataFrame:
+    """Adjust forecasts by `with_learned_uplift`."""
+    return with_adjusted(with_learned_uplift(forecasts, key, settings))
 
 
 def apply_overrides(forecasts: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -98,4 +99,4 @@ def apply_overrides(forecasts: DataFrame, overrides: DataFrame) -> DataFrame:
     )
     winner = F.greatest(*(F.when(_flag(event), F.col(f"{event}_entry")) for event in EVENT_FLAGS))
     matched = forecasts.join(latest, SERIES, "left").withColumn("winner", winner)
-    return _with_adjusted(matched.select(*forecasts.columns, "winner.*"))
+    return with_adjusted(matched.select(*forecasts.columns, "winner.*"))

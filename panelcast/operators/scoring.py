@@ -52,7 +52,7 @@ def with_run_holdout(scored: DataFrame, listed: DataFrame, settings: Settings =
         .agg(F.map_from_entries(F.collect_list(start)).alias("starts"))
     )
     return (
-        scored.join(lookup(listed, starts, MARKET), SERIES, "left")
+        scored.join(lookup(listed, starts, MARKET).dropDuplicates(SERIES), SERIES, "left")
         .withColumn("holdout_start", F.col("starts")[F.col("run_name")])
         .withColumn("split", split_label(F.col("week") >= F.col("holdout_start")))
         .drop("starts")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.models import intervals
 from panelcast.operators import adjustment, hierarchy, metrics, monitoring, scoring
 from panelcast.schema import RUN_PANEL_KEY, RUN_SERIES
+from panelcast.settings import Settings
 from panelcast.sources.folders import scratch_folder
 from panelcast.sources.runs import save_per_run
 from panelcast.sources.tables import Tables
@@ -58,7 +59,8 @@ def adjusted_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def adjustment_gain(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the event adjustment helps on the holdout when it may learn from training weeks only."""
     scored = _scored(spark, folder, with_holdout=True)
-    return metrics.gain_from_adjustment(adjustment.apply_learned_uplift(scored, RUN_SERIES, train_only=True))
+    adjusted = adjustment.apply_learned_uplift(scored, RUN_SERIES, Settings(uplift_from_train=True))
+    return metrics.gain_from_adjustment(adjusted)
 
 
 def forecast_comparison(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,6 @@ SELECT run_name, market_id, week, box_type, box_orders, is_marketing_week, holid
 FROM shares
 JOIN totals USING (run_name, market_id, week)
 JOIN {{typed_history}} USING (market_id, week, box_type)
-JOIN listed_boxes USING (market_id, box_type)
+SEMI JOIN listed_boxes USING (market_id, box_type)
 WHERE box_orders IS NOT NULL
 WINDOW earlier AS (PARTITION BY run_name, market_id, box_type ORDER BY week ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)

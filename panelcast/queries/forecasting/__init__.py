@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.models import future, grouped, pooled, two_stage
 from panelcast.operators import baselines, order_lines, trends
 from panelcast.operators.holdout import is_test
-from panelcast.plans import forecasting, preparation
+from panelcast.plans import forecasting
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, SERIES
 from panelcast.settings import DEFAULT_RUN, DEFAULTS
 from panelcast.sources.exports import stage_export

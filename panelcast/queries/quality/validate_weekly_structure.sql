@@ -1,6 +1,6 @@
 WITH weeks AS (
     SELECT market_id, week, count(*) AS n_rows, count(listed.box_type) AS n_listed
-    FROM {{current_demand}} LEFT JOIN listed_boxes listed USING (market_id, box_type)
+    FROM {{current_demand}} LEFT JOIN (SELECT DISTINCT * FROM listed_boxes) listed USING (market_id, box_type)
     GROUP BY ALL
 ),
 expected AS (SELECT market_id, count(*) AS n FROM listed_boxes GROUP BY ALL)

@@ -9,5 +9,7 @@ SELECT market_id, week, coalesce(n, 0) AS n_expected, count(listed.box_type) AS
     n_expected > 0 AND n_seen = n_expected AS is_complete,
     CASE WHEN is_complete THEN max(first_seen) FILTER (listed.box_type IS NOT NULL) END AS completed_on,
     (completed_on - week)::INTEGER AS days_to_complete
-FROM arrivals LEFT JOIN listed_boxes listed USING (market_id, box_type) LEFT JOIN expected USING (market_id)
+FROM arrivals
+LEFT JOIN (SELECT DISTINCT * FROM listed_boxes) listed USING (market_id, box_type)
+LEFT JOIN expected USING (market_id)
 GROUP BY market_id, week, n

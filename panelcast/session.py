@@ -19,7 +19,6 @@ SESSION_OPTIONS = {
 
 # On one machine stages are short, so what counts is their fixed cost and that they use every core.
 LOCAL_OPTIONS = {
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn1g",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -37,6 +36,7 @@ def local_session(cores: int, memory: str = "4g", options: Mapping[str, str] | N
     sizing = {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": f"-XX:+UseParallelGC -XX:MetaspaceSize=512m -Xms{memory}",
         "spark.sql.shuffle.partitions": str(cores),
     }
     return build_session({**LOCAL_OPTIONS, **sizing, **(options or {})})

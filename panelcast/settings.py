@@ -66,6 +66,8 @@ class Settings:
         share_features: Inputs of each series' share model.
         min_base_rows: Ordinary weeks that a series needs before its event uplift is estimated.
         min_event_rows: Event weeks that it needs for the same.
+        uplift_from_train: Learn uplifts from training weeks only. By default the holdout takes part,
+            which flatters its adjusted errors.
         boosting: Shape of the total and share models.
     """
 
@@ -76,6 +78,7 @@ class Settings:
     share_features: tuple[str, ...] = SHARE_FEATURES
     min_base_rows: int = 5
     min_event_rows: int = 2
+    uplift_from_train: bool = False
     boosting: Boosting = Boosting()
 
     def __post_init__(self) -> None:

@@ -169,6 +169,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     history = _history(chance)
     series = sorted({(market, code) for market, _, code, *_ in history})
+    listed = [(market, code) for market, code in series if code != "retired" and market != 9]
     totals, shares = _forecasts(chance, series)
     kinds = ["marketing", "marketing", "holiday", "holiday", "Marketing", None]
     tables = {
@@ -176,7 +177,7 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
         "demand_feed": _feed(chance),
         "demand_uploads": [(number, number % 3, "export.csv", text) for number, text in enumerate(UPLOADS)],
         "markets": [(1, "One", "north"), (2, "Two", "South"), (3, None, None), (4, "Four", "unknown"), (99, "", "")],
-        "listed_boxes": [pair for pair in series if pair[1] != "retired" and pair[0] != 9] + [(2, "unsold"), (99, "A")],
+        "listed_boxes": [*listed, (2, "unsold"), (99, "A"), (2, "A"), (6, "sale")],
         "total_forecasts": totals,
         "share_forecasts": shares,
         "uplift_overrides": [

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from panelcast import Settings
 from panelcast.operators import adjustment, hierarchy, metrics
 from panelcast.sources.tables import TABLE_SCHEMAS, Tables
 from tests.awkward_tables import monday
@@ -57,7 +58,8 @@ def test_uplifts_from_training_rows_ignore_the_holdout(spark):
     forecasts = panel_of(spark, series_rows([10] * 5 + [20, 20, 9000], marketing=(5, 6, 7))).withColumns(
         {"predicted_box_orders": F.lit(10.0), "split": F.when(F.col("week") == monday(7), "test").otherwise("train")}
     )
-    assert column(adjustment.apply_learned_uplift(forecasts, train_only=True), "adjusted_prediction")[-1] == 20
+    adjusted = adjustment.apply_learned_uplift(forecasts, settings=Settings(uplift_from_train=True))
+    assert column(adjusted, "adjusted_prediction")[-1] == 20
 
 
 def test_accuracy_figures(spark):

@@ -144,7 +144,7 @@ def test_coming_weeks_cover_the_listed_series_of_each_last_week(ahead, tables, a
     active = history[history.week == history.groupby("market_id").week.transform("max")][SERIES]
     planned = frame("calendar_event_flags", awkward).query("is_future")
     columns = [*PANEL_KEY, "planned_marketing", "planned_holiday"]
-    expected = active.merge(tables["listed_boxes"].toPandas()).merge(planned)
+    expected = active.merge(tables["listed_boxes"].distinct().toPandas()).merge(planned)
     assert_same_rows(ahead[columns].itertuples(index=False), expected[columns].itertuples(index=False))
 
     assert np.isfinite(ahead.total_pred).all()
