@@ -18,24 +18,23 @@ ERROR_PREFIXES = {"predicted_box_orders": "", "rolling_baseline": "baseline_", "
 
 
 def box_forecasts(shares: DataFrame, totals: DataFrame) -> DataFrame:
-    """`predicted_box_orders`, share times total, wherever both were issued. Copies of share rows stay."""
-    issued = lookup_weekly(
-        shares.where(F.col("issued_share").isNotNull()), totals.where(F.col("issued_total").isNotNull()), RUN_WEEK
-    )
+    """`predicted_box_orders`, share times total, wherever both were issued. Copies of a share count once."""
+    known_shares = shares.where(F.col("issued_share").isNotNull()).distinct()
+    issued = lookup_weekly(known_shares, totals.where(F.col("issued_total").isNotNull()), RUN_WEEK)
     return issued.withColumn("predicted_box_orders", F.col("issued_share") * F.col("issued_total"))
 
 
 def scored_rows(shares: DataFrame, totals: DataFrame, history: DataFrame, listed: DataFrame) -> DataFrame:
-    """The distinct box forecasts of listed series whose actual orders are known, with the week's flags.
+    """The box forecasts of listed series whose actual orders are known, with the week's flags.
 
-    Copies are removed by gathering each series' runs and weeks into a set. That happens before the shuffle,
-    however many copies there are, and leaves the rows partitioned by series, as all later windows need them.
+    The rows come partitioned by series, as all later windows need them.
     """
     actuals = history.where(F.col("box_orders").isNotNull()).select(*PANEL_KEY, "box_orders", *FLAGS)
     # The history compresses so well that its file size would let Spark broadcast millions of rows.
     matched = box_forecasts(shares, totals).join(actuals.hint("merge"), PANEL_KEY)
+    # Packed into an array, rows cannot be pruned differently for each reader, so all readers share one shuffle.
     row = F.struct(*(name for name in matched.columns if name not in SERIES))
-    series = matched.groupBy(*SERIES).agg(F.collect_set(row).alias("rows"))
+    series = matched.repartition(*SERIES).groupBy(*SERIES).agg(F.collect_list(row).alias("rows"))
     return only_listed(series, listed).select(*SERIES, F.inline("rows"))
 
 

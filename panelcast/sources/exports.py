@@ -50,7 +50,7 @@ class Export:
 def _over_all_cores(table: DataFrame) -> DataFrame:
     """Spread a scan that has fewer tasks than there are cores; a larger one is not shuffled."""
     cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, "line_id") if table.rdd.getNumPartitions() < cores else table
+    return table.repartition(cores) if table.rdd.getNumPartitions() < cores else table
 
 
 def stage_export(feed: DataFrame, listed: DataFrame | None = None) -> Export:

@@ -67,7 +67,7 @@ class ForecastAccuracy(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str, shares: DataFrame, totals: DataFrame):
         super().__init__(spark, path)
-        issued = box_forecasts(shares, totals).select(*RUN_PANEL_KEY, "predicted_box_orders").distinct()
+        issued = box_forecasts(shares, totals).select(*RUN_PANEL_KEY, "predicted_box_orders")
         self._issued = materialize(issued.sortWithinPartitions("week"), "issued")
         self.pairs = KeyedTable(
             spark,
@@ -125,10 +125,10 @@ class DemandAlerts(FeedJob):
         raised = (
             placed_rows(typed)
             .select("line_id", *PANEL_KEY, "box_orders")
+            .distinct()
             .join(self._norms, SERIES)
             .withColumn("z_score", F.try_divide(F.col("box_orders") - F.col("usual_mean"), "usual_std"))
             .where((distance > self._deviations) & (F.round(distance, 9) > self._deviations))
-            .distinct()
         )
         self.alerts.upsert(raised.join(self.alerts.read(), "line_id", "left_anti"))
 
