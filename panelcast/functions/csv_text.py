@@ -14,6 +14,11 @@ def lines_of(text: Column) -> Column:
     return F.array_remove(F.split(body, r"\r?\n"), "")
 
 
+def first_line_of(text: Column) -> Column:
+    """The first of `lines_of`, or empty text, found without splitting the rest."""
+    return F.regexp_extract(text, rf"\A{BYTE_ORDER_MARK}?+(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)", 1)
+
+
 def cells_of(line: Column) -> Column:
     """The cells of a line, with any enclosing quotes still on."""
     around_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CELL_AND_COMMA))

@@ -9,6 +9,7 @@ from panelcast.operators.events import by_event
 from panelcast.operators.quantiles import QUARTILES, quartiles, rank_values, value_counts
 from panelcast.operators.skew import lookup, number_rows, running_totals
 from panelcast.schema import COUNTS, MARKET, SERIES
+from panelcast.sources.folders import materialize
 
 # Values further than this many interquartile ranges from the box are outliers.
 WHISKER_REACH = 1.5
@@ -35,7 +36,8 @@ def series_summary(panel: DataFrame) -> DataFrame:
 def rank_by_volatility(summary: DataFrame) -> DataFrame:
     """Add `volatility_rank` to a `series_summary`: 1 for each market's most volatile box type."""
     order = [F.round("coeff_var", 9).desc_nulls_last(), "box_type"]
-    ranked = number_rows(summary, MARKET, order, "volatility_rank")
+    # Slicing samples its input first, which would otherwise summarise the whole panel a second time.
+    ranked = number_rows(materialize(summary, "summary"), MARKET, order, "volatility_rank")
     return ranked.withColumn("volatility_rank", F.col("volatility_rank").cast("int"))
 
 

@@ -1,6 +1,6 @@
 """Accuracy tables and chart data. They take any table of forecasts, fitted here or issued elsewhere."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -82,6 +82,25 @@ def gain_from_adjustment(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def rank_methods(forecasts: DataFrame, group: Sequence[str], methods: Mapping[str, str]) -> DataFrame:
+    """Per group and method: its errors on the rows that all methods forecast, and its rank by `mae`.
+
+    `methods` maps each method's name to its forecast column.
+    """
+    entries = (
+        F.struct(mae(column).alias("mae"), F.lit(method).alias("method"), rmse(column).alias("rmse"))
+        for method, column in methods.items()
+    )
+    return (
+        forecasts.dropna(subset=list(methods.values()))
+        .groupBy(*group)
+        .agg(F.count("*").alias("n_rows"), F.array(*entries).alias("entries"))
+        .select(*group, "n_rows", F.posexplode(F.sort_array("entries")).alias("position", "entry"))
+        .withColumn("method_rank", F.col("position") + 1)
+        .select(*group, "entry.method", "n_rows", "entry.rmse", "entry.mae", "method_rank")
+    )
+
+
 def comparison_curves(forecasts: DataFrame, key: Sequence[str]) -> DataFrame:
     """The long table behind a comparison chart: one row per forecast row and curve."""
     wide = forecasts.select(*key, "holdout_start", *(F.col(column).alias(curve) for curve, column in CURVES.items()))

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.accuracy import ERROR_TOLERANCE, error, mae
-from panelcast.functions.statistics import mean_across, plane_fit, relative_change
+from panelcast.functions.statistics import mean_across, plane_fit, relative_change, varies
 from panelcast.functions.windows import recent
 from panelcast.operators.hierarchy import market_totals, with_shares, with_territory
-from panelcast.operators.holdout import is_train
+from panelcast.operators.holdout import is_test, is_train
 from panelcast.operators.skew import lookup
-from panelcast.schema import EVENT_FLAGS, FLAGS, MARKET, RUN_MARKET, RUN_PANEL_KEY, RUN_SERIES, SERIES
+from panelcast.schema import EVENT_FLAGS, FLAGS, MARKET, RUN_MARKET, RUN_PANEL_KEY, RUN_SERIES, RUN_WEEK, SERIES
 from panelcast.settings import DEFAULTS, Settings
 
 ALERT_MAPE = 25.0
+DRIFT_SCORE = 3.0
 
 
 def errors_by_stage(scored: DataFrame, history: DataFrame) -> DataFrame:
@@ -98,6 +99,29 @@ def rolling_errors(scored: DataFrame, settings: Settings = DEFAULTS, alert_mape:
     )
 
 
+def error_drift(scored: DataFrame, threshold: float = DRIFT_SCORE) -> DataFrame:
+    """Per run and market: how far the mean weekly error in the holdout has moved from that of the weeks before.
+
+    A market's box types share their week's total and so err together; its weeks are therefore the observations.
+    `drift_score` is the move in standard errors, judged by the earlier weeks' spread. Needs the `split` column.
+    """
+    weeks = scored.groupBy(*RUN_WEEK, "split").agg(F.sum(error("predicted_box_orders")).alias("miss"))
+    before, recently = (F.when(chosen, F.col("miss")) for chosen in (is_train(), is_test()))
+    sampling = F.sqrt(F.try_divide(F.count("*"), F.count(before) * F.count(recently)))
+    score = F.try_divide(F.avg(recently) - F.avg(before), F.stddev_samp(before) * sampling)
+    return (
+        weeks.groupBy(*RUN_MARKET)
+        .agg(
+            F.count(before).alias("train_weeks"),
+            F.count(recently).alias("test_weeks"),
+            F.avg(before).alias("train_bias"),
+            F.avg(recently).alias("test_bias"),
+            F.when(varies(before), score).alias("drift_score"),
+        )
+        .withColumn("drifted", F.coalesce(F.abs("drift_score") > threshold, F.lit(False)))
+    )
+
+
 def compare_runs(scored: DataFrame) -> DataFrame:
     """Each series' error in a run and in its market's previous run, over the weeks that both cover."""
     in_market = Window.partitionBy(*MARKET).orderBy("run_name")

@@ -94,6 +94,11 @@ def rolling_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     return monitoring.rolling_errors(_scored(spark, folder))
 
 
+def residual_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a market's forecasts have begun to run too high or too low in its last four weeks."""
+    return monitoring.error_drift(_scored(spark, folder, with_holdout=True))
+
+
 def run_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """How each series' accuracy changed from one run to the next, on the weeks that both cover."""
     return monitoring.compare_runs(_scored(spark, folder))

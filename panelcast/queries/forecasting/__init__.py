@@ -119,6 +119,12 @@ def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(*MARKET, "fold", "holdout_start", "n_rows", "mean_actual", *errors)
 
 
+def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Which forecast to use in each market: two-stage, adjusted, pooled or the moving average."""
+    tables = Tables(spark, folder)
+    return forecasting.compare_models(tables["demand_history"], tables["listed_boxes"])
+
+
 def next_weeks_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed box type's orders in the four weeks after the history, saved under the run's name."""
     tables, store = Tables(spark, folder), scratch_store(spark, "ahead")

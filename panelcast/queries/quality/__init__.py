@@ -34,6 +34,11 @@ def repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     return quality.resent_keys(_typed_feed(spark, folder))
 
 
+def week_disagreements(spark: SparkSession, folder: str) -> DataFrame:
+    """The weeks whose current rows contradict each other on the market's subscribers or events."""
+    return quality.disagreements(cleaning.current_rows(_typed_feed(spark, folder)))
+
+
 def malformed_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows whose order count is not plain digits, with the number that cleaning makes of each."""
     return quality.malformed_orders(Tables(spark, folder)["demand_feed"])

@@ -4,10 +4,10 @@ import csv
 import re
 from collections import defaultdict
 from functools import reduce
-from itertools import islice
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.functions.csv_text import BYTE_ORDER_MARK
@@ -40,23 +40,25 @@ def write_csv(table: DataFrame, path: str) -> None:
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read files whose columns are known to be in the schema's order; a file that differs fails the job."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, enforceSchema=False).csv(path)
+    """Read back what `write_csv` saved. Unlike in raw input, a cell or header that does not fit fails the job."""
+    return spark.read.schema(schema).options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
 def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
     """The non-empty files under `path`, grouped by their header.
 
-    Tasks read just the first line of each file. No DataFrame operator stops a scan that early, hence the
-    RDD, and a session of its own gives each file one partition without changing the caller's settings.
+    This is a plain text scan, far cheaper than parsing. It runs in a session of its own that gives each file
+    one partition, so a partition's first line is a header and only that line leaves the task.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", _UNSPLIT)
     session.conf.set("spark.sql.files.openCostInBytes", _UNSPLIT)
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    lines = session.read.text(path).where("value != ''").selectExpr("_metadata.file_path", "value")
+    # The lower 33 bits of this id count the rows of a partition.
+    is_first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+    lines = session.read.text(path).select("_metadata.file_path", "value").where(F.col("value") != "")
     files = defaultdict(list)
-    for file, header in lines.rdd.mapPartitions(lambda rows: islice(rows, 1)).collect():
+    for file, header in lines.where(is_first).collect():
         names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
         files[tuple(names)].append(file)
     return files

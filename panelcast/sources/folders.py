@@ -54,6 +54,10 @@ class Folder:
         entries = self._files.listStatus(self._location)
         return sorted(entries[index].getPath().getName() for index in range(len(entries)))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._files.mkdirs(self._location)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.csv_text import cells_of, lines_of, unquoted
+from panelcast.functions.csv_text import cells_of, first_line_of, lines_of, unquoted
 from panelcast.functions.parsing import empty_to_null
 from panelcast.schema import DEMAND_COLUMNS
 
@@ -15,14 +15,14 @@ def read_upload_folder(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).select("_metadata.file_name", F.col("value").alias("csv_text"))
 
 
-def _header(lines: Column) -> Column:
-    names = F.transform(cells_of(F.get(lines, 0)), unquoted)
+def _header(text: Column) -> Column:
+    names = F.transform(cells_of(first_line_of(text)), unquoted)
     return F.coalesce(names, F.array().cast("array<string>"))
 
 
 def rejected_uploads(uploads: DataFrame, required: Sequence[str] = DEMAND_COLUMNS) -> DataFrame:
     """The files whose header lacks a required column, with the names of their `absent_columns`."""
-    absent = F.array_except(F.lit(list(required)), _header(lines_of(F.col("csv_text"))))
+    absent = F.array_except(F.lit(list(required)), _header(F.col("csv_text")))
     checked = uploads.withColumn("absent_columns", F.array_join(absent, ","))
     return checked.where(F.col("absent_columns") != "").drop("csv_text")
 
@@ -38,7 +38,7 @@ def uploaded_rows(uploads: DataFrame, required: Sequence[str] = DEMAND_COLUMNS)
     cells = (F.get("cells", F.col("places")[index]).alias(name) for index, name in enumerate(required))
     return (
         uploads.withColumn("lines", lines_of(F.col("csv_text")))
-        .withColumn("header", _header(F.col("lines")))
+        .withColumn("header", _header(F.col("csv_text")))
         .withColumn("places", places)
         .select(*file_columns, "places", F.explode(data_lines).alias("line"))
         .withColumn("cells", cells_of(F.col("line")))

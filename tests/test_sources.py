@@ -36,6 +36,12 @@ def test_values_survive_a_csv_round_trip(spark, tmp_path):
     assert set(csv_files.read_own_csv(spark, str(tmp_path / "table"), table.schema).collect()) == set(table.collect())
 
 
+def test_a_damaged_saved_table_fails_instead_of_losing_cells(spark, tmp_path):
+    (tmp_path / "part.csv").write_text("week,orders\n2024-06-10,1\n2024-06-1x,2\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        csv_files.read_own_csv(spark, str(tmp_path), "week date, orders double").collect()
+
+
 def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     (tmp_path / "plain.csv").write_text("key,text\n1,a\nbad,b\n")
     (tmp_path / "turned [copy] 100%.csv").write_bytes(b'\xef\xbb\xbf"text",other,key\r\nc,x,3\r\nd\r\ne,x,5,more\r\n')
@@ -136,6 +142,17 @@ def test_upserts_replace_rows_and_survive_compaction_and_a_stop(spark, tmp_path)
     assert len(table.superseded()) == 4
 
 
+def test_small_changes_are_compacted_without_rewriting_a_large_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR_DDL, ["key"], compact_after=2)
+    table.replace(spark.range(20_000).selectExpr("id as key", "md5(string(id)) as text"))
+    for key, text in ((1, "a"), (-1, "b"), (1, "c")):
+        table.upsert(pairs(spark, (key, text)))
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"000001-base", "000006-folded"}
+    assert len(table.superseded()) == 4
+    assert table.read().count() == 20_001
+    assert_same_rows(table.read().where("length(text) = 1"), [(1, "c"), (-1, "b")])
+
+
 def test_a_preferred_row_beats_a_later_one(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIR_DDL, ["key"], prefer=[F.desc("text")])
     for text in "bca":

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast import Boosting, Settings
-from panelcast.models import future, two_stage
+from panelcast.models import future, pooled, two_stage
 from panelcast.operators import metrics
 from panelcast.operators.features import with_features
 from panelcast.operators.holdout import holdout_weeks, is_test
+from panelcast.plans.forecasting import compare_models
 from panelcast.queries import forecasting
 from panelcast.schema import MARKET, PANEL_KEY, SERIES, MissingColumnsError
 from panelcast.sources.tables import Tables
@@ -128,6 +129,21 @@ def test_each_backtest_fold_equals_a_forecast_on_the_shortened_history(result, t
         assert_same_rows([row for row in folds if row.fold == fold], expected)
 
 
+def test_the_leaderboard_ranks_all_methods_on_the_same_rows(result, tables):
+    history, listed = tables["demand_history"], tables["listed_boxes"]
+    board = compare_models(history, listed, QUICK).toPandas().sort_values(["market_id", "method_rank"])
+    shared = pooled.pooled_predictions(history).toPandas().set_index(PANEL_KEY).predicted_box_orders.rename("pooled")
+    rows = result.boxes.where(is_test()).toPandas().join(shared, on=PANEL_KEY)
+    markets = rows.dropna(subset=["pooled", "rolling_baseline"]).groupby("market_id")
+    assert set(board.market_id) == set(markets.groups)
+    for market, common in markets:
+        ranking = board[board.market_id == market].set_index("method")
+        assert ranking.method_rank.tolist() == [1, 2, 3, 4] and ranking.mae.is_monotonic_increasing
+        assert set(ranking.n_rows) == {len(common)}
+        expected = [mean_error(common, "box_orders", column) for column in ("predicted_box_orders", "pooled")]
+        assert ranking.mae[["two_stage", "pooled"]].tolist() == pytest.approx(expected)
+
+
 def test_absent_features_are_named(tables):
     with pytest.raises(MissingColumnsError, match="is_event_week, week_cos"):
         two_stage.forecast(with_features(tables["demand_history"]).drop("is_event_week", "week_cos"))
