@@ -61,8 +61,12 @@ def to_lists(flat: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def chunks(sizes: np.ndarray) -> Iterator[slice]:
-    """Runs of whole series with about `CHUNK_ROWS` rows each."""
+    """Runs of whole series with about `CHUNK_ROWS` rows each.
+
+    An unusually long series runs alone, so that no others are padded to its length.
+    """
     ends = np.cumsum(sizes)
-    target = ends[-1] / max(1, round(ends[-1] / CHUNK_ROWS))
-    starts = np.unique((ends - sizes) // target, return_index=True)[1].tolist()
-    return map(slice, starts, [*starts[1:], len(sizes)])
+    run = (ends - sizes) // (ends[-1] / max(1, round(ends[-1] / CHUNK_ROWS)))
+    is_long = sizes > CHUNK_ROWS // 8
+    cuts = (1 + np.flatnonzero((run[1:] != run[:-1]) | is_long[1:] | is_long[:-1])).tolist()
+    return map(slice, [0, *cuts], [*cuts, len(sizes)])

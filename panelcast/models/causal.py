@@ -28,6 +28,8 @@ _ITERATIONS = 8
 _OUTLIER_DISTANCE = 2.5
 _MEDIAN_TO_DEVIATION = 1.4826
 _Z_95 = 1.96
+# A usual variance of effects between series. It only keeps one very steady series from deciding the mean.
+_USUAL_SPREAD = 0.1**2
 
 
 def _controls() -> dict[str, Column]:
@@ -46,23 +48,26 @@ def _regress(y: np.ndarray, x: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
 
     Each coefficient has a standard normal prior. That is far wider than any real effect, and keeps a fit
     defined when a column is constant or two columns coincide; the variance then shows that little is known.
+    No series is taken to be steadier than counting allows, however constant or sparse it has been.
     """
     present = np.arange(sizes.max()) < sizes[:, None]
     centres = np.add.reduceat(x, np.cumsum(sizes) - sizes, axis=1) / sizes
     orders, design = np.zeros(present.shape), np.zeros((*present.shape, len(x) + 1))
     orders[present] = y
     design[present] = np.vstack((np.ones(len(y)), x - np.repeat(centres, sizes, axis=1))).T
-    orders /= (orders.sum(axis=1) / sizes)[:, None]
+    counting_noise = sizes / orders.sum(axis=1)
+    orders *= counting_noise[:, None]
 
     columns = design.shape[2]
     coefficients = np.zeros((len(sizes), columns, 1))
     for _ in range(_ITERATIONS):
         fitted = np.exp(np.clip(design @ coefficients, -20, 20))[..., 0]
         distance = np.abs(orders - fitted) / np.sqrt(fitted)
-        typical = np.sort(np.where(present, distance, np.inf))[np.arange(len(sizes)), sizes // 2, None]
-        limit = _OUTLIER_DISTANCE * _MEDIAN_TO_DEVIATION * typical + 1e-9
+        typical = np.sort(np.where(present, distance, np.inf))[np.arange(len(sizes)), sizes // 2]
+        limit = _OUTLIER_DISTANCE * np.maximum(_MEDIAN_TO_DEVIATION * typical, np.sqrt(counting_noise))[:, None]
         weight = present * limit / np.maximum(distance, limit)
-        dispersion = ((weight * distance) ** 2).sum(axis=1) / np.maximum(sizes - columns, 1) + 1e-9
+        observed_noise = ((weight * distance) ** 2).sum(axis=1) / (sizes - columns)
+        dispersion = np.maximum(observed_noise, counting_noise) + 1e-9
         weighted = design.swapaxes(1, 2) * (weight / dispersion[:, None])[:, None]
         covariance = np.linalg.inv((weighted * fitted[:, None]) @ design + np.eye(columns))
         coefficients += np.clip(covariance @ (weighted @ (orders - fitted)[..., None] - coefficients), -1, 1)
@@ -96,17 +101,23 @@ def _series_effects(rows: DataFrame, controls: list[str]) -> DataFrame:
 
 
 def _pool_within_markets(effects: DataFrame) -> DataFrame:
-    """Draw each `effect` towards its market's mean (DerSimonian and Laird, 1986), and adjust its variance."""
+    """Draw each `effect` towards its market's mean, and adjust its `variance`.
+
+    How much the true effects differ between a market's series is estimated by the method of moments
+    (DerSimonian and Kacker, 2007): what is left of their scatter once their own noise is taken off.
+    """
     group = [*MARKET, "event_type"]
     effect, variance = F.col("effect"), F.col("variance")
-    precision = F.sum(1 / variance)
-    mean = F.sum(effect / variance) / precision
-    excess = F.sum(effect**2 / variance) - precision * mean**2 - (F.count("*") - 1)
-    between = F.try_divide(excess, precision - F.sum(1 / variance**2) / precision)
+    weight = 1 / (variance + _USUAL_SPREAD)
+    total = F.sum(weight)
+    mean, concentration = F.sum(weight * effect) / total, F.sum(weight**2) / total**2
+    noise_of_mean = F.sum(weight**2 * variance) / total**2
+    excess = F.sum(weight * (effect**2 - variance)) / total - mean**2 + noise_of_mean
+    between = F.when(F.count("*") > 1, F.greatest(F.try_divide(excess, 1 - concentration), F.lit(0.0))).otherwise(0.0)
     markets = effects.groupBy(*group).agg(
         mean.alias("market_effect"),
-        F.when(F.count("*") > 1, F.greatest(between, F.lit(0.0))).otherwise(0.0).alias("between"),
-        (1 / precision).alias("market_variance"),
+        between.alias("between"),
+        (noise_of_mean + between * concentration).alias("market_variance"),
     )
     own = F.col("between") / (F.col("between") + variance)
     return lookup(effects, markets, group, "left", salts=4).withColumns(

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import add_weeks
 from panelcast.functions.statistics import mean_across, std_across, sum_or_zero
 from panelcast.operators.cleaning import current_rows
+from panelcast.operators.incremental import touched_by
 from panelcast.plans.maintenance import Quarantine
 from panelcast.schema import MARKET_WEEK, MEASURES_DDL, PANEL_KEY, PANEL_KEY_DDL, SERIES
 from panelcast.settings import DEFAULTS, Settings
-from panelcast.sources.keyed_table import KeyedTable, touched_by
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import FeedJob
 
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from panelcast.functions.accuracy import mae, mape, rmse
 from panelcast.functions.dates import utc_date
 from panelcast.operators.cleaning import current_rows, placed_rows
+from panelcast.operators.incremental import touched_by
 from panelcast.operators.quality import listed_counts, mark_listed
 from panelcast.operators.scoring import box_forecasts
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, SERIES
 from panelcast.sources.folders import materialize
-from panelcast.sources.keyed_table import KeyedTable, touched_by
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import FeedJob
 
 MIN_NORM_WEEKS = 5

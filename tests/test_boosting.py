@@ -85,6 +85,10 @@ def test_chunks_cover_every_series_once(sizes):
     assert np.array_equal(np.concatenate([numbers[part] for part in batches.chunks(np.array(sizes))]), numbers)
 
 
+def test_a_very_long_series_gets_a_chunk_of_its_own():
+    assert list(batches.chunks(np.array([5, 5, 9000, 5]))) == [slice(0, 2), slice(2, 3), slice(3, 4)]
+
+
 def test_impossible_shapes_are_refused():
     with pytest.raises(ValueError, match="max_leaves"):
         Boosting(max_leaves=300)

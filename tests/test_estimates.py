@@ -15,7 +15,7 @@ from panelcast.queries.definitions import definition
 from panelcast.schema import PANEL_KEY, RUN_SERIES
 from panelcast.sources.tables import Tables
 from tests.awkward_tables import monday
-from tests.support import assert_same_rows, connect, defined_rows, panel_of
+from tests.support import assert_same_rows, connect, defined_rows, panel_of, series_rows
 
 USABLE_TEST_ROWS = f"""
     SELECT market_id, week, box_type, box_orders, avg(box_orders) OVER earlier
@@ -55,14 +55,14 @@ def test_bands_are_finite_and_in_order(spark, awkward):
         assert row.covered == (row.p10 <= row.box_orders <= row.p90)
 
 
-def confounded_series(random, market, code):
-    """Campaigns add 20% and holidays take 15%, but campaigns cluster in the high season and in later weeks."""
+def confounded_series(random, market, code, uplift=0.2, popularity=0.3):
+    """Campaigns add `uplift` and holidays take 15%, but campaigns cluster in the high season and in later weeks."""
     rows, subscribers = [], 500.0
     for week in range(130):
         season = math.sin(math.tau * monday(week).isocalendar().week / 52)
         subscribers *= random.normal(1.005, 0.02)
         marketing, holiday = random.random() < 0.05 + 0.5 * (season > 0) * week / 130, random.random() < 0.1
-        level = 0.3 * subscribers * math.exp(0.4 * season) * 1.2**marketing * 0.85**holiday
+        level = popularity * subscribers * math.exp(0.4 * season) * (1 + uplift) ** marketing * 0.85**holiday
         orders = (6.0 if random.random() < 0.01 else 1.0) * random.poisson(level)
         rows.append((market, monday(week), code, orders, subscribers, 1.0, marketing, holiday))
     return rows
@@ -79,6 +79,17 @@ def test_causal_uplift_sees_through_season_growth_and_spikes(spark):
     assert truth.between(table.uplift_low, table.uplift_high).mean() >= 0.85
 
 
+def test_pooling_keeps_real_differences_beside_a_constant_and_a_sparse_series(spark):
+    random = np.random.default_rng(6)
+    truth = pd.Series(np.linspace(0.1, 0.6, 8), index=list("ABCDEFGH"))
+    series = [confounded_series(random, 1, code, float(uplift)) for code, uplift in truth.items()]
+    panel = panel_of(spark, *series, series_rows([5] * 130, "flat", marketing=range(0, 130, 5)))
+    panel = panel.union(panel_of(spark, confounded_series(random, 1, "sparse", popularity=0.0003)))
+    found = causal.causal_uplift(panel).where("event_type = 'marketing'").toPandas().set_index("box_type")
+    assert (found.uplift[truth.index] - truth).abs().max() < 0.1
+    assert found.uplift_low["sparse"] < 0.2 < found.uplift_high["sparse"] < 1
+
+
 def test_causal_uplift_is_finite_on_awkward_series_and_can_adjust_forecasts(spark, awkward):
     uplifts = analysis.causal_event_uplift(spark, awkward)
     rows = uplifts.collect()

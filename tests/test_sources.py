@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.cleaning import type_demand
+from panelcast.operators.incremental import touched_by
 from panelcast.schema import MissingColumnsError
 from panelcast.sources import csv_files, exports, folders, uploads
-from panelcast.sources.keyed_table import KeyedTable, touched_by
+from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.runs import RunStore
 from panelcast.sources.tables import Tables
 from tests.awkward_tables import HEADER, ODD_CODES, UPLOADS
