@@ -2,12 +2,13 @@
 
 import argparse
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from panelcast.plans import exploration, forecasting, preparation
+from panelcast.plans import exploration, forecasting, maintenance, preparation
 from panelcast.queries.catalog import QUERIES
 from panelcast.session import build_session, local_session
 from panelcast.settings import DEFAULT_RUN, DEFAULTS, Settings
@@ -48,6 +49,12 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     forecasting.study_latest(Export(spark, args.input), RunStore(spark, args.output), args.settings).show()
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Upsert a CSV export into stored demand and feature tables, which start as the history."""
+    history = Tables(spark, args.tables)["demand_history"]
+    maintenance.update_stores(history, Export(spark, args.input), args.store, args.settings)
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the tables of a saved run, or print the first rows of one."""
     store = RunStore(spark, args.output)
@@ -71,8 +78,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job_type, needs = STREAM_JOBS[args.name]
     if needs and not args.tables:
         raise SystemExit(f"this job needs --tables, a folder with {' and '.join(needs)}")
-    job = job_type(spark, args.output, *(Tables(spark, args.tables)[name] for name in needs))
-    runner.start(job, args.landing, args.format, args.every).awaitTermination()
+    job = job_type(spark, args.store, *(Tables(spark, args.tables)[name] for name in needs))
+    runner.start(job, args.landing, args.format, args.every, args.batch_bytes).awaitTermination()
     job.result().show()
 
 
@@ -80,47 +87,58 @@ def _settings_file(path: str) -> Settings:
     return Settings.from_dict(json.loads(Path(path).read_text("utf-8")))
 
 
+# The arguments that several commands share.
+_ARGUMENTS = {
+    "input": {"help": "folder with demand_feed/ and listed_boxes/, or one market's CSV file"},
+    "output": {"help": "folder of saved runs"},
+    "store": {"help": "folder for the job's stored tables"},
+    "tables": {"help": "folder with one <name>.parquet per input table"},
+    "--run": {"default": DEFAULT_RUN, "help": "name of the run (default: %(default)s)"},
+    "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of changed settings"},
+    "--strict": {"action": "store_true", "help": "fail on an uneven week instead of rejecting its market"},
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="panelcast", description="Weekly demand forecasting on Apache Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine, not through spark-submit")
+    parser.add_argument("--memory", default="4g", help="memory of a local run (default: %(default)s)")
     commands = parser.add_subparsers(required=True)
 
-    def command(action) -> argparse.ArgumentParser:
+    def command(action, *shared: str) -> argparse.ArgumentParser:
         added = commands.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         added.set_defaults(action=action)
+        for name in shared:
+            added.add_argument(name, **_ARGUMENTS[name])
         return added
 
-    prepare, forecast, explore, study, show = map(command, (_prepare, _forecast, _explore, _study, _show))
-    for job in (prepare, forecast, explore, study):
-        job.add_argument("input", help="folder with demand_feed/ and listed_boxes/, or one market's CSV file")
-    for job in (prepare, forecast, explore, study, show):
-        job.add_argument("output", help="folder of saved runs")
-    for job in (prepare, forecast, show):
-        job.add_argument("--run", default=DEFAULT_RUN, help="name of the run (default: %(default)s)")
-    explore.add_argument("--run", default=exploration.REPORT_RUN, help="name of the report (default: %(default)s)")
-    for job in (prepare, forecast, study):
-        job.add_argument("--settings", type=_settings_file, default=DEFAULTS, help="JSON file of changed settings")
-    for job in (prepare, forecast):
-        job.add_argument("--strict", action="store_true", help="fail on an uneven week, do not just reject its market")
+    command(_prepare, "input", "output", "--run", "--settings", "--strict")
+    forecast = command(_forecast, "input", "output", "--run", "--settings", "--strict")
     forecast.add_argument("--resume", action="store_true", help="keep the finished steps of a stopped attempt")
-    show.add_argument("table", nargs="?")
+    command(_explore, "input", "output", "--run").set_defaults(run=exploration.REPORT_RUN)
+    command(_study, "input", "output", "--settings")
+    command(_update, "tables", "input", "store", "--settings")
+    command(_show, "output", "--run").add_argument("table", nargs="?")
 
     query = command(_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
-    query.add_argument("tables", help="folder with one <name>.parquet per input table")
+    query.add_argument("tables", **_ARGUMENTS["tables"])
     query.add_argument("--save", metavar="FOLDER", help="write the result as Parquet instead of printing it")
 
     stream = command(_stream)
     stream.add_argument("name", choices=STREAM_JOBS)
     stream.add_argument("landing", help="folder in which feed files land")
-    stream.add_argument("output", help="folder for the job's tables and progress")
-    stream.add_argument("--tables", help="folder with one <name>.parquet per input table")
+    stream.add_argument("store", **_ARGUMENTS["store"])
+    stream.add_argument("--tables", **_ARGUMENTS["tables"])
     stream.add_argument("--format", choices=["csv", "parquet"], default="csv")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, for instance with '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that the arguments name, in `spark` or else in a new session."""
     args = _parser().parse_args(arguments)
-    args.action(spark or (local_session(args.local) if args.local else build_session()), args)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("panelcast").setLevel(logging.INFO)
+    args.action(spark or (local_session(args.local, args.memory) if args.local else build_session()), args)

@@ -1,5 +1,7 @@
 """From a raw CSV export to a cleaned, validated and saved feature table."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from panelcast.settings import DEFAULT_RUN, DEFAULTS, Settings
 from panelcast.sources.exports import Export
 from panelcast.sources.runs import RunDraft, RunStore
 
+log = logging.getLogger(__name__)
+
 FEATURES_TABLE = "features"
 
 
@@ -34,10 +38,12 @@ def clean_panel(export: Export, draft: RunDraft, strict: bool = False) -> DataFr
     listed = current.select(*SERIES).distinct() if export.listed_boxes is None else export.listed_boxes
     weeks = quality.weekly_structure(current, listed)
     faults = draft.keep(weeks.where(~F.col("week_ok")).drop("week_ok", "market_ok"), "faults")
-    if strict and not faults.isEmpty():
-        examples = first_rows(faults.select(*MARKET_WEEK), MARKET_WEEK).collect()
+    if examples := first_rows(faults.select(*MARKET_WEEK), MARKET_WEEK).collect():
         named = ", ".join(f"{week} of market {market}" for market, week in examples)
-        raise UnevenWeeksError(f"weeks without one row per listed box type, such as {named}")
+        finding = f"weeks without one row per listed box type, such as {named}"
+        if strict:
+            raise UnevenWeeksError(finding)
+        log.warning("rejecting markets for %s", finding)
     draft.save(faults, "rejected_markets")
 
     rejected = faults.select(*MARKET).distinct()

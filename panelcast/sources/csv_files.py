@@ -12,13 +12,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from panelcast.functions.csv_text import BYTE_ORDER_MARK
 from panelcast.schema import require_columns
-from panelcast.sources.folders import MARK_SUCCESS
 
 _DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 WRITE_OPTIONS = {
     **_DIALECT,
-    **MARK_SUCCESS,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     # A cell may hold a line break, so a file is read by one task and must stay of moderate size.
     "maxRecordsPerFile": 2_000_000,

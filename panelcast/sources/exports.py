@@ -30,15 +30,19 @@ class Export:
     spark: SparkSession
     path: str
 
+    @cached_property
+    def has_line_ids(self) -> bool:
+        """Whether this is a feed of numbered lines from many markets, and not one market's plain files."""
+        return Folder(self.spark, self.path).holds(FEED_FOLDER)
+
     @cached_property
     def feed(self) -> DataFrame:
-        """The raw demand lines. Those of a single market's plain files are numbered in file order."""
-        folder = Folder(self.spark, self.path) / FEED_FOLDER
-        if folder.exists():
-            return read_csv(self.spark, folder.path, f"line_id bigint, market_id bigint, {_CELLS_DDL}")
-        return read_csv(self.spark, self.path, _CELLS_DDL).select(
-            F.monotonically_increasing_id().alias("line_id"), F.lit(SOLE_MARKET).cast("bigint").alias("market_id"), "*"
-        )
+        """The raw demand lines. A single market's are numbered down each file, so a later line corrects."""
+        if self.has_line_ids:
+            return read_csv(self.spark, f"{self.path}/{FEED_FOLDER}", f"line_id bigint, market_id bigint, {_CELLS_DDL}")
+        line_id, market_id = F.monotonically_increasing_id(), F.lit(SOLE_MARKET).cast("bigint")
+        lines = read_csv(self.spark, self.path, _CELLS_DDL)
+        return lines.select(line_id.alias("line_id"), market_id.alias("market_id"), "*")
 
     @cached_property
     def listed_boxes(self) -> DataFrame | None:

@@ -12,9 +12,6 @@ from functools import cache, cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-# Spark leaves this marker in a table's folder once every task's output is committed.
-SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -43,10 +40,6 @@ class Folder:
         """Whether the folder has an entry of this name."""
         return self._files.exists((self / name)._location)
 
-    def holds_table(self) -> bool:
-        """Whether Spark has finished writing a table here."""
-        return self.holds(SUCCESS_MARKER)
-
     def names(self) -> list[str]:
         """The names of the folder's entries in code point order; none if it does not exist."""
         if not self.exists():

@@ -11,8 +11,9 @@ any point leaves the previous result in place. Nothing is ever deleted.
 from __future__ import annotations
 
 import json
+import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from concurrent.futures import Future, ThreadPoolExecutor
 from itertools import count
 from typing import Literal
@@ -23,7 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.sources.csv_files import read_own_csv, write_csv
-from panelcast.sources.folders import MARK_SUCCESS, Folder, scratch_folder
+from panelcast.sources.folders import Folder, scratch_folder
+
+log = logging.getLogger(__name__)
 
 FileFormat = Literal["csv", "parquet"]
 TableSource = DataFrame | Callable[[], DataFrame]
@@ -34,7 +37,7 @@ _PUBLISHED = "_published.json"
 _PARALLEL_SAVES = 4
 
 
-def _read(attempt: Folder, entry: Mapping[str, str]) -> DataFrame:
+def _read(attempt: Folder, entry: dict) -> DataFrame:
     path, schema = (attempt / entry["folder"]).path, StructType.fromJson(entry["schema"])
     if entry["format"] == "csv":
         return read_own_csv(attempt.spark, path, schema)
@@ -120,11 +123,13 @@ class RunDraft:
             for save in self._pending:
                 save.result()
             self._folder.write_note(_PUBLISHED, json.dumps(self._entries, indent=1, sort_keys=True))
+            log.info("published %s", self._folder.path)
 
     def _write_once(self, source: TableSource, name: str, file_format: FileFormat) -> dict:
         """Write a table unless this attempt already has it. A half-written folder is passed over."""
         receipt = f"_{name}.json"
         if self._folder.holds(receipt):
+            log.info("keeping %s from before the stop", name)
             return json.loads(self._folder.read_note(receipt))
         folders = (f"{name}.{retry}" if retry else name for retry in count())
         folder = next(folder for folder in folders if not self._folder.holds(folder))
@@ -132,9 +137,10 @@ class RunDraft:
         if file_format == "csv":
             write_csv(table, (self._folder / folder).path)
         else:
-            table.write.options(**MARK_SUCCESS).parquet((self._folder / folder).path)
+            table.write.parquet((self._folder / folder).path)
         entry = {"folder": folder, "format": file_format, "schema": table.schema.jsonValue()}
         self._folder.write_note(receipt, json.dumps(entry))
+        log.info("saved %s", name)
         return entry
 
     def keep(self, source: TableSource, name: str) -> DataFrame:

@@ -171,6 +171,14 @@ def test_the_command_line_forecasts_a_single_markets_file(spark, tmp_path, capsy
     assert "adjusted_prediction" in capsys.readouterr().out
 
 
+def test_the_command_line_updates_both_stores_but_only_from_numbered_lines(spark, export, awkward, tmp_path):
+    cli.main(["update", awkward, export.path, str(tmp_path)], spark)
+    assert_matches_definition(DemandStore(spark, str(tmp_path)).read(), "merge_feed_into_history", awkward)
+    assert_matches_definition(FeatureStore(spark, str(tmp_path / "features")).read(), "refresh_features", awkward)
+    with pytest.raises(ValueError, match="no line numbers"):
+        cli.main(["update", awkward, f"{export.path}/demand_feed", str(tmp_path)], spark)
+
+
 def test_the_command_line_saves_a_query(spark, awkward, tmp_path):
     cli.main(["query", "holdout_periods", awkward, "--save", str(tmp_path / "weeks")], spark)
     assert_matches_definition(spark.read.parquet(str(tmp_path / "weeks")), "holdout_periods", awkward)
