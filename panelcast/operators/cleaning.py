@@ -62,11 +62,9 @@ def placed_rows(typed: DataFrame) -> DataFrame:
 
 def quarantined_rows(typed: DataFrame) -> DataFrame:
     """All other typed feed rows, with the week as it was sent and the reasons, joined by '+'."""
-    faults = (F.when(F.col(name).isNull(), reason) for name, reason in QUARANTINE_REASONS.items())
-    return (
-        typed.withColumn("reason", F.concat_ws("+", *faults))
-        .where(F.col("reason") != "")
-        .select("line_id", "market_id", "sent_week", "box_type", *MEASURES, "reason")
+    faults = [F.when(F.col(name).isNull(), reason) for name, reason in QUARANTINE_REASONS.items()]
+    return typed.where(F.coalesce(*faults).isNotNull()).select(
+        "line_id", "market_id", "sent_week", "box_type", *MEASURES, F.concat_ws("+", *faults).alias("reason")
     )
 
 

@@ -4,6 +4,7 @@ import csv
 import re
 from collections import defaultdict
 from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,12 @@ READ_OPTIONS = {
     "nullValue": "\x00null\x00",
 }
 
-_UNSPLIT = str(2**40)
+
+class _Layout(NamedTuple):
+    """How a file must be read."""
+
+    header: tuple[str, ...]
+    cells_span_lines: bool
 
 
 def write_csv(table: DataFrame, path: str) -> None:
@@ -42,23 +48,30 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> dict[tuple[str, ...], list[str]]:
-    """The non-empty files under `path`, grouped by their header.
-
-    This is a plain text scan, far cheaper than parsing. It runs in a session of its own that gives each file
-    one partition, so a partition's first line is a header and only that line leaves the task.
-    """
+def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
+    """The non-empty files under `path`, grouped by layout. This is a plain text scan, far cheaper than parsing."""
+    # In a session of its own, no two files share a partition, so a file's first line is its partition's first.
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", _UNSPLIT)
-    session.conf.set("spark.sql.files.openCostInBytes", _UNSPLIT)
+    session.conf.set("spark.sql.files.openCostInBytes", str(2**40))
     session.conf.unset("spark.sql.files.maxPartitionNum")
-    # The lower 33 bits of this id count the rows of a partition.
-    is_first = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-    lines = session.read.text(path).select("_metadata.file_path", "value").where(F.col("value") != "")
+    opens_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
+
+    line = F.col("value")
+    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
+    findings = (
+        session.read.text(path)
+        .select("_metadata.file_path", "_metadata.file_block_start", line)
+        .where(line != "")
+        .withColumn("header", F.when(opens_partition & (F.col("file_block_start") == 0), line))
+        .withColumn("quote_left_open", line.contains('"') & (quotes % 2 == 1))
+        .where(F.col("header").isNotNull() | F.col("quote_left_open"))
+        .groupBy("file_path")
+        .agg(F.max("header"), F.bool_or("quote_left_open"))
+    )
     files = defaultdict(list)
-    for file, header in lines.where(is_first).collect():
+    for file, header, quote_left_open in sorted(findings.collect()):
         names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
-        files[tuple(names)].append(file)
+        files[_Layout(tuple(names), quote_left_open)].append(file)
     return files
 
 
@@ -71,18 +84,18 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a file or folder with a declared schema, whatever the order of columns in each file.
 
     Other columns are ignored, and a cell that does not fit its type is null. Fails with the names of the
-    declared columns that a file lacks.
+    declared columns that a file lacks. Large files are split among tasks unless a cell holds a line break.
     """
     declared = StructType.fromDDL(schema)
-    layouts = _files_by_header(spark, path)
+    layouts = _files_by_layout(spark, path)
     scans = []
-    for header, files in layouts.items():
+    for (header, cells_span_lines), files in layouts.items():
         require_columns(header, declared.names, files[0])
         fields = [
             declared[name] if name in declared.names else StructField(f"_other_{index}", StringType())
             for index, name in enumerate(header)
         ]
-        reader = spark.read.schema(StructType(fields)).options(**READ_OPTIONS)
+        reader = spark.read.schema(StructType(fields)).options(**READ_OPTIONS).option("multiLine", cells_span_lines)
         paths = path if len(layouts) == 1 else [_literal_path(file) for file in files]
         scans.append(reader.csv(paths).select(*declared.names))
     return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], declared)

@@ -16,7 +16,7 @@ from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.runs import RunStore
 from panelcast.sources.tables import Tables
 from tests.awkward_tables import HEADER, ODD_CODES, UPLOADS
-from tests.support import Stop, assert_same_rows, defined_rows, stop
+from tests.support import Stop, assert_same_rows, defined_rows, session_options, stop
 
 PAIR_DDL = "key bigint, text string"
 
@@ -36,6 +36,10 @@ def test_values_survive_a_csv_round_trip(spark, tmp_path):
     csv_files.write_csv(table, str(tmp_path / "table"))
     assert set(csv_files.read_own_csv(spark, str(tmp_path / "table"), table.schema).collect()) == set(table.collect())
 
+    one_line_each = table.where(~F.col("a").rlike("[\r\n]") | F.col("a").isNull())
+    csv_files.write_csv(one_line_each, str(tmp_path / "flat"))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "flat"), table.schema.toDDL()), one_line_each)
+
 
 def test_a_damaged_saved_table_fails_instead_of_losing_cells(spark, tmp_path):
     (tmp_path / "part.csv").write_text("week,orders\n2024-06-10,1\n2024-06-1x,2\n")
@@ -52,6 +56,16 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
     assert_same_rows(csv_files.read_csv(spark, str(tmp_path), PAIR_DDL), expected)
 
 
+def test_only_a_file_with_line_breaks_in_its_cells_is_read_by_a_single_task(spark, tmp_path):
+    for name, text in (("flat", 'say "hi", ok'), ("broken", "two\nlines")):
+        rows = [(key, text) for key in range(1000)]
+        csv_files.write_csv(pairs(spark, *rows).coalesce(1), str(tmp_path / name))
+        with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+            table = csv_files.read_csv(spark, str(tmp_path / name), PAIR_DDL)
+            assert_same_rows(table, rows)
+            assert (table.rdd.getNumPartitions() == 1) == (name == "broken")
+
+
 def test_a_file_that_lacks_columns_is_named_with_them(spark, tmp_path):
     (tmp_path / "good.csv").write_text("key,text,more\n1,a,b\n")
     (tmp_path / "bad.csv").write_text("text,Key\na,1\n")
