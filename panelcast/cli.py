@@ -8,7 +8,7 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from panelcast.plans import exploration, forecasting, maintenance, preparation
+from panelcast.plans import exploration, forecasting, maintenance, preparation, studies
 from panelcast.queries.catalog import QUERIES
 from panelcast.session import build_session, local_session
 from panelcast.settings import DEFAULT_RUN, DEFAULTS, Settings
@@ -46,7 +46,7 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try the calendar-only model on the latest saved features, preparing them if there are none."""
-    forecasting.study_latest(Export(spark, args.input), RunStore(spark, args.output), args.settings).show()
+    studies.study_latest(Export(spark, args.input), RunStore(spark, args.output), args.settings).show()
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -79,6 +79,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     if needs and not args.tables:
         raise SystemExit(f"this job needs --tables, a folder with {' and '.join(needs)}")
     job = job_type(spark, args.store, *(Tables(spark, args.tables)[name] for name in needs))
+    if args.reload:
+        job.reload()
     runner.start(job, args.landing, args.format, args.every, args.batch_bytes).awaitTermination()
     job.result().show()
 
@@ -130,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("landing", help="folder in which feed files land")
     stream.add_argument("store", **_ARGUMENTS["store"])
     stream.add_argument("--tables", **_ARGUMENTS["tables"])
+    stream.add_argument("--reload", action="store_true", help="take norms or forecasts from --tables afresh")
     stream.add_argument("--format", choices=["csv", "parquet"], default="csv")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, for instance with '5 minutes'")
     stream.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")

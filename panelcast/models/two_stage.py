@@ -16,7 +16,7 @@ from panelcast.models import batches, grouped
 from panelcast.operators import hierarchy, metrics
 from panelcast.operators.adjustment import uplift_table, with_adjusted, with_learned_uplift
 from panelcast.operators.features import with_features
-from panelcast.operators.holdout import is_test, is_train, tail_split
+from panelcast.operators.holdout import is_test, is_train
 from panelcast.operators.scoring import with_error_terms, with_rolling_baseline
 from panelcast.schema import FLAGS, MARKET, MARKET_WEEK, PANEL_KEY, SERIES, require_columns
 from panelcast.settings import DEFAULTS, Settings
@@ -59,20 +59,24 @@ def predict_totals(weeks: DataFrame, settings: Settings = DEFAULTS, key: Sequenc
 
 
 def share_rows(
-    features: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS, weeks: DataFrame | None = None
+    features: DataFrame, weeks: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """The rows that share models can score, with `box_share`, `split` and any other columns of `weeks`.
+    """The rows that share models can score, with `box_share` and the columns of the weekly totals `weeks`.
 
     Unlisted box types count towards the totals but get no rows. Without `listed`, all series are kept.
     """
     require_columns(features.columns, settings.share_features, "the feature table")
-    if weeks is None:
-        weeks = hierarchy.market_totals(features).withColumn("split", tail_split(MARKET, settings.horizon))
     columns = dict.fromkeys([*PANEL_KEY, "box_orders", *FLAGS, *settings.share_features])
     complete = hierarchy.only_listed(features, listed).select(*columns).dropna(subset=settings.share_features)
     return hierarchy.with_shares(complete, weeks)
 
 
+def share_rows_of_panel(panel: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS) -> DataFrame:
+    """`share_rows` with their `split`, straight from a panel."""
+    weeks = hierarchy.split_totals(panel, settings)
+    return share_rows(features_for_fitting(panel, settings), weeks, listed, settings)
+
+
 def fit_shares(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The model table of all series, fitted to the training part of `share_rows`."""
     label = _training_label("box_share")
@@ -98,7 +102,7 @@ def _rows_to_forecast(
     would cost another shuffle: Spark forgets the partitioning of rows that have passed through Python.
     """
     weeks = totals.select(*MARKET_WEEK, *scope, "split", "holdout_start", "total_orders", "total_pred")
-    rows = share_rows(features, listed, settings, weeks).where(F.col("box_orders").isNotNull())
+    rows = share_rows(features, weeks, listed, settings).where(F.col("box_orders").isNotNull())
     return with_rolling_baseline(batches.spread(rows, [*SERIES, *scope]), [*SERIES, *scope], settings)
 
 

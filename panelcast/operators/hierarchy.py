@@ -29,6 +29,11 @@ def market_totals(panel: DataFrame) -> DataFrame:
     return panel.groupBy(*MARKET_WEEK).agg(sum_or_zero("box_orders").alias("total_orders"))
 
 
+def split_totals(panel: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """`market_totals` with the `split` that holds out each market's last weeks."""
+    return market_totals(panel).withColumn("split", tail_split(MARKET, settings.horizon))
+
+
 def total_model_input(features: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per market and week: `total_orders`, the total model's features and the `split`.
 

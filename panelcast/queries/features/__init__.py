@@ -69,9 +69,9 @@ def weekly_totals(spark: SparkSession, folder: str) -> DataFrame:
 def box_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each row's share of its market's weekly total, with the holdout by market and by series."""
     orders = Tables(spark, folder)["demand_history"].select(*PANEL_KEY, "box_orders")
-    weeks = hierarchy.market_totals(orders).withColumn("split", holdout.tail_split(MARKET, DEFAULTS.horizon))
-    shares = hierarchy.with_shares(orders, weeks).select(*orders.columns, "total_orders", "box_share", "split")
-    return shares.withColumn("series_split", holdout.tail_split(SERIES, DEFAULTS.horizon))
+    shares = hierarchy.with_shares(orders, hierarchy.split_totals(orders))
+    series_split = holdout.tail_split(SERIES, DEFAULTS.horizon).alias("series_split")
+    return shares.select(*orders.columns, "total_orders", "box_share", "split", series_split)
 
 
 def holdout_periods(spark: SparkSession, folder: str) -> DataFrame:

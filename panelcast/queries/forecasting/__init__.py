@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.models import future, grouped, pooled, two_stage
+from panelcast.models import grouped, pooled, two_stage
 from panelcast.operators import baselines, order_lines, trends
 from panelcast.operators.holdout import is_test
-from panelcast.plans import forecasting
+from panelcast.plans import forecasting, studies
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, SERIES
 from panelcast.settings import DEFAULT_RUN, DEFAULTS
 from panelcast.sources.exports import stage_export
-from panelcast.sources.folders import materialize, scratch_folder
+from panelcast.sources.folders import scratch_folder
 from panelcast.sources.runs import scratch_store
 from panelcast.sources.tables import Tables
 
@@ -58,10 +58,6 @@ def _fitted_totals(spark: SparkSession, folder: str) -> DataFrame:
     return two_stage.predict_totals(two_stage.total_rows(_features(spark, folder)))
 
 
-def _share_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return two_stage.share_rows(_features(spark, folder), Tables(spark, folder)["listed_boxes"])
-
-
 def total_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     """Every market's weekly totals, as predicted by its own boosted trees."""
     return _fitted_totals(spark, folder).select(*MARKET_WEEK, "split", "total_orders", "total_pred")
@@ -74,27 +70,27 @@ def total_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_share_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a share model for every listed series; returns what each was fitted to, and how well."""
-    saved = materialize(two_stage.fit_shares(_share_rows(spark, folder)), "share-models")
+    saved = forecasting.train_shares(Tables(spark, folder), scratch_store(spark, "models"))
     return saved.select(*SERIES, "train_rows", "train_weeks", "mean_share", "std_share", "train_rmse")
 
 
 def predict_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed series' weekly shares, as predicted by its model after that was saved and loaded again."""
-    rows = _share_rows(spark, folder)
-    saved = materialize(two_stage.fit_shares(rows), "share-models")
-    return two_stage.apply_shares(rows, saved).select(*PANEL_KEY, "split", "box_share", "predicted_share")
+    tables, store = Tables(spark, folder), scratch_store(spark, "models")
+    forecasting.train_shares(tables, store)
+    return forecasting.score_shares(tables, store).select(*PANEL_KEY, "split", "box_share", "predicted_share")
 
 
 def share_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features that drive each series' share model, ranked by their numbers of splits."""
-    return grouped.rank_features(two_stage.fit_shares(_share_rows(spark, folder)), SERIES, DEFAULTS.share_features)
+    tables = Tables(spark, folder)
+    rows = two_stage.share_rows_of_panel(tables["demand_history"], tables["listed_boxes"])
+    return grouped.rank_features(two_stage.fit_shares(rows), SERIES, DEFAULTS.share_features)
 
 
 def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The forecasting job on the history: total times share, adjusted for events and set against a baseline."""
-    tables = Tables(spark, folder)
-    store = scratch_store(spark, "forecast")
-    return forecasting.forecast_panel(tables["demand_history"], tables["listed_boxes"], store)
+    return forecasting.forecast_history(Tables(spark, folder), scratch_store(spark, "forecast"))
 
 
 def forecast_batch_run(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,7 +105,7 @@ def model_development_run(spark: SparkSession, folder: str) -> DataFrame:
     """The model study on the latest snapshot; returns holdout accuracy before and after adjustment."""
     tables = Tables(spark, folder)
     export = stage_export(tables["demand_feed"], tables["listed_boxes"])
-    return forecasting.study_latest(export, scratch_store(spark, "study"))
+    return studies.study_latest(export, scratch_store(spark, "study"))
 
 
 def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,17 +118,12 @@ def model_backtest(spark: SparkSession, folder: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Which forecast to use in each market: two-stage, adjusted, pooled or the moving average."""
     tables = Tables(spark, folder)
-    return forecasting.compare_models(tables["demand_history"], tables["listed_boxes"])
+    return studies.compare_models(tables["demand_history"], tables["listed_boxes"])
 
 
 def next_weeks_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every listed box type's orders in the four weeks after the history, saved under the run's name."""
-    tables, store = Tables(spark, folder), scratch_store(spark, "ahead")
-    features = _features(spark, folder)
-    ahead = future.forecast_ahead(features, tables["listed_boxes"], tables["markets"], tables["event_calendar"])
-    with store.begin(DEFAULT_RUN) as draft:
-        draft.save(ahead, "next_weeks")
-    return store.read(DEFAULT_RUN, "next_weeks")
+    return forecasting.forecast_next_weeks(Tables(spark, folder), scratch_store(spark, "ahead"))
 
 
 def pooled_demand_model(spark: SparkSession, folder: str) -> DataFrame:

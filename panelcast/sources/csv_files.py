@@ -1,4 +1,8 @@
-"""Headed CSV files. Text survives a round trip exactly, and columns are bound by name."""
+"""Headed CSV files, whose columns are bound by name.
+
+Nulls, empty text, outer spaces, quotes and line breaks all survive being written and read. The one loss is a
+NUL character in a cell that also holds a quote, which Spark's CSV library may drop.
+"""
 
 import csv
 import re

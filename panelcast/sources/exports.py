@@ -6,6 +6,7 @@ market can instead give a plain file or folder with just the seven demand column
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,8 +68,10 @@ def stage_export(feed: DataFrame, listed: DataFrame | None = None) -> Export:
 
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
-    """A stored feed cut into `count` equally long stretches of `received_at`, oldest first."""
+    """A stored feed cut into `count` stretches of `received_at` with about as many rows each, oldest first."""
     arrival = F.col("received_at")
-    first, last = feed.agg(*(F.zeroifnull(F.unix_micros(end(arrival))) for end in (F.min, F.max))).first()
-    borders = [F.timestamp_micros(F.lit(first + (last + 1 - first) * part // count)) for part in range(count + 1)]
-    return [feed.where((arrival >= start) & (arrival < end)) for start, end in zip(borders, borders[1:])]
+    fractions = [part / count for part in range(1, count)]
+    borders = feed.select(F.unix_seconds(arrival).alias("second")).approxQuantile("second", fractions, 0.01)
+    earlier = [arrival < F.timestamp_seconds(F.lit(int(border))) for border in borders or [0] * len(fractions)]
+    steps = [F.lit(False), *earlier, F.lit(True)]
+    return [feed.where(~before & through) for before, through in pairwise(steps)]

@@ -31,8 +31,8 @@ log = logging.getLogger(__name__)
 FileFormat = Literal["csv", "parquet"]
 TableSource = DataFrame | Callable[[], DataFrame]
 
-_RUN = "run-"
-_ATTEMPT = "attempt-"
+_RUN = re.compile(r"run-([\w.-]+)")
+_ATTEMPT = re.compile(r"attempt-([0-9]+)")
 _PUBLISHED = "_published.json"
 _PARALLEL_SAVES = 4
 
@@ -51,14 +51,14 @@ class RunStore:
         self.root = Folder(spark, root)
 
     def _run_folder(self, run_name: str) -> Folder:
-        if not re.fullmatch(r"[\w.-]+", run_name):
+        if not _RUN.fullmatch(f"run-{run_name}"):
             raise ValueError(f"a run name may hold letters, digits, '_', '.' and '-', unlike {run_name!r}")
-        return self.root / (_RUN + run_name)
+        return self.root / f"run-{run_name}"
 
     def _attempts(self, run_name: str) -> dict[int, Folder]:
         """A run's attempts by number, newest first."""
         run = self._run_folder(run_name)
-        found = {int(name.removeprefix(_ATTEMPT)): run / name for name in run.names() if name.startswith(_ATTEMPT)}
+        found = {int(match[1]): run / match[0] for match in map(_ATTEMPT.fullmatch, run.names()) if match}
         return dict(sorted(found.items(), reverse=True))
 
     def _published(self, run_name: str) -> tuple[Folder | None, dict]:
@@ -75,7 +75,7 @@ class RunStore:
         """
         number, newest = next(iter(self._attempts(run_name).items()), (0, None))
         if not (resume and newest and not newest.holds(_PUBLISHED)):
-            newest = self._run_folder(run_name) / f"{_ATTEMPT}{number + 1:04d}"
+            newest = self._run_folder(run_name) / f"attempt-{number + 1:04d}"
             newest.create()
         return RunDraft(newest, file_format)
 
@@ -92,7 +92,7 @@ class RunStore:
 
     def latest_run(self, table: str) -> str | None:
         """Of the runs that have published `table`, the one whose name sorts last."""
-        names = [name.removeprefix(_RUN) for name in self.root.names() if name.startswith(_RUN)]
+        names = [match[1] for match in map(_RUN.fullmatch, self.root.names()) if match]
         return next((name for name in reversed(names) if table in self.tables(name)), None)
 
     def superseded(self, run_name: str) -> list[str]:

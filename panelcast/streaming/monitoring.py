@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.accuracy import mae, mape, rmse
 from panelcast.functions.dates import utc_date
 from panelcast.operators.cleaning import current_rows, placed_rows
-from panelcast.operators.incremental import touched_by
+from panelcast.operators.incremental import from_first, touched_by
 from panelcast.operators.quality import listed_counts, mark_listed
 from panelcast.operators.scoring import box_forecasts
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, SERIES
-from panelcast.sources.folders import materialize
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import FeedJob
 
@@ -63,17 +62,19 @@ class WeekCompletion(FeedJob):
 class ForecastAccuracy(FeedJob):
     """The accuracy of issued forecasts per run and market, against actual orders as they come and change.
 
-    A forecast is paired with the lines that arrive after it was issued.
+    The forecasts are stored when the job first starts, and again by `reload`. Each is paired with the lines
+    that arrive from then on.
     """
 
     def __init__(self, spark: SparkSession, path: str, shares: DataFrame, totals: DataFrame):
         super().__init__(spark, path)
-        issued = box_forecasts(shares, totals).select(*RUN_PANEL_KEY, "predicted_box_orders")
-        self._issued = materialize(issued.sortWithinPartitions("week"), "issued")
+        self._forecasts = box_forecasts(shares, totals)
+        forecast = f"run_name string, {PANEL_KEY_DDL}, predicted_box_orders double"
+        self.issued = KeyedTable(spark, f"{path}/issued", forecast, RUN_PANEL_KEY, sort_by=["week"])
         self.pairs = KeyedTable(
             spark,
             f"{path}/pairs",
-            f"run_name string, {PANEL_KEY_DDL}, line_id bigint, box_orders double, predicted_box_orders double",
+            f"{forecast}, line_id bigint, box_orders double",
             RUN_PANEL_KEY,
             prefer=[F.desc("line_id")],
             sort_by=["run_name"],
@@ -83,9 +84,14 @@ class ForecastAccuracy(FeedJob):
             "mean_actual double, mape double"
         )
         self.scores = KeyedTable(spark, f"{path}/scores", schema, RUN_MARKET)
+        if not self.issued.exists():
+            self.reload()
+
+    def reload(self) -> None:
+        self.issued.replace(self._forecasts)
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
-        issued = self._issued.where(F.col("week") >= typed.select(F.min("week")).scalar())
+        issued = self.issued.read(from_first(typed, "week"))
         paired = self.pairs.upsert(current_rows(typed).join(issued, PANEL_KEY))
         self.scores.upsert(
             self.pairs.read(touched_by(paired, RUN_MARKET, "run_name"))
@@ -104,22 +110,32 @@ class ForecastAccuracy(FeedJob):
         return self.scores.read().where(F.col("n_rows") > 0)
 
 
+def series_norms(history: DataFrame) -> DataFrame:
+    """The mean and standard deviation of each series that has enough counts, not all equal."""
+    has_norm = (F.count("box_orders") >= MIN_NORM_WEEKS) & (F.min("box_orders") < F.max("box_orders"))
+    usual_std = F.when(has_norm, F.stddev_samp("box_orders")).alias("usual_std")
+    return history.groupBy(*SERIES).agg(F.avg("box_orders").alias("usual_mean"), usual_std).dropna()
+
+
 class DemandAlerts(FeedJob):
-    """One alert per line whose orders lie over `deviations` standard deviations from its series' history."""
+    """One alert per line whose orders lie over `deviations` standard deviations from its series' norm.
+
+    The norms are taken from the history when the job first starts, and again by `reload`.
+    """
 
     def __init__(self, spark: SparkSession, path: str, history: DataFrame, deviations: float = ALERT_DEVIATIONS):
         super().__init__(spark, path)
-        has_norm = (F.count("box_orders") >= MIN_NORM_WEEKS) & (F.min("box_orders") < F.max("box_orders"))
-        norms = history.groupBy(*SERIES).agg(
-            F.avg("box_orders").alias("usual_mean"), F.when(has_norm, F.stddev_samp("box_orders")).alias("usual_std")
-        )
-        self._norms = materialize(norms.dropna(), "norms")
+        self._history = history
         self._deviations = deviations
-        schema = (
-            f"line_id bigint, {PANEL_KEY_DDL}, box_orders double, usual_mean double, usual_std double, "
-            "z_score double"
-        )
+        norm = "usual_mean double, usual_std double"
+        self.norms = KeyedTable(spark, f"{path}/norms", f"market_id bigint, box_type string, {norm}", SERIES)
+        schema = f"line_id bigint, {PANEL_KEY_DDL}, box_orders double, {norm}, z_score double"
         self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["line_id"], sort_by=["line_id"])
+        if not self.norms.exists():
+            self.reload()
+
+    def reload(self) -> None:
+        self.norms.replace(series_norms(self._history))
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
         distance = F.abs("z_score")
@@ -127,7 +143,7 @@ class DemandAlerts(FeedJob):
             placed_rows(typed)
             .select("line_id", *PANEL_KEY, "box_orders")
             .distinct()
-            .join(self._norms, SERIES)
+            .join(self.norms.read(), SERIES)
             .withColumn("z_score", F.try_divide(F.col("box_orders") - F.col("usual_mean"), "usual_std"))
             .where((distance > self._deviations) & (F.round(distance, 9) > self._deviations))
         )

@@ -33,6 +33,9 @@ class FeedJob(ABC):
     def result(self) -> DataFrame:
         """The job's stored table as it stands."""
 
+    def reload(self) -> None:
+        """Derive again what the job has stored from tables other than the feed. Most jobs store nothing such."""
+
 
 def start(
     job: FeedJob,

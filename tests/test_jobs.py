@@ -8,7 +8,7 @@ import pytest
 from panelcast import Boosting, Settings, cli
 from panelcast.models import two_stage
 from panelcast.operators import metrics
-from panelcast.plans import exploration, forecasting, preparation
+from panelcast.plans import exploration, forecasting, preparation, studies
 from panelcast.plans.maintenance import DemandStore, FeatureStore
 from panelcast.queries.catalog import QUERIES
 from panelcast.schema import PANEL_KEY, SERIES, MissingColumnsError
@@ -96,7 +96,7 @@ def test_strict_preparation_fails_on_an_uneven_week(spark, export, tmp_path):
 
 
 def test_the_study_scores_the_calendar_model_on_complete_rows(export, store, tables, awkward):
-    result = forecasting.study_latest(export, store, QUICK)
+    result = studies.study_latest(export, store, QUICK)
     assert store.tables("001-study") == ["adjusted_metrics", "baseline_scores", "raw_metrics", "uplifts"]
     assert store.latest_run(preparation.FEATURES_TABLE) == "001"
 
@@ -107,7 +107,7 @@ def test_the_study_scores_the_calendar_model_on_complete_rows(export, store, tab
     assert_same_rows(result.select(*SERIES, "n_rows", "mean_actual"), expected.itertuples(index=False))
 
     with pytest.raises(MissingColumnsError, match="box_orders_rollstd"):
-        forecasting.run_study(store.read("001", "features").drop("box_orders_rollstd"), None, store, "broken")
+        studies.run_study(store.read("001", "features").drop("box_orders_rollstd"), None, store, "broken")
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,10 @@
 """CSV files, saved runs, keyed tables and the shared folder. Broken files here are made up for the tests."""
 
+import csv
 import gzip
+import io
+import itertools
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -31,6 +35,7 @@ def failing(spark):
 
 def test_values_survive_a_csv_round_trip(spark, tmp_path):
     texts = [*ODD_CODES, None, "", "\n", ",", "a\x00b", "\\N", 'end"', '"start', "\ufeffmark", "x" * 50_000]
+    texts += map("".join, itertools.product('a ,"\\\r\n', repeat=3))
     rows = [(text, 0.1 + number * 1e15, date(1 + number, 1, 1), None, text) for number, text in enumerate(texts)]
     table = spark.createDataFrame([*rows, (None,) * 5], "a string, b double, c date, d boolean, e string").coalesce(2)
     csv_files.write_csv(table, str(tmp_path / "table"))
@@ -87,6 +92,20 @@ def test_a_folder_of_uploads_reads_like_the_table_of_them(spark, awkward, tmp_pa
     assert_same_rows(typed.drop("file_name", "sent_week"), expected)
 
 
+def test_uploads_give_back_what_a_csv_writer_was_given(spark):
+    chance, files, expected = random.Random(0), [], []
+    for number in range(100):
+        header, text = chance.sample(["x", "y", "a, b", 'c"'], 4), io.StringIO()
+        quoting = chance.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+        widths = (chance.randint(2, 6) for _ in range(20))
+        lines = [["".join(chance.choices('a ,"\\é\u2028', k=chance.randrange(4))) for _ in range(n)] for n in widths]
+        csv.writer(text, lineterminator=chance.choice(["\n", "\r\n"]), quoting=quoting).writerows([header, *lines])
+        files.append((number, text.getvalue()))
+        expected += [(number, *(dict(zip(header, line)).get(name) or None for name in "xy")) for line in lines]
+    table = spark.createDataFrame(files, "upload_id bigint, csv_text string")
+    assert_same_rows(uploads.uploaded_rows(table, ["x", "y"]), expected)
+
+
 def test_deliveries_hold_every_row_once(spark, awkward):
     feed = Tables(spark, awkward)["demand_feed"]
     parts = [part.collect() for part in exports.deliveries(feed, 3)]

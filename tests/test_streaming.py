@@ -8,7 +8,7 @@ from panelcast import cli
 from panelcast.sources.csv_files import write_csv
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.tables import Tables
-from panelcast.streaming import demand, runner
+from panelcast.streaming import demand, monitoring, runner
 from tests.support import Stop, assert_matches_definition
 
 DEFINITIONS = {
@@ -61,3 +61,13 @@ def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, awkward, tmp_path
     cli.main(["stream", "ingest", landing, job.folder.path], spark)
     assert len(list((tmp_path / "job" / "current").iterdir())) == 3
     assert_matches_definition(job.result(), "stream_ingest_feed", awkward)
+
+
+def test_norms_outlast_a_restart_until_they_are_reloaded(spark, awkward, tmp_path):
+    tables = Tables(spark, awkward)
+    monitoring.DemandAlerts(spark, str(tmp_path), tables["demand_history"])
+    restarted = monitoring.DemandAlerts(spark, str(tmp_path), tables["demand_history"].limit(0))
+    alerts = runner.replay(restarted, tables["demand_feed"], batches=1)
+    assert_matches_definition(alerts, "stream_demand_alerts", awkward)
+    restarted.reload()
+    assert restarted.norms.read().isEmpty()

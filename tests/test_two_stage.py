@@ -14,7 +14,7 @@ from panelcast.models import future, pooled, two_stage
 from panelcast.operators import metrics
 from panelcast.operators.features import with_features
 from panelcast.operators.holdout import holdout_weeks, is_test
-from panelcast.plans.forecasting import compare_models
+from panelcast.plans.studies import compare_models
 from panelcast.queries import forecasting
 from panelcast.schema import MARKET, PANEL_KEY, SERIES, MissingColumnsError
 from panelcast.sources.tables import Tables
@@ -79,7 +79,7 @@ def test_neither_the_holdout_nor_other_markets_influence_a_model(result, tables)
 
 
 def test_saved_share_models_predict_what_the_forecast_did(spark, result, tables, tmp_path):
-    rows = two_stage.share_rows(with_features(tables["demand_history"]), tables["listed_boxes"], QUICK)
+    rows = two_stage.share_rows_of_panel(tables["demand_history"], tables["listed_boxes"], QUICK)
     two_stage.fit_shares(rows, QUICK).write.parquet(str(tmp_path / "models"))
     models = spark.read.parquet(str(tmp_path / "models"))
 
