@@ -69,6 +69,8 @@ def stage_export(feed: DataFrame, listed: DataFrame | None = None) -> Export:
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """A stored feed cut into `count` stretches of `received_at` with about as many rows each, oldest first."""
+    if count == 1:
+        return [feed]
     arrival = F.col("received_at")
     fractions = [part / count for part in range(1, count)]
     borders = feed.select(F.unix_seconds(arrival).alias("second")).approxQuantile("second", fractions, 0.01)
