@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.dates import yearly_wave
 from panelcast.functions.statistics import add_up, mean_across, relative_change
-from panelcast.functions.windows import by_week, recent
+from panelcast.functions.windows import by_week
+from panelcast.operators.features import lag_name, with_lags
 from panelcast.operators.holdout import holdout_weeks, is_test, is_train, split_label
 from panelcast.operators.skew import lookup
 from panelcast.schema import EVENT_FLAGS, FLAGS, MARKET, PANEL_KEY, SERIES
@@ -32,14 +33,16 @@ def _clip(value: Column, reach: Column) -> Column:
     return F.greatest(F.least(value, reach), -reach)
 
 
-def _terms(settings: Settings) -> dict[str, Column]:
+def _lagged(column: str, lags: range) -> list[Column]:
+    return [F.col(lag_name(column, lag)) for lag in lags]
+
+
+def _terms(lags: range) -> dict[str, Column]:
     """What may explain a week's distance from the rolling baseline, in boxes."""
-    level, baseline = F.col("level"), F.col("rolling_baseline")
-    orders = recent(F.col("box_orders"), SERIES, settings.window, skip=1)
-    subscribers = recent(F.col("weekly_subscribers"), SERIES, settings.window + 1)
+    level, baseline, orders = F.col("level"), F.col("rolling_baseline"), _lagged("box_orders", lags)
 
     def subscriber_change(before: Column) -> Column:
-        return level * _clip(F.zeroifnull(relative_change(subscribers[0], before)), F.lit(0.5))
+        return level * _clip(F.zeroifnull(relative_change(F.col("weekly_subscribers"), before)), F.lit(0.5))
 
     terms = {
         "level": level,
@@ -47,13 +50,13 @@ def _terms(settings: Settings) -> dict[str, Column]:
         "last_gap": orders[0] - baseline,
         "highest_gap": F.greatest(*orders) - baseline,
         "lowest_gap": F.least(*orders) - baseline,
-        "recent_subscribers": subscriber_change(mean_across(subscribers[1:])),
+        "recent_subscribers": subscriber_change(mean_across(_lagged("weekly_subscribers", lags))),
         "level_subscribers": subscriber_change(F.col("subscriber_level")),
         "sin": level * yearly_wave(F.weekofyear("week"), math.sin),
         "cos": level * yearly_wave(F.weekofyear("week"), math.cos),
     }
     for event, flag in EVENT_FLAGS.items():
-        now, *before = (F.zeroifnull(on.cast("int")) for on in recent(F.col(flag), SERIES, settings.window + 1))
+        now, *before = (F.zeroifnull(on.cast("int")) for on in (F.col(flag), *_lagged(flag, lags)))
         terms[event] = level * now
         terms[f"recent_{event}"] = level * mean_across(before)
     return terms
@@ -66,15 +69,15 @@ def _examples(panel: DataFrame, settings: Settings) -> DataFrame:
     Terms are divided by it, so that large series do not drown out small ones.
     """
     earlier = by_week(SERIES).rowsBetween(-LEVEL_WEEKS, -1)
-    levelled = panel.withColumns(
-        {
-            "rolling_baseline": mean_across(recent(F.col("box_orders"), SERIES, settings.window, skip=1)),
-            "level": F.avg("box_orders").over(earlier),
-            "subscriber_level": F.avg("weekly_subscribers").over(earlier),
-        }
+    lags = range(1, settings.window + 1)
+    levelled = (
+        with_lags(panel, ["box_orders", "weekly_subscribers", *FLAGS], lags)
+        .withColumn("level", F.avg("box_orders").over(earlier))
+        .withColumn("subscriber_level", F.avg("weekly_subscribers").over(earlier))
+        .withColumn("rolling_baseline", mean_across(_lagged("box_orders", lags)))
     )
     noise = F.hypot(F.sqrt(1 + F.abs("level")), F.col("level") / 10)
-    terms = {_TERM + name: (term / noise).cast("float") for name, term in _terms(settings).items()}
+    terms = {_TERM + name: (term / noise).cast("float") for name, term in _terms(lags).items()}
     usable = levelled.withColumns({"noise": noise, **terms}).dropna(subset=["box_orders", "rolling_baseline", *FLAGS])
     starts = holdout_weeks(panel, MARKET, settings.horizon).select(*MARKET, F.array_min("holdout_weeks").alias("start"))
     split = split_label(F.col("week") >= F.col("start"))

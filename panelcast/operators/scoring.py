@@ -9,6 +9,7 @@ from panelcast.functions.accuracy import error_terms
 from panelcast.operators.baselines import trailing_mean
 from panelcast.operators.hierarchy import only_listed
 from panelcast.operators.holdout import holdout_weeks, split_label
+from panelcast.operators.incremental import from_first
 from panelcast.operators.skew import lookup, lookup_weekly
 from panelcast.schema import FLAGS, MARKET, PANEL_KEY, RUN_MARKET, RUN_WEEK, SERIES
 from panelcast.settings import DEFAULTS, Settings
@@ -24,12 +25,18 @@ def box_forecasts(shares: DataFrame, totals: DataFrame) -> DataFrame:
     return issued.withColumn("predicted_box_orders", F.col("issued_share") * F.col("issued_total"))
 
 
+def since_first_forecast(history: DataFrame, totals: DataFrame) -> DataFrame:
+    """The history from the first forecast week on. The bound reaches the scan, so earlier years are not read."""
+    return from_first(totals, "week")(history)
+
+
 def scored_rows(shares: DataFrame, totals: DataFrame, history: DataFrame, listed: DataFrame) -> DataFrame:
     """The box forecasts of listed series whose actual orders are known, with the week's flags.
 
     The rows come partitioned by series, as all later windows need them.
     """
-    actuals = history.where(F.col("box_orders").isNotNull()).select(*PANEL_KEY, "box_orders", *FLAGS)
+    known = since_first_forecast(history, totals).where(F.col("box_orders").isNotNull())
+    actuals = known.select(*PANEL_KEY, "box_orders", *FLAGS)
     # The history compresses so well that its file size would let Spark broadcast millions of rows.
     matched = box_forecasts(shares, totals).join(actuals.hint("merge"), PANEL_KEY)
     # Packed into an array, rows cannot be pruned differently for each reader, so all readers share one shuffle.

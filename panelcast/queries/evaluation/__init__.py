@@ -76,7 +76,9 @@ def error_timeseries(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_errors(spark: SparkSession, folder: str) -> DataFrame:
     """Whether a market's error comes from its forecast totals or from its forecast shares."""
-    return monitoring.errors_by_stage(_scored(spark, folder), Tables(spark, folder)["demand_history"])
+    tables = Tables(spark, folder)
+    history = scoring.since_first_forecast(tables["demand_history"], tables["total_forecasts"])
+    return monitoring.errors_by_stage(_scored(spark, folder), history)
 
 
 def residual_event_regression(spark: SparkSession, folder: str) -> DataFrame:

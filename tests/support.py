@@ -108,7 +108,7 @@ def physical_plan(table: DataFrame) -> str:
 def final_plan(table: DataFrame) -> str:
     """The plan that adaptive execution ended up running."""
     table.collect()
-    return physical_plan(table).partition("== Initial Plan ==")[0]
+    return physical_plan(table).partition("\n+- == Initial Plan ==")[0]
 
 
 class Stop(Exception):
