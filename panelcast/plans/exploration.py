@@ -43,7 +43,7 @@ def explore(export: Export, store: RunStore, run_name: str = REPORT_RUN) -> Data
         draft.save(lambda: profiling.numeric_profile(typed, COUNTS), "numeric_profile")
         draft.save(profiling.text_profile(raw, TEXT_COLUMNS), "text_profile")
         draft.save(quality.integrity_findings(typed), "integrity")
-        draft.save(quality.malformed_orders(raw), "malformed_orders")
+        draft.save_findings(quality.malformed_orders(raw), "malformed_orders")
         profiling.first_rows(raw, ["line_id"]).show()
 
         current = draft.keep(cleaning.current_rows(typed).select(*PANEL_COLUMNS), "current")

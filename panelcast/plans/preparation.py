@@ -31,7 +31,7 @@ def clean_panel(export: Export, draft: RunDraft, strict: bool = False) -> DataFr
     Saves the tables `quarantine`, `integrity` and `rejected_markets`.
     """
     typed = draft.keep(cleaning.type_demand(export.feed), "typed")
-    draft.save(cleaning.quarantined_rows(typed), "quarantine")
+    draft.save_findings(cleaning.quarantined_rows(typed), "quarantine")
     draft.save(quality.integrity_findings(typed), "integrity")
 
     current = draft.keep(cleaning.current_rows(typed).select(*PANEL_COLUMNS), "current")

@@ -22,7 +22,7 @@ def read_uploaded_files(spark: SparkSession, folder: str) -> DataFrame:
     """The typed lines of all hand-made files that have the demand columns. The others are recorded."""
     files = Tables(spark, folder)["demand_uploads"]
     with scratch_store(spark, "uploads").begin(DEFAULT_RUN) as draft:
-        draft.save(uploads.rejected_uploads(files), "rejected_uploads")
+        draft.save_findings(uploads.rejected_uploads(files), "rejected_uploads")
     return cleaning.type_demand(uploads.uploaded_rows(files)).select("upload_id", *PANEL_COLUMNS)
 
 
@@ -35,7 +35,7 @@ def current_demand(spark: SparkSession, folder: str) -> DataFrame:
     """The feed reduced to the latest line of each market, week and box type. Keyless lines are quarantined."""
     typed = cleaning.type_demand(Tables(spark, folder)["demand_feed"])
     with scratch_store(spark, "current").begin(DEFAULT_RUN) as draft:
-        draft.save(cleaning.quarantined_rows(typed), "quarantine")
+        draft.save_findings(cleaning.quarantined_rows(typed), "quarantine")
     return cleaning.current_rows(typed, count_versions=True)
 
 

@@ -155,6 +155,10 @@ class RunDraft:
 
         self._pending.append(self._threads.submit(inheritable_thread_target(self._folder.spark)(write)))
 
+    def save_findings(self, rows: DataFrame, name: str) -> None:
+        """`save` the few rows that a filter leaves of a large table, without one tiny file per task of its scan."""
+        self.save(rows.hint("rebalance"), name)
+
 
 def scratch_store(spark: SparkSession, label: str) -> RunStore:
     """An empty store in the shared scratch space."""

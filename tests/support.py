@@ -1,9 +1,8 @@
 """Helpers for building tiny tables and comparing results."""
 
-import io
 import math
 from collections.abc import Iterable
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -100,9 +99,7 @@ def session_options(spark: SparkSession, options: dict[str, str]):
 
 def physical_plan(table: DataFrame) -> str:
     """The text of a table's physical plan."""
-    with redirect_stdout(io.StringIO()) as text:
-        table.explain()
-    return text.getvalue()
+    return table._jdf.queryExecution().executedPlan().toString()
 
 
 def final_plan(table: DataFrame) -> str:

@@ -1,6 +1,7 @@
 """Whole jobs: what they save, and how they behave when stopped, repeated or started from the command line."""
 
 import json
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -182,3 +183,9 @@ def test_the_command_line_updates_both_stores_but_only_from_numbered_lines(spark
 def test_the_command_line_saves_a_query(spark, awkward, tmp_path):
     cli.main(["query", "holdout_periods", awkward, "--save", str(tmp_path / "weeks")], spark)
     assert_matches_definition(spark.read.parquet(str(tmp_path / "weeks")), "holdout_periods", awkward)
+
+
+def test_the_documentation_describes_every_query():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    for name, query in QUERIES.items():
+        assert f"| `{name}` | {query.__doc__.splitlines()[0]} |" in listing
