@@ -16,6 +16,12 @@ _SALT = "_salt"
 _SLICE = "_slice"
 
 
+def _will_be_broadcast(table: DataFrame) -> bool:
+    """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
+    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -24,13 +30,17 @@ def lookup(
     spread_by: str = "box_type",
     salts: int = 16,
 ) -> DataFrame:
-    """Join `rows` to a `table` that has at most one row per key, however many rows share a key.
+    """Join `rows` to a `table` that has one row or very few per key, however many of `rows` share a key.
 
     A key's rows are spread over `salts` tasks by `spread_by`, and the table is copied to match. The salt
     also gives both sides a shuffle of their own, which adaptive execution needs before it will cut an
-    oversized partition further. The table may grow with the data, so broadcasting it is left to Spark's
-    own size check. `how` is one of inner, left, left_semi and left_anti.
+    oversized partition further. `how` is one of inner, left, left_semi and left_anti.
+
+    A table that is small enough to broadcast needs no salt. Nor may it get one: Spark's size estimate would
+    miss the copies, and let through a broadcast many times over its limit.
     """
+    if salts > 1 and _will_be_broadcast(table):
+        return rows.join(table, list(on), how)
     # A salt that cannot be null adds no inferred filter to `rows`, whose shuffles thus stay reusable.
     salted = rows.withColumn(_SALT, F.coalesce(F.pmod(F.hash(spread_by), F.lit(salts)), F.lit(0)))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -40,7 +50,11 @@ def lookup(
 def lookup_weekly(
     rows: DataFrame, table: DataFrame, on: Sequence[str] = MARKET_WEEK, how: str = "inner"
 ) -> DataFrame:
-    """`lookup` by a key that holds the week. The week already spreads a market, so nothing is copied."""
+    """`lookup` by a key that holds the week.
+
+    The week already spreads a market over a hundred tasks or more, and a weekly table is too large to copy.
+    A week that is still oversized is split by adaptive execution, which copies only that partition.
+    """
     return lookup(rows, table, on, how, spread_by="week", salts=1)
 
 

@@ -56,7 +56,7 @@ def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]
     """The non-empty files under `path`, grouped by layout. This is a plain text scan, far cheaper than parsing."""
     # In a session of its own, no two files share a partition, so a file's first line is its partition's first.
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", str(2**40))
+    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
     session.conf.unset("spark.sql.files.maxPartitionNum")
     opens_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
 

@@ -6,7 +6,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelcast.operators import quantiles, skew
-from tests.support import CLUSTER_PLANS, assert_same_rows, final_plan, session_options
+from panelcast.sources.folders import materialize
+from tests.support import CLUSTER_PLANS, assert_same_rows, final_plan, physical_plan, session_options
 
 
 @pytest.fixture(autouse=True)
@@ -66,6 +67,14 @@ def test_lookup_spreads_a_large_market(rows):
     assert largest_task(skew.lookup(rows, table, ["market_id"])) < 5000
 
 
+@pytest.mark.parametrize("threshold, broadcast", [("10m", True), ("100", False)])
+def test_a_table_is_either_broadcast_or_copied_but_never_both(spark, rows, threshold, broadcast):
+    table = materialize(rows.groupBy("market_id").count(), "counts")
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        plan = physical_plan(skew.lookup(rows, table, ["market_id"]))
+    assert ("BroadcastHashJoin" in plan, "explode" in plan) == (broadcast, not broadcast)
+
+
 def test_adaptive_execution_can_split_a_weekly_lookup(spark, rows):
     tiny_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
