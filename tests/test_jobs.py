@@ -1,6 +1,7 @@
 """Whole jobs: what they save, and how they behave when stopped, repeated or started from the command line."""
 
 import json
+from itertools import pairwise
 from pathlib import Path
 
 import pandas as pd
@@ -154,6 +155,14 @@ def test_a_refresh_writes_only_the_rows_that_it_affects(spark, tables, awkward,
     assert_matches_definition(store.read(), "refresh_features", awkward)
 
 
+def test_refreshing_week_after_week_equals_refreshing_at_once(spark, tables, awkward, tmp_path):
+    store, feed = FeatureStore(spark, str(tmp_path)), tables["demand_feed"]
+    store.initialize(tables["demand_history"])
+    for start, end in pairwise(["", *(str(monday(week)) for week in (109, 110, 111, 115)), "a"]):
+        store.refresh(feed.where(f"week >= '{start}' and week < '{end}'"))
+    assert_matches_definition(store.read(), "refresh_features", awkward)
+
+
 def test_the_command_line_forecasts_a_single_markets_file(spark, tmp_path, capsys):
     lines = [f"{monday(week)},{code},{80 + week % 7},{400 + week},150,0,0" for week in range(52) for code in "AB"]
     (tmp_path / "data.csv").write_text("\n".join([HEADER, *lines]))
