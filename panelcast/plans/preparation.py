@@ -3,7 +3,6 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from panelcast.operators import cleaning, quality
 from panelcast.operators.features import with_features
@@ -36,8 +35,7 @@ def clean_panel(export: Export, draft: RunDraft, strict: bool = False) -> DataFr
 
     current = draft.keep(cleaning.current_rows(typed).select(*PANEL_COLUMNS), "current")
     listed = current.select(*SERIES).distinct() if export.listed_boxes is None else export.listed_boxes
-    weeks = quality.weekly_structure(current, listed)
-    faults = draft.keep(weeks.where(~F.col("week_ok")).drop("week_ok", "market_ok"), "faults")
+    faults = draft.keep(quality.uneven_weeks(current, listed), "faults")
     if examples := first_rows(faults.select(*MARKET_WEEK), MARKET_WEEK).collect():
         named = ", ".join(f"{week} of market {market}" for market, week in examples)
         finding = f"weeks without one row per listed box type, such as {named}"

@@ -7,9 +7,9 @@ from panelcast.functions.accuracy import mae, mape, rmse
 from panelcast.functions.dates import utc_date
 from panelcast.operators.cleaning import current_rows, placed_rows
 from panelcast.operators.incremental import from_first, touched_by
-from panelcast.operators.quality import listed_counts, mark_listed
+from panelcast.operators.quality import mark_listed, with_listed_count
 from panelcast.operators.scoring import box_forecasts
-from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, SERIES
+from panelcast.schema import MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, SERIES
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import FeedJob
 
@@ -49,8 +49,7 @@ class WeekCompletion(FeedJob):
                 F.count_if("is_listed").alias("n_seen"),
                 F.max(F.when(F.col("is_listed"), F.col("first_seen"))).alias("last_seen"),
             )
-            .join(listed_counts(self._listed, "n_expected"), MARKET, "left")
-            .fillna({"n_expected": 0})
+            .transform(with_listed_count, self._listed, "n_expected")
             .withColumns({"is_complete": complete, "completed_on": F.when(complete, F.col("last_seen"))})
             .withColumn("days_to_complete", F.datediff("completed_on", "week"))
         )

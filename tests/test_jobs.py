@@ -57,7 +57,7 @@ def test_a_batch_run_saves_its_findings_and_features(store, awkward):
     assert_matches_definition(store.read("001", "quarantine"), "quarantined_feed_rows", awkward)
     assert_matches_definition(store.read("001", "integrity"), "integrity_report", awkward)
     weeks = defined_rows("validate_weekly_structure", awkward)
-    faults = [tuple(week.values())[:-2] for week in weeks if not week["week_ok"]]
+    faults = [tuple(week.values())[:4] for week in weeks if not week["week_ok"]]
     assert_same_rows(store.read("001", "rejected_markets"), faults)
 
 

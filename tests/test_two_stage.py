@@ -209,6 +209,15 @@ def test_share_models_beat_the_training_mean_on_the_holdout(spark, medium):
     assert mean_error(held_out, "box_share", "predicted_share") <= 0.95 * mean_error(held_out, "box_share", "mean")
 
 
+def test_coming_weeks_are_forecast_better_than_by_the_last_moving_average(spark, medium):
+    tables = Tables(spark, medium)
+    history, *others = (tables[name] for name in ("demand_history", "listed_boxes", "markets", "event_calendar"))
+    forecasts = future.forecast_ahead(two_stage.features_for_fitting(without_last_weeks(history, 4)), *others)
+    rows = forecasts.toPandas().merge(frame("baseline_forecasts", medium)).dropna()
+    assert len(rows) >= 1000
+    assert mean_error(rows, "actual", "predicted_box_orders") < mean_error(rows, "actual", "rolling_forecast")
+
+
 def test_coming_totals_stay_near_recent_ones(spark, medium):
     recent = frame("weekly_totals", medium).sort_values("week").groupby("market_id").tail(8)
     rows = forecasting.next_weeks_forecast(spark, medium).toPandas()
