@@ -21,7 +21,7 @@ from panelcast.sources.folders import materialize
 ACTIONS = ("delist", "allow", "block")
 # An optional scheme and user, the host (group 1), an optional port, and the path (group 2).
 URL_PARTS = (
-    r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?"
     r"(\[[0-9a-f:.]+\]|[^/?#:@\s]+)(?::\d*)?(/[^?#]*|(?=[?#]|\s*$))"
 )
 
