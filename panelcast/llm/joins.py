@@ -56,6 +56,12 @@ def flag_possible_matches(rows: DataFrame, key: Column, keys: DataFrame, flag: s
     return probed.withColumn(flag, F.zeroifnull(bits).bitwiseAND(bit) != 0).drop(index, bits)
 
 
+def possible_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
+    """The rows that `flag_possible_matches` flags. It thins out wide rows before they are shuffled to a join."""
+    flag = spare_name()
+    return flag_possible_matches(rows, key, keys, flag).where(F.col(flag)).drop(flag)
+
+
 def attach_findings(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Left-join wide `rows` to the few `findings`, a table of a unique `key` and a `finding`, as column `name`.
 
