@@ -1,16 +1,83 @@
 """The corpus operators as ready-made queries over a folder of Parquet tables. Each takes `(spark, folder)`."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelcast.llm import exact_dedup, line_dedup
+from panelcast.llm import (
+    decontamination,
+    exact_dedup,
+    jaccard_join,
+    line_dedup,
+    pieces,
+    quality,
+    substring_dedup,
+    suffix_tree,
+    toxicity,
+)
+from panelcast.llm.columns import in_fold
+from panelcast.llm.linking import Similarity
+from panelcast.llm.piece_model import load_model
 from panelcast.sources.tables import Tables
 
+# The score from which a classifier's answer counts as label 1.
+DECISION_THRESHOLD = 0.3
+
+
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder)["documents"].select("doc_id", "text")
+
+
+def _decisions(scored: DataFrame, held_out: Column, *details: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), *details)
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    return pieces.encode(_texts(spark, folder), load_model(), verify=True).drop("text")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of about fifty words or more that occur earlier in the corpus."""
+    return substring_dedup.remove_repeated_passages(_texts(spark, folder))
+
 
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the copy of its text that stays and the size of their group."""
-    return exact_dedup.find_copies(Tables(spark, folder)["documents"])
+    return exact_dedup.find_copies(_texts(spark, folder))
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the runs of three or more lines that occur earlier in the corpus."""
-    return line_dedup.remove_repeated_runs(Tables(spark, folder)["documents"].select("doc_id", "text"))
+    return line_dedup.remove_repeated_runs(_texts(spark, folder))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's component, where a Jaccard index of 0.85 over four-word shingles links two documents."""
+    return jaccard_join.similar_components(_texts(spark, folder), Similarity(shingle_words=4, threshold=0.85))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the benchmark items that it holds and where."""
+    return decontamination.flag_contaminated(_texts(spark, folder), Tables(spark, folder)["benchmark"]).drop("text")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log10 probability under a suffix tree that learned from four fifths of the corpus."""
+    docs, held_out = _texts(spark, folder), in_fold(5, 1)
+    scored = suffix_tree.fit_language_model(docs.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality, from a classifier that learned from four fifths of the labels."""
+    docs, held_out = _texts(spark, folder), in_fold(5, 0)
+    model = quality.fit_quality_model(docs, Tables(spark, folder)["labels"].where(~held_out))
+    return _decisions(model.score(docs), held_out, "n_passages", "decisive")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and offending spans, from a tagger that learned from three quarters of the labels."""
+    docs, held_out = _texts(spark, folder), in_fold(4, 2)
+    model = toxicity.fit_toxicity_model(docs, Tables(spark, folder)["labels"].where(~held_out))
+    return _decisions(model.score(docs), held_out, "spans")
