@@ -23,9 +23,9 @@ from panelcast.llm.texts import SPACE, as_binary, folded_characters, hash_values
 from panelcast.llm.training import SampleSize, Weights, descend, labelled_sample, sigmoid
 
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
-# A cue occurs in this many toxic texts, at least this share of the texts with it are toxic, and it adds this much
-# log-likelihood to what other cues explain.
-CUE_TEXTS, CUE_PRECISION, CUE_EVIDENCE = 2, 0.7, 9.0
+# A cue occurs in this many toxic texts, at least this share of its uses are in such texts, and it adds this much
+# log-likelihood to what other cues explain. Each use leaves this share of its text's label to be explained.
+CUE_TEXTS, CUE_PRECISION, CUE_EVIDENCE, LEFT_UNEXPLAINED = 2, 0.7, 9.0, 0.6
 # The field learns from snippets of this many tokens: at most this many with a toxic token, and this many without.
 SNIPPET_TOKENS, TOXIC_SNIPPETS, CLEAN_SNIPPETS = 12, 6_000, 14_000
 STEPS, LEARNING_RATE, PENALTY, NEIGHBOUR_PENALTY = 60, 0.5, 0.05, 5.0
@@ -74,16 +74,18 @@ def _tokenize_sample(sample: pa.Table) -> Tokens:
     return Tokens(Ragged.of_sizes(renumbered.astype(np.int32)[codes], sizes), features[kept])
 
 
-def _candidate_cues(tokens: Tokens, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For features found mostly in toxic texts: each with each such text, its words there, and its clean texts."""
-    words, found = tokens.codes.distinct(), []
-    for column in tokens.features.T:
+def _candidate_cues(words: Ragged, features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For features used mostly in toxic texts: each with each such text, its uses there, and its clean uses.
+
+    A use is a distinct word of a text that has the feature, so mere repetition counts for nothing.
+    """
+    found = []
+    for column in features.T:
         names, number = np.unique(column, return_inverse=True)
         pairs, uses = np.unique(number[words.values] * len(words) + words.rows, return_counts=True)
         feature, text = np.divmod(pairs, len(words))
-        in_all = np.bincount(feature, minlength=len(names))
-        in_toxic = np.bincount(feature[toxic[text]], minlength=len(names))
-        likely = (names != 0) & (in_toxic >= np.maximum(CUE_TEXTS, CUE_PRECISION * in_all))
+        texts, in_toxic, in_all = (np.bincount(feature, n, len(names)) for n in (toxic[text], uses * toxic[text], uses))
+        likely = (names != 0) & (texts >= CUE_TEXTS) & (in_toxic >= CUE_PRECISION * in_all)
         kept = likely[feature] & toxic[text]
         found.append((names[feature[kept]], text[kept], uses[kept], (in_all - in_toxic)[feature[kept]]))
     return tuple(map(np.concatenate, zip(*found)))
@@ -92,24 +94,26 @@ def _candidate_cues(tokens: Tokens, toxic: np.ndarray) -> tuple[np.ndarray, ...]
 def derive_tags(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     """Tag the tokens of toxic texts that carry a cue.
 
-    Cues are picked greedily by their likelihood ratio. A text counts for less with each word of it that a cue
-    already explains, so the ordinary words of a toxic text, or of many copies of one, do not become cues.
+    Cues are picked greedily by their likelihood ratio. A text counts for less with each cue that it is known to
+    have, so the ordinary words of a toxic text, or of many near copies of one, do not become cues.
     """
-    features, text, uses, clean = _candidate_cues(tokens, toxic)
+    words = tokens.codes.distinct()
+    features, text, uses, clean = _candidate_cues(words, tokens.features, toxic)
     names, first, cue = np.unique(features, return_index=True, return_inverse=True)
-    in_toxic, in_clean, rate = np.bincount(cue), clean[first], (toxic.sum() + 1) / (len(toxic) + 2)
-    precision = (in_toxic + rate) / (in_toxic + in_clean + 1)
+    in_toxic, in_clean = np.bincount(cue, uses), clean[first]
+    rate = (words.sizes[toxic].sum() + 1) / (len(words.values) + 2)
+    precision = np.maximum((in_toxic + rate) / (in_toxic + in_clean + 1), rate)
     gain, cost = np.log(precision / rate), in_clean * np.log((1 - rate) / (1 - precision))
 
-    explained, chosen = np.zeros(len(toxic)), []
+    unexplained, chosen = np.ones(len(toxic)), []
     while len(chosen) < len(names):
-        evidence = gain * np.bincount(cue, 0.6 ** explained[text] * np.sqrt(uses)) - cost
+        evidence = gain * np.bincount(cue, unexplained[text] * uses) - cost
         evidence[chosen] = -np.inf
         best = evidence.argmax()
         if evidence[best] < CUE_EVIDENCE:
             break
         chosen.append(best)
-        explained[text[cue == best]] += uses[cue == best]
+        unexplained[text[cue == best]] *= LEFT_UNEXPLAINED ** uses[cue == best]
     return np.isin(tokens.features, names[chosen]).any(axis=1)[tokens.codes.values] & toxic[tokens.codes.rows]
 
 
