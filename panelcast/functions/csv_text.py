@@ -6,12 +6,21 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 _CELL_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
+_RECORD = r'(?:[^"\r\n]++|"[^"]*+"|")++'
+
+
+def _body(text: Column) -> Column:
+    return F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
 def lines_of(text: Column) -> Column:
     """The non-empty lines of a file, without their LF or CRLF and without a leading byte-order mark."""
-    body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    return F.array_remove(F.split(body, r"\r?\n"), "")
+    return F.array_remove(F.split(_body(text), r"\r?\n"), "")
+
+
+def records_of(text: Column) -> Column:
+    """Like `lines_of`, for a file in which a line break between quotes belongs to its cell."""
+    return F.regexp_extract_all(_body(text), F.lit(_RECORD), 0)
 
 
 def first_line_of(text: Column) -> Column:
@@ -26,6 +35,10 @@ def cells_of(line: Column) -> Column:
 
 
 def unquoted(cell: Column) -> Column:
-    """A cell's text: enclosing quotes are dropped, and a doubled quote between them means one."""
+    """A cell's text: enclosing quotes are dropped, and a doubled quote between them means one.
+
+    A quote that is never closed encloses nothing, and stays.
+    """
     inside = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(cell.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)
+    enclosed = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+    return F.when(enclosed, F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(cell)

@@ -1,105 +1,130 @@
-"""Headed CSV files, whose columns are bound by name.
+"""Headed CSV files, whose columns are bound by name. Nulls and any text survive being written and read.
 
-Nulls, empty text, outer spaces, quotes and line breaks all survive being written and read. The one loss is a
-NUL character in a cell that also holds a quote, which Spark's CSV library may drop.
+Raw input is read line by line, so that large files are split among tasks and a stray quote spoils only its own
+cell. Files whose quoted cells hold line breaks must say so, by lying in a folder named `cells=multiline`.
 """
 
 import csv
 import re
-from collections import defaultdict
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from panelcast.functions.csv_text import BYTE_ORDER_MARK
+from panelcast.functions.csv_text import cells_of, records_of, unquoted
+from panelcast.functions.parsing import empty_to_null
+from panelcast.operators.skew import lookup
 from panelcast.schema import require_columns
+from panelcast.sources.folders import materialize
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    # Left unset, this would be NUL, which the CSV library then drops from cells that hold a quote.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-WRITE_OPTIONS = {
+_WRITE_OPTIONS = {
     **_DIALECT,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    # A cell may hold a line break, so a file is read by one task and must stay of moderate size.
-    "maxRecordsPerFile": 2_000_000,
+    # A file whose cells may hold line breaks is read by one task, and so must stay of moderate size.
+    "maxRecordsPerFile": 500_000,
 }
 
-READ_OPTIONS = {
+_READ_OPTIONS = {
     **_DIALECT,
     "multiLine": True,
     # A bare empty cell is always null. Naming a null text that never occurs keeps a quoted "" as empty text.
     "nullValue": "\x00null\x00",
+    "enforceSchema": False,
+    "mode": "FAILFAST",
 }
 
-
-class _Layout(NamedTuple):
-    """How a file must be read."""
-
-    header: tuple[str, ...]
-    cells_span_lines: bool
+_KIND, _MULTILINE, _PLAIN = "cells", "multiline", "plain"
 
 
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table as headed CSV files into a folder that does not exist yet."""
-    table.write.options(**WRITE_OPTIONS).csv(path)
+    table.write.options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read back what `write_csv` saved. Unlike in raw input, a cell or header that does not fit fails the job."""
-    return spark.read.schema(schema).options(**READ_OPTIONS, enforceSchema=False, mode="FAILFAST").csv(path)
+    return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
-def _files_by_layout(spark: SparkSession, path: str) -> dict[_Layout, list[str]]:
-    """The non-empty files under `path`, grouped by layout. This is a plain text scan, far cheaper than parsing."""
-    # In a session of its own, no two files share a partition, so a file's first line is its partition's first.
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", session.conf.get("spark.sql.files.maxPartitionBytes"))
-    session.conf.unset("spark.sql.files.maxPartitionNum")
-    opens_partition = F.monotonically_increasing_id().bitwiseAND(2**33 - 1) == 0
-
-    line = F.col("value")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    findings = (
-        session.read.text(path)
-        .select("_metadata.file_path", "_metadata.file_block_start", line)
-        .where(line != "")
-        .withColumn("header", F.when(opens_partition & (F.col("file_block_start") == 0), line))
-        .withColumn("quote_left_open", line.contains('"') & (quotes % 2 == 1))
-        .where(F.col("header").isNotNull() | F.col("quote_left_open"))
-        .groupBy("file_path")
-        .agg(F.max("header"), F.bool_or("quote_left_open"))
-    )
-    files = defaultdict(list)
-    for file, header, quote_left_open in sorted(findings.collect()):
-        names = next(csv.reader([header.removeprefix(BYTE_ORDER_MARK)]))
-        files[_Layout(tuple(names), quote_left_open)].append(file)
-    return files
-
-
-def _literal_path(uri: str) -> str:
+def deliver_csv(table: DataFrame, path: str) -> None:
+    """Add a table to a folder of raw input for `read_csv`, setting apart the rows that hold a line break."""
+    text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
+    kind = F.when(text.contains("\n") | text.contains("\r"), _MULTILINE).otherwise(_PLAIN)
+    table.withColumn(_KIND, kind).write.options(**_WRITE_OPTIONS).partitionBy(_KIND).mode("append").csv(path)
+
+
+def literal_path(uri: str) -> str:
     """A file's URI as a path that Spark will not take for a pattern."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a file or folder with a declared schema, whatever the order of columns in each file.
+def _first_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The `header` of each `file` that is not empty. Every file gets one task, which stops after that line."""
+    session = spark.newSession()
+    for option in ("maxPartitionBytes", "openCostInBytes"):
+        session.conf.set(f"spark.sql.files.{option}", "1t")
+    session.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = session.read.text(paths, recursiveFileLookup=True).where("value != '' AND _metadata.file_block_start = 0")
+    # `limit` cuts each partition short and then the whole. The first half, needed here, has no method of its own.
+    limited = lines.selectExpr("_metadata.file_path AS file", "value AS header").limit(1)._jdf.logicalPlan()
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, limited.child()), session)
+
+
+def _records(spark: SparkSession, paths: str | Sequence[str], any_multiline: bool) -> DataFrame:
+    """Each `record` with its `file`, and a `block` and `row` that give their order in it."""
+    file = F.col("_metadata.file_path").alias("file")
+    lines = spark.read.text(paths, recursiveFileLookup=True).where(~_is_multiline(file) & (F.col("value") != ""))
+    block, row = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
+    records = lines.select(file, block, row, F.col("value").alias("record"))
+    if not any_multiline:
+        return records
+    whole = spark.read.text(paths, wholetext=True, recursiveFileLookup=True).where(_is_multiline(file))
+    return records.union(whole.select(file, block, F.posexplode(records_of(F.col("value")))))
+
+
+def _is_multiline(file: Column) -> Column:
+    return file.contains(f"/{_KIND}={_MULTILINE}/")
+
+
+def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str, position: str | None = None) -> DataFrame:
+    """Read files or folders with a declared schema, whatever the order of columns in each file.
 
-    Other columns are ignored, and a cell that does not fit its type is null. Fails with the names of the
-    declared columns that a file lacks. Large files are split among tasks unless a cell holds a line break.
+    Every line gives a row, unless it is empty or repeats its file's header. Other columns are ignored, and a cell
+    that is absent or does not fit its type is null. Fails with the names of the declared columns that a file
+    lacks. `position` names a further column, which sorts the rows by file name and then down each file.
     """
-    declared = StructType.fromDDL(schema)
-    layouts = _files_by_layout(spark, path)
-    scans = []
-    for (header, cells_span_lines), files in layouts.items():
-        require_columns(header, declared.names, files[0])
-        fields = [
-            declared[name] if name in declared.names else StructField(f"_other_{index}", StringType())
-            for index, name in enumerate(header)
-        ]
-        reader = spark.read.schema(StructType(fields)).options(**READ_OPTIONS).option("multiLine", cells_span_lines)
-        paths = path if len(layouts) == 1 else [_literal_path(file) for file in files]
-        scans.append(reader.csv(paths).select(*declared.names))
-    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame([], declared)
+    declared, headers = StructType.fromDDL(schema), _first_lines(spark, paths)
+    layouts = headers.groupBy("header").agg(F.min("file"), F.bool_or(_is_multiline(F.col("file")))).collect()
+    for header, example, _ in layouts:
+        require_columns(next(csv.reader([header])), declared.names, example)
+
+    records = _records(spark, paths, any(multiline for *_, multiline in layouts))
+    if len(layouts) == 1:
+        known = next(csv.reader([layouts[0].header]))
+        shared = {"header": F.lit(layouts[0].header), "places": F.lit([known.index(name) for name in declared.names])}
+        records = records.withColumns(shared)
+    else:
+        names = F.transform(cells_of(F.col("header")), unquoted)
+        places = F.array(*(F.array_position(names, name).cast("int") - 1 for name in declared.names))
+        bindings = materialize(headers.withColumn("places", places), "headers")
+        records = lookup(records, bindings, ["file"], spread_by="record")
+
+    # Behind a generator, a line is split once however many later filters look at its cells.
+    split = records.where("record != header").withColumn("cells", F.explode(F.array(cells_of(F.col("record")))))
+    cells = [
+        unquoted(empty_to_null(F.get("cells", F.col("places")[index]))).try_cast(field.dataType).alias(field.name)
+        for index, field in enumerate(declared)
+    ]
+    return split.select(*cells, *([F.struct("file", "block", "row").alias(position)] if position else []))

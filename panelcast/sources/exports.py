@@ -11,8 +11,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.schema import DEMAND_COLUMNS
-from panelcast.sources.csv_files import read_csv, write_csv
+from panelcast.operators.skew import number_rows
+from panelcast.schema import DEMAND_COLUMNS, MARKET
+from panelcast.sources.csv_files import deliver_csv, read_csv
 from panelcast.sources.folders import Folder, scratch_folder
 from panelcast.sources.tables import TABLE_SCHEMAS
 
@@ -22,6 +23,7 @@ SOLE_MARKET = 1
 
 # Demand cells are read as text, so that the library's own strict rules decide what they mean.
 _CELLS_DDL = ", ".join(f"{name} string" for name in DEMAND_COLUMNS)
+LINES_DDL = f"line_id bigint, market_id bigint, {_CELLS_DDL}"
 
 
 @dataclass(frozen=True)
@@ -38,12 +40,16 @@ class Export:
 
     @cached_property
     def feed(self) -> DataFrame:
-        """The raw demand lines. A single market's are numbered down each file, so a later line corrects."""
+        """The raw demand lines. A single market's are numbered by file name and then down each file.
+
+        A later line thus corrects an earlier one, and a file corrects those whose names sort before its own.
+        """
         if self.has_line_ids:
-            return read_csv(self.spark, f"{self.path}/{FEED_FOLDER}", f"line_id bigint, market_id bigint, {_CELLS_DDL}")
-        line_id, market_id = F.monotonically_increasing_id(), F.lit(SOLE_MARKET).cast("bigint")
-        lines = read_csv(self.spark, self.path, _CELLS_DDL)
-        return lines.select(line_id.alias("line_id"), market_id.alias("market_id"), "*")
+            return read_csv(self.spark, f"{self.path}/{FEED_FOLDER}", LINES_DDL)
+        lines = read_csv(self.spark, self.path, _CELLS_DDL, position="position")
+        lines = lines.withColumn("market_id", F.lit(SOLE_MARKET).cast("bigint"))
+        numbered = number_rows(lines, MARKET, ["position"], "number")
+        return numbered.select((F.col("number") - 1).alias("line_id"), *MARKET, *DEMAND_COLUMNS)
 
     @cached_property
     def listed_boxes(self) -> DataFrame | None:
@@ -51,6 +57,12 @@ class Export:
         folder = Folder(self.spark, self.path) / LISTED_FOLDER
         return read_csv(self.spark, folder.path, TABLE_SCHEMAS["listed_boxes"]) if folder.exists() else None
 
+    def fingerprint(self) -> str:
+        """A digest of the names, sizes and times of the files, which changes when any of them does."""
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+        return f"{count} files, {digest}"
+
 
 def _over_all_cores(table: DataFrame) -> DataFrame:
     """Spread a scan that has fewer tasks than there are cores; a larger one is not shuffled."""
@@ -61,9 +73,9 @@ def _over_all_cores(table: DataFrame) -> DataFrame:
 def stage_export(feed: DataFrame, listed: DataFrame | None = None) -> Export:
     """Write a stored feed out as an input folder in the shared scratch space."""
     folder = scratch_folder(feed.sparkSession, "export")
-    write_csv(_over_all_cores(feed), (folder / FEED_FOLDER).path)
+    deliver_csv(_over_all_cores(feed), (folder / FEED_FOLDER).path)
     if listed is not None:
-        write_csv(listed, (folder / LISTED_FOLDER).path)
+        deliver_csv(listed, (folder / LISTED_FOLDER).path)
     return Export(feed.sparkSession, folder.path)
 
 

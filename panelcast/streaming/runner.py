@@ -12,11 +12,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.operators.cleaning import type_demand
 from panelcast.schema import FEED_DDL
-from panelcast.sources import csv_files
-from panelcast.sources.exports import deliveries
+from panelcast.sources.csv_files import deliver_csv, literal_path, read_csv
+from panelcast.sources.exports import LINES_DDL, deliveries
 from panelcast.sources.folders import Folder
 from panelcast.sources.runs import FileFormat
 
+# The most files in a batch that has no limit in bytes.
+BATCH_FILES = 10_000
+
 
 class FeedJob(ABC):
     """A job whose tables and progress lie in one folder. Creating it again on that folder resumes it."""
@@ -47,16 +50,26 @@ def start(
     """Feed a job the files in `landing` that it has not seen, in batches of about `batch_bytes` at most.
 
     With an interval `every`, such as "5 minutes", the query keeps running; otherwise it ends once it has
-    caught up. CSV files must have the feed's columns in their declared order, which is checked per file.
+    caught up. CSV files are read as the batch jobs read them, and must also have the column `received_at`.
     """
-    reader = job.spark.readStream.format(file_format).schema(FEED_DDL)
+
+    def apply_rows(rows: DataFrame, batch_id: int) -> None:
+        job.apply(type_demand(rows), batch_id)
+
+    def apply_files(files: DataFrame, batch_id: int) -> None:
+        if paths := [literal_path(file) for (file,) in files.collect()]:
+            apply_rows(read_csv(job.spark, paths, f"received_at timestamp, {LINES_DDL}"), batch_id)
+
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {"maxFilesPerTrigger": BATCH_FILES}
     # By default the file source would skip a file that is a week older than the newest it has seen.
-    reader = reader.option("maxFileAge", "36500d")
+    reader = job.spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True, **limit)
     if file_format == "csv":
-        reader = reader.options(**csv_files.READ_OPTIONS, enforceSchema=False)
-    if batch_bytes:
-        reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    writer = type_demand(reader.load(landing)).writeStream.foreachBatch(job.apply)
+        # Each file has a header of its own, so the stream only tracks which files are new.
+        listing = "path string, modificationTime timestamp, length bigint, content binary"
+        files = reader.format("binaryFile").schema(listing).load(landing).select("_metadata.file_path")
+        writer = files.writeStream.foreachBatch(apply_files)
+    else:
+        writer = reader.schema(FEED_DDL).parquet(landing).writeStream.foreachBatch(apply_rows)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.option("checkpointLocation", (job.folder / "progress").path).start()
 
@@ -68,8 +81,10 @@ def replay(job: FeedJob, feed: DataFrame, batches: int = 3, file_format: FileFor
     catches up and stops, just as it does when a scheduler starts it.
     """
     landing = (job.folder / "landing").path
-    options = csv_files.WRITE_OPTIONS if file_format == "csv" else {}
     for delivery in deliveries(feed, batches):
-        delivery.write.format(file_format).options(**options).mode("append").save(landing)
+        if file_format == "csv":
+            deliver_csv(delivery, landing)
+        else:
+            delivery.write.mode("append").parquet(landing)
         start(job, landing, file_format).awaitTermination()
     return job.result()
