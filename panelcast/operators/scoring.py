@@ -9,40 +9,50 @@ from panelcast.functions.accuracy import error_terms
 from panelcast.operators.baselines import trailing_mean
 from panelcast.operators.hierarchy import only_listed
 from panelcast.operators.holdout import holdout_weeks, split_label
-from panelcast.operators.incremental import from_first
 from panelcast.operators.skew import lookup, lookup_weekly
-from panelcast.schema import FLAGS, MARKET, PANEL_KEY, RUN_MARKET, RUN_WEEK, SERIES
+from panelcast.schema import FLAGS, MARKET, RUN_MARKET, RUN_WEEK, SERIES
 from panelcast.settings import DEFAULTS, Settings
 
 # Each forecast column, and the prefix of its error columns.
 ERROR_PREFIXES = {"predicted_box_orders": "", "rolling_baseline": "baseline_", "adjusted_prediction": "adjusted_"}
 
 
+def _with_totals(shares: DataFrame, totals: DataFrame) -> DataFrame:
+    known = shares.where(F.col("issued_share").isNotNull())
+    issued = lookup_weekly(known, totals.where(F.col("issued_total").isNotNull()), RUN_WEEK)
+    return issued.withColumn("predicted_box_orders", F.col("issued_share") * F.col("issued_total"))
+
+
 def box_forecasts(shares: DataFrame, totals: DataFrame) -> DataFrame:
     """`predicted_box_orders`, share times total, wherever both were issued. Copies of a share count once."""
-    known_shares = shares.where(F.col("issued_share").isNotNull()).distinct()
-    issued = lookup_weekly(known_shares, totals.where(F.col("issued_total").isNotNull()), RUN_WEEK)
-    return issued.withColumn("predicted_box_orders", F.col("issued_share") * F.col("issued_total"))
+    return _with_totals(shares.distinct(), totals)
 
 
 def since_first_forecast(history: DataFrame, totals: DataFrame) -> DataFrame:
     """The history from the first forecast week on. The bound reaches the scan, so earlier years are not read."""
-    return from_first(totals, "week")(history)
+    return history.where(F.col("week") >= totals.select(F.min("week")).scalar())
 
 
 def scored_rows(shares: DataFrame, totals: DataFrame, history: DataFrame, listed: DataFrame) -> DataFrame:
     """The box forecasts of listed series whose actual orders are known, with the week's flags.
 
-    The rows come partitioned by series, as all later windows need them.
+    Forecasts meet their totals and then go to their series, where copies are dropped and weeks are matched. The
+    rows come partitioned by series, as all later windows need them.
     """
+    # Packed into arrays, rows cannot be pruned differently for each reader, so all readers share the shuffles.
+    issued = _with_totals(shares, totals)
+    forecast = F.struct(*(name for name in issued.columns if name not in SERIES))
+    forecasts = issued.groupBy(*SERIES).agg(F.collect_set(forecast).alias("forecasts"))
+
     known = since_first_forecast(history, totals).where(F.col("box_orders").isNotNull())
-    actuals = known.select(*PANEL_KEY, "box_orders", *FLAGS)
+    by_week = F.map_from_entries(F.collect_list(F.struct("week", F.struct("box_orders", *FLAGS))))
+    actuals = known.repartition(*SERIES).groupBy(*SERIES).agg(by_week.alias("actuals"))
+
     # The history compresses so well that its file size would let Spark broadcast millions of rows.
-    matched = box_forecasts(shares, totals).join(actuals.hint("merge"), PANEL_KEY)
-    # Packed into an array, rows cannot be pruned differently for each reader, so all readers share one shuffle.
-    row = F.struct(*(name for name in matched.columns if name not in SERIES))
-    series = matched.repartition(*SERIES).groupBy(*SERIES).agg(F.collect_list(row).alias("rows"))
-    return only_listed(series, listed).select(*SERIES, F.inline("rows"))
+    series = only_listed(forecasts.join(actuals.hint("merge"), SERIES), listed)
+    rows = series.select(*SERIES, "actuals", F.inline("forecasts"))
+    rows = rows.withColumn("actual", F.col("actuals")[F.col("week")])
+    return rows.where(F.col("actual").isNotNull()).select(*rows.drop("actuals", "actual").columns, "actual.*")
 
 
 def with_run_holdout(scored: DataFrame, listed: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

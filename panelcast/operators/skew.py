@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.schema import MARKET_WEEK
 from panelcast.sources.folders import materialize
-from panelcast.sources.sizes import fits_broadcast
+from panelcast.sources.sizes import planned_as_broadcast
 
 _SALT = "_salt"
 _SLICE = "_slice"
@@ -34,7 +34,7 @@ def lookup(
     A table that is small enough to broadcast needs no salt. Nor may it get one: Spark's size estimate would
     miss the copies, and let through a broadcast many times over its limit.
     """
-    if salts > 1 and fits_broadcast(table):
+    if salts > 1 and planned_as_broadcast(table):
         return rows.join(table, list(on), how)
     # A salt that cannot be null adds no inferred filter to `rows`, whose shuffles thus stay reusable.
     salted = rows.withColumn(_SALT, F.coalesce(F.pmod(F.hash(spread_by), F.lit(salts)), F.lit(0)))

@@ -51,10 +51,6 @@ class Folder:
         """The bytes of all files in the folder."""
         return self._files.getContentSummary(self._location).getLength()
 
-    def create(self) -> None:
-        """Make the folder and its parents."""
-        self._files.mkdirs(self._location)
-
     def move_to(self, target: Folder) -> None:
         """Give this entry a name that is not yet taken."""
         if target.exists() or not self._files.rename(self._location, target._location):

@@ -33,6 +33,7 @@ TableSource = DataFrame | Callable[[], DataFrame]
 
 _RUN = re.compile(r"run-([\w.-]+)")
 _ATTEMPT = re.compile(r"attempt-([0-9]+)")
+_BASIS = "_basis.json"
 _PUBLISHED = "_published.json"
 _PARALLEL_SAVES = 4
 
@@ -67,16 +68,20 @@ class RunStore:
                 return attempt, json.loads(attempt.read_note(_PUBLISHED))
         return None, {}
 
-    def begin(self, run_name: str, file_format: FileFormat = "csv", resume: bool = False) -> RunDraft:
-        """Open an attempt, to be used in a `with` block.
+    def begin(self, run_name: str, file_format: FileFormat = "csv", resume: bool = False, **basis: str) -> RunDraft:
+        """Open an attempt, to be used in a `with` block. `basis` describes what its tables are made from.
 
         With `resume`, an attempt that was stopped is continued and keeps the tables that it had finished.
-        That is only right if input and settings are unchanged.
+        That is refused if the attempt had another basis.
         """
         number, newest = next(iter(self._attempts(run_name).items()), (0, None))
-        if not (resume and newest and not newest.holds(_PUBLISHED)):
+        if resume and newest and newest.holds(_BASIS) and not newest.holds(_PUBLISHED):
+            before = json.loads(newest.read_note(_BASIS))
+            if changed := [name for name in before | basis if before.get(name) != basis.get(name)]:
+                raise ValueError(f"cannot resume {newest.path}: it was started with other {' and '.join(changed)}")
+        else:
             newest = self._run_folder(run_name) / f"attempt-{number + 1:04d}"
-            newest.create()
+            newest.write_note(_BASIS, json.dumps(basis))
         return RunDraft(newest, file_format)
 
     def tables(self, run_name: str) -> list[str]:

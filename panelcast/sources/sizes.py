@@ -1,9 +1,23 @@
-"""How large a table is, known from its files without reading them."""
+"""Whether a table is small enough to be sent to every executor."""
 
 from pyspark.sql import DataFrame
 
+# What a row of a broadcast costs besides its values: its own header, and its entry in the hash table.
+_ROW_OVERHEAD = 48
+
+
+def _threshold(table: DataFrame) -> int:
+    return table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's estimate of the table's size is within `spark.sql.autoBroadcastJoinThreshold`."""
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    """Whether a stored table's rows times their width are within `spark.sql.autoBroadcastJoinThreshold`.
+
+    File sizes would mislead, since keys compress many times over. Counting Parquet rows reads only footers.
+    """
+    return table.count() * (table._jdf.schema().defaultSize() + _ROW_OVERHEAD) <= _threshold(table)
+
+
+def planned_as_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast the table unasked, going by its own estimate. Nothing is computed."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= _threshold(table)

@@ -14,10 +14,10 @@ from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import FeedJob
 
 
-def _current_table(spark: SparkSession, path: str, measures: str) -> KeyedTable:
+def current_table(spark: SparkSession, path: str, measures: str) -> KeyedTable:
     """A table in which each key's greatest line wins, even if a smaller one is written later."""
     schema = f"{PANEL_KEY_DDL}, line_id bigint, {measures}"
-    return KeyedTable(spark, f"{path}/current", schema, PANEL_KEY, prefer=[F.desc("line_id")], sort_by=["week"])
+    return KeyedTable(spark, f"{path}/current", schema, PANEL_KEY, prefer=[F.desc("line_id")], dated_by="week")
 
 
 class FeedIngest(FeedJob):
@@ -25,7 +25,7 @@ class FeedIngest(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.current = _current_table(spark, path, MEASURES_DDL)
+        self.current = current_table(spark, path, MEASURES_DDL)
         self.quarantine = Quarantine(spark, f"{path}/quarantine")
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
@@ -45,14 +45,14 @@ class WeeklyTotals(FeedJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.current = _current_table(spark, path, "box_orders double, weekly_subscribers double")
+        self.current = current_table(spark, path, "box_orders double, weekly_subscribers double")
         schema = "market_id bigint, week date, n_box_types bigint, total_orders double, weekly_mean double"
         self.totals = KeyedTable(spark, f"{path}/totals", schema, MARKET_WEEK)
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
         arrived = self.current.upsert(current_rows(typed))
         self.totals.upsert(
-            self.current.read(touched_by(arrived, MARKET_WEEK, "week"))
+            self.current.read(touched_by(arrived, MARKET_WEEK), arrived)
             .groupBy(*MARKET_WEEK)
             .agg(
                 F.count("*").alias("n_box_types"),

@@ -3,14 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.functions.accuracy import mae, mape, rmse
+from panelcast.functions.accuracy import error
 from panelcast.functions.dates import utc_date
 from panelcast.operators.cleaning import current_rows, placed_rows
-from panelcast.operators.incremental import from_first, touched_by
+from panelcast.operators.incremental import touched_by
 from panelcast.operators.quality import mark_listed, with_listed_count
 from panelcast.operators.scoring import box_forecasts
-from panelcast.schema import MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, SERIES
+from panelcast.schema import MARKET_WEEK, PANEL_KEY, PANEL_KEY_DDL, RUN_MARKET, RUN_PANEL_KEY, RUN_WEEK, SERIES
+from panelcast.sources.folders import materialize
 from panelcast.sources.keyed_table import KeyedTable
+from panelcast.streaming.demand import current_table
 from panelcast.streaming.runner import FeedJob
 
 MIN_NORM_WEEKS = 5
@@ -30,7 +32,7 @@ class WeekCompletion(FeedJob):
             f"{PANEL_KEY_DDL}, first_seen date",
             PANEL_KEY,
             prefer=[F.asc("first_seen")],
-            sort_by=["week"],
+            dated_by="week",
         )
         schema = (
             "market_id bigint, week date, n_expected bigint, n_seen bigint, is_complete boolean, "
@@ -43,7 +45,7 @@ class WeekCompletion(FeedJob):
         arrived = self.arrivals.upsert(placed_rows(typed).groupBy(*PANEL_KEY).agg(first_seen))
         complete = (F.col("n_expected") > 0) & (F.col("n_seen") == F.col("n_expected"))
         self.status.upsert(
-            mark_listed(self.arrivals.read(touched_by(arrived, MARKET_WEEK, "week")), self._listed)
+            mark_listed(self.arrivals.read(touched_by(arrived, MARKET_WEEK), arrived), self._listed)
             .groupBy(*MARKET_WEEK)
             .agg(
                 F.count_if("is_listed").alias("n_seen"),
@@ -58,51 +60,63 @@ class WeekCompletion(FeedJob):
         return self.status.read()
 
 
+def _weekly_error_sums(actuals: DataFrame, issued: DataFrame) -> DataFrame:
+    miss = error("predicted_box_orders")
+    pairs = actuals.join(issued, PANEL_KEY)
+    return pairs.groupBy(*RUN_WEEK).agg(
+        F.count("box_orders").alias("n_rows"),
+        F.sum(miss**2).alias("squared"),
+        F.sum(F.abs(miss)).alias("absolute"),
+        F.sum("box_orders").alias("orders"),
+    )
+
+
+def _scores(sums: DataFrame) -> DataFrame:
+    n_rows = F.sum("n_rows")
+    squared, absolute, orders = (F.try_divide(F.sum(name), n_rows) for name in ("squared", "absolute", "orders"))
+    return sums.groupBy(*RUN_MARKET).agg(
+        n_rows.alias("n_rows"),
+        F.sqrt(squared).alias("rmse"),
+        absolute.alias("mae"),
+        orders.alias("mean_actual"),
+        F.try_divide(100 * absolute, orders).alias("mape"),
+    )
+
+
 class ForecastAccuracy(FeedJob):
     """The accuracy of issued forecasts per run and market, against actual orders as they come and change.
 
-    The forecasts are stored when the job first starts, and again by `reload`. Each is paired with the lines
-    that arrive from then on.
+    The forecasts are stored when the job first starts. `reload` stores them afresh and scores them against all
+    orders that have arrived; if it is stopped it must be repeated. Errors are kept as sums per week, so a batch
+    pairs only the weeks that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, shares: DataFrame, totals: DataFrame):
         super().__init__(spark, path)
         self._forecasts = box_forecasts(shares, totals)
-        forecast = f"run_name string, {PANEL_KEY_DDL}, predicted_box_orders double"
-        self.issued = KeyedTable(spark, f"{path}/issued", forecast, RUN_PANEL_KEY, sort_by=["week"])
-        self.pairs = KeyedTable(
-            spark,
-            f"{path}/pairs",
-            f"{forecast}, line_id bigint, box_orders double",
-            RUN_PANEL_KEY,
-            prefer=[F.desc("line_id")],
-            sort_by=["run_name"],
-        )
-        schema = (
-            "run_name string, market_id bigint, n_rows bigint, rmse double, mae double, "
-            "mean_actual double, mape double"
-        )
+        self.actuals = current_table(spark, path, "box_orders double")
+        schema = f"run_name string, {PANEL_KEY_DDL}, predicted_box_orders double"
+        self.issued = KeyedTable(spark, f"{path}/issued", schema, RUN_PANEL_KEY, dated_by="week")
+        group = "run_name string, market_id bigint, n_rows bigint"
+        schema = f"{group}, week date, squared double, absolute double, orders double"
+        self.sums = KeyedTable(spark, f"{path}/sums", schema, RUN_WEEK)
+        schema = f"{group}, rmse double, mae double, mean_actual double, mape double"
         self.scores = KeyedTable(spark, f"{path}/scores", schema, RUN_MARKET)
         if not self.issued.exists():
-            self.reload()
+            self.issued.replace(self._forecasts)
 
     def reload(self) -> None:
         self.issued.replace(self._forecasts)
+        issued = self.issued.read()
+        self.sums.replace(_weekly_error_sums(self.actuals.read(on_dates_of=issued), issued))
+        self.scores.replace(_scores(self.sums.read()))
 
     def apply(self, typed: DataFrame, batch_id: int) -> None:
-        issued = self.issued.read(from_first(typed, "week"))
-        paired = self.pairs.upsert(current_rows(typed).join(issued, PANEL_KEY))
-        self.scores.upsert(
-            self.pairs.read(touched_by(paired, RUN_MARKET, "run_name"))
-            .groupBy(*RUN_MARKET)
-            .agg(
-                F.count("box_orders").alias("n_rows"),
-                rmse("predicted_box_orders").alias("rmse"),
-                mae("predicted_box_orders").alias("mae"),
-                F.avg("box_orders").alias("mean_actual"),
-                mape("predicted_box_orders").alias("mape"),
-            )
-        )
+        arrived = self.actuals.upsert(current_rows(typed))
+        weeks = touched_by(arrived, MARKET_WEEK)
+        issued = self.issued.read(weeks, arrived)
+        summed = self.sums.upsert(_weekly_error_sums(self.actuals.read(weeks, issued), issued))
+        self.scores.upsert(_scores(self.sums.read(touched_by(summed, RUN_MARKET))))
 
     def result(self) -> DataFrame:
         # A market whose counts were all corrected to unreadable ones keeps a stored row without pairs.
@@ -129,7 +143,7 @@ class DemandAlerts(FeedJob):
         norm = "usual_mean double, usual_std double"
         self.norms = KeyedTable(spark, f"{path}/norms", f"market_id bigint, box_type string, {norm}", SERIES)
         schema = f"line_id bigint, {PANEL_KEY_DDL}, box_orders double, {norm}, z_score double"
-        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["line_id"], sort_by=["line_id"])
+        self.alerts = KeyedTable(spark, f"{path}/alerts", schema, ["week", "line_id"], dated_by="week")
         if not self.norms.exists():
             self.reload()
 
@@ -146,7 +160,8 @@ class DemandAlerts(FeedJob):
             .withColumn("z_score", F.try_divide(F.col("box_orders") - F.col("usual_mean"), "usual_std"))
             .where((distance > self._deviations) & (F.round(distance, 9) > self._deviations))
         )
-        self.alerts.upsert(raised.join(self.alerts.read(), "line_id", "left_anti"))
+        raised = materialize(raised, "raised")
+        self.alerts.upsert(raised.join(self.alerts.read(on_dates_of=raised), "line_id", "left_anti"))
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -178,7 +193,7 @@ class FeedQuality(FeedJob):
             f"{path}/lines",
             f"received_on date, line_id bigint, batch_id bigint, copies bigint, {flags}",
             ["received_on", "line_id", "batch_id"],
-            sort_by=["received_on"],
+            dated_by="received_on",
         )
         schema = f"received_on date, n_rows bigint, n_lines bigint, {counts}"
         self.days = KeyedTable(spark, f"{path}/days", schema, ["received_on"])
@@ -193,7 +208,7 @@ class FeedQuality(FeedJob):
             .agg(F.count("*").alias("copies"), F.lit(batch_id).alias("batch_id"))
         )
         self.days.upsert(
-            self.lines.read(touched_by(arrived, ["received_on"], "received_on"))
+            self.lines.read(on_dates_of=arrived)
             .groupBy(*line)
             .agg(F.sum("copies").alias("copies"))
             .groupBy("received_on")

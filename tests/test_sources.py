@@ -5,6 +5,7 @@ import gzip
 import io
 import itertools
 import random
+import re
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -12,15 +13,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.operators.cleaning import type_demand
+from panelcast.operators.cleaning import current_rows, type_demand
 from panelcast.operators.incremental import touched_by
 from panelcast.schema import MissingColumnsError
 from panelcast.sources import csv_files, exports, folders, uploads
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.runs import RunStore
 from panelcast.sources.tables import Tables
-from tests.awkward_tables import HEADER, ODD_CODES, UPLOADS
-from tests.support import Stop, assert_same_rows, defined_rows, session_options, stop
+from tests.awkward_tables import HEADER, ODD_CODES, UPLOADS, monday
+from tests.support import Stop, assert_same_rows, defined_rows, physical_plan, session_options, stop
 
 PAIR_DDL = "key bigint, text string"
 
@@ -35,15 +36,41 @@ def failing(spark):
 
 def test_values_survive_a_csv_round_trip(spark, tmp_path):
     texts = [*ODD_CODES, None, "", "\n", ",", "a\x00b", "\\N", 'end"', '"start', "\ufeffmark", "x" * 50_000]
-    texts += map("".join, itertools.product('a ,"\\\r\n', repeat=3))
+    texts += map("".join, itertools.product('a ,"\\\r\n\x00', repeat=4))
     rows = [(text, 0.1 + number * 1e15, date(1 + number, 1, 1), None, text) for number, text in enumerate(texts)]
     table = spark.createDataFrame([*rows, (None,) * 5], "a string, b double, c date, d boolean, e string").coalesce(2)
     csv_files.write_csv(table, str(tmp_path / "table"))
     assert set(csv_files.read_own_csv(spark, str(tmp_path / "table"), table.schema).collect()) == set(table.collect())
 
-    one_line_each = table.where(~F.col("a").rlike("[\r\n]") | F.col("a").isNull())
-    csv_files.write_csv(one_line_each, str(tmp_path / "flat"))
-    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "flat"), table.schema.toDDL()), one_line_each)
+    csv_files.deliver_csv(table, str(tmp_path / "raw"))
+    assert_same_rows(csv_files.read_csv(spark, str(tmp_path / "raw"), table.schema.toDDL()), table)
+
+
+def test_a_stray_quote_spoils_only_its_own_cell(spark, tmp_path):
+    counts = ['"84' if number in (10, 500) else "5" for number in range(1000)]
+    lines = [f"2024-06-10,code {number},{count},412,150,1,0" for number, count in enumerate(counts)]
+    (tmp_path / "data.csv").write_text("\n".join([HEADER, *lines]))
+    typed = type_demand(exports.Export(spark, str(tmp_path)).feed)
+    assert_same_rows(
+        typed.select("line_id", "box_type", "box_orders", "weekly_subscribers"),
+        [(number, f"code {number}", 5.0 if count == "5" else None, 412.0) for number, count in enumerate(counts)],
+    )
+
+
+@pytest.mark.parametrize("first_lines, second_lines", [(1, 400), (400, 1), (400, 700)])
+def test_a_later_file_corrects_an_earlier_one_whatever_their_sizes(spark, tmp_path, first_lines, second_lines):
+    for name, lines, last in (("1_first.csv", first_lines, 10), ("2_correction.csv", second_lines, 99)):
+        counts = [*range(lines - 1), last]
+        (tmp_path / name).write_text("\n".join([HEADER, *(f"2024-06-10,A,{count},1,1,0,0" for count in counts)]))
+    with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        (row,) = current_rows(type_demand(exports.Export(spark, str(tmp_path)).feed)).collect()
+    assert (row.line_id, row.box_orders) == (first_lines + second_lines - 1, 99)
+
+
+def test_headers_are_found_without_reading_the_rest_of_a_file(spark, tmp_path):
+    packed = gzip.compress(b"key,text\n" + b"1,a\n" * 20_000_000, 1)
+    (tmp_path / "cut-short.csv.gz").write_bytes(packed[:-100])
+    assert csv_files.read_csv(spark, str(tmp_path), PAIR_DDL).first() == (1, "a")
 
 
 def test_a_damaged_saved_table_fails_instead_of_losing_cells(spark, tmp_path):
@@ -64,7 +91,7 @@ def test_each_file_is_bound_by_its_own_header(spark, tmp_path):
 def test_only_a_file_with_line_breaks_in_its_cells_is_read_by_a_single_task(spark, tmp_path):
     for name, text in (("flat", 'say "hi", ok'), ("broken", "two\nlines")):
         rows = [(key, text) for key in range(1000)]
-        csv_files.write_csv(pairs(spark, *rows).coalesce(1), str(tmp_path / name))
+        csv_files.deliver_csv(pairs(spark, *rows).coalesce(1), str(tmp_path / name))
         with session_options(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
             table = csv_files.read_csv(spark, str(tmp_path / name), PAIR_DDL)
             assert_same_rows(table, rows)
@@ -155,6 +182,17 @@ def test_a_stopped_rerun_leaves_the_published_run_and_can_be_resumed(spark, tmp_
         draft.keep(stop, "step")
 
 
+def test_an_attempt_is_resumed_only_on_the_same_basis(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path))
+    with pytest.raises(Stop), store.begin("001", input="a", settings="b"):
+        stop()
+    with pytest.raises(ValueError, match="other settings"):
+        store.begin("001", resume=True, input="a", settings="c")
+    with store.begin("001", input="a", settings="c") as draft:
+        draft.save(pairs(spark), "result")
+    assert store.tables("001") == ["result"]
+
+
 def test_a_run_name_cannot_leave_the_store(spark, tmp_path):
     with pytest.raises(ValueError, match="run name"):
         RunStore(spark, str(tmp_path)).begin("x/../../y")
@@ -168,11 +206,11 @@ def test_upserts_replace_rows_and_survive_compaction_and_a_stop(spark, tmp_path)
     with pytest.raises(Exception, match="lost"):
         table.upsert(failing(spark))
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "b")])
-    assert_same_rows(table.read(touched_by(pairs(spark, (2, "")), ["key"], "key")), [(2, None)])
+    assert_same_rows(table.read(touched_by(pairs(spark, (2, "")), ["key"])), [(2, None)])
 
     table.upsert(pairs(spark, (3, "c")))
     assert_same_rows(table.read(), [(1, "a"), (2, None), (3, "c")])
-    assert all("-base" in file for file in table.read().inputFiles())
+    assert all("commit=5" in file for file in table.read().inputFiles())
     assert len(table.superseded()) == 4
 
 
@@ -181,7 +219,7 @@ def test_small_changes_are_compacted_without_rewriting_a_large_base(spark, tmp_p
     table.replace(spark.range(20_000).selectExpr("id as key", "md5(string(id)) as text"))
     for key, text in ((1, "a"), (-1, "b"), (1, "c")):
         table.upsert(pairs(spark, (key, text)))
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"000001-base", "000006-folded"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"commit=1", "commit=6"}
     assert len(table.superseded()) == 4
     assert table.read().count() == 20_001
     assert_same_rows(table.read().where("length(text) = 1"), [(1, "c"), (-1, "b")])
@@ -194,6 +232,41 @@ def test_a_preferred_row_beats_a_later_one(spark, tmp_path):
     assert_same_rows(table.read(), [(1, "c")])
 
 
+def test_reading_a_few_dates_opens_only_their_partitions(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "week date, key bigint", ["week", "key"], dated_by="week")
+    rows = spark.createDataFrame([(monday(week), key) for week in range(40) for key in range(3)], ["week", "key"])
+    table.replace(rows)
+    for file in sorted(tmp_path.glob("*/period=*/*.parquet"))[1:-1]:
+        file.write_text("unreadable")
+    wanted = rows.where(F.col("week").isin(monday(0), monday(39)))
+    assert_same_rows(table.read(on_dates_of=wanted), wanted)
+    assert re.search(r"PartitionFilters: \[period#\d+ IN", physical_plan(table.read(on_dates_of=wanted)))
+
+
+def test_the_newest_of_many_commits_is_found_without_listing_them(spark, tmp_path, monkeypatch):
+    KeyedTable(spark, str(tmp_path), PAIR_DDL, ["key"]).replace(pairs(spark, (1, "a")))
+    for number in range(2, 5001):
+        (tmp_path / "_log" / f"{number}.json").write_text((tmp_path / "_log" / "1.json").read_text())
+    probes, holds = [], folders.Folder.holds
+    monkeypatch.setattr(folders.Folder, "names", stop)
+    monkeypatch.setattr(folders.Folder, "holds", lambda folder, name: probes.append(name) or holds(folder, name))
+
+    table = KeyedTable(spark, str(tmp_path), PAIR_DDL, ["key"])
+    assert table.exists() and len(probes) < 50
+    probes.clear()
+    table.upsert(pairs(spark, (2, "b")))
+    assert table.read().count() == 2 and len(probes) <= 4
+
+
+def test_changed_keys_are_broadcast_by_their_number_and_not_by_their_file_size(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIR_DDL, ["key"])
+    table.replace(pairs(spark, (1, "a")))
+    table.upsert(spark.range(20_000).selectExpr("id as key", "'b' as text"))
+    for threshold, broadcast in (("500k", False), ("5m", True)):
+        with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert ("Broadcast" in physical_plan(table.read())) == broadcast
+
+
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):
     saved = folders.materialize(pairs(spark, (1, "a")), "example")
     assert all(spark.conf.get(folders.CHECKPOINT_SETTING) in file for file in saved.inputFiles())

@@ -5,11 +5,15 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelcast import cli
-from panelcast.sources.csv_files import write_csv
+from panelcast.operators.cleaning import current_rows, type_demand
+from panelcast.schema import FEED_DDL
+from panelcast.sources.csv_files import deliver_csv
+from panelcast.sources.exports import Export
 from panelcast.sources.keyed_table import KeyedTable
-from panelcast.sources.tables import Tables
+from panelcast.sources.tables import TABLE_SCHEMAS, Tables
 from panelcast.streaming import demand, monitoring, runner
-from tests.support import Stop, assert_matches_definition
+from tests.awkward_tables import HEADER, monday
+from tests.support import Stop, assert_matches_definition, assert_same_rows
 
 DEFINITIONS = {
     "ingest": "stream_ingest_feed",
@@ -53,13 +57,13 @@ def test_scattered_copies_and_a_stop_in_mid_batch_change_nothing(spark, awkward,
 
 def test_a_backlog_of_files_is_taken_in_bounded_batches(spark, awkward, tmp_path):
     landing, job = str(tmp_path / "landing"), demand.FeedIngest(spark, str(tmp_path / "job"))
-    write_csv(Tables(spark, awkward)["demand_feed"].repartition(3), landing)
+    deliver_csv(Tables(spark, awkward)["demand_feed"].repartition(2), landing)
     query = runner.start(job, landing, "csv", batch_bytes=1)
     query.awaitTermination()
-    assert len(query.recentProgress) == 3
+    assert len(query.recentProgress) == len(list(tmp_path.glob("landing/*/*.csv"))) == 4
 
     cli.main(["stream", "ingest", landing, job.folder.path], spark)
-    assert len(list((tmp_path / "job" / "current").iterdir())) == 3
+    assert len(list(tmp_path.glob("job/current/commit=*"))) == 4
     assert_matches_definition(job.result(), "stream_ingest_feed", awkward)
 
 
@@ -71,3 +75,35 @@ def test_norms_outlast_a_restart_until_they_are_reloaded(spark, awkward, tmp_pat
     assert_matches_definition(alerts, "stream_demand_alerts", awkward)
     restarted.reload()
     assert restarted.norms.read().isEmpty()
+
+
+def test_landed_files_are_read_as_the_batch_jobs_read_them(spark, tmp_path):
+    landing, header = tmp_path / "demand_feed", f"line_id,market_id,received_at,{HEADER}".split(",")
+    landing.mkdir()
+    for number, order in ((1, slice(None)), (2, slice(None, None, -1))):
+        cells = f"{number},7,2020-01-07T00:00:00Z,{monday(number)},A,1O0,412.0,Inf,1,0".split(",")
+        (landing / f"file [{number}].csv").write_text("\n".join(",".join(line[order]) for line in (header, cells)))
+    job = demand.FeedIngest(spark, str(tmp_path / "job"))
+    runner.start(job, str(landing), "csv").awaitTermination()
+
+    expected = [(7, monday(number), "A", number, 100.0, 412.0, None, True, False) for number in (1, 2)]
+    assert_same_rows(job.result(), expected)
+    assert_same_rows(current_rows(type_demand(Export(spark, str(tmp_path)).feed)), expected)
+
+
+def test_reloaded_forecasts_meet_earlier_orders_and_a_superseded_line_does_not_count(spark, tmp_path):
+    def job(run):
+        shares = spark.createDataFrame([(1, run, monday(0), "A", 0.5)], TABLE_SCHEMAS["share_forecasts"])
+        totals = spark.createDataFrame([(1, run, monday(0), 208.0)], TABLE_SCHEMAS["total_forecasts"])
+        return monitoring.ForecastAccuracy(spark, str(tmp_path), shares, totals)
+
+    def line(number, orders):
+        cells = number, 1, None, str(monday(0)), "A", orders, None, None, None, None
+        return type_demand(spark.createDataFrame([cells], FEED_DDL))
+
+    job("withdrawn").apply(line(2, "100"), 0)
+    reloaded, expected = job("new"), [("new", 1, 1, 4.0, 4.0, 100.0, 4.0)]
+    reloaded.reload()
+    assert_same_rows(reloaded.result(), expected)
+    reloaded.apply(line(1, "7"), 1)
+    assert_same_rows(reloaded.result(), expected)
