@@ -14,13 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import yearly_wave
-from panelcast.functions.windows import fill_gaps
+from panelcast.functions.windows import all_weeks, fill_gaps
 from panelcast.models import batches
 from panelcast.operators.adjustment import uplift_table
 from panelcast.operators.hierarchy import only_listed
 from panelcast.operators.skew import lookup
 from panelcast.schema import EVENT_FLAGS, FLAGS, MARKET, PANEL_KEY, SERIES
-from panelcast.settings import DEFAULTS, Settings
+from panelcast.settings import Settings
 from panelcast.sources.folders import materialize
 
 _ITERATIONS = 8
@@ -30,6 +30,9 @@ _MEDIAN_TO_DEVIATION = 1.4826
 _Z_95 = 1.96
 # A usual variance of effects between series. It only keeps one very steady series from deciding the mean.
 _USUAL_SPREAD = 0.1**2
+# A usual variance of weekly orders around their fit, beyond counting noise, and how many weeks it is worth.
+# It stands in for the residuals of a series too short to have any.
+_USUAL_NOISE, _USUAL_NOISE_WEEKS = 0.15**2, 2
 
 
 def _controls() -> dict[str, Column]:
@@ -66,7 +69,8 @@ def _regress(y: np.ndarray, x: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarra
         typical = np.sort(np.where(present, distance, np.inf))[np.arange(len(sizes)), sizes // 2]
         limit = _OUTLIER_DISTANCE * np.maximum(_MEDIAN_TO_DEVIATION * typical, np.sqrt(counting_noise))[:, None]
         weight = present * limit / np.maximum(distance, limit)
-        observed_noise = ((weight * distance) ** 2).sum(axis=1) / (sizes - columns)
+        squares = ((weight * distance) ** 2).sum(axis=1) + _USUAL_NOISE_WEEKS * (counting_noise + _USUAL_NOISE)
+        observed_noise = squares / (np.maximum(sizes - columns, 0) + _USUAL_NOISE_WEEKS)
         dispersion = np.maximum(observed_noise, counting_noise) + 1e-9
         weighted = design.swapaxes(1, 2) * (weight / dispersion[:, None])[:, None]
         covariance = np.linalg.inv((weighted * fitted[:, None]) @ design + np.eye(columns))
@@ -90,10 +94,9 @@ def _series_effects(rows: DataFrame, controls: list[str]) -> DataFrame:
         return pa.StructArray.from_arrays(fields, ["effect", "variance"])
 
     orders = F.col("rows.box_orders")
-    enough_rows = F.size("rows") >= 2 * (1 + len(FLAGS) + len(controls))
     return (
         batches.gather(rows, SERIES)
-        .where(enough_rows & (F.array_max(orders) > 0))
+        .where(F.array_max(orders) > 0)
         .withColumn("fit", fit_effects(orders, batches.as_matrix("rows", [*FLAGS, *controls])))
         .select(*SERIES, F.lit(list(EVENT_FLAGS)).alias("event_type"), "fit.*")
         .select(*SERIES, F.inline(F.arrays_zip("event_type", "effect", "variance")))
@@ -101,7 +104,7 @@ def _series_effects(rows: DataFrame, controls: list[str]) -> DataFrame:
 
 
 def _pool_within_markets(effects: DataFrame) -> DataFrame:
-    """Draw each `effect` towards its market's mean, and adjust its `variance`.
+    """Draw each `effect` towards its market's mean, and adjust its `variance`. A null one takes that mean.
 
     How much the true effects differ between a market's series is estimated by the method of moments
     (DerSimonian and Kacker, 2007): what is left of their scatter once their own noise is taken off.
@@ -114,36 +117,63 @@ def _pool_within_markets(effects: DataFrame) -> DataFrame:
     noise_of_mean = F.sum(weight**2 * variance) / total**2
     excess = F.sum(weight * (effect**2 - variance)) / total - mean**2 + noise_of_mean
     between = F.when(F.count("*") > 1, F.greatest(F.try_divide(excess, 1 - concentration), F.lit(0.0))).otherwise(0.0)
-    markets = effects.groupBy(*group).agg(
+    markets = effects.where(effect.isNotNull()).groupBy(*group).agg(
         mean.alias("market_effect"),
         between.alias("between"),
         (noise_of_mean + between * concentration).alias("market_variance"),
+        (between + _USUAL_SPREAD / F.count("*")).alias("unseen_variance"),
     )
     own = F.col("between") / (F.col("between") + variance)
+    centre, doubt = F.col("market_effect"), F.col("market_variance")
     return lookup(effects, markets, group, "left", salts=4).withColumns(
         {
-            "effect": own * effect + (1 - own) * F.col("market_effect"),
-            "variance": own * variance + (1 - own) * F.col("market_variance"),
+            "effect": F.coalesce(own * effect + (1 - own) * centre, centre),
+            "variance": F.coalesce(own * variance + (1 - own) * doubt, doubt + F.col("unseen_variance")),
         }
     )
 
 
-def causal_uplift(panel: DataFrame, listed: DataFrame | None = None, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per series and event type: `uplift` with a 95% interval, in the shape that `apply_uplift_table` takes.
+def _weeks_to_fit(panel: DataFrame) -> DataFrame:
+    """The weeks that have a count. A refund is a week without orders, and an unknown flag has its usual rate."""
+    weeks, controls = batches.spread(panel.where(F.col("box_orders").isNotNull()), SERIES), _controls()
+    known = {flag: F.col(flag).cast("double") for flag in FLAGS}
+    flags = {flag: F.coalesce(on, F.avg(on).over(all_weeks(SERIES)), F.lit(0.0)) for flag, on in known.items()}
+    filled = weeks.withColumns({"box_orders": F.greatest("box_orders", F.lit(0.0)), **flags, **controls})
+    return filled.select(*PANEL_KEY, "box_orders", *FLAGS, *controls)
 
-    `plain_uplift` is the ratio of means and `series_uplift` the regression's estimate before pooling. Weeks
-    with a null flag, no count or a refund are left out, and so are series with too few weeks to fit.
+
+def causal_uplift(panel: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """For every listed series and event type: `uplift` with a 95% interval, as `apply_uplift_table` takes it.
+
+    `plain_uplift` is the ratio of means and `series_uplift` the regression's estimate before pooling. Where a
+    series' own weeks say nothing, `reason` tells why and it gets its market's uplift, which is null if no series
+    there says anything either.
     """
-    controls = _controls()
-    weeks = only_listed(panel, listed).where(F.col("box_orders") >= 0).dropna(subset=FLAGS)
-    rows = batches.spread(weeks, SERIES).withColumns(controls).select(*PANEL_KEY, "box_orders", *FLAGS, *controls)
-    plain = uplift_table(weeks, settings).withColumnRenamed("uplift", "plain_uplift")
-    effects = plain.join(_series_effects(rows, list(controls)), [*SERIES, "event_type"])
-    pooled = _pool_within_markets(materialize(effects.withColumn("series_uplift", F.expm1("effect")), "effects"))
+    key, history = [*SERIES, "event_type"], only_listed(panel, listed)
+    series = (panel if listed is None else listed).select(*SERIES).distinct()
+    wanted = series.withColumn("event_type", F.explode(F.lit(list(EVENT_FLAGS))))
+    plain = uplift_table(history.where(F.col("box_orders").isNotNull()), Settings(min_base_rows=0, min_event_rows=0))
+    fitted = _series_effects(_weeks_to_fit(history), list(_controls()))
+
+    reason = (
+        F.when(F.col("n_event").isNull(), "no_history")
+        .when(F.col("effect").isNull(), "no_orders")
+        .when(F.col("n_event") == 0, "no_event_weeks")
+        .when(F.col("n_base") == 0, "no_ordinary_weeks")
+    )
+    effect = F.when(reason.isNull(), F.col("effect"))
+    effects = wanted.join(plain, key, "left").join(fitted, key, "left").select(
+        *key,
+        *(F.zeroifnull(name).alias(name) for name in ("n_base", "n_event")),
+        F.col("uplift").alias("plain_uplift"),
+        F.expm1(effect).alias("series_uplift"),
+        reason.alias("reason"),
+        effect.alias("effect"),
+        "variance",
+    )
     margin = _Z_95 * F.sqrt("variance")
-    return pooled.select(
-        *plain.columns,
-        "series_uplift",
+    return _pool_within_markets(materialize(effects, "effects")).select(
+        *effects.drop("effect", "variance").columns,
         F.expm1("effect").alias("uplift"),
         F.expm1(F.col("effect") - margin).alias("uplift_low"),
         F.expm1(F.col("effect") + margin).alias("uplift_high"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.dates import yearly_wave
 from panelcast.functions.statistics import add_up, mean_across, relative_change
 from panelcast.functions.windows import by_week
+from panelcast.models.intervals import usual_noise
 from panelcast.operators.features import lag_name, with_lags
 from panelcast.operators.holdout import holdout_weeks, is_test, is_train, split_label
 from panelcast.operators.skew import lookup
@@ -23,8 +24,8 @@ from panelcast.sources.folders import materialize
 
 LEVEL_WEEKS = 8
 BAND_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
-# Training rows that a size class needs before it gets band widths of its own.
-MIN_CLASS_ROWS = 200
+# In the band widths of a size class, those of all series weigh as much as this many of its own training rows.
+POOLED_WEIGHT = 100
 
 _TERM = "term_"
 
@@ -65,8 +66,8 @@ def _terms(lags: range) -> dict[str, Column]:
 def _examples(panel: DataFrame, settings: Settings) -> DataFrame:
     """The rows that have orders, both flags and a rolling baseline, with their `split` and terms.
 
-    `noise` is the size of error to expect at the series' level: counting noise plus a tenth of the level.
-    Terms are divided by it, so that large series do not drown out small ones.
+    Terms are divided by `noise`, the error to expect at the series' level, so that large series do not drown out
+    small ones.
     """
     earlier = by_week(SERIES).rowsBetween(-LEVEL_WEEKS, -1)
     lags = range(1, settings.window + 1)
@@ -76,7 +77,7 @@ def _examples(panel: DataFrame, settings: Settings) -> DataFrame:
         .withColumn("subscriber_level", F.avg("weekly_subscribers").over(earlier))
         .withColumn("rolling_baseline", mean_across(_lagged("box_orders", lags)))
     )
-    noise = F.hypot(F.sqrt(1 + F.abs("level")), F.col("level") / 10)
+    noise = usual_noise(F.col("level"))
     terms = {_TERM + name: (term / noise).cast("float") for name, term in _terms(lags).items()}
     usable = levelled.withColumns({"noise": noise, **terms}).dropna(subset=["box_orders", "rolling_baseline", *FLAGS])
     starts = holdout_weeks(panel, MARKET, settings.horizon).select(*MARKET, F.array_min("holdout_weeks").alias("start"))
@@ -122,21 +123,22 @@ def quantile_bands(predictions: DataFrame) -> DataFrame:
     """Low, middle and high forecasts for the test rows of `pooled_predictions`, and whether they cover them.
 
     Each is the prediction plus that quantile of the training errors, taken in units of `noise` among series
-    of about the same size.
+    of about the same size. The fewer rows such a size class has, the more it leans on the errors of all series.
     """
     classed = predictions.withColumn("size_class", F.floor(2 * F.log2("noise")))
     miss = (F.col("box_orders") - F.col("predicted_box_orders")) / F.col("noise")
-    offsets = F.percentile_approx(miss, list(BAND_QUANTILES.values()), 1000)
+    offsets = F.percentile_approx(miss, list(BAND_QUANTILES.values()), 1000).alias("offsets")
+    learned = classed.where(is_train()).rollup("size_class").agg(offsets, F.count("*").alias("class_rows"))
+    learned = materialize(learned, "band-widths")
+    overall = learned.where(F.col("size_class").isNull()).first()
+
+    own = F.col("class_rows") / (F.col("class_rows") + POOLED_WEIGHT)
+    bounds = {}
+    for index, name in enumerate(BAND_QUANTILES):
+        pooled = overall.offsets[index] if overall else 0.0
+        offset = pooled + F.zeroifnull(own * (F.col("offsets")[index] - pooled))
+        bounds[name] = F.col("predicted_box_orders") + F.col("noise") * offset
     # Size classes are steps of a logarithm, so there are some two thousand at most, whatever the data.
-    learned = classed.where(is_train()).rollup("size_class").agg(offsets, F.count("*")).collect()
-
-    chosen = F.lit(next((found for size, found, _ in learned if size is None), None) or [0.0] * len(BAND_QUANTILES))
-    for size, found, rows in learned:
-        if size is not None and rows >= MIN_CLASS_ROWS:
-            chosen = F.when(F.col("size_class") == size, F.lit(found)).otherwise(chosen)
-    bounds = {
-        name: F.col("predicted_box_orders") + F.col("noise") * chosen[index]
-        for index, name in enumerate(BAND_QUANTILES)
-    }
-    banded = classed.where(is_test()).withColumns(bounds).drop("size_class")
+    banded = classed.where(is_test()).join(F.broadcast(learned), "size_class", "left")
+    banded = banded.withColumns(bounds).select(*predictions.columns, *bounds)
     return banded.withColumn("covered", F.col("box_orders").between(F.col("p10"), F.col("p90")))

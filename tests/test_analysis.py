@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from panelcast.operators import correlations, distributions, events, quality
+from panelcast.operators import correlations, distributions, events, quality, trends
 from panelcast.schema import SERIES
 from panelcast.sources.tables import TABLE_SCHEMAS
 from tests.awkward_tables import monday
@@ -56,3 +56,12 @@ def test_an_event_marks_the_weeks_that_it_touches_even_across_new_year(spark):
     ).collect()
     assert {row[:2] for row in planned if row.planned_marketing} == {(1, mondays[0]), (1, mondays[1])}
     assert {row[:2] for row in planned if row.planned_holiday} == {(1, mondays[1]), (2, mondays[1])}
+
+
+@pytest.mark.parametrize("period", [2, 4, 5, 52])
+def test_a_huge_spike_leaves_trends_outside_its_window_alone(spark, period):
+    panel = panel_of(spark, series_rows([1e18, *(week + 0.1 for week in range(1, 110))]))
+    trend = column(trends.decompose(panel, SERIES, "box_orders", period), "trend")
+    half = period // 2
+    assert trend[half + 1 : -half] == pytest.approx([week + 0.1 for week in range(half + 1, 110 - half)], abs=1e-9)
+    assert trend[:half] == trend[-half:] == [None] * half

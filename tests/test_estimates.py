@@ -12,7 +12,7 @@ from panelcast.models import causal, pooled
 from panelcast.operators import adjustment, profiling
 from panelcast.queries import analysis, evaluation, forecasting, quality
 from panelcast.queries.definitions import definition
-from panelcast.schema import PANEL_KEY, RUN_SERIES
+from panelcast.schema import EVENT_FLAGS, PANEL_KEY, RUN_SERIES
 from panelcast.sources.tables import Tables
 from tests.awkward_tables import monday
 from tests.support import assert_same_rows, connect, defined_rows, panel_of, series_rows
@@ -55,6 +55,15 @@ def test_bands_are_finite_and_in_order(spark, awkward):
         assert row.covered == (row.p10 <= row.box_orders <= row.p90)
 
 
+def test_a_size_class_moves_smoothly_from_the_pooled_band_to_its_own(spark):
+    sizes = {2.0: 0, 4.0: 100, 8.0: 199, 16.0: 200}
+    rows = [("train", 1.0, 0.0, 0.0)] * 10_000 + [("test", noise, 0.0, 0.0) for noise in sizes]
+    rows += [("train", noise, noise, 0.0) for noise, size in sizes.items() for _ in range(size)]
+    predictions = spark.createDataFrame(rows, ["split", "noise", "box_orders", "predicted_box_orders"])
+    expected = [(noise, noise * size / (size + pooled.POOLED_WEIGHT)) for noise, size in sizes.items()]
+    assert_same_rows(pooled.quantile_bands(predictions).select("noise", "p90"), expected)
+
+
 def confounded_series(random, market, code, uplift=0.2, popularity=0.3):
     """Campaigns add `uplift` and holidays take 15%, but campaigns cluster in the high season and in later weeks."""
     rows, subscribers = [], 500.0
@@ -90,11 +99,28 @@ def test_pooling_keeps_real_differences_beside_a_constant_and_a_sparse_series(sp
     assert found.uplift_low["sparse"] < 0.2 < found.uplift_high["sparse"] < 1
 
 
+def test_short_and_silent_series_lean_on_their_market(spark):
+    random = np.random.default_rng(7)
+    thin = [series_rows([50, 61, -3, 50], "short", marketing=[1]), series_rows([9] * 30, "quiet")]
+    thin += [series_rows([0, 0], "zero", marketing=[0]), series_rows([9], "alone", market=2)]
+    panel = panel_of(spark, *(confounded_series(random, 1, code) for code in "ABCD"), *thin)
+    listed = panel.select("market_id", "box_type").union(spark.createDataFrame([(1, "unsold")]))
+    campaigns = causal.causal_uplift(panel, listed).where("event_type = 'marketing'")
+    found = {row.box_type: row for row in campaigns.collect()}
+    reasons = {"short": None, "quiet": "no_event_weeks", "zero": "no_orders", "unsold": "no_history"}
+    for code, reason in reasons.items():
+        assert (found[code].reason, found[code].uplift) == (reason, pytest.approx(0.2, abs=0.03))
+    assert found["unsold"].uplift_high > found["A"].uplift_high
+    assert (found["alone"].reason, found["alone"].uplift) == ("no_event_weeks", None)
+
+
 def test_causal_uplift_is_finite_on_awkward_series_and_can_adjust_forecasts(spark, awkward):
     uplifts = analysis.causal_event_uplift(spark, awkward)
     rows = uplifts.collect()
-    assert {row.market_id for row in rows} == {1, 2, 4}
-    assert all(-1 <= row.uplift_low <= row.uplift <= row.uplift_high < math.inf for row in rows)
+    listed = set(Tables(spark, awkward)["listed_boxes"].collect())
+    assert_same_rows([row[:3] for row in rows], [(*series, event) for series in listed for event in EVENT_FLAGS])
+    for row in rows:
+        assert row.reason if row.uplift is None else -1 <= row.uplift_low <= row.uplift <= row.uplift_high < math.inf
     forecasts = Tables(spark, awkward)["demand_history"].withColumn("predicted_box_orders", F.lit(100.0))
     campaign = adjustment.apply_uplift_table(forecasts, uplifts).where("market_id = 1 and applied_event = 'marketing'")
     assert campaign.first().adjusted_prediction == pytest.approx(120, abs=3)
