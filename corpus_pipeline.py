@@ -2,13 +2,18 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the `labels` and `benchmark` tables.
 All but the last return the rows of `docs` that they keep, unchanged.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.llm import decontamination, exact_dedup, jaccard_join, pieces, toxicity
 from panelcast.llm.linking import Similarity
 from panelcast.llm.piece_model import load_model
+from panelcast.session import build_session
 from panelcast.sources.folders import materialize
 from panelcast.sources.tables import Tables
 
@@ -53,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
