@@ -6,9 +6,9 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans import exploration, forecasting, maintenance, preparation, studies
+from panelcast.plans import deployment, exploration, forecasting, maintenance, preparation, studies
 from panelcast.queries.catalog import QUERIES
 from panelcast.session import build_session, local_session
 from panelcast.settings import DEFAULT_RUN, DEFAULTS, Settings
@@ -44,6 +44,12 @@ def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
     exploration.explore(Export(spark, args.input), RunStore(spark, args.output), args.run).show()
 
 
+def _baselines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Validate a CSV export, and save both baseline forecasts with their scores and curves."""
+    export, store = Export(spark, args.input), RunStore(spark, args.output)
+    studies.run_baselines(export, store, args.run, args.settings, args.strict).show()
+
+
 def _study(spark: SparkSession, args: argparse.Namespace) -> None:
     """Try the calendar-only model on the latest saved features, preparing them if there are none."""
     studies.study_latest(Export(spark, args.input), RunStore(spark, args.output), args.settings).show()
@@ -55,6 +61,30 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.update_stores(history, Export(spark, args.input), args.store, args.settings)
 
 
+def _latest_demand(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    if args.store:
+        return maintenance.DemandStore(spark, args.store).snapshot()
+    return Tables(spark, args.tables)["demand_history"]
+
+
+def _plan(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast the coming weeks, adjust them for planned events and save them with their bands."""
+    tables, store = Tables(spark, args.tables), RunStore(spark, args.output)
+    forecasting.plan_weeks(_latest_demand(spark, args), tables, store, args.run, args.settings).show()
+
+
+def _train(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a version of the models. The first goes live everywhere, a later one where it does better."""
+    listed, store = Tables(spark, args.tables)["listed_boxes"], RunStore(spark, args.models)
+    deployment.deploy(_latest_demand(spark, args), listed, store, args.run, args.settings).show()
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Forecast every week with the live models, without fitting."""
+    models, store = deployment.load_live(RunStore(spark, args.models)), RunStore(spark, args.output)
+    deployment.publish_forecasts(_latest_demand(spark, args), models, store, args.run, args.settings).show()
+
+
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the tables of a saved run, or print the first rows of one."""
     store = RunStore(spark, args.output)
@@ -95,6 +125,8 @@ _ARGUMENTS = {
     "output": {"help": "folder of saved runs"},
     "store": {"help": "folder for the job's stored tables"},
     "tables": {"help": "folder with one <name>.parquet per input table"},
+    "models": {"help": "folder of model versions"},
+    "--store": {"help": "take demand from the tables that `update` keeps here, and not from the history"},
     "--run": {"default": DEFAULT_RUN, "help": "name of the run (default: %(default)s)"},
     "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of changed settings"},
     "--strict": {"action": "store_true", "help": "fail on an uneven week instead of rejecting its market"},
@@ -118,8 +150,12 @@ def _parser() -> argparse.ArgumentParser:
     forecast = command(_forecast, "input", "output", "--run", "--settings", "--strict")
     forecast.add_argument("--resume", action="store_true", help="keep the finished steps of a stopped attempt")
     command(_explore, "input", "output", "--run").set_defaults(run=exploration.REPORT_RUN)
+    command(_baselines, "input", "output", "--run", "--settings", "--strict")
     command(_study, "input", "output", "--settings")
     command(_update, "tables", "input", "store", "--settings")
+    command(_plan, "tables", "output", "--store", "--run", "--settings")
+    command(_train, "tables", "models", "--store", "--run", "--settings")
+    command(_score, "tables", "models", "output", "--store", "--run", "--settings")
     command(_show, "output", "--run").add_argument("table", nargs="?")
 
     query = command(_query)

@@ -35,6 +35,11 @@ PREDICTION_COLUMNS = [
     "uplift",
     "adjusted_prediction",
 ]
+# What the share stage needs to know of a week.
+_PREDICTED_WEEK = [*MARKET_WEEK, "split", "holdout_start", "total_orders", "total_pred"]
+
+# Saves a table under a name and returns the saved copy.
+Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def _training_label(column: str) -> Column:
@@ -58,6 +63,12 @@ def predict_totals(weeks: DataFrame, settings: Settings = DEFAULTS, key: Sequenc
     return grouped.fit_and_apply(weeks, key, settings.total_features, label, "total_pred", settings.boosting)
 
 
+def _scorable(rows: DataFrame, weeks: DataFrame, listed: DataFrame | None, settings: Settings) -> DataFrame:
+    require_columns(rows.columns, settings.share_features, "the feature table")
+    columns = dict.fromkeys([*PANEL_KEY, "box_orders", *FLAGS, *settings.share_features, *weeks.columns, "box_share"])
+    return hierarchy.only_listed(rows, listed).select(*columns).dropna(subset=settings.share_features)
+
+
 def share_rows(
     features: DataFrame, weeks: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -65,16 +76,18 @@ def share_rows(
 
     Unlisted box types count towards the totals but get no rows. Without `listed`, all series are kept.
     """
-    require_columns(features.columns, settings.share_features, "the feature table")
-    columns = dict.fromkeys([*PANEL_KEY, "box_orders", *FLAGS, *settings.share_features])
-    complete = hierarchy.only_listed(features, listed).select(*columns).dropna(subset=settings.share_features)
-    return hierarchy.with_shares(complete, weeks)
+    return _scorable(batches.spread(hierarchy.with_shares(features, weeks), SERIES), weeks, listed, settings)
+
 
+def share_rows_of_panel(
+    panel: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS, weeks: DataFrame | None = None
+) -> DataFrame:
+    """`share_rows` straight from a panel; by default, `weeks` are its totals with their `split`.
 
-def share_rows_of_panel(panel: DataFrame, listed: DataFrame | None, settings: Settings = DEFAULTS) -> DataFrame:
-    """`share_rows` with their `split`, straight from a panel."""
-    weeks = hierarchy.split_totals(panel, settings)
-    return share_rows(features_for_fitting(panel, settings), weeks, listed, settings)
+    The weeks are joined first, so that features, later windows and the fit all share one shuffle by series.
+    """
+    weeks = hierarchy.split_totals(panel, settings) if weeks is None else weeks
+    return _scorable(features_for_fitting(hierarchy.with_shares(panel, weeks), settings), weeks, listed, settings)
 
 
 def fit_shares(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -93,17 +106,13 @@ def _with_holdout_start(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     return weeks.withColumn("holdout_start", F.min(F.when(is_test(), F.col("week"))).over(all_weeks(key)))
 
 
-def _rows_to_forecast(
-    features: DataFrame, totals: DataFrame, listed: DataFrame | None, settings: Settings, scope: Sequence[str] = ()
-) -> DataFrame:
-    """The `share_rows` that have orders, with their week's predicted total and their rolling baseline.
+def _rows_to_forecast(rows: DataFrame, settings: Settings, key: Sequence[str] = SERIES) -> DataFrame:
+    """The `share_rows` that have orders, with their rolling baseline.
 
-    `scope` names columns of `totals` that set models apart. Windows belong here and not after the fit, which
-    would cost another shuffle: Spark forgets the partitioning of rows that have passed through Python.
+    Windows belong here and not after the fit, which would cost another shuffle: Spark forgets the partitioning
+    of rows that have passed through Python.
     """
-    weeks = totals.select(*MARKET_WEEK, *scope, "split", "holdout_start", "total_orders", "total_pred")
-    rows = share_rows(features, weeks, listed, settings).where(F.col("box_orders").isNotNull())
-    return with_rolling_baseline(batches.spread(rows, [*SERIES, *scope]), [*SERIES, *scope], settings)
+    return with_rolling_baseline(rows.where(F.col("box_orders").isNotNull()), key, settings)
 
 
 def _predict_boxes(rows: DataFrame, settings: Settings, key: Sequence[str] = SERIES) -> DataFrame:
@@ -154,23 +163,32 @@ class Forecast:
         return metrics.weekly_errors(self.boxes)
 
 
+def _total_stage(features: DataFrame, settings: Settings) -> DataFrame:
+    require_columns(features.columns, [*settings.total_features, *settings.share_features], "the feature table")
+    return predict_totals(_with_holdout_start(total_rows(features, settings), MARKET), settings)
+
+
+def _share_stage(rows: DataFrame, settings: Settings) -> DataFrame:
+    boxes = _predict_boxes(with_learned_uplift(_rows_to_forecast(rows, settings), SERIES, settings), settings)
+    return with_adjusted(boxes).select(*PREDICTION_COLUMNS, *FLAGS, "holdout_start", "train_rows", "importances")
+
+
 def forecast(
-    features: DataFrame,
-    listed: DataFrame | None = None,
-    settings: Settings = DEFAULTS,
-    keep: Callable[[DataFrame, str], DataFrame] = materialize,
+    features: DataFrame, listed: DataFrame | None = None, settings: Settings = DEFAULTS, keep: Keep = materialize
 ) -> Forecast:
-    """Fit both stages on all but each market's last `horizon` weeks, score every week and adjust for events.
+    """Fit both stages on all but each market's last `horizon` weeks, score every week and adjust for events."""
+    totals = keep(_total_stage(features, settings), "total_stage")
+    rows = share_rows(features, totals.select(*_PREDICTED_WEEK), listed, settings)
+    return Forecast(totals, keep(_share_stage(rows, settings), "share_stage"), settings)
 
-    `keep` saves a table under a name and returns the saved copy; it is called once per stage.
-    """
-    require_columns(features.columns, [*settings.total_features, *settings.share_features], "the feature table")
-    weeks = _with_holdout_start(total_rows(features, settings), MARKET)
-    totals = keep(predict_totals(weeks, settings), "total_stage")
-    rows = _rows_to_forecast(features, totals, listed, settings)
-    boxes = _predict_boxes(with_learned_uplift(rows, SERIES, settings), settings)
-    adjusted = with_adjusted(boxes).select(*PREDICTION_COLUMNS, *FLAGS, "holdout_start", "train_rows", "importances")
-    return Forecast(totals, keep(adjusted, "share_stage"), settings)
+
+def forecast_panel(
+    panel: DataFrame, listed: DataFrame | None = None, settings: Settings = DEFAULTS, keep: Keep = materialize
+) -> Forecast:
+    """`forecast` a panel whose features are not stored, with one shuffle less than building them first takes."""
+    totals = keep(_total_stage(with_features(panel, settings), settings), "total_stage")
+    rows = share_rows_of_panel(panel, listed, settings, totals.select(*_PREDICTED_WEEK))
+    return Forecast(totals, keep(_share_stage(rows, settings), "share_stage"), settings)
 
 
 def backtest(
@@ -191,6 +209,8 @@ def backtest(
         .transform(hierarchy.fill_and_split, key, settings)
         .transform(_with_holdout_start, key)
     )
-    rows = _rows_to_forecast(features, predict_totals(weeks, settings, key), listed, settings, ["fold"])
-    boxes = _predict_boxes(rows, settings, [*SERIES, "fold"])
+    totals = predict_totals(weeks, settings, key).select(*_PREDICTED_WEEK, "fold")
+    rows = _scorable(hierarchy.with_shares(hierarchy.only_listed(features, listed), totals), totals, None, settings)
+    series = [*SERIES, "fold"]
+    boxes = _predict_boxes(_rows_to_forecast(batches.spread(rows, series), settings, series), settings, series)
     return metrics.accuracy(boxes.where(is_test()), [*key, "holdout_start"])

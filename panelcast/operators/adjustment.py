@@ -100,3 +100,19 @@ def apply_overrides(forecasts: DataFrame, overrides: DataFrame) -> DataFrame:
     winner = F.greatest(*(F.when(_flag(event), F.col(f"{event}_entry")) for event in EVENT_FLAGS))
     matched = forecasts.join(latest, SERIES, "left").withColumn("winner", winner)
     return with_adjusted(matched.select(*forecasts.columns, "winner.*"))
+
+
+def adjust_plan(forecasts: DataFrame, overrides: DataFrame, uplifts: DataFrame) -> DataFrame:
+    """Adjust coming weeks for their planned events: by a planner's entry if one matches, else by `uplifts`.
+
+    Adds `uplift_source`, which is 'override', 'learned' or null, `uplift` and `adjusted_prediction`.
+    """
+    planned = forecasts.withColumns({flag: F.col(f"planned_{event}") for event, flag in EVENT_FLAGS.items()})
+    learned = apply_uplift_table(planned, uplifts).select(*planned.columns, F.col("uplift").alias("learned"))
+    overridden = F.col("override_id").isNotNull()
+    chosen = apply_overrides(learned, overrides).select(
+        *forecasts.columns,
+        F.when(overridden, "override").when(F.col("learned").isNotNull(), "learned").alias("uplift_source"),
+        F.when(overridden, F.col("uplift")).otherwise(F.col("learned")).alias("uplift"),
+    )
+    return with_adjusted(chosen)

@@ -72,6 +72,16 @@ def baseline_steps(scores: DataFrame) -> DataFrame:
     return unfolded.select(*others, (F.col("position") + 1).alias("step"), "held_out.*")
 
 
+def baseline_curves(scores: DataFrame) -> DataFrame:
+    """Chart data from `baseline_scores`: per held-out week, the actual orders and both forecasts with their errors."""
+    curves = """
+        stack(3, 'actual', actual, double(NULL), double(NULL),
+                 'rolling', rolling_forecast, rmse_roll, mae_roll,
+                 'seasonal', seasonal_naive, rmse_seasonal, mae_seasonal) AS (curve, amount, rmse, mae)
+    """
+    return baseline_steps(scores).selectExpr(*SERIES, "step", "week", curves)
+
+
 def backtest_baselines(
     panel: DataFrame, settings: Settings = DEFAULTS, season: int = WEEKS_PER_YEAR
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.parsing import (
@@ -35,24 +35,34 @@ QUARANTINE_REASONS = {
 }
 
 
+def _market_cells(raw: DataFrame) -> dict[str, Column]:
+    text, typed = {name for name, kind in raw.dtypes if kind == "string"}, {}
+    for name in SUBSCRIBERS:
+        typed[name] = parse_number(F.col(name)) if name in text else nan_to_null(F.col(name).cast("double"))
+    for name in FLAGS:
+        typed[name] = parse_flag(F.col(name)) if name in text else F.col(name).cast("boolean")
+    return typed
+
+
 def type_demand(raw: DataFrame) -> DataFrame:
     """Give the seven demand columns their types; every row stays and unreadable cells become null.
 
     Subscriber counts and flags may arrive typed or as text. `sent_week` keeps the week as it was sent.
     """
     require_columns(raw.columns, DEMAND_COLUMNS, "the demand table")
-    text = {name for name, kind in raw.dtypes if kind == "string"}
     typed = {
         "sent_week": F.col("week"),
         "week": parse_date(F.col("week")),
         "box_type": empty_to_null(F.col("box_type")),
         "box_orders": parse_orders(F.col("box_orders")),
     }
-    for name in SUBSCRIBERS:
-        typed[name] = parse_number(F.col(name)) if name in text else nan_to_null(F.col(name).cast("double"))
-    for name in FLAGS:
-        typed[name] = parse_flag(F.col(name)) if name in text else F.col(name).cast("boolean")
-    return raw.withColumns(typed)
+    return raw.withColumns(typed | _market_cells(raw))
+
+
+def as_sent(raw: DataFrame) -> DataFrame:
+    """Raw rows as the stored feed has them: week, code and orders as text, which is null if empty, the rest typed."""
+    texts = {name: empty_to_null(F.col(name)) for name in ("week", "box_type", "box_orders")}
+    return raw.withColumns(texts | _market_cells(raw))
 
 
 def placed_rows(typed: DataFrame) -> DataFrame:

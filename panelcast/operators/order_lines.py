@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.dates import DAYS_PER_WEEK, monday_of
-from panelcast.functions.statistics import sum_or_zero
+from panelcast.functions.statistics import mean_across, sum_or_zero
+from panelcast.sources.folders import materialize
+
+UNKNOWN_SEGMENT = "unknown"
 
 
 def order_weeks(orders: DataFrame) -> DataFrame:
@@ -21,10 +24,14 @@ def every_week(orders: DataFrame) -> Column:
     return order_weeks(orders).select(span).scalar()
 
 
+def _newest_weeks(table: DataFrame, count: int) -> Column:
+    newest = table.select(F.unix_date("week").alias("day")).distinct().orderBy(F.desc("day")).take(count)
+    return F.array(*(F.date_from_unix_date(F.lit(day)) for (day,) in newest)).cast("array<date>")
+
+
 def latest_weeks(orders: DataFrame, count: int) -> Column:
     """An array of the last `count` weeks that have an order."""
-    newest = order_weeks(orders).select("week").distinct().orderBy(F.desc("week")).take(count)
-    return F.lit([row.week for row in newest]).cast("array<date>")
+    return _newest_weeks(order_weeks(orders), count)
 
 
 def weekly_panel(
@@ -51,3 +58,53 @@ def weekly_panel(
     )
     grid = products.select(*group).distinct().select(F.explode(weeks).alias("week"), *group)
     return grid.join(sales, ["week", *group], "left").fillna(0)
+
+
+def segment_preferences(
+    customers: DataFrame, orders: DataFrame, lines: DataFrame, parts: DataFrame, horizon: int
+) -> DataFrame:
+    """Each customer segment's share of every product type, against the share of all segments together.
+
+    The last `horizon` weeks with sales are held out. Both shares forecast them from the segment's weekly quantity,
+    so their errors show whether telling segments apart is worth it. Only positive quantities count.
+    """
+    quantity = F.col("l_quantity").cast("double")
+    segments = customers.select(F.col("c_custkey").alias("o_custkey"), F.col("c_mktsegment").alias("segment"))
+    sales = materialize(
+        lines.where((quantity > 0) & (quantity < float("inf")))
+        .join(order_weeks(orders), F.col("l_orderkey") == F.col("o_orderkey"))
+        .join(parts.where(F.col("p_type").isNotNull()), F.col("l_partkey") == F.col("p_partkey"))
+        .groupBy("o_custkey", "week", F.col("p_type").alias("box_type"))
+        .agg(F.sum(quantity).alias("quantity"))
+        .join(segments, "o_custkey", "left")
+        .fillna({"segment": UNKNOWN_SEGMENT}),
+        "sales",
+    )
+    # Step 0 stands for all training weeks.
+    step, steps = F.array_position(_newest_weeks(sales, horizon), F.col("week")), range(horizon + 1)
+    pairs = sales.groupBy("segment", "box_type").agg(
+        F.count_distinct(F.when(step == 0, F.col("o_custkey"))).alias("n_customers"),
+        *(sum_or_zero(F.when(step == at, F.col("quantity"))).alias(f"pair_{at}") for at in steps),
+    )
+    pairs = materialize(pairs, "pairs")
+    by_segment = pairs.groupBy("segment").agg(*(F.sum(f"pair_{at}").alias(f"segment_{at}") for at in steps))
+    by_type = pairs.groupBy("box_type").agg(F.sum("pair_0").alias("pooled"))
+
+    shares = {
+        "segment": F.col("pair_0") / F.col("segment_0"),
+        "overall": F.col("pooled") / pairs.select(F.sum("pair_0")).scalar(),
+    }
+
+    def mean_error(share: Column) -> Column:
+        return mean_across([F.abs(share * F.col(f"segment_{at}") - F.col(f"pair_{at}")) for at in steps[1:]])
+
+    trained = pairs.where(F.col("pair_0") > 0).join(by_segment, "segment").join(by_type, "box_type")
+    return trained.select(
+        "segment",
+        "box_type",
+        "n_customers",
+        F.col("pair_0").alias("box_orders"),
+        *(share.alias(f"{name}_share") for name, share in shares.items()),
+        (shares["segment"] / shares["overall"]).alias("preference"),
+        *(mean_error(share).alias(f"mae_{name}") for name, share in shares.items()),
+    )

@@ -1,13 +1,15 @@
 """The exploratory report on a raw export: its quality, trends, events and correlations."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.statistics import correlation
 from panelcast.operators import cleaning, correlations, distributions, events, profiling, quality, trends
 from panelcast.schema import COUNTS, EVENT_FLAGS, FLAGS, MARKET, PANEL_COLUMNS
 from panelcast.sources.exports import Export
-from panelcast.sources.runs import RunStore
+from panelcast.sources.runs import RunDraft, RunStore
 
 REPORT_RUN = "exploration"
 TEXT_COLUMNS = ["week", "box_type", "box_orders", *FLAGS]
@@ -35,10 +37,54 @@ def headline_figures(panel: DataFrame, weekly: DataFrame, effects: DataFrame) ->
     return figures.select(*dict.fromkeys([*MARKET, "n_rows", "n_weeks", *figures.columns]))
 
 
+def _save_details(raw: DataFrame, current: DataFrame, weekly: DataFrame, draft: RunDraft) -> None:
+    draft.save_findings(quality.surplus_copies(cleaning.as_sent(raw)), "duplicate_rows")
+    draft.save(profiling.coverage(current), "coverage")
+    draft.save(events.spans_of_events(weekly), "event_spans")
+    draft.save(distributions.series_box_plots(current), "series_distribution")
+    draft.save(correlations.regression_lines(weekly), "regression_lines")
+
+
+def _keep_views(export: Export, draft: RunDraft) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """An export's raw lines, its current rows and its markets' weekly trends."""
+    raw = draft.keep(export.feed, "raw")
+    current = draft.keep(cleaning.current_rows(cleaning.type_demand(raw)).select(*PANEL_COLUMNS), "current")
+    summary = trends.weekly_summary(cleaning.impute_weekly_median(current))
+    return raw, current, draft.keep(trends.weekly_trends(summary), "weekly")
+
+
+def explore_details(export: Export, store: RunStore, run_name: str = REPORT_RUN) -> DataFrame:
+    """Publish only the report's five tables of details, and return a summary of them for every market."""
+    with store.begin(run_name) as draft:
+        raw, current, weekly = _keep_views(export, draft)
+        _save_details(raw, current, weekly, draft)
+
+    def per_market(table: str, **figures: Column) -> DataFrame:
+        return store.read(run_name, table).groupBy(*MARKET).agg(*(value.alias(name) for name, value in figures.items()))
+
+    lines = {
+        f"{relation.partition('_')[0]}_{term}": F.max(F.when(F.col("relation") == relation, F.col(term)))
+        for relation in correlations.DEMAND_RELATIONS
+        for term in ("slope", "intercept")
+    }
+    extent = {"first_span_start": F.min("span_start"), "last_span_end": F.max("span_end")}
+    parts = [
+        per_market("duplicate_rows", n_duplicates=F.count("*")),
+        per_market("series_distribution", n_box_plots=F.count("*"), n_outliers=F.sum(F.col("n_low") + F.col("n_high"))),
+        store.read(run_name, "coverage").select(*MARKET, "rows_min", "rows_q2", "rows_max", "is_balanced"),
+        per_market("event_spans", n_spans=F.count("*"), **extent),
+        per_market("regression_lines", **lines),
+    ]
+    summary = reduce(lambda left, part: left.join(part, MARKET, "left"), parts, raw.select(*MARKET).distinct())
+    counts = ["n_duplicates", "n_spans", "n_box_plots", "n_outliers"]
+    return summary.fillna(0, counts).select(*dict.fromkeys([*MARKET, *counts, *summary.columns]))
+
+
 def explore(export: Export, store: RunStore, run_name: str = REPORT_RUN) -> DataFrame:
     """Print the export's first rows, publish the report's tables and return its `headlines`."""
     with store.begin(run_name) as draft:
-        raw = draft.keep(export.feed, "raw")
+        raw, current, weekly = _keep_views(export, draft)
+        _save_details(raw, current, weekly, draft)
         typed = cleaning.type_demand(raw)
         draft.save(lambda: profiling.numeric_profile(typed, COUNTS), "numeric_profile")
         draft.save(profiling.text_profile(raw, TEXT_COLUMNS), "text_profile")
@@ -46,14 +92,11 @@ def explore(export: Export, store: RunStore, run_name: str = REPORT_RUN) -> Data
         draft.save_findings(quality.malformed_orders(raw), "malformed_orders")
         profiling.first_rows(raw, ["line_id"]).show()
 
-        current = draft.keep(cleaning.current_rows(typed).select(*PANEL_COLUMNS), "current")
         draft.save(lambda: distributions.rank_by_volatility(distributions.series_summary(current)), "series_summary")
         draft.save(lambda: distributions.event_box_plots(current), "event_distribution")
         effects = draft.keep(events.effects_of_events(current), "effects")
         draft.save(effects, "event_effects")
 
-        summary = trends.weekly_summary(cleaning.impute_weekly_median(current))
-        weekly = draft.keep(trends.weekly_trends(summary), "weekly")
         draft.save(headline_figures(current, weekly, effects), "headlines")
         draft.save(weekly, "subscriber_trends")
         draft.save(trends.decompose_subscribers(weekly), "subscriber_decomposition")

@@ -1,4 +1,4 @@
-"""Studies of which model to run: a calendar-only variant, and all forecasts side by side."""
+"""Studies of which model to run: the baselines, a calendar-only variant, and all forecasts side by side."""
 
 from dataclasses import replace
 
@@ -9,11 +9,11 @@ from panelcast.models import pooled, two_stage
 from panelcast.operators import baselines, metrics
 from panelcast.operators.features import model_features
 from panelcast.operators.holdout import is_test
-from panelcast.plans.preparation import latest_snapshot
+from panelcast.plans.preparation import clean_panel, latest_snapshot
 from panelcast.schema import MARKET, PANEL_KEY, SERIES, require_columns
-from panelcast.settings import DEFAULTS, Settings
+from panelcast.settings import DEFAULT_RUN, DEFAULTS, Settings
 from panelcast.sources.exports import Export
-from panelcast.sources.runs import RunStore
+from panelcast.sources.runs import RunDraft, RunStore
 
 CALENDAR_FEATURES = ("week_sin", "week_cos")
 
@@ -35,17 +35,36 @@ def calendar_only(settings: Settings) -> Settings:
     )
 
 
+def _save_baselines(panel: DataFrame, draft: RunDraft, settings: Settings) -> None:
+    scores = draft.keep(baselines.baseline_scores(panel, settings), "baselines")
+    draft.save(scores.drop("steps"), "baseline_scores")
+    draft.save(baselines.baseline_steps(scores.select(*SERIES, "steps")), "baseline_forecasts")
+    draft.save(baselines.baseline_curves(scores), "baseline_curves")
+
+
+def run_baselines(
+    export: Export, store: RunStore, run_name: str = DEFAULT_RUN, settings: Settings = DEFAULTS, strict: bool = False
+) -> DataFrame:
+    """Validate a raw export and forecast each series' last weeks by both baselines.
+
+    Publishes `baseline_forecasts`, `baseline_scores` and `baseline_curves`, and returns the last.
+    """
+    with store.begin(run_name) as draft:
+        _save_baselines(clean_panel(export, draft, strict), draft, settings)
+    return store.read(run_name, "baseline_curves")
+
+
 def run_study(
     features: DataFrame, listed: DataFrame | None, store: RunStore, run_name: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Try the `calendar_only` model on a feature table's complete rows, next to the simple baselines.
 
-    Publishes `baseline_scores`, `raw_metrics`, `uplifts` and `adjusted_metrics`, and returns the last.
+    Publishes the tables of `run_baselines`, `raw_metrics`, `uplifts` and `adjusted_metrics`, and returns the last.
     """
     require_columns(features.columns, model_features(settings), "the feature table")
     with store.begin(run_name) as draft:
         snapshot = draft.keep(features, "snapshot")
-        draft.save(baselines.baseline_scores(snapshot, settings).drop("steps"), "baseline_scores")
+        _save_baselines(snapshot, draft, settings)
         result = two_stage.forecast(snapshot.dropna(), listed, calendar_only(settings), draft.keep)
         draft.save(result.raw_metrics().orderBy("split", *SERIES), "raw_metrics")
         draft.save(result.uplifts, "uplifts")
@@ -65,7 +84,7 @@ def compare_models(panel: DataFrame, listed: DataFrame | None = None, settings:
     Uplifts are learned from training weeks only, so that no method has seen the holdout.
     """
     fair = replace(settings, uplift_from_train=True)
-    staged = two_stage.forecast(two_stage.features_for_fitting(panel, fair), listed, fair).boxes.where(is_test())
+    staged = two_stage.forecast_panel(panel, listed, fair).boxes.where(is_test())
     shared = pooled.pooled_predictions(panel, fair).where(is_test())
     rivals = staged.join(shared.select(*PANEL_KEY, F.col("predicted_box_orders").alias("pooled_prediction")), PANEL_KEY)
     return metrics.rank_methods(rivals, MARKET, METHODS)

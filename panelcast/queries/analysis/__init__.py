@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models import causal
-from panelcast.operators import adjustment, correlations, distributions, events, hierarchy, trends
+from panelcast.operators import adjustment, correlations, distributions, events, hierarchy, order_lines, trends
 from panelcast.plans import exploration
 from panelcast.schema import PANEL_KEY, SERIES
-from panelcast.settings import WEEKS_PER_YEAR
+from panelcast.settings import DEFAULTS, WEEKS_PER_YEAR
 from panelcast.sources.exports import stage_export
 from panelcast.sources.runs import scratch_store
 from panelcast.sources.tables import Tables
@@ -26,6 +26,12 @@ def exploration_report(spark: SparkSession, folder: str) -> DataFrame:
     return exploration.explore(export, scratch_store(spark, "exploration"))
 
 
+def exploration_detail_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed's duplicate rows, coverage, event spans, box plots and regression lines: saved, and summed up."""
+    export = stage_export(Tables(spark, folder)["demand_feed"])
+    return exploration.explore_details(export, scratch_store(spark, "details"))
+
+
 def subscriber_trends(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's subscribers, their weekly change, total demand and its volatility, with the events."""
     return trends.weekly_trends(_summary(spark, folder))
@@ -93,3 +99,15 @@ def causal_event_uplift(spark: SparkSession, folder: str) -> DataFrame:
     """Each listed series' event uplifts net of season, trend and subscribers, with 95% intervals."""
     tables = Tables(spark, folder)
     return causal.causal_uplift(tables["demand_history"], tables["listed_boxes"])
+
+
+def campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign and holiday of the calendar did to orders, against the ordinary weeks around it."""
+    tables = Tables(spark, folder)
+    return events.measure_events(tables["demand_history"], tables["markets"], tables["event_calendar"])
+
+
+def segment_box_preferences(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer segment's liking for every product type, and whether that helps to forecast the last weeks."""
+    inputs = (Tables(spark, folder)[name] for name in ("customer", "orders", "lineitem", "part"))
+    return order_lines.segment_preferences(*inputs, DEFAULTS.horizon)

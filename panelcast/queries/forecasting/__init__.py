@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from panelcast.models import grouped, pooled, two_stage
 from panelcast.operators import baselines, order_lines, trends
 from panelcast.operators.holdout import is_test
-from panelcast.plans import forecasting, studies
+from panelcast.plans import deployment, forecasting, maintenance, studies
 from panelcast.schema import MARKET, MARKET_WEEK, PANEL_KEY, SERIES
 from panelcast.settings import DEFAULT_RUN, DEFAULTS
 from panelcast.sources.exports import stage_export
@@ -14,6 +14,9 @@ from panelcast.sources.folders import scratch_folder
 from panelcast.sources.runs import scratch_store
 from panelcast.sources.tables import Tables
 
+# The run or version that follows the first, once the feed has brought new weeks.
+NEXT_RUN = "002"
+
 
 def baseline_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' last four weeks, forecast by a three-week average and by last year's values, and scored."""
@@ -22,6 +25,13 @@ def baseline_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return steps.select(*PANEL_KEY, *forecasts, "rmse_roll", "mae_roll", "rmse_seasonal", "mae_seasonal")
 
 
+def baseline_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The baseline study on the feed, read as CSV; returns the saved curves of actual orders and both forecasts."""
+    tables = Tables(spark, folder)
+    export = stage_export(tables["demand_feed"], tables["listed_boxes"])
+    return studies.run_baselines(export, scratch_store(spark, "baselines"))
+
+
 def baseline_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Which baseline to trust for each series and horizon, judged from every past week."""
     return baselines.backtest_baselines(Tables(spark, folder)["demand_history"])
@@ -126,6 +136,35 @@ def next_weeks_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return forecasting.forecast_next_weeks(Tables(spark, folder), scratch_store(spark, "ahead"))
 
 
+def weekly_planning_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Four-week plans with event adjustments and bands: run 001 from the history, run 002 after the feed."""
+    tables, store = Tables(spark, folder), scratch_store(spark, "plans")
+
+    def plan(run_name: str, panel: DataFrame) -> DataFrame:
+        return forecasting.plan_weeks(panel, tables, store, run_name).select(F.lit(run_name).alias("run_name"), "*")
+
+    history = tables["demand_history"]
+    first = plan(DEFAULT_RUN, history)
+    return first.unionByName(plan(NEXT_RUN, maintenance.up_to_date(history, tables["demand_feed"])))
+
+
+def score_new_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """The history and the feed's new weeks, forecast by models that were saved from the history alone."""
+    tables = Tables(spark, folder)
+    history = tables["demand_history"]
+    models = deployment.train(history, tables["listed_boxes"], scratch_store(spark, "models"), DEFAULT_RUN)
+    merged = maintenance.up_to_date(history, tables["demand_feed"])
+    return deployment.publish_forecasts(merged, models, scratch_store(spark, "forecasts"), DEFAULT_RUN)
+
+
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market: the history's live models against ones refitted with the feed, and which version is live now."""
+    tables, store = Tables(spark, folder), scratch_store(spark, "models")
+    history, listed = tables["demand_history"], tables["listed_boxes"]
+    deployment.deploy(history, listed, store, DEFAULT_RUN)
+    return deployment.deploy(maintenance.up_to_date(history, tables["demand_feed"]), listed, store, NEXT_RUN)
+
+
 def pooled_demand_model(spark: SparkSession, folder: str) -> DataFrame:
     """The holdout of every series, forecast one week ahead by a single model for all of them."""
     predictions = pooled.pooled_predictions(Tables(spark, folder)["demand_history"])

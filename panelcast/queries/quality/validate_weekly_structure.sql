@@ -3,7 +3,7 @@ WITH weeks AS (
     FROM {{current_demand}} LEFT JOIN (SELECT DISTINCT * FROM listed_boxes) listed USING (market_id, box_type)
     GROUP BY ALL
 ),
-expected AS (SELECT market_id, count(*) AS n FROM listed_boxes GROUP BY ALL)
+expected AS (SELECT market_id, count(DISTINCT box_type) AS n FROM listed_boxes GROUP BY ALL)
 SELECT market_id, week, n_rows, coalesce(n, 0) AS expected_rows,
     coalesce(n, 0) - n_listed AS n_absent,
     n_rows - n_listed AS n_unlisted,

@@ -4,7 +4,7 @@ WITH arrivals AS (
     WHERE week IS NOT NULL AND box_type IS NOT NULL
     GROUP BY ALL
 ),
-expected AS (SELECT market_id, count(*) AS n FROM listed_boxes GROUP BY ALL)
+expected AS (SELECT market_id, count(DISTINCT box_type) AS n FROM listed_boxes GROUP BY ALL)
 SELECT market_id, week, coalesce(n, 0) AS n_expected, count(listed.box_type) AS n_seen,
     n_expected > 0 AND n_seen = n_expected AS is_complete,
     CASE WHEN is_complete THEN max(first_seen) FILTER (listed.box_type IS NOT NULL) END AS completed_on,

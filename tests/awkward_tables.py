@@ -16,6 +16,7 @@ HISTORY_WEEKS = 110
 
 SCHEMAS = {
     **TABLE_SCHEMAS,
+    "customer": "c_custkey bigint, c_mktsegment string",
     "orders": "o_orderkey bigint, o_custkey bigint, o_orderdate timestamp_ntz",
     "lineitem": "l_orderkey bigint, l_partkey bigint, l_quantity double",
     "part": "p_partkey bigint, p_brand string, p_type string",
@@ -159,6 +160,7 @@ def _order_lines(chance: random.Random) -> dict[str, list]:
     parts = [(key, chance.choice(["x", "X", None]), chance.choice(["big", "small", "", None])) for key in range(10)]
     return {
         "orders": [(key, _sometimes(chance, key % 7), _sometimes(chance, day)) for key, day in enumerate(placed)],
+        "customer": [(0, "home"), (1, "home"), (2, "Home"), (3, None), (4, "unknown"), (5, ""), (99, "idle")],
         "lineitem": lines + lines[:20],
         "part": [*parts, (99, "x", "never sold")],
     }

@@ -48,13 +48,30 @@ def boosted(x, y, queries, shape: Boosting) -> np.ndarray:
 
 def _adjust(series: pd.DataFrame, settings: Settings) -> pd.DataFrame:
     series["uplift"] = np.nan
+    lessons = series[series.split == "train"] if settings.uplift_from_train else series
     for flag in ("is_marketing_week", "holiday_week"):
-        base, event = (series.box_orders[series[flag] == value] for value in (0, 1))
+        base, event = (lessons.box_orders[lessons[flag] == value] for value in (0, 1))
         if len(base) >= settings.min_base_rows and len(event) >= settings.min_event_rows and base.mean() != 0:
-            series.loc[event.index, "uplift"] = event.mean() / base.mean() - 1
+            series.loc[series[flag] == 1, "uplift"] = event.mean() / base.mean() - 1
     return series.assign(adjusted_prediction=series.predicted_box_orders * (1 + series.uplift.fillna(0)))
 
 
+def weekly_table(complete: pd.DataFrame, settings: Settings) -> pd.DataFrame:
+    """The total model's input, from feature rows that lack nothing."""
+    firsts = {name: (name, "first") for name in settings.total_features}
+    by_week = complete.sort_values("box_type").groupby(["market_id", "week"], as_index=False)
+    weeks = by_week.agg(total_orders=("box_orders", "sum"), **firsts)
+    age = weeks.groupby("market_id").cumcount(ascending=False)
+    return weeks.assign(split=np.where(age < settings.horizon, "test", "train"))
+
+
+def errors(rows: pd.DataFrame, key: list[str], *forecasts: str) -> list[tuple]:
+    """Per key: the number of rows, their mean orders, and the mean absolute error of each forecast."""
+    misses = rows.assign(**{name: (rows[name] - rows.box_orders).abs() for name in forecasts}).groupby(key)
+    table = misses.agg(n=("week", "size"), **{name: (name, "mean") for name in ("box_orders", *forecasts)})
+    return list(table.reset_index().itertuples(index=False))
+
+
 def two_stage(features: pd.DataFrame, weeks: pd.DataFrame, listed: set, settings: Settings) -> pd.DataFrame:
     """The two-stage forecast, from a feature table and the weekly table made of it."""
     predicted = []

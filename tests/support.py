@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from contextlib import contextmanager
 
 import duckdb
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.queries.definitions import definition
@@ -32,6 +33,11 @@ def defined_rows(name: str, folder: str) -> list[dict]:
     return [dict(zip(result.columns, row)) for row in result.fetchall()]
 
 
+def frame(name: str, folder: str) -> pd.DataFrame:
+    """A SQL definition's rows. Mirrored weeks get exactly equal waves, as they do in the library."""
+    return pd.DataFrame(defined_rows(name, folder)).round({"week_sin": 13, "week_cos": 13})
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact cells decide first, so that noise in the last digits of a number does not reorder rows."""
     exact = [repr(cell) if not isinstance(cell, float) else "" for cell in row]

@@ -1,10 +1,11 @@
 """Whole jobs: what they save, and how they behave when stopped, repeated or started from the command line."""
 
 import json
+from dataclasses import replace
+from datetime import date
 from itertools import pairwise
 from pathlib import Path
 
-import pandas as pd
 import pytest
 
 from panelcast import Boosting, Settings, cli
@@ -13,14 +14,26 @@ from panelcast.operators import metrics
 from panelcast.plans import exploration, forecasting, preparation, studies
 from panelcast.plans.maintenance import DemandStore, FeatureStore
 from panelcast.queries.catalog import QUERIES
-from panelcast.schema import PANEL_KEY, SERIES, MissingColumnsError
+from panelcast.schema import PANEL_KEY, PANEL_KEY_DDL, SERIES, MissingColumnsError
 from panelcast.sources.exports import Export, deliveries, stage_export
 from panelcast.sources.runs import RunStore
 from panelcast.sources.tables import Tables
+from tests import brute_force
 from tests.awkward_tables import HEADER, monday
-from tests.support import Stop, assert_matches_definition, assert_same_rows, defined_rows, stop
+from tests.support import (
+    Stop,
+    assert_matches_definition,
+    assert_same_rows,
+    defined_rows,
+    frame,
+    panel_of,
+    physical_plan,
+    series_rows,
+    stop,
+)
 
 QUICK = Settings(boosting=Boosting(trees=6, learning_rate=0.4))
+BASELINE_TABLES = ["baseline_curves", "baseline_forecasts", "baseline_scores"]
 RUN_TABLES = [
     "adjusted_metrics",
     "error_timeseries",
@@ -85,6 +98,19 @@ def test_a_stopped_run_exposes_nothing_and_ends_like_an_unbroken_one(
         assert_same_rows(restarted.read("001", name), store.read("001", name))
 
 
+def test_resuming_with_other_input_or_settings_is_refused(spark, tmp_path, monkeypatch):
+    data, output = tmp_path / "data.csv", str(tmp_path / "out")
+    data.write_text(HEADER)
+    monkeypatch.setattr(forecasting, "clean_panel", stop)
+    with pytest.raises(Stop):
+        forecasting.run_batch(spark, str(data), output)
+    with pytest.raises(ValueError, match="other settings"):
+        forecasting.run_batch(spark, str(data), output, settings=QUICK, resume=True)
+    data.write_text(f"{HEADER}\n2024-06-10,A,1,1,1,0,0")
+    with pytest.raises(ValueError, match="other input"):
+        forecasting.run_batch(spark, str(data), output, resume=True)
+
+
 def test_a_load_that_finds_a_snapshot_does_not_touch_the_input(spark, store):
     run_name, features = preparation.latest_snapshot(store, Export(spark, "no-such-scheme://export"))
     assert run_name == "001" and not features.isEmpty()
@@ -97,16 +123,23 @@ def test_strict_preparation_fails_on_an_uneven_week(spark, export, tmp_path):
     assert store.tables("001") == []
 
 
-def test_the_study_scores_the_calendar_model_on_complete_rows(export, store, tables, awkward):
+def test_the_study_equals_a_brute_force_calendar_model_on_complete_rows(export, store, tables, awkward):
     result = studies.study_latest(export, store, QUICK)
-    assert store.tables("001-study") == ["adjusted_metrics", "baseline_scores", "raw_metrics", "uplifts"]
+    assert store.tables("001-study") == ["adjusted_metrics", *BASELINE_TABLES, "raw_metrics", "uplifts"]
     assert store.latest_run(preparation.FEATURES_TABLE) == "001"
-
-    complete = pd.DataFrame(defined_rows("prepare_features", awkward)).dropna()
-    held_out = complete.groupby("market_id").week.rank(method="dense", ascending=False) <= 4
-    modelled = complete[~held_out][SERIES].drop_duplicates().merge(tables["listed_boxes"].toPandas())
-    expected = complete[held_out].merge(modelled).groupby(SERIES, as_index=False).box_orders.agg(["size", "mean"])
-    assert_same_rows(result.select(*SERIES, "n_rows", "mean_actual"), expected.itertuples(index=False))
+    assert_matches_definition(store.read("001-study", "baseline_curves"), "baseline_batch_run", awkward)
+
+    calendar = ("week_sin", "week_cos")
+    totals = ("weekly_subscribers", "fortnightly_subscribers", "weekly_subscribers_lag_1", "weekly_subscribers_lag_2")
+    totals += ("is_marketing_week", "holiday_week", "is_event_week", *calendar)
+    variant = replace(QUICK, total_features=totals, share_features=(*calendar, "is_marketing_week", "holiday_week"))
+    complete = frame("prepare_features", awkward).dropna()
+    listed = set(map(tuple, tables["listed_boxes"].collect()))
+    expected = brute_force.two_stage(complete, brute_force.weekly_table(complete, variant), listed, variant)
+    assert_same_rows(
+        result.select(*SERIES, "n_rows", "mean_actual", "mae_model", "mae_adjusted"),
+        brute_force.errors(expected[expected.split == "test"], SERIES, "predicted_box_orders", "adjusted_prediction"),
+    )
 
     with pytest.raises(MissingColumnsError, match="box_orders_rollstd"):
         studies.run_study(store.read("001", "features").drop("box_orders_rollstd"), None, store, "broken")
@@ -125,12 +158,36 @@ def test_holdout_errors_stay_near_the_baselines(spark, medium, name, error):
 def test_the_exploratory_report_saves_all_of_its_tables(spark, export, awkward, tmp_path):
     store = RunStore(spark, str(tmp_path))
     exploration.explore(export, store, "report")
-    assert len(store.tables("report")) == 11
+    assert len(store.tables("report")) == 16
     assert not any(store.read("report", name).isEmpty() for name in store.tables("report"))
     assert_matches_definition(store.read("report", "numeric_profile"), "numeric_column_profile", awkward)
     assert_matches_definition(store.read("report", "text_profile"), "text_column_profile", awkward)
 
 
+def test_the_baseline_study_and_the_reports_details_on_a_file_worked_by_hand(spark, tmp_path):
+    counts = [10, 11, 12, 13, 14, 15, 40]
+    lines = [f"{monday(week)},A,{count},{2 * count},5,{int(week == 2)},0" for week, count in enumerate(counts)]
+    (tmp_path / "data.csv").write_text("\n".join([HEADER, *lines, lines[0]]))
+    export, store = Export(spark, str(tmp_path / "data.csv")), RunStore(spark, str(tmp_path / "runs"))
+
+    studies.run_baselines(export, store, "study")
+    forecasts = [(1, "A", step, monday(step + 2), float(counts[step + 2]), 11.0, 11.0) for step in (1, 2, 3, 4)]
+    assert_same_rows(store.read("study", "baseline_forecasts"), forecasts)
+    assert_same_rows(store.read("study", "baseline_scores"), [(1, "A", *[(870 / 4) ** 0.5, 9.5] * 2)])
+
+    exploration.explore_details(export, store, "report")
+    expected = {
+        "duplicate_rows": (7, 1, "2020-01-06", "A", "10", 20.0, 5.0, False, False),
+        "coverage": (1, 7, 1, monday(0), monday(6), 1.0, 0.0, 1, 1.0, 1.0, 1.0, 1, True),
+        "event_spans": (1, monday(2), "marketing", date(2020, 1, 17), date(2020, 1, 23), 24.0, 5.0),
+        "series_distribution": (1, "A", 7, 11.5, 13.0, 14.5, 10.0, 15.0, 0, 1),
+    }
+    for table, row in expected.items():
+        assert_same_rows(store.read("report", table), [row])
+    lines = [(1, "orders_on_weekly", 7, 0.5, 0.0, 1.0), (1, "volatility_on_fortnightly", 5, None, None, None)]
+    assert_same_rows(store.read("report", "regression_lines"), lines)
+
+
 def test_merging_ignores_the_order_and_repetition_of_batches(spark, tables, awkward, tmp_path):
     batches = deliveries(tables["demand_feed"], 3)[::-1]
     for batch in batches:
@@ -155,6 +212,18 @@ def test_a_refresh_writes_only_the_rows_that_it_affects(spark, tables, awkward,
     assert_matches_definition(store.read(), "refresh_features", awkward)
 
 
+def test_an_old_recount_adds_only_its_own_neighbours_to_a_refresh(spark, tmp_path):
+    store, codes = FeatureStore(spark, str(tmp_path)), "ABCDEF"
+    paused = series_rows([1] * 5, "paused")
+    store.initialize(panel_of(spark, paused, *(series_rows(range(100), code) for code in codes)))
+    arrivals = [(1, monday(100), code) for code in (*codes, "paused", "new")] + [(1, monday(10), "A")]
+    context = store.context(spark.createDataFrame(arrivals, PANEL_KEY_DDL)).select("box_type", "week")
+    needed = [(code, week) for code in codes for week in (98, 99)]
+    needed += [("paused", 3), ("paused", 4), *(("A", week) for week in range(8, 13))]
+    assert_same_rows(context, [(code, monday(week)) for code, week in needed])
+    assert "PartitionFilters: [period" in physical_plan(context)
+
+
 def test_refreshing_week_after_week_equals_refreshing_at_once(spark, tables, awkward, tmp_path):
     store, feed = FeatureStore(spark, str(tmp_path)), tables["demand_feed"]
     store.initialize(tables["demand_history"])

@@ -4,22 +4,23 @@ import math
 from dataclasses import replace
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from panelcast import Boosting, Settings
-from panelcast.models import future, pooled, two_stage
+from panelcast.models import deployed, future, grouped, pooled, two_stage
 from panelcast.operators import metrics
 from panelcast.operators.features import with_features
 from panelcast.operators.holdout import holdout_weeks, is_test
+from panelcast.plans.forecasting import forecast_history
 from panelcast.plans.studies import compare_models
 from panelcast.queries import forecasting
 from panelcast.schema import MARKET, PANEL_KEY, SERIES, MissingColumnsError
+from panelcast.sources.runs import RunStore
 from panelcast.sources.tables import Tables
 from tests import brute_force
-from tests.support import CLUSTER_PLANS, assert_same_rows, defined_rows, session_options
+from tests.support import CLUSTER_PLANS, assert_same_rows, frame, session_options
 
 QUICK = Settings(boosting=Boosting(trees=6, learning_rate=0.4))
 
@@ -34,11 +35,6 @@ def result(tables):
     return two_stage.forecast(with_features(tables["demand_history"]), tables["listed_boxes"], QUICK)
 
 
-def frame(name, folder):
-    """A SQL definition's rows. Mirrored weeks get exactly equal waves, as they do in the library."""
-    return pd.DataFrame(defined_rows(name, folder)).round({"week_sin": 13, "week_cos": 13})
-
-
 def without_last_weeks(history, weeks):
     ends = holdout_weeks(history, MARKET, weeks)
     return history.join(ends, MARKET).where(~F.array_contains("holdout_weeks", F.col("week"))).drop("holdout_weeks")
@@ -48,10 +44,32 @@ def mean_error(rows, actual, forecast):
     return (rows[actual] - rows[forecast]).abs().mean()
 
 
-def test_predictions_equal_the_brute_force_forecast(result, tables, awkward):
-    listed = set(map(tuple, tables["listed_boxes"].collect()))
-    expected = brute_force.two_stage(frame("demand_features", awkward), frame("weekly_totals", awkward), listed, QUICK)
-    expected = expected[two_stage.PREDICTION_COLUMNS].astype(object)
+def brute_force_forecast(tables, settings):
+    features, weeks = (frame(name, tables.folder) for name in ("demand_features", "weekly_totals"))
+    return brute_force.two_stage(features, weeks, set(map(tuple, tables["listed_boxes"].collect())), settings)
+
+
+def test_the_forecasting_job_publishes_five_tables_of_the_same_models(spark, result, tables, tmp_path):
+    store, expected = RunStore(spark, str(tmp_path)), brute_force_forecast(tables, QUICK)
+    assert_same_rows(forecast_history(tables, store, "001", QUICK), result.predictions())
+    assert len(store.tables("001")) == 5
+    assert_same_rows(
+        store.read("001", "raw_metrics").select(*SERIES, "split", "n_rows", "mean_actual", "mae"),
+        brute_force.errors(expected, [*SERIES, "split"], "predicted_box_orders"),
+    )
+    assert_same_rows(
+        store.read("001", "adjusted_metrics").select(*SERIES, "n_rows", "mean_actual", "mae_model", "mae_adjusted"),
+        brute_force.errors(expected[expected.split == "test"], SERIES, "predicted_box_orders", "adjusted_prediction"),
+    )
+    models = deployed.fit(tables["demand_history"], tables["listed_boxes"], QUICK)
+    totals = grouped.rank_features(models.total_models, MARKET, QUICK.total_features)
+    assert_same_rows(store.read("001", "total_feature_importance"), totals)
+    shares = grouped.rank_features(models.share_models, SERIES, QUICK.share_features)
+    assert_same_rows(store.read("001", "share_feature_importance"), shares)
+
+
+def test_predictions_equal_the_brute_force_forecast(result, tables):
+    expected = brute_force_forecast(tables, QUICK)[two_stage.PREDICTION_COLUMNS].astype(object)
     assert_same_rows(
         result.predictions().select(two_stage.PREDICTION_COLUMNS),
         expected.where(expected.notna(), None).itertuples(index=False),
@@ -129,19 +147,21 @@ def test_each_backtest_fold_equals_a_forecast_on_the_shortened_history(result, t
         assert_same_rows([row for row in folds if row.fold == fold], expected)
 
 
-def test_the_leaderboard_ranks_all_methods_on_the_same_rows(result, tables):
+def test_the_leaderboard_ranks_all_methods_on_the_same_rows(tables):
     history, listed = tables["demand_history"], tables["listed_boxes"]
     board = compare_models(history, listed, QUICK).toPandas().sort_values(["market_id", "method_rank"])
     shared = pooled.pooled_predictions(history).toPandas().set_index(PANEL_KEY).predicted_box_orders.rename("pooled")
-    rows = result.boxes.where(is_test()).toPandas().join(shared, on=PANEL_KEY)
+    leak_free = brute_force_forecast(tables, replace(QUICK, uplift_from_train=True))
+    rows = leak_free[leak_free.split == "test"].join(shared, on=PANEL_KEY)
     markets = rows.dropna(subset=["pooled", "rolling_baseline"]).groupby("market_id")
     assert set(board.market_id) == set(markets.groups)
     for market, common in markets:
         ranking = board[board.market_id == market].set_index("method")
         assert ranking.method_rank.tolist() == [1, 2, 3, 4] and ranking.mae.is_monotonic_increasing
         assert set(ranking.n_rows) == {len(common)}
-        expected = [mean_error(common, "box_orders", column) for column in ("predicted_box_orders", "pooled")]
-        assert ranking.mae[["two_stage", "pooled"]].tolist() == pytest.approx(expected)
+        columns = ("predicted_box_orders", "adjusted_prediction", "pooled", "rolling_baseline")
+        found = ranking.mae[["two_stage", "two_stage_adjusted", "pooled", "moving_average"]].tolist()
+        assert found == pytest.approx([mean_error(common, "box_orders", column) for column in columns])
 
 
 def test_absent_features_are_named(tables):
