@@ -144,22 +144,38 @@ def _open_nodes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return seats.groupBy("node", "label", "centre", "weight").agg(F.collect_list("bucket").alias("buckets"))
 
 
-def _pair_tiles(nodes: DataFrame, tile_bytes: int) -> DataFrame:
-    """Seats for every two tiles that share an open bucket, unless both are wholly in one component."""
+def _retile(nodes: DataFrame, tile_bytes: int) -> DataFrame:
+    """Tile open nodes again. A large component gets tiles of its own, with its label as `whole`; others have -1."""
     nodes = with_group_totals(nodes, ["label"], "node", bulk=F.sum("weight"))
     nodes = nodes.withColumn("whole", F.when(F.col("bulk") > tile_bytes // 4, F.col("label")).otherwise(-1))
-    family = F.when(F.col("whole") >= 0, F.col("whole")).otherwise(-1 - F.col("centre"))
-    nodes = materialize(_with_tiles(nodes, family, tile_bytes), "open-tiles")
+    return _with_tiles(nodes, F.when(F.col("whole") >= 0, F.col("whole")).otherwise(-1 - F.col("centre")), tile_bytes)
 
+
+def _partners(nodes: DataFrame) -> DataFrame:
+    """Each `tile` and `partner`, both ways, that share an open bucket and are not wholly in the same component."""
     present = nodes.select("tile", "whole", "bulk", F.explode("buckets").alias("bucket"))
     present = present.groupBy("bucket", "tile", "whole").agg(F.max("bulk").alias("bulk"))
     largest = F.max(F.struct("bulk", "whole"))["whole"]
     # The tiles of a bucket's largest component never call on others, so they are never paired with each other.
     callers = with_group_totals(present, ["bucket"], "tile", largest=largest).where("whole < 0 OR whole != largest")
     pairs = callers.alias("a").join(present.alias("b"), "bucket").where("a.whole < 0 OR a.whole != b.whole")
-    pairs = pairs.selectExpr("least(a.tile, b.tile) AS one", "greatest(a.tile, b.tile) AS other").distinct()
-    meetings = pairs.selectExpr("xxhash64(one, other) AS meeting", "explode(array_distinct(array(one, other))) AS tile")
-    return meetings.join(nodes, "tile")
+    return pairs.selectExpr("stack(2, a.tile, b.tile, b.tile, a.tile) AS (tile, partner)").distinct()
+
+
+def _schedule(nodes: DataFrame, tile_bytes: int) -> DataFrame:
+    """The `meeting`s that each `tile` must attend to see all of its partners.
+
+    Most tiles are nearly empty. Those with the same heaviest partner form parties of about a full tile, and a
+    meeting is of two parties, so a full tile travels once per party and not once per small partner.
+    """
+    partners = materialize(_partners(nodes), "partners")
+    loads = nodes.groupBy("tile").agg(F.sum("weight").alias("weight"))
+    weighed = partners.join(loads.toDF("partner", "weight"), "partner")
+    hubs = weighed.groupBy("tile").agg(F.max(F.struct("weight", "partner"))["partner"].alias("hub"))
+    parties = _with_tiles(hubs.join(loads, "tile").withColumnRenamed("tile", "node"), F.col("hub"), tile_bytes)
+    parties = materialize(parties.select("node", "tile"), "parties")
+    both = partners.join(parties.toDF("tile", "own"), "tile").join(parties.toDF("partner", "other"), "partner")
+    return both.selectExpr("xxhash64(least(own, other), greatest(own, other)) AS meeting", "tile").distinct()
 
 
 def link_texts(
@@ -184,8 +200,9 @@ def link_texts(
 
     unsettled = materialize(_open_nodes(nodes, components), "open-nodes")
     if unsettled.count():
+        unsettled = materialize(_retile(unsettled, tile_bytes), "open-tiles")
         needed = possible_matches(texts, F.col("node"), unsettled.select("node"))
-        links = _hold_meetings(_pair_tiles(unsettled, tile_bytes), needed, similarity, screen)
+        links = _hold_meetings(_schedule(unsettled, tile_bytes).join(unsettled, "tile"), needed, similarity, screen)
         components = connected_components(components.union(links))
     linked = texts.select("node", "digest").join(components, "node", "left")
     return linked.select("digest", F.coalesce("component", "node").alias("component"))
