@@ -24,7 +24,8 @@ WITH lines AS (
 ), marked AS (
   SELECT doc_id, text, string_split(text, chr(10)) AS parts, coalesce(gone, []) AS removed_lines
   FROM documents
-  LEFT JOIN (SELECT doc_id, list_sort(list_distinct(flatten(list(numbers)))) AS gone FROM later GROUP BY 1) USING (doc_id)
+  LEFT JOIN (SELECT doc_id, list_sort(list_distinct(flatten(list(numbers)))) AS gone FROM later GROUP BY 1)
+  USING (doc_id)
 )
 SELECT doc_id,
   CASE WHEN text IS NOT NULL THEN coalesce(array_to_string(
@@ -44,7 +45,8 @@ WITH RECURSIVE words AS (
 ), sizes AS (
   SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY 1
 ), shared AS (
-  SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
+  SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+  FROM shingles a JOIN shingles b USING (shingle) GROUP BY 1, 2
 ), links AS MATERIALIZED (
   SELECT one, other FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
   WHERE 100 * common >= 85 * (a.n + b.n - common)

@@ -110,7 +110,8 @@ def find_copies(docs: DataFrame, **index_options: int) -> DataFrame:
     the row with the largest `doc_id` is kept; a null id loses to any other. Repeated rows all count towards
     `group_size`, and exactly one row of a group is kept even if several tie. Other columns are ignored.
     """
-    return build_index(docs, **index_options).verdicts().select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    verdicts = build_index(docs, **index_options).verdicts()
+    return verdicts.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_copies(docs: DataFrame, **index_options: int) -> DataFrame:

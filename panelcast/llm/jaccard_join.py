@@ -165,7 +165,7 @@ def similar_components(
     their id are judged apart. Other columns are ignored.
     """
     components = _components(docs, similarity, tile_bytes)
-    return components.select("place.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), "component_size")
+    return components.selectExpr("place.doc_id", "n_shingles", "first.doc_id AS component_id", "component_size")
 
 
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:

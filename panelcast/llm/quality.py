@@ -116,7 +116,8 @@ class Attention:
 
 def initial_weights(random: np.random.Generator) -> Weights:
     """A network that scores every text 0.5."""
-    shapes = {"encoder": (N_FEATURES, ENCODING), "content": (ENCODING, GATES), "gate": (ENCODING, GATES), "energy": (GATES,)}
+    gating = (ENCODING, GATES)
+    shapes = {"encoder": (N_FEATURES, ENCODING), "content": gating, "gate": gating, "energy": (GATES,)}
     drawn = {name: random.normal(0, shape[0] ** -0.5, shape) for name, shape in shapes.items()}
     return drawn | {"shift": np.zeros(ENCODING), "output": np.zeros(ENCODING), "bias": np.zeros(1)}
 

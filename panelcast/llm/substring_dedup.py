@@ -137,7 +137,8 @@ def repeated_excerpts(docs: DataFrame, min_words: int = 50) -> DataFrame:
     repeated = materialize(excerpts.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
     found = materialize(possible_matches(excerpts, F.col("key"), repeated), "excerpts")
     found = found.select("key", F.struct("place", "word").alias("position"))
-    ranked = with_group_totals(found, ["key"], "position", F.col("uses") > 1, uses=F.count("*"), first=F.min("position"))
+    totals = {"first": F.min("position"), "uses": F.count("*")}
+    ranked = with_group_totals(found, ["key"], "position", F.col("uses") > 1, **totals)
     return ranked.where(F.col("position") > F.col("first")).select("position.*")
 
 

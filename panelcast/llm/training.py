@@ -36,7 +36,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= size.max_bytes // 16)
     # One text per id keeps the sample within its bound however many rows share an id.
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.max("text").alias("text"))
-    sample = materialize(sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw")), "sample")
+    distinct = sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
+    sample = materialize(distinct, "sample")
 
     sizes = sample.select("draw", F.octet_length("text").alias("bytes")).toArrow().sort_by("draw")
     beyond = sizes["draw"].to_numpy()[np.cumsum(sizes["bytes"].to_numpy()) > size.max_bytes]

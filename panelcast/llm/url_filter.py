@@ -46,7 +46,8 @@ def _covering_patterns(url: Column, most_labels: int, most_segments: int) -> Col
         depths = counting(0, F.least(F.size(segments), F.lit(most_segments)) + 1)
 
         def under_domain(size: Column) -> Column:
-            return F.transform(depths, lambda depth: _pattern(F.slice(labels, -size, size), F.slice(segments, 1, depth)))
+            domain = F.slice(labels, -size, size)
+            return F.transform(depths, lambda depth: _pattern(domain, F.slice(segments, 1, depth)))
 
         return F.flatten(F.transform(counting(1, F.least(F.size(labels), F.lit(most_labels))), under_domain))
 

@@ -20,7 +20,8 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, tmp_path):
     rng = random.Random(17)
     clean, item = [(doc_id, prose(rng, 80)) for doc_id in range(100)], prose(rng, 30)
     toxic = [(doc_id, f"{prose(rng, 30)} wugwump {prose(rng, 30)}") for doc_id in range(100, 120)]
-    planted = [(200, "B" + clean[0][1]), (201, "b" + clean[0][1]), (202, clean[1][1] + " more"), (203, f"{prose(rng, 50)} {item}")]
+    planted = [(200, "B" + clean[0][1]), (201, "b" + clean[0][1]), (202, clean[1][1] + " more")]
+    planted.append((203, f"{prose(rng, 50)} {item}"))
     labels = [(doc_id, int(doc_id >= 100)) for doc_id in range(0, 120, 2)]
     folder = write_tables(spark, tmp_path, clean[1:] + toxic + planted + odd_rows(), labels, [(1, item), (2, None)])
     dropped = {

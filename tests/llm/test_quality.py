@@ -27,7 +27,8 @@ def corpus(first, count):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(doc_id, int(doc_id % 4 > 0)) for doc_id in range(120)] + [(None, 1), (9001, None), (777, 0)]
-    return fit_quality_model(with_clashing_columns(frame(spark, corpus(0, 120) + odd_rows())), frame(spark, labels, LABELS))
+    docs = with_clashing_columns(frame(spark, corpus(0, 120) + odd_rows()))
+    return fit_quality_model(docs, frame(spark, labels, LABELS))
 
 
 def test_attention_finds_one_bad_passage_in_held_out_texts(spark, model):

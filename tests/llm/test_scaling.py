@@ -19,7 +19,8 @@ def test_group_totals_spread_a_key_that_holds_half_of_the_rows(spark):
     with session_options(spark, CLUSTER_PLANS):
         totals = joins.with_group_totals(rows, ["key"], "id", size=F.count("*"))
         found = totals.withColumn("task", F.spark_partition_id()).collect()
-    assert bag(row[:3] for row in found) == bag(rows.selectExpr("key", "id", "count(*) OVER (PARTITION BY key)").collect())
+    by_window = rows.selectExpr("key", "id", "count(*) OVER (PARTITION BY key)")
+    assert bag(row[:3] for row in found) == bag(by_window.collect())
     assert max(bag(row[3:] for row in found).values()) < 5000
 
 

@@ -13,7 +13,8 @@ from tests.llm.corpus import bag, components, edited, frame, odd_rows, prose, sh
 def test_tuned_bands_reach_their_recall():
     banding = tune_bands(0.8, 0.99)
     pool = np.random.default_rng(0).integers(0, 2**64, (3000, 100), np.uint64)
-    one, other = (banding.keys(Ragged.of_sizes(part.ravel(), np.full(3000, 90))) for part in (pool[:, :90], pool[:, 10:]))
+    sets = (Ragged.of_sizes(part.ravel(), np.full(3000, 90)) for part in (pool[:, :90], pool[:, 10:]))
+    one, other = map(banding.keys, sets)
     assert (one == other).any(axis=1).mean() >= 0.985
     assert banding.recall(0.3) < 0.05
 
@@ -56,4 +57,5 @@ def test_later_repeats_go_and_everything_else_stays(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
-    assert bag(row[:3] for row in remove_repeated_passages(frame(spark, rows)).collect()) == bag((*row, 0) for row in rows)
+    found = remove_repeated_passages(frame(spark, rows)).collect()
+    assert bag(row[:3] for row in found) == bag((*row, 0) for row in rows)

@@ -27,7 +27,8 @@ def corpus(first, count):
 @pytest.fixture(scope="module")
 def model(spark):
     labels = [(doc_id, int(doc_id % 5 == 0)) for doc_id in range(300)] + [(None, 1), (9001, 0), (9002, None), (5, 1)]
-    return fit_toxicity_model(with_clashing_columns(frame(spark, corpus(0, 300) + odd_rows())), frame(spark, labels, LABELS))
+    docs = with_clashing_columns(frame(spark, corpus(0, 300) + odd_rows()))
+    return fit_toxicity_model(docs, frame(spark, labels, LABELS))
 
 
 @pytest.mark.parametrize("starts", [[0], [0, 1, 1, 4, 7]])

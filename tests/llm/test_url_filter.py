@@ -15,7 +15,8 @@ def day(number):
 
 
 def entries(spark, rows):
-    return frame(spark, [(pattern, action, "why", day(start), day(end)) for pattern, action, start, end in rows], ENTRIES)
+    dated = [(pattern, action, "why", day(start), day(end)) for pattern, action, start, end in rows]
+    return frame(spark, dated, ENTRIES)
 
 
 def verdicts(spark, captures, listed):
@@ -27,7 +28,8 @@ def verdicts(spark, captures, listed):
 
 def test_entries_become_disjoint_intervals(spark):
     log = [("a.test", "block", 1, None), ("A.test/", "allow", 1, None), ("a.test", "delist", 5, None)]
-    log += [("a.test", "allow", 7, 9), ("a.test", "allow", 7, 8), ("a.test", "block", 12, 11), ("a.test", "typo", 2, None)]
+    log += [("a.test", "allow", 7, 9), ("a.test", "allow", 7, 8)]
+    log += [("a.test", "block", 12, 11), ("a.test", "typo", 2, None)]
     found = validity_intervals(entries(spark, log)).select("action", "valid_from", "valid_to").collect()
     assert bag(found) == bag([("block", day(1), day(5)), ("allow", day(7), day(9))])
 
