@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelcast.queries.definitions import definition
 from panelcast.schema import PANEL_DDL
@@ -65,7 +66,11 @@ def assert_matches_definition(result: DataFrame, name: str, folder: str) -> None
     """A result has the columns and rows of the SQL definition of this name."""
     expected = connect(folder).sql(definition(name))
     assert result.columns == expected.columns
-    assert_same_rows(result, expected.fetchall())
+    # Dates are compared as day numbers, since Python has none for the days before year 1.
+    dates = [column for column, kind in result.dtypes if kind == "date"]
+    cells = (f"{column} - DATE '1970-01-01'" if column in dates else column for column in expected.columns)
+    numbered = result.withColumns({column: F.unix_date(column) for column in dates})
+    assert_same_rows(numbered, expected.select(", ".join(cells)).fetchall())
 
 
 def series_rows(orders: Iterable, box_type: str = "A", market: int = 1, marketing=(), holidays=()) -> list[tuple]:
