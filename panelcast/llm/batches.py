@@ -51,6 +51,6 @@ def with_results(table: DataFrame, compute: Callable[..., Columns], schema: str,
         for batch in run(map(pa.RecordBatch.from_struct_array, batches)):
             yield batch.to_struct_array()
 
-    name = spare_name()
+    name = spare_name(table, "results")
     # Spark would push a later filter on a deterministic result below it, and so compute it twice.
     return unpack(table.withColumn(name, results.asNondeterministic()(F.struct(*inputs))), name)

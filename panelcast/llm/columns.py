@@ -1,7 +1,6 @@
 """Column expressions that the corpus operators share."""
 
 import string
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +12,11 @@ def whole_text() -> Column:
     return F.coalesce(F.col("text"), F.lit(""))
 
 
+def readable_text() -> Column:
+    """`whole_text` for operators that work on characters: bytes that are no UTF-8 become U+FFFD."""
+    return F.make_valid_utf8(whole_text())
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
@@ -47,9 +51,12 @@ def counting(first: Column | int, count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(first), count + first - 1)).otherwise(F.array().cast("array<int>"))
 
 
-def spare_name() -> str:
-    """A name for a working column that none of the caller's columns can have."""
-    return f"_{uuid.uuid4().hex}"
+def spare_name(table: DataFrame, purpose: str) -> str:
+    """A name for a working column that none of the table's own columns has."""
+    name, taken = f"_{purpose}", {column.lower() for column in table.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def unpack(table: DataFrame, struct: str) -> DataFrame:

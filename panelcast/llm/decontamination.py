@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, portions, ranges
 from panelcast.llm.batches import Columns, map_batches
-from panelcast.llm.columns import place, spare_name, whole_text
+from panelcast.llm.columns import place, readable_text, spare_name
 from panelcast.llm.joins import attach_findings
 from panelcast.llm.texts import SPACE, code_points, folded_characters
 from panelcast.sources.folders import materialize
@@ -171,11 +171,11 @@ class PassageIndex:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """For each contaminated document, its place as `key` and the items in it as `finding`."""
-    items = benchmark.select(whole_text(), F.col("item_id").cast("long"))
+    items = benchmark.select(readable_text(), F.col("item_id").cast("long"))
     passages = map_batches(items, matching.passages, "passage string, item_id long")
     passages = materialize(passages.groupBy("passage").agg(F.min("item_id").alias("item_id")), "passages")
 
-    texts = docs.select(whole_text(), place().alias("place"))
+    texts = docs.select(readable_text(), place().alias("place"))
     layout = f"place {texts.schema['place'].dataType.simpleString()}, item_id long, start long, end long, edits long"
     found = [docs.sparkSession.createDataFrame([], layout).limit(0)]
     remaining = passages.repartition(passages.count() // matching.block_passages + 1).toLocalIterator()
@@ -200,7 +200,7 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     is reported for the smallest `item_id`, and for a null one only if there is no other. Repeated rows get the
     same result, and rows with a null or shared `doc_id` are judged by their own text.
     """
-    finding = spare_name()
+    finding = spare_name(docs, "finding")
     leaks = F.coalesce(finding, F.array())
     results = {"contaminated": F.size(leaks) > 0, "n_items": F.size(leaks).cast("long"), "leaks": leaks}
     return attach_findings(docs, place(), _leaks(docs, benchmark, matching), finding).withColumns(results).drop(finding)
@@ -208,6 +208,6 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which `flag_contaminated` finds nothing, with all of their columns unchanged."""
-    finding = spare_name()
+    finding = spare_name(docs, "finding")
     judged = attach_findings(docs, place(), _leaks(docs, benchmark, matching), finding)
     return judged.where(F.col(finding).isNull()).drop(finding)

@@ -48,7 +48,7 @@ def flag_possible_matches(rows: DataFrame, key: Column, keys: DataFrame, flag: s
         bit = F.call_function("shiftleft", F.lit(1).cast("long"), (position % 64).cast("int"))
         return F.shiftright(position, 6), bit
 
-    index, bits = spare_name(), spare_name()
+    index, bits = spare_name(rows, "index"), spare_name(rows, "bits")
     word, bit = word_and_bit(keys[0])
     bitmap = keys.groupBy(word.alias(index)).agg(F.bit_or(bit).alias(bits))
     word, bit = word_and_bit(F.col(flag))
@@ -58,7 +58,7 @@ def flag_possible_matches(rows: DataFrame, key: Column, keys: DataFrame, flag: s
 
 def possible_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
     """The rows that `flag_possible_matches` flags. It thins out wide rows before they are shuffled to a join."""
-    flag = spare_name()
+    flag = spare_name(rows, "flag")
     return flag_possible_matches(rows, key, keys, flag).where(F.col(flag)).drop(flag)
 
 
@@ -67,7 +67,7 @@ def attach_findings(rows: DataFrame, key: Column, findings: DataFrame, name: str
 
     Only rows that may have a finding are shuffled.
     """
-    own_key, flag = spare_name(), spare_name()
+    own_key, flag = spare_name(rows, "key"), spare_name(rows, "flag")
     findings = materialize(findings.select(F.col("key").alias(own_key), F.col("finding").alias(name)), "findings")
     flagged = flag_possible_matches(rows.withColumn(own_key, key), F.col(own_key), findings.select(own_key), flag)
     joined = flagged.where(F.col(flag)).join(findings, own_key, "left")
@@ -79,7 +79,7 @@ def drop_outvoted(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
 
     One row remains of a place that is kept, none of a place that is not, and all other rows pass unshuffled.
     """
-    key, kept, flag = spare_name(), spare_name(), spare_name()
+    key, kept, flag = (spare_name(docs, purpose) for purpose in ("key", "kept", "flag"))
     verdicts = materialize(verdicts.groupBy(F.col("place").alias(key)).agg(F.bool_or("kept").alias(kept)), "verdicts")
     flagged = flag_possible_matches(docs.withColumn(key, place()), F.col(key), verdicts.select(key), flag)
     judged = flagged.where(F.col(flag)).join(verdicts, key, "left").where(F.coalesce(kept, F.lit(True)))

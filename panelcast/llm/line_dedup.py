@@ -78,7 +78,7 @@ def remove_repeated_runs(docs: DataFrame, min_run: int = 3) -> DataFrame:
     repeats = _repeated_lines(materialize(winnow(docs, min_run), "fingerprints"), min_run)
     findings = repeats.groupBy(F.col("place").alias("key")).agg(F.sort_array(F.collect_set("number")).alias("finding"))
 
-    finding = spare_name()
+    finding = spare_name(docs, "finding")
     removed = F.coalesce(finding, F.array().cast("array<int>"))
 
     def remainder(lines: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, mix, ranges, records
 from panelcast.llm.batches import Columns, map_batches, with_results
-from panelcast.llm.columns import digest, place, spare_name, whole_text
+from panelcast.llm.columns import digest, place, readable_text, spare_name, whole_text
 from panelcast.llm.joins import attach_findings, possible_matches, with_group_totals
 from panelcast.llm.linking import Similarity, count_private_keys, link_texts, number_texts
 from panelcast.llm.texts import split_words
@@ -178,7 +178,7 @@ def remove_repeated_passages(
     removals = paragraphs.unionByName(repeated_excerpts(docs, min_words), allowMissingColumns=True)
     cuts = F.struct(F.collect_set("line").alias("lines"), F.collect_set("word").alias("starts"))
     findings = removals.groupBy(F.col("place").alias("key")).agg(cuts.alias("finding"))
-    finding, remainder, length = spare_name(), spare_name(), excerpt_words(min_words)
+    finding, remainder, length = spare_name(docs, "finding"), spare_name(docs, "remainder"), excerpt_words(min_words)
 
     def rewrite(texts: pa.Array, findings: pa.Array) -> Columns:
         pairs = zip(texts.to_pylist(), findings.to_pylist())
@@ -186,6 +186,6 @@ def remove_repeated_passages(
         return dict(zip([remainder, "removed_spans", "removed_words"], zip(*rows)))
 
     layout = f"{remainder} string, removed_words long, removed_spans array<struct<start: long, end: long>>"
-    affected = F.when(F.col(finding).isNotNull(), F.col("text"))
+    affected = F.when(F.col(finding).isNotNull(), readable_text())
     cut = with_results(attach_findings(docs, place(), findings, finding), rewrite, layout, affected, F.col(finding))
     return cut.withColumn("text", F.coalesce(remainder, "text")).drop(finding, remainder)

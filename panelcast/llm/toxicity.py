@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import Ragged, mix, offsets_of, ranges, records
 from panelcast.llm.batches import Columns, bounded_batches, with_results
 from panelcast.llm.chain import Chain
-from panelcast.llm.columns import spare_name, whole_text
+from panelcast.llm.columns import readable_text, spare_name
 from panelcast.llm.texts import SPACE, as_binary, folded_characters, hash_values, utf8_bytes
 from panelcast.llm.training import SampleSize, Weights, descend, labelled_sample, sigmoid
 
@@ -232,12 +232,16 @@ class ToxicityModel:
         text has no spans, and scores like any text without a toxic token.
         """
         layout = "score double, spans array<struct<start: long, end: long, probability: double>>"
-        return with_results(docs, self._read, layout, whole_text())
+        return with_results(docs, self._read, layout, readable_text())
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
         """The rows that score below `threshold`, with all of their columns unchanged."""
-        score = spare_name()
-        scored = with_results(docs, lambda texts: {score: self._read(texts)["score"]}, f"{score} double", whole_text())
+        score = spare_name(docs, "score")
+
+        def only_score(texts: pa.Array) -> Columns:
+            return {score: self._read(texts)["score"]}
+
+        scored = with_results(docs, only_score, f"{score} double", readable_text())
         return scored.where(F.col(score) < threshold).drop(score)
 
 

@@ -127,7 +127,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     decisive = F.max_by("entry", F.struct("entry.n_labels", "entry.n_segments"))
     findings = active.groupBy(F.col("capture").alias("key")).agg(decisive.alias("finding"))
 
-    finding = spare_name()
+    finding = spare_name(captures, "finding")
     entry = F.col(finding)
     verdict = F.when(F.size(_labels(url)) == 0, "invalid").otherwise(F.coalesce(entry["action"], F.lit("unlisted")))
     results = {"verdict": verdict, "kept": verdict.isin("allow", "unlisted")}

@@ -9,6 +9,7 @@ SYLLABLES = [onset + vowel for onset in "bdfgklmnprstvz" for vowel in "aeiouéü
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 # Names that the operators also use for their own columns.
 CLASHING = ["key", "place", "finding", "score", "kept", "node", "_salt", "count", "pos", "col", "label", "a.b"]
+CLASHING += ["_key", "_key_", "_FLAG", "_bits", "_finding", "_results", "_score"]
 
 
 def prose(rng: random.Random, n_words: int) -> str:
