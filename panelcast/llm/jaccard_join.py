@@ -22,7 +22,7 @@ from panelcast.llm.arrays import Ragged, mix
 from panelcast.llm.batches import Columns, map_batches, with_results
 from panelcast.llm.columns import digest, place, whole_text
 from panelcast.llm.joins import drop_outvoted, possible_matches, with_group_totals
-from panelcast.llm.linking import TILE_BYTES, Similarity, count_private_keys, link_texts, number_texts
+from panelcast.llm.linking import TILE_BYTES, Similarity, count_private_keys, link_texts, number_texts, pair_texts
 from panelcast.llm.texts import Words, split_words
 from panelcast.sources.folders import materialize
 
@@ -135,14 +135,18 @@ def _rarest_segments(texts: DataFrame, sketches: ParitySketches) -> DataFrame:
     return shared.groupBy("node", "band", "spare").agg(rarest.alias("rarest")).select("node", F.inline("rarest"))
 
 
-def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    """Per row, its `place` and `n_shingles`, and the `first` place and the `component_size` of its component."""
-    sketches = ParitySketches(similarity.shingle_words, *similarity.ratio)
+def _sizes_and_suspects(docs: DataFrame, sketches: ParitySketches) -> tuple[DataFrame, DataFrame]:
+    """Every row's `place`, `digest` and `n_shingles`, and the `_suspects` among the texts."""
     texts = docs.select(place().alias("place"), digest(whole_text()).alias("digest"), whole_text().alias("text"))
     layout = "n_shingles long, bands array<struct<band: int, budget: long>>"
     sizes = materialize(with_results(texts, sketches.measure, layout, F.col("text")).drop("text"), "set-sizes")
+    return sizes, _suspects(texts.drop("place"), sizes, sketches)
+
 
-    suspects = _suspects(texts.drop("place"), sizes, sketches)
+def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
+    """Per row, its `place` and `n_shingles`, and the `first` place and the `component_size` of its component."""
+    sketches = ParitySketches(similarity.shingle_words, *similarity.ratio)
+    sizes, suspects = _sizes_and_suspects(docs, sketches)
     linked = link_texts(suspects, _rarest_segments(suspects, sketches), similarity, sketches.screen, tile_bytes)
 
     unlinked, empty = F.col("component").isNull(), F.col("n_shingles") == 0
@@ -168,6 +172,27 @@ def similar_components(
     return components.selectExpr("place.doc_id", "n_shingles", "first.doc_id AS component_id", "component_size")
 
 
+def similar_pairs(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The join itself: every similar pair of different texts, and which text each row has.
+
+    Rows with the same text form a class, named by its smallest id. The first table has `left_id`, `right_id` and
+    `jaccard` for each pair of classes, the second `doc_id` and `class_id` for each row. Odd rows are treated as
+    in `similar_components`. A group of near copies has quadratically many pairs, which that function never lists.
+    """
+    sketches = ParitySketches(similarity.shingle_words, *similarity.ratio)
+    sizes, suspects = _sizes_and_suspects(docs, sketches)
+    links = pair_texts(suspects, _rarest_segments(suspects, sketches), similarity, sketches.screen, tile_bytes)
+
+    class_id = F.min("place.doc_id")
+    names = sizes.groupBy("digest").agg(class_id).join(suspects.select("digest", "node"), "digest").drop("digest")
+    named = links.join(names.toDF("one", "high"), "high").join(names.toDF("other", "low"), "low")
+    ends = F.array_sort(F.array("one", "other"))
+    pairs = named.select(ends[0].alias("left_id"), ends[1].alias("right_id"), "jaccard")
+    return pairs, with_group_totals(sizes, ["digest"], "place", class_id=class_id).select("place.doc_id", "class_id")
+
+
 def drop_similar(docs: DataFrame, similarity: Similarity = Similarity(), tile_bytes: int = TILE_BYTES) -> DataFrame:
     """Keep one row of each of the `similar_components`, that with the smallest id, with its columns unchanged."""
     groups = _components(docs, similarity, tile_bytes).where(F.col("component_size") > 1)

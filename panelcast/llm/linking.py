@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, number_distinct
-from panelcast.llm.batches import bounded_batches
+from panelcast.llm.batches import Columns, bounded_batches
 from panelcast.llm.components import connected_components
 from panelcast.llm.joins import possible_matches, with_group_totals
 from panelcast.llm.texts import Words, split_words
@@ -68,40 +68,59 @@ def number_texts(texts: DataFrame, oddity: Column) -> DataFrame:
     return materialize(texts.select(node.alias("node"), "digest", "text", weight.alias("weight")), "texts")
 
 
-def _connect(rows: pa.RecordBatch, similarity: Similarity, screen: Screen | None) -> pa.RecordBatch:
-    """Links that span the components among these texts, given as pairs of their labels."""
-    rows = rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
-    words = split_words(rows["text"])
-    shingles = words.shingle_numbers(similarity.shingle_words).distinct()
-    sizes, marked = shingles.sizes, np.zeros(shingles.values.max(initial=0) + 1, bool)
-    plausible = screen(words) if screen else lambda _, others: others
-    above, below = similarity.ratio
-
-    buckets = number_distinct(rows["buckets"].flatten().to_numpy())
-    buckets = Ragged.of_sizes(buckets, pc.list_value_length(rows["buckets"]).to_numpy())
-    members = Ragged.of_sizes(buckets.rows[np.argsort(buckets.values)], np.bincount(buckets.values))
-    before = rows["label"].to_numpy()
-    labels = before.copy()
-
-    for text in range(1, len(rows)):
-        met = np.zeros(len(rows), bool)
-        met[members.take(buckets[text]).values] = True
-        others = np.flatnonzero(met[:text] & (labels[:text] != labels[text]))
-        marked[shingles[text]] = True
-        # One match usually connects the text to all of the rest, so start with few comparisons.
-        step = 1
-        while len(others):
-            tried = plausible(text, others[:step])
-            theirs = shingles.take(tried)
-            common = theirs.reduce(np.add, marked[theirs.values])
-            similar = tried[below * common >= above * (sizes[text] + sizes[tried] - common)]
-            joined = {labels[text], *labels[similar]}
-            for label in joined - {least := min(joined)}:
-                labels[labels == label] = least
-            others = others[step:][labels[others[step:]] != least]
-            step *= 8
-        marked[shingles[text]] = False
-    return pa.RecordBatch.from_pydict({"high": before[labels != before], "low": labels[labels != before]})
+class _Meeting:
+    """The texts that one task compares: `rows` of `text`, `node`, `label` and `buckets`."""
+
+    def __init__(self, rows: pa.RecordBatch, similarity: Similarity, screen: Screen | None) -> None:
+        self.rows = rows = rows.take(np.unique(rows["node"].to_numpy(), return_index=True)[1])
+        words = split_words(rows["text"])
+        self.shingles = words.shingle_numbers(similarity.shingle_words).distinct()
+        self.sizes, self.marked = self.shingles.sizes, np.zeros(self.shingles.values.max(initial=0) + 1, bool)
+        self.plausible = screen(words) if screen else lambda _, others: others
+        self.above, self.below = similarity.ratio
+
+        buckets = number_distinct(rows["buckets"].flatten().to_numpy())
+        self.buckets = Ragged.of_sizes(buckets, pc.list_value_length(rows["buckets"]).to_numpy())
+        self.members = Ragged.of_sizes(self.buckets.rows[np.argsort(buckets)], np.bincount(buckets))
+
+    def _candidates(self, text: int) -> np.ndarray:
+        """The earlier texts that share a bucket with this one."""
+        met = np.zeros(len(self.rows), bool)
+        met[self.members.take(self.buckets[text]).values] = True
+        return np.flatnonzero(met[:text])
+
+    def _verify(self, text: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Those of `others` that are similar to the text, and their Jaccard indices."""
+        others = self.plausible(text, others)
+        theirs = self.shingles.take(others)
+        self.marked[self.shingles[text]] = True
+        common = theirs.reduce(np.add, self.marked[theirs.values])
+        self.marked[self.shingles[text]] = False
+        either = self.sizes[text] + self.sizes[others] - common
+        similar = self.below * common >= self.above * either
+        return others[similar], (common / either)[similar]
+
+    def spanning_links(self) -> Iterator[Columns]:
+        """Just enough links to span the components, as pairs of labels."""
+        before = self.rows["label"].to_numpy()
+        labels = before.copy()
+        for text in range(1, len(labels)):
+            # One match usually connects the text to all of the rest, so start with few comparisons.
+            others, step = self._candidates(text), 1
+            while len(others := others[labels[others] != labels[text]]):
+                joined = {labels[text], *labels[self._verify(text, others[:step])[0]]}
+                for label in joined - {least := min(joined)}:
+                    labels[labels == label] = least
+                others, step = others[step:], 8 * step
+        yield {"high": before[labels != before], "low": labels[labels != before]}
+
+    def all_links(self) -> Iterator[Columns]:
+        """Every similar pair of nodes."""
+        nodes = self.rows["node"].to_numpy()
+        for text in range(1, len(nodes)):
+            similar, jaccard = self._verify(text, self._candidates(text))
+            if len(similar):
+                yield {"high": np.full(len(similar), nodes[text]), "low": nodes[similar], "jaccard": jaccard}
 
 
 def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,14 +137,19 @@ def _whole_meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.concat_batches(pending)
 
 
-def _hold_meetings(seats: DataFrame, texts: DataFrame, similarity: Similarity, screen: Screen | None) -> DataFrame:
+def _hold_meetings(
+    seats: DataFrame, texts: DataFrame, similarity: Similarity, screen: Screen | None, every_link: bool = False
+) -> DataFrame:
     """Bring together the texts that have a seat in the same `meeting`, and return the links found there."""
     rows = seats.join(texts.select("node", "text"), "node").select("text", "meeting", "node", "label", "buckets")
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_connect(batch, similarity, screen) for batch in _whole_meetings(batches))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _whole_meetings(batches):
+            meeting = _Meeting(batch, similarity, screen)
+            yield from map(pa.RecordBatch.from_pydict, meeting.all_links() if every_link else meeting.spanning_links())
 
-    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(connect, "high long, low long")
+    layout = "high long, low long" + (", jaccard double" if every_link else "")
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(compare, layout)
 
 
 def _with_tiles(nodes: DataFrame, family: Column, tile_bytes: int) -> DataFrame:
@@ -135,6 +159,13 @@ def _with_tiles(nodes: DataFrame, family: Column, tile_bytes: int) -> DataFrame:
     return loaded.withColumn("tile", F.xxhash64("family", part)).drop("family", "load")
 
 
+def _tiled_nodes(texts: DataFrame, memberships: DataFrame, tile_bytes: int) -> DataFrame:
+    """Each node that is in a bucket, with its `buckets`, their smallest leader as its `centre`, and its `tile`."""
+    nodes = memberships.groupBy("node").agg(F.min("leader").alias("centre"), F.collect_set("bucket").alias("buckets"))
+    weighed = nodes.join(texts.select("node", "weight"), "node")
+    return materialize(_with_tiles(weighed, F.col("centre"), tile_bytes), "tiles")
+
+
 def _open_nodes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     """The nodes of buckets that span tiles and components, with their `label` and only those `buckets`."""
     labelled = nodes.join(components, "node", "left").withColumn("label", F.coalesce("component", "node"))
@@ -190,10 +221,7 @@ def link_texts(
     `memberships` has a row per `node` and `bucket`, with the bucket's smallest node as its `leader`. Neither
     `tile_bytes` nor a `screen`, which may reject only dissimilar pairs, affects the result.
     """
-    nodes = memberships.groupBy("node").agg(F.min("leader").alias("centre"), F.collect_set("bucket").alias("buckets"))
-    nodes = _with_tiles(nodes.join(texts.select("node", "weight"), "node"), F.col("centre"), tile_bytes)
-    nodes = materialize(nodes, "tiles")
-
+    nodes = _tiled_nodes(texts, memberships, tile_bytes)
     seats = nodes.select(F.col("tile").alias("meeting"), F.explode(F.array("node", "centre")).alias("node")).distinct()
     seats = seats.join(nodes.select("node", F.col("node").alias("label"), "buckets"), "node")
     components = connected_components(_hold_meetings(seats, texts, similarity, screen))
@@ -206,3 +234,17 @@ def link_texts(
         components = connected_components(components.union(links))
     linked = texts.select("node", "digest").join(components, "node", "left")
     return linked.select("digest", F.coalesce("component", "node").alias("component"))
+
+
+def pair_texts(
+    texts: DataFrame,
+    memberships: DataFrame,
+    similarity: Similarity,
+    screen: Screen | None = None,
+    tile_bytes: int = TILE_BYTES,
+) -> DataFrame:
+    """Every link that `link_texts` would follow, as the nodes `high` and `low` with their `jaccard` index."""
+    unconnected = {"label": F.col("node"), "whole": F.lit(-1), "bulk": F.lit(0)}
+    nodes = _tiled_nodes(texts, memberships, tile_bytes).withColumns(unconnected)
+    seats = _schedule(nodes, tile_bytes).join(nodes, "tile")
+    return _hold_meetings(seats, texts, similarity, screen, every_link=True).distinct()

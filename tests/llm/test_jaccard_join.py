@@ -1,5 +1,6 @@
 """The Jaccard join must give the components that a comparison of all pairs gives."""
 
+import itertools
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from panelcast.llm.components import connected_components
-from panelcast.llm.jaccard_join import ParitySketches, drop_similar, similar_components
+from panelcast.llm.jaccard_join import ParitySketches, drop_similar, similar_components, similar_pairs
 from panelcast.llm.linking import Similarity
 from panelcast.llm.texts import split_words
 from tests.llm.corpus import bag, components, edited, frame, odd_rows, prose, shingles, with_clashing_columns
@@ -40,6 +41,16 @@ def test_matches_brute_force_whatever_the_tile_size(spark, width, percent, tile_
     assert bag(row[:3] for row in found.collect()) == bag(expected(rows, width, percent))
 
 
+def test_every_similar_pair_of_classes_is_listed_once(spark):
+    rows = list(enumerate(texts() * 2))
+    classes = {text: doc_id for doc_id, text in reversed(rows)}
+    sets = sorted((doc_id, shingles(text, 5)) for text, doc_id in classes.items())
+    indices = [(a, b, len(one & other) / len(one | other)) for (a, one), (b, other) in itertools.combinations(sets, 2)]
+    pairs, members = similar_pairs(frame(spark, rows), tile_bytes=4096)
+    assert bag(pairs.collect()) == bag(pair for pair in indices if pair[2] >= 0.8)
+    assert dict(members.collect()) == {doc_id: classes[text] for doc_id, text in rows}
+
+
 def test_a_pair_exactly_on_the_threshold_is_linked(spark):
     def text(letter, count):
         return " ".join(f"{letter}{number}" for number in range(count))
