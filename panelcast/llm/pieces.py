@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, find, ranges
 from panelcast.llm.batches import Columns, with_results
-from panelcast.llm.columns import whole_text
+from panelcast.llm.columns import readable_text
 from panelcast.llm.piece_model import SPACE_MARK, Merges, PieceModel, extend_hashes
 from panelcast.llm.texts import SPACE, as_binary, code_points, utf8_bytes
 
@@ -155,7 +155,7 @@ def encode(docs: DataFrame, model: PieceModel, verify: bool = False) -> DataFram
     Only `text` is read, so repeated rows get the same result.
     """
     layout = "ids array<int>, n_tokens long" + (", round_trip boolean" if verify else "")
-    return with_results(docs, partial(_encoded, model=model, verify=verify), layout, whole_text())
+    return with_results(docs, partial(_encoded, model=model, verify=verify), layout, readable_text())
 
 
 def decode(rows: DataFrame, model: PieceModel) -> DataFrame:

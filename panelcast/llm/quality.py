@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.llm.arrays import Ragged, number_distinct, ranges, records
 from panelcast.llm.batches import Columns, bounded_batches, with_results
-from panelcast.llm.columns import whole_text
+from panelcast.llm.columns import readable_text
 from panelcast.llm.texts import SPACE, hash_values, split_words, utf8_bytes
 from panelcast.llm.training import SampleSize, Weights, descend, labelled_sample, sigmoid
 
@@ -148,7 +148,7 @@ class QualityModel:
         result. A null or empty text is scored as one empty passage.
         """
         layout = "score double, n_passages long, decisive struct<start: long, end: long, attention: double>"
-        return with_results(docs, self._read, layout, whole_text())
+        return with_results(docs, self._read, layout, readable_text())
 
 
 def fit_quality_model(

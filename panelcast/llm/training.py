@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.columns import whole_text
+from panelcast.llm.columns import readable_text
 from panelcast.sources.folders import materialize
 
 Weights = dict[str, np.ndarray]
@@ -33,7 +33,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: Sample
     known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull())
     drawn = known.groupBy("doc_id").agg(F.max((F.col(label).cast("int") > 0).cast("int")).alias("label"))
     drawn = drawn.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(size.max_documents)
-    texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= size.max_bytes // 16)
+    texts = docs.select("doc_id", readable_text().alias("text")).where(F.octet_length("text") <= size.max_bytes // 16)
     # One text per id keeps the sample within its bound however many rows share an id.
     sample = texts.join(F.broadcast(drawn), "doc_id").groupBy("draw", "label").agg(F.max("text").alias("text"))
     distinct = sample.groupBy("text").agg(F.max("label").alias("label"), F.min("draw").alias("draw"))

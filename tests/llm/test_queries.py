@@ -1,6 +1,7 @@
 """The ready-made corpus queries on the sample tables."""
 
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import numpy as np
@@ -60,5 +61,18 @@ def test_the_suffix_tree_beats_word_counts_on_held_out_documents(spark, medium):
     assert sum(row.score for row in rows) > sum(row.base_score for row in rows)
 
 
+def test_no_query_fails_on_bytes_that_are_no_utf8(spark, tmp_path):
+    # Deliberately corrupted text: a stray continuation byte, and a character that is cut short.
+    words = " ".join(f"word{number}" for number in range(60))
+    docs = spark.range(2).selectExpr("id AS doc_id", f"concat(string(X'80'), '{words}', string(X'E282')) AS text")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    docs.withColumnRenamed("doc_id", "item_id").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs.selectExpr("doc_id", "1 AS quality", "1 AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    public = [value for name, value in vars(queries).items() if not name.startswith("_")]
+    every_query = [value for value in public if getattr(value, "__module__", None) == queries.__name__]
+    with ThreadPoolExecutor(5) as threads:
+        assert list(threads.map(lambda query: len(query(spark, str(tmp_path)).collect()), every_query)) == [2] * 9
+
+
 def test_all_documents_survive_tokenizing(spark, medium):
     assert queries.piece_ids(spark, medium).where("round_trip").count() == database(medium).table("documents").shape[0]
