@@ -172,7 +172,7 @@ def test_absent_features_are_named(tables):
 @pytest.fixture(scope="module")
 def ahead(tables):
     inputs = (tables[name] for name in ("listed_boxes", "markets", "event_calendar"))
-    return future.forecast_ahead(with_features(tables["demand_history"]), *inputs, QUICK).toPandas()
+    return future.forecast_ahead(tables["demand_history"], *inputs, QUICK).toPandas()
 
 
 def test_coming_weeks_cover_the_listed_series_of_each_last_week(ahead, tables, awkward):
@@ -232,7 +232,7 @@ def test_share_models_beat_the_training_mean_on_the_holdout(spark, medium):
 def test_coming_weeks_are_forecast_better_than_by_the_last_moving_average(spark, medium):
     tables = Tables(spark, medium)
     history, *others = (tables[name] for name in ("demand_history", "listed_boxes", "markets", "event_calendar"))
-    forecasts = future.forecast_ahead(two_stage.features_for_fitting(without_last_weeks(history, 4)), *others)
+    forecasts = future.forecast_ahead(without_last_weeks(history, 4), *others)
     rows = forecasts.toPandas().merge(frame("baseline_forecasts", medium)).dropna()
     assert len(rows) >= 1000
     assert mean_error(rows, "actual", "predicted_box_orders") < mean_error(rows, "actual", "rolling_forecast")
