@@ -44,6 +44,34 @@ def find(sorted_keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[positions] == wanted, positions, -1)
 
 
+class SortedKeys:
+    """Distinct 64-bit keys, sorted by a scrambled value whose leading bits tell where to start looking.
+
+    A probe then takes one step or two, where a binary search takes twenty that each miss the cache.
+    """
+
+    def __init__(self, keys: np.ndarray) -> None:
+        scrambled = self._scramble(keys)
+        order, bits = np.argsort(scrambled), len(keys).bit_length() + 1
+        self.sorted, self.positions = np.append(scrambled[order], ~np.uint64(0)), np.append(order, -1)
+        self.shift = np.uint64(64 - bits)
+        self.starts = np.searchsorted(self.sorted, np.arange(1 << bits, dtype=np.uint64) << self.shift)
+
+    @staticmethod
+    def _scramble(keys: np.ndarray) -> np.ndarray:
+        return keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """The position of each wanted key among the keys as they were given, or -1."""
+        wanted = self._scramble(wanted)
+        at = self.starts[(wanted >> self.shift).view(np.int64)]
+        behind = np.flatnonzero(self.sorted[at] < wanted)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.sorted[at[behind]] < wanted[behind]]
+        return np.where(self.sorted[at] == wanted, self.positions[at], -1)
+
+
 def number_distinct(values: np.ndarray) -> np.ndarray:
     """Replace values by small integers that are equal exactly where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)

@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import sentencepiece_model_pb2
 
-from panelcast.llm.arrays import Ragged, find, mix, offsets_of
+from panelcast.llm.arrays import Ragged, SortedKeys, mix, offsets_of
 from panelcast.llm.texts import code_points, utf8_bytes
 
 DEFAULT_FILE = "piece_bpe_32k.model"
@@ -35,7 +35,7 @@ class Merges:
     first: np.ndarray
     last: np.ndarray
     upcoming: np.ndarray
-    pairs: np.ndarray
+    pairs: SortedKeys
     pair_ranks: np.ndarray
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -43,7 +43,7 @@ class Merges:
         apart, open_pairs = np.ones(len(left), bool), np.arange(len(left))
         left, right = self.starts[left], self.starts[right]
         while len(open_pairs):
-            across = self.pair_ranks[find(self.pairs, self.last[left] * len(self.starts) + self.first[right])]
+            across = self.pair_ranks[self.pairs.find(self.last[left] * len(self.starts) + self.first[right])]
             in_left, in_right = self.upcoming[left], self.upcoming[right]
             # Of merges with equal ranks the leftmost goes first.
             crossed = (across < in_left) & (across <= in_right)
@@ -63,7 +63,7 @@ class PieceModel:
     has no `merges`, and the scores of a byte-pair model are all zero.
     """
 
-    keys: np.ndarray
+    keys: SortedKeys
     ids: np.ndarray
     lengths: np.ndarray
     scores: np.ndarray
@@ -99,19 +99,17 @@ def _merges(ids: dict[str, int], scores: np.ndarray) -> tuple[Merges, dict[str,
                 pairs[ids[piece[:cut]] * len(scores) + ids[piece[cut:]]] = ranks[piece]
     starts = offsets_of(np.array([len(states) for states in histories]))[:-1]
     states = np.array([state for states in histories for state in states]).T.copy()
-    keys = sorted(pairs)
-    merges = Merges(starts, *states, np.array(keys, np.int64), np.array([*map(pairs.get, keys), NEVER]))
+    merges = Merges(starts, *states, SortedKeys(np.fromiter(pairs, np.int64)), np.array([*pairs.values(), NEVER]))
     return merges, {piece: number for piece, number in ids.items() if len(histories[number]) == len(piece)}
 
 
-def _sorted_keys(ids: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_keys(ids: dict[str, int]) -> tuple[SortedKeys, np.ndarray]:
     prefixes = list({piece[:length] for piece in ids for length in range(1, len(piece) + 1)})
     characters, hashes = code_points(pa.array(prefixes)), np.zeros(len(prefixes), np.uint64)
     for step in range(characters.sizes.max()):
         longer = np.flatnonzero(characters.sizes > step)
         hashes[longer] = extend_hashes(hashes[longer], characters.values[characters.offsets[longer] + step])
-    order = np.argsort(hashes)
-    return hashes[order], np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)[order]
+    return SortedKeys(hashes), np.array([ids.get(prefix, -1) for prefix in prefixes], np.int32)
 
 
 def load_model(path: str | os.PathLike | None = None) -> PieceModel:
@@ -123,7 +121,8 @@ def load_model(path: str | os.PathLike | None = None) -> PieceModel:
     proto = sentencepiece_model_pb2.ModelProto()
     proto.ParseFromString(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes())
     trainer, normalizer, kind = proto.trainer_spec, proto.normalizer_spec, proto.SentencePiece
-    texts, kinds = [piece.piece.replace(SPACE_MARK, " ") for piece in proto.pieces], [piece.type for piece in proto.pieces]
+    texts = [piece.piece.replace(SPACE_MARK, " ") for piece in proto.pieces]
+    kinds = [piece.type for piece in proto.pieces]
     ids = {text: number for number, text in enumerate(texts) if kinds[number] == kind.NORMAL}
     faults = {
         "is neither a unigram nor a byte-pair model": trainer.model_type not in (trainer.UNIGRAM, trainer.BPE),
@@ -150,5 +149,5 @@ def load_model(path: str | os.PathLike | None = None) -> PieceModel:
     else:
         # SentencePiece scores an unknown character ten below the worst piece.
         merges, scores[unknown] = None, scores[list(ids.values())].min() - 10
-    spelled = utf8_bytes(pa.array(surfaces))
-    return PieceModel(*_sorted_keys(ids), lengths, scores, merges, spelled, byte_ids, unknown, normalizer.add_dummy_prefix)
+    spelled, dummy_prefix = utf8_bytes(pa.array(surfaces)), normalizer.add_dummy_prefix
+    return PieceModel(*_sorted_keys(ids), lengths, scores, merges, spelled, byte_ids, unknown, dummy_prefix)

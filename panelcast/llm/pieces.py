@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Ragged, find, ranges
+from panelcast.llm.arrays import Ragged, ranges
 from panelcast.llm.batches import Columns, with_results
 from panelcast.llm.columns import readable_text
 from panelcast.llm.piece_model import SPACE_MARK, Merges, PieceModel, extend_hashes
@@ -53,7 +53,7 @@ def _edges(model: PieceModel, words: Ragged) -> tuple[np.ndarray, np.ndarray, np
     reach, ends, pieces = at + 1, [], []
     for length in range(1, model.lengths.max() + 1):
         hashes = extend_hashes(hashes, words.values[at])
-        key, at = find(model.keys, hashes), at + 1
+        key, at = model.keys.find(hashes), at + 1
         piece = np.where(key >= 0, model.ids[key], model.unknown if length == 1 else -1)
         ends.append(at[piece >= 0])
         pieces.append(piece[piece >= 0])
