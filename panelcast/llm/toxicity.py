@@ -26,8 +26,8 @@ STEM_LENGTHS = (3, 4, 5, 6, 7, 8, 9, 10)
 # A cue occurs in this many toxic texts, at least this share of its uses are in such texts, and it adds this much
 # log-likelihood to what other cues explain. Each use leaves this share of its text's label to be explained.
 CUE_TEXTS, CUE_PRECISION, CUE_EVIDENCE, LEFT_UNEXPLAINED = 2, 0.7, 9.0, 0.6
-# The field learns from snippets of this many tokens: at most this many with a toxic token, and this many without.
-SNIPPET_TOKENS, TOXIC_SNIPPETS, CLEAN_SNIPPETS = 12, 6_000, 14_000
+# The field learns from snippets of this many tokens, of which up to this share have a toxic one.
+SNIPPET_TOKENS, TOXIC_SHARE = 12, 0.3
 STEPS, LEARNING_RATE, PENALTY, NEIGHBOUR_PENALTY = 60, 0.5, 0.05, 5.0
 
 
@@ -142,20 +142,20 @@ class Tagger:
         return self.posterior(tokens.codes, self.rows_of(tokens.features)).marginals()
 
 
-def _snippets(tokens: Tokens, tags: np.ndarray, random: np.random.Generator) -> tuple[Tokens, np.ndarray]:
+def _snippets(tokens: Tokens, tags: np.ndarray, limit: int, random: np.random.Generator) -> tuple[Tokens, np.ndarray]:
     counts = -(-tokens.codes.sizes // SNIPPET_TOKENS)
     starts = np.repeat(tokens.codes.offsets[:-1], counts) + SNIPPET_TOKENS * ranges(np.zeros_like(counts), counts)
     snippets = Ragged(np.arange(len(tags)), np.append(starts, len(tags)))
     tagged = snippets.reduce(np.add, tags) > 0
-    kinds = (tagged, TOXIC_SNIPPETS), (~tagged, CLEAN_SNIPPETS)
+    kinds = (tagged, round(limit * TOXIC_SHARE)), (~tagged, round(limit * (1 - TOXIC_SHARE)))
     chosen = snippets.take(np.concatenate([random.permutation(np.flatnonzero(kind))[:most] for kind, most in kinds]))
     words, codes = np.unique(tokens.codes.values[chosen.values], return_inverse=True)
     return Tokens(Ragged(codes, chosen.offsets), tokens.features[words]), tags[chosen.values]
 
 
-def fit_tagger(tokens: Tokens, tags: np.ndarray, seed: int = 0) -> Tagger:
-    """Maximise the penalised conditional likelihood of one true or false tag per token."""
-    tokens, tags = _snippets(tokens, tags, np.random.default_rng(seed))
+def fit_tagger(tokens: Tokens, tags: np.ndarray, max_snippets: int, seed: int) -> Tagger:
+    """Maximise the penalised conditional likelihood of one true or false tag per token, on random snippets."""
+    tokens, tags = _snippets(tokens, tags, max_snippets, np.random.default_rng(seed))
     known, codes = np.setdiff1d(tokens.features, np.zeros(1, np.uint64)), tokens.codes
     start = {name: np.zeros(len(known) + 1) for name in ("own", "previous", "next")}
     start |= {"bias": np.log([(tags.sum() + 0.5) / (len(tags) + 100)]), "transitions": np.zeros((2, 2))}
@@ -245,21 +245,25 @@ class ToxicityModel:
         return scored.where(F.col(score) < threshold).drop(score)
 
 
-def learn_toxicity(sample: pa.Table, seed: int = 0) -> ToxicityModel:
-    """Derive tags from the `label` of each `text`, fit the field to them, and calibrate its scores."""
+def fit_toxicity_model(
+    docs: DataFrame,
+    labels: DataFrame,
+    label: str = "toxic",
+    size: SampleSize = SampleSize(),
+    max_snippets: int = 20_000,
+    seed: int = 0,
+) -> ToxicityModel:
+    """Derive tags for a `labelled_sample`, fit the field to `max_snippets` snippets of it, and calibrate its scores.
+
+    Without toxic examples, every text scores close to 0.
+    """
+    sample = labelled_sample(docs, labels, label, size)
     if not len(sample):
         sample = pa.table({"text": [""], "label": [0]})
     tokens, toxic = _tokenize_sample(sample), sample["label"].to_numpy() > 0
-    tagger = fit_tagger(tokens, derive_tags(tokens, toxic), seed)
+    tagger = fit_tagger(tokens, derive_tags(tokens, toxic), max_snippets, seed)
     rows, evidence = tagger.rows_of(tokens.features), []
     for texts in np.array_split(np.arange(len(toxic)), 16):
         codes = tokens.codes.take(texts)
         evidence.append(_evidence(codes, tagger.posterior(codes, rows).marginals()))
     return ToxicityModel(tagger, _calibrate(np.concatenate(evidence), toxic))
-
-
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", size: SampleSize = SampleSize(), seed: int = 0
-) -> ToxicityModel:
-    """Learn from a `labelled_sample` of the documents. Without toxic examples, every text scores close to 0."""
-    return learn_toxicity(labelled_sample(docs, labels, label, size), seed)
