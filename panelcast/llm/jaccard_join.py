@@ -24,6 +24,7 @@ from panelcast.llm.columns import digest, place, whole_text
 from panelcast.llm.joins import drop_outvoted, possible_matches, with_group_totals
 from panelcast.llm.linking import TILE_BYTES, Similarity, count_private_keys, link_texts, number_texts, pair_texts
 from panelcast.llm.texts import Words, split_words
+from panelcast.operators.skew import lookup
 from panelcast.sources.folders import materialize
 
 
@@ -151,7 +152,8 @@ def _components(docs: DataFrame, similarity: Similarity, tile_bytes: int) -> Dat
 
     unlinked, empty = F.col("component").isNull(), F.col("n_shingles") == 0
     group = F.struct("component", F.when(unlinked, F.col("digest")), F.when(empty, F.col("place")))
-    grouped = sizes.join(linked, "digest", "left").select("place", "n_shingles", group.alias("group"))
+    grouped = lookup(sizes, linked, ["digest"], "left", spread_by="place")
+    grouped = grouped.select("place", "n_shingles", group.alias("group"))
     return with_group_totals(grouped, ["group"], "place", first=F.min("place"), component_size=F.count("*"))
 
 
