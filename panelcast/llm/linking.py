@@ -175,22 +175,28 @@ def _open_nodes(nodes: DataFrame, components: DataFrame) -> DataFrame:
     return seats.groupBy("node", "label", "centre", "weight").agg(F.collect_list("bucket").alias("buckets"))
 
 
-def _retile(nodes: DataFrame, tile_bytes: int) -> DataFrame:
-    """Tile open nodes again. A large component gets tiles of its own, with its label as `whole`; others have -1."""
-    nodes = with_group_totals(nodes, ["label"], "node", bulk=F.sum("weight"))
-    nodes = nodes.withColumn("whole", F.when(F.col("bulk") > tile_bytes // 4, F.col("label")).otherwise(-1))
-    return _with_tiles(nodes, F.when(F.col("whole") >= 0, F.col("whole")).otherwise(-1 - F.col("centre")), tile_bytes)
+def _retile(nodes: DataFrame, centres: DataFrame, tile_bytes: int) -> DataFrame:
+    """Tile open nodes again. A large component gets tiles of its own, with its label as `whole`; others have -1.
+
+    The outliers of a loose group have many different centres, but those mostly have the same one in turn.
+    Tiling by that keeps the group in few tiles.
+    """
+    sized = with_group_totals(nodes, ["label"], "node", bulk=F.sum("weight"))
+    sized = sized.withColumn("whole", F.when(F.col("bulk") > tile_bytes // 4, F.col("label")).otherwise(-1))
+    family = F.when(F.col("whole") >= 0, F.col("whole")).otherwise(-1 - F.coalesce("root", "centre"))
+    return _with_tiles(sized.join(centres.toDF("centre", "root"), "centre", "left"), family, tile_bytes)
 
 
 def _partners(nodes: DataFrame) -> DataFrame:
     """Each `tile` and `partner`, both ways, that share an open bucket and are not wholly in the same component."""
     present = nodes.select("tile", "whole", "bulk", F.explode("buckets").alias("bucket"))
-    present = present.groupBy("bucket", "tile", "whole").agg(F.max("bulk").alias("bulk"))
+    present = materialize(present.groupBy("bucket", "tile", "whole").agg(F.max("bulk").alias("bulk")), "present")
     largest = F.max(F.struct("bulk", "whole"))["whole"]
     # The tiles of a bucket's largest component never call on others, so they are never paired with each other.
     callers = with_group_totals(present, ["bucket"], "tile", largest=largest).where("whole < 0 OR whole != largest")
     pairs = callers.alias("a").join(present.alias("b"), "bucket").where("a.whole < 0 OR a.whole != b.whole")
-    return pairs.selectExpr("stack(2, a.tile, b.tile, b.tile, a.tile) AS (tile, partner)").distinct()
+    once = pairs.where("a.tile <= b.tile OR b.whole >= 0").selectExpr("a.tile AS one", "b.tile AS other").distinct()
+    return once.selectExpr("stack(2, one, other, other, one) AS (tile, partner)")
 
 
 def _schedule(nodes: DataFrame, tile_bytes: int) -> DataFrame:
@@ -228,7 +234,7 @@ def link_texts(
 
     unsettled = materialize(_open_nodes(nodes, components), "open-nodes")
     if unsettled.count():
-        unsettled = materialize(_retile(unsettled, tile_bytes), "open-tiles")
+        unsettled = materialize(_retile(unsettled, nodes.select("node", "centre"), tile_bytes), "open-tiles")
         needed = possible_matches(texts, F.col("node"), unsettled.select("node"))
         links = _hold_meetings(_schedule(unsettled, tile_bytes).join(unsettled, "tile"), needed, similarity, screen)
         components = connected_components(components.union(links))
