@@ -65,12 +65,13 @@ def possible_matches(rows: DataFrame, key: Column, keys: DataFrame) -> DataFrame
 def attach_findings(rows: DataFrame, key: Column, findings: DataFrame, name: str) -> DataFrame:
     """Left-join wide `rows` to the few `findings`, a table of a unique `key` and a `finding`, as column `name`.
 
-    Only rows that may have a finding are shuffled.
+    Only rows that may have a finding are shuffled, and none is sorted. Findings are never broadcast: they grow
+    with the corpus, and compress too well for their file size to tell.
     """
     own_key, flag = spare_name(rows, "key"), spare_name(rows, "flag")
     findings = materialize(findings.select(F.col("key").alias(own_key), F.col("finding").alias(name)), "findings")
     flagged = flag_possible_matches(rows.withColumn(own_key, key), F.col(own_key), findings.select(own_key), flag)
-    joined = flagged.where(F.col(flag)).join(findings, own_key, "left")
+    joined = flagged.where(F.col(flag)).join(findings.hint("shuffle_hash"), own_key, "left")
     return flagged.where(~F.col(flag)).unionByName(joined, allowMissingColumns=True).drop(own_key, flag)
 
 
