@@ -132,10 +132,11 @@ def repeated_excerpts(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """The `place` and first `word` of each excerpt that also occurs at an earlier position."""
     texts = docs.select(whole_text(), place().alias("place"))
     layout = f"place {texts.schema['place'].dataType.simpleString()}, excerpts array<struct<key: long, word: int>>"
-    excerpts = map_batches(texts, partial(_excerpts, min_words=min_words), layout).select("place", F.inline("excerpts"))
+    by_document = materialize(map_batches(texts, partial(_excerpts, min_words=min_words), layout), "excerpts")
+    excerpts = by_document.select("place", F.inline("excerpts"))
     # Nearly all excerpts occur once. Counting bare keys first spares them a shuffle with their positions.
     repeated = materialize(excerpts.groupBy("key").count().where("count > 1").select("key"), "repeated-keys")
-    found = materialize(possible_matches(excerpts, F.col("key"), repeated), "excerpts")
+    found = materialize(possible_matches(excerpts, F.col("key"), repeated), "repeated-excerpts")
     found = found.select("key", F.struct("place", "word").alias("position"))
     totals = {"first": F.min("position"), "uses": F.count("*")}
     ranked = with_group_totals(found, ["key"], "position", F.col("uses") > 1, **totals)
