@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Ragged, mix, offsets_of, ranges, records
+from panelcast.llm.arrays import Ragged, SortedKeys, mix, ranges, records
 from panelcast.llm.batches import Columns, bounded_batches, with_results
 from panelcast.llm.chain import Chain
 from panelcast.llm.columns import readable_text, spare_name
@@ -65,13 +65,17 @@ def tokenize(texts: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray]:
 
 
 def _tokenize_sample(sample: pa.Table) -> Tokens:
-    parts = [tokenize(batch["text"])[0] for batch in bounded_batches(sample.to_batches())]
-    firsts = offsets_of(np.array([len(part.features) for part in parts]))
-    codes = np.concatenate([part.codes.values + np.int32(first) for part, first in zip(parts, firsts)])
-    features = np.concatenate([part.features for part in parts])
-    _, kept, renumbered = np.unique(features[:, 0], return_index=True, return_inverse=True)
-    sizes = np.concatenate([part.codes.sizes for part in parts])
-    return Tokens(Ragged.of_sizes(renumbered.astype(np.int32)[codes], sizes), features[kept])
+    """`tokenize` a few texts at a time, keeping the features of each word only once."""
+    hashes, features, codes, sizes = np.zeros(0, np.uint64), [], [], []
+    for batch in bounded_batches(sample.to_batches(max_chunksize=128)):
+        part = tokenize(batch["text"])[0]
+        number = SortedKeys(hashes).find(part.features[:, 0]).astype(np.int32)
+        features.append(part.features[number < 0])
+        number[number < 0] = len(hashes) + np.arange(len(features[-1]))
+        hashes = np.append(hashes, features[-1][:, 0])
+        codes.append(number[part.codes.values])
+        sizes.append(part.codes.sizes)
+    return Tokens(Ragged.of_sizes(np.concatenate(codes), np.concatenate(sizes)), np.concatenate(features))
 
 
 def _candidate_cues(words: Ragged, features: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -79,15 +83,17 @@ def _candidate_cues(words: Ragged, features: np.ndarray, toxic: np.ndarray) -> t
 
     A use is a distinct word of a text that has the feature, so mere repetition counts for nothing.
     """
+    in_toxic_text = np.repeat(toxic, words.sizes)
+    clean_uses, words = np.bincount(words.values[~in_toxic_text], minlength=len(features)), words.where(in_toxic_text)
     found = []
     for column in features.T:
         names, number = np.unique(column, return_inverse=True)
         pairs, uses = np.unique(number[words.values] * len(words) + words.rows, return_counts=True)
         feature, text = np.divmod(pairs, len(words))
-        texts, in_toxic, in_all = (np.bincount(feature, n, len(names)) for n in (toxic[text], uses * toxic[text], uses))
-        likely = (names != 0) & (texts >= CUE_TEXTS) & (in_toxic >= CUE_PRECISION * in_all)
-        kept = likely[feature] & toxic[text]
-        found.append((names[feature[kept]], text[kept], uses[kept], (in_all - in_toxic)[feature[kept]]))
+        texts, in_toxic = (np.bincount(feature, weights, len(names)) for weights in (None, uses))
+        in_clean = np.bincount(number, clean_uses)
+        kept = ((names != 0) & (texts >= CUE_TEXTS) & (in_toxic >= CUE_PRECISION * (in_toxic + in_clean)))[feature]
+        found.append((names[feature[kept]], text[kept], uses[kept], in_clean[feature[kept]]))
     return tuple(map(np.concatenate, zip(*found)))
 
 
