@@ -170,7 +170,7 @@ def test_the_baseline_study_and_the_reports_details_on_a_file_worked_by_hand(spa
     (tmp_path / "data.csv").write_text("\n".join([HEADER, *lines, lines[0]]))
     export, store = Export(spark, str(tmp_path / "data.csv")), RunStore(spark, str(tmp_path / "runs"))
 
-    studies.run_baselines(export, store, "study")
+    cli.main(["baselines", export.path, store.root.path, "--run", "study"], spark)
     forecasts = [(1, "A", step, monday(step + 2), float(counts[step + 2]), 11.0, 11.0) for step in (1, 2, 3, 4)]
     assert_same_rows(store.read("study", "baseline_forecasts"), forecasts)
     assert_same_rows(store.read("study", "baseline_scores"), [(1, "A", *[(870 / 4) ** 0.5, 9.5] * 2)])
