@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from panelcast.llm.arrays import portions
 from panelcast.llm.columns import spare_name, unpack
 
 BATCH_BYTES = 2 << 20
+TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -27,23 +28,35 @@ def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield batch.slice(start, stop - start)
 
 
+def _bound_transfers(spark: SparkSession) -> None:
+    """Have Spark hand over just under two batches at a time, unless the session says otherwise.
+
+    By default it sends tens of megabytes, and holds several copies of them outside the heap for every task.
+    """
+    if spark.conf.get(TRANSFER_SETTING, None) is None:
+        spark.conf.set(TRANSFER_SETTING, BATCH_BYTES * 15 // 8)
+
+
 def _computed(compute: Callable[..., Columns], schema: str) -> Callable[..., Iterator[pa.RecordBatch]]:
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in bounded_batches(batches):
             yield pa.RecordBatch.from_pydict(compute(*batch.columns), layout)
+        pa.default_memory_pool().release_unused()
 
     return run
 
 
 def map_batches(table: DataFrame, compute: Callable[..., Columns], schema: str) -> DataFrame:
     """The rows, any number of them, that `compute` makes from the columns of each batch. Texts come first."""
+    _bound_transfers(table.sparkSession)
     return table.mapInArrow(_computed(compute, schema), schema)
 
 
 def with_results(table: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
     """Add the columns that `compute` makes from `inputs`, row for row. Other columns stay in the JVM."""
+    _bound_transfers(table.sparkSession)
     run = _computed(compute, schema)
 
     @F.arrow_udf(schema)
