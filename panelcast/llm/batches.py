@@ -13,18 +13,20 @@ from pyspark.sql.types import StructType
 from panelcast.llm.arrays import portions
 from panelcast.llm.columns import spare_name, unpack
 
-BATCH_BYTES = 2 << 20
+# The arrays that an operator derives from a batch take 20 to 70 times its size.
+BATCH_BYTES = 1 << 20
 TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
+Compute = Callable[..., Columns]
 
 
-def bounded_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that their first column, of texts or lists, holds about `BATCH_BYTES` bytes or items."""
+def bounded_batches(batches: Iterable[pa.RecordBatch], batch_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their first column, of texts or lists, holds about `batch_bytes` bytes or items."""
     for batch in batches:
         first = batch.column(0)
         sizes = pc.list_value_length(first) if pa.types.is_list(first.type) else pc.binary_length(first)
-        for start, stop in portions(sizes.fill_null(0).to_numpy(), BATCH_BYTES):
+        for start, stop in portions(sizes.fill_null(0).to_numpy(), batch_bytes):
             yield batch.slice(start, stop - start)
 
 
@@ -37,27 +39,27 @@ def _bound_transfers(spark: SparkSession) -> None:
         spark.conf.set(TRANSFER_SETTING, BATCH_BYTES * 15 // 8)
 
 
-def _computed(compute: Callable[..., Columns], schema: str) -> Callable[..., Iterator[pa.RecordBatch]]:
+def _computed(compute: Compute, schema: str, batch_bytes: int) -> Callable[..., Iterator[pa.RecordBatch]]:
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in bounded_batches(batches):
+        for batch in bounded_batches(batches, batch_bytes):
             yield pa.RecordBatch.from_pydict(compute(*batch.columns), layout)
         pa.default_memory_pool().release_unused()
 
     return run
 
 
-def map_batches(table: DataFrame, compute: Callable[..., Columns], schema: str) -> DataFrame:
+def map_batches(table: DataFrame, compute: Compute, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The rows, any number of them, that `compute` makes from the columns of each batch. Texts come first."""
     _bound_transfers(table.sparkSession)
-    return table.mapInArrow(_computed(compute, schema), schema)
+    return table.mapInArrow(_computed(compute, schema, batch_bytes), schema)
 
 
-def with_results(table: DataFrame, compute: Callable[..., Columns], schema: str, *inputs: Column) -> DataFrame:
+def with_results(table: DataFrame, compute: Compute, schema: str, *inputs: Column) -> DataFrame:
     """Add the columns that `compute` makes from `inputs`, row for row. Other columns stay in the JVM."""
     _bound_transfers(table.sparkSession)
-    run = _computed(compute, schema)
+    run = _computed(compute, schema, BATCH_BYTES)
 
     @F.arrow_udf(schema)
     def results(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, find, ranges
-from panelcast.llm.batches import Columns, map_batches
+from panelcast.llm.batches import BATCH_BYTES, Columns, map_batches
 from panelcast.llm.columns import whole_text
 from panelcast.llm.texts import Words, split_words, utf8_bytes
 from panelcast.sources.folders import materialize
@@ -33,6 +33,8 @@ ENDINGS = 251
 # There cannot be more of them than that number. The counts of all other words are fetched by a join.
 COMMON_WORDS = 1 << 21
 COMMON_BYTES = 32
+# Every batch is probed with all common words, however small it is, so the tree reads larger ones.
+READ_BYTES = 2 * BATCH_BYTES
 # Smoothing: what is added to each word's count, what is taken from each count after a context, and how many
 # observations the shorter context's distribution is worth.
 PSEUDOCOUNT, DISCOUNT, PRIOR_WEIGHT = 0.5, 0.75, 5.0
@@ -197,7 +199,7 @@ class LanguageModel:
         shared or repeated. Other columns are ignored.
         """
         layout = "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, rare array<string>"
-        read = map_batches(docs.select(whole_text(), F.col("doc_id").cast("long")), self.tree.read, layout)
+        read = map_batches(docs.select(whole_text(), F.col("doc_id").cast("long")), self.tree.read, layout, READ_BYTES)
         read = materialize(read.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
 
         rare = read.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word", "left")
@@ -257,14 +259,14 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
     All counts are exact. Without any rows, the model gives every symbol the same probability.
     """
     texts = docs.select(whole_text())
-    counted = map_batches(texts, _count_words, "word string, count long")
+    counted = map_batches(texts, _count_words, "word string, count long", READ_BYTES)
     vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
     n_tokens, n_types = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
     least = max(growth.min_count, math.ceil(growth.min_probability * n_tokens))
     tree = _root(vocabulary, n_tokens, least)
     for _ in range(growth.max_context):
-        counted = map_batches(texts, tree.count_extensions, "key long, count long")
+        counted = map_batches(texts, tree.count_extensions, "key long, count long", READ_BYTES)
         totals = counted.groupBy("key").agg(F.sum("count").alias("count"))
         frequent = totals.where(F.col("count") >= least).toArrow().sort_by("key")
         if not len(frequent):
