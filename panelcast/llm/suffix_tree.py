@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -29,10 +30,10 @@ from panelcast.sources.folders import materialize
 # The end of a text is the empty word, which sorts first and so is symbol 0. It also stands before the first word.
 END = 0
 ENDINGS = 251
-# Words that make up one in this many tokens travel with the tasks, if they are no longer than `COMMON_BYTES`.
-# There cannot be more of them than that number. The counts of all other words are fetched by a join.
+# Words that make up one in this many tokens travel with the tasks. There cannot be more of them than that number.
+# The counts of all other words are fetched by a join, in which no word of the training texts is a hot key.
 COMMON_WORDS = 1 << 21
-COMMON_BYTES = 32
+WORD_BYTES = 32
 # Every batch is probed with all common words, however small it is, so the tree reads larger ones.
 READ_BYTES = 2 * BATCH_BYTES
 # Smoothing: what is added to each word's count, what is taken from each count after a context, and how many
@@ -75,6 +76,18 @@ class Level:
     escape: np.ndarray | None = None
 
 
+def _bounded_words(texts: pa.Array) -> Words:
+    """The words of each text, with 128 bits of SHA-256 standing in for each that is longer than `WORD_BYTES`.
+
+    A stand-in holds a space, so it equals no word, and all stand-ins have the same ending.
+    """
+    words = split_words(texts)
+    is_long = pc.greater(pc.binary_length(words.distinct), WORD_BYTES)
+    long_words = words.distinct.filter(is_long).cast(pa.large_binary()).to_pylist()
+    stand_ins = pa.array([f"{sha256(word).hexdigest()[:32]} #" for word in long_words], words.distinct.type)
+    return Words(words.codes, pc.replace_with_mask(words.distinct, is_long, stand_ins))
+
+
 def _endings(words: pa.Array) -> np.ndarray:
     """The class of each word, from its last two bytes."""
     tails = utf8_bytes(pc.binary_slice(words.cast(pa.binary()), -2))
@@ -124,7 +137,7 @@ class SuffixTree:
 
     def count_extensions(self, texts: pa.Array) -> Columns:
         """Count the strings of the next length that can be frequent."""
-        symbols, _ = self._symbols(split_words(texts))
+        symbols, _ = self._symbols(_bounded_words(texts))
         *_, longest = self._strings(symbols)
         return dict(zip(["key", "count"], np.unique(self._extensions(symbols, longest)[1], return_counts=True)))
 
@@ -162,7 +175,7 @@ class SuffixTree:
 
     def read(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
         """Score texts as far as the common words allow, and list the `rare` words whose counts are still needed."""
-        words = split_words(texts)
+        words = _bounded_words(texts)
         symbols, common = self._symbols(words)
         log_shares = np.log10(self.symbol_probabilities(symbols) / self.symbol_weights[symbols.values])
         log_shares[symbols.offsets[:-1]] = 0
@@ -181,7 +194,10 @@ class SuffixTree:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A tree, and the `vocabulary` of every training `word` with its `count`: `n_types` rows of `n_tokens` in all."""
+    """A tree, and the `vocabulary` of every training `word` with its `count`: `n_types` rows of `n_tokens` in all.
+
+    A word that is longer than `WORD_BYTES` is listed by its digest.
+    """
 
     tree: SuffixTree
     vocabulary: DataFrame
@@ -219,7 +235,7 @@ class LanguageModel:
 
 
 def _count_words(texts: pa.Array) -> Columns:
-    words = split_words(texts)
+    words = _bounded_words(texts)
     distinct = pa.concat_arrays([words.distinct, pa.array([""], words.distinct.type)])
     counts = np.append(np.bincount(words.codes.values, minlength=len(words.distinct)), len(texts))
     return {"word": distinct, "count": counts}
@@ -233,9 +249,8 @@ def _weigh_endings(words: pa.Array, counts: pa.Array) -> Columns:
 
 def _root(vocabulary: DataFrame, n_tokens: int, least: int) -> SuffixTree:
     """The tree without contexts, whose symbols are the words that occur `least` times and the endings of the rest."""
-    is_end, is_short = F.col("word") == "", F.octet_length("word") <= COMMON_BYTES
-    is_symbol = is_end | (is_short & (F.col("count") >= least))
-    common = vocabulary.where(is_symbol | (is_short & (F.col("count") >= math.ceil(n_tokens / COMMON_WORDS))))
+    is_symbol = (F.col("word") == "") | (F.col("count") >= least)
+    common = vocabulary.where(is_symbol | (F.col("count") >= math.ceil(n_tokens / COMMON_WORDS)))
     common = common.withColumn("is_symbol", is_symbol).toArrow()
     if not n_tokens:
         common = pa.table({"word": [""], "count": [0], "is_symbol": [True]})

@@ -5,8 +5,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from panelcast.llm import suffix_tree
 from panelcast.llm.arrays import Ragged
 from panelcast.llm.suffix_tree import Growth, fit_language_model
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns, words
@@ -26,7 +28,9 @@ def model(spark):
     return fit_language_model(frame(spark, [(doc_id, second_order_text(rng, 400)) for doc_id in range(60)]))
 
 
-def test_counts_and_base_scores_match_brute_force(spark):
+@pytest.mark.parametrize("common_words", [16, suffix_tree.COMMON_WORDS])
+def test_counts_and_base_scores_match_brute_force(spark, monkeypatch, common_words):
+    monkeypatch.setattr(suffix_tree, "COMMON_WORDS", common_words)
     rng = random.Random(13)
     long_words = " ".join(["x" * 40, "X" * 40, "y" * 50])
     train = [*((doc_id, prose(rng, 50)) for doc_id in range(40)), (41, long_words), *odd_rows()]
@@ -44,6 +48,15 @@ def test_counts_and_base_scores_match_brute_force(spark):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_a_long_word_of_many_texts_is_scored_without_a_join(spark):
+    link = "https://example.org/" + "é" * 5000
+    tree = fit_language_model(frame(spark, [(doc_id, f"see {link}") for doc_id in range(30)])).tree
+    read = tree.read(pa.array([f"see {link}", f"see {link}x"]), pa.array([1, 2]))
+    assert read["n_known"].tolist() == [3, 2]
+    assert [len(rare) for rare in read["rare"]] == [0, 1]
+    assert tree.common.nbytes < 100
+
+
 def test_only_contexts_that_tell_something_are_retained(model):
     tree = model.tree
     names, pairs = tree.common.to_pylist(), tree.levels[1]
