@@ -14,17 +14,13 @@ WITH lines AS (
   SELECT doc_id, unnest(string_split(text, chr(10))) AS line,
     generate_subscripts(string_split(text, chr(10)), 1) - 1 AS number
   FROM documents
-), runs AS (
-  SELECT doc_id, number, list(line) OVER run AS content, list(number) OVER run AS numbers
-  FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
-  WINDOW run AS (PARTITION BY doc_id ORDER BY number ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING)
 ), later AS (
-  SELECT doc_id, numbers FROM runs WHERE len(content) = 3
-  QUALIFY row_number() OVER (PARTITION BY content ORDER BY doc_id, number) > 1
+  SELECT doc_id, number FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]')
+  QUALIFY row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1
 ), marked AS (
   SELECT doc_id, text, string_split(text, chr(10)) AS parts, coalesce(gone, []) AS removed_lines
   FROM documents
-  LEFT JOIN (SELECT doc_id, list_sort(list_distinct(flatten(list(numbers)))) AS gone FROM later GROUP BY 1)
+  LEFT JOIN (SELECT doc_id, list_sort(list(number)) AS gone FROM later GROUP BY 1)
   USING (doc_id)
 )
 SELECT doc_id,

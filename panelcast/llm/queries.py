@@ -48,8 +48,8 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of three or more lines that occur earlier in the corpus."""
-    return line_dedup.remove_repeated_runs(_texts(spark, folder))
+    """Each document without the runs of lines that occur earlier in the corpus, down to single lines."""
+    return line_dedup.remove_repeated_runs(_texts(spark, folder), min_run=1)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

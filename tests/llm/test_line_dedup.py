@@ -5,6 +5,7 @@ import random
 import pytest
 
 from panelcast.llm.line_dedup import remove_repeated_runs, winnow
+from panelcast.llm.queries import without_repeated_lines
 from tests.llm.corpus import bag, frame, odd_rows, prose, with_clashing_columns
 
 
@@ -40,6 +41,13 @@ def test_a_run_is_extended_both_ways_and_a_shorter_one_stays(spark):
     assert texts == {1: rows[0][1], 2: "x\n\ny", 3: rows[2][1]}
 
 
+def test_the_query_removes_repeated_single_lines_and_pairs(spark, tmp_path):
+    rows = [(1, "menu\na\nb"), (2, "x\nmenu\ny"), (3, "a\nb\nz"), (4, "menu"), (5, "c\n\nd\n\nc")]
+    frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    texts = dict(without_repeated_lines(spark, str(tmp_path)).select("doc_id", "text").collect())
+    assert texts == {1: rows[0][1], 2: "x\ny", 3: "z", 4: "", 5: "c\n\nd\n"}
+
+
 def test_only_window_minima_become_fingerprints(spark):
     assert 700 < winnow(frame(spark, odd_rows()[-1:]), 9).count() < 900
 
