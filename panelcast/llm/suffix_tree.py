@@ -1,29 +1,34 @@
 """Language-model scores from a probabilistic suffix tree over words (Ron, Singer and Tishby, 1996).
 
-Every word of the training texts is counted, in a table that stays distributed. Frequent words are symbols of the
-tree. Each rare word belongs to the symbol of its ending, and shares that symbol's probability by its count.
+Every word of the training texts is counted, in a table that stays distributed. Words that occur a few times are
+symbols of the tree. Each other word belongs to the symbol of its ending, and shares its probability by its count.
 
-The tree grows one level per pass over the corpus. A context is a candidate if it is frequent, and is retained if
-what follows it diverges significantly from what follows its shorter suffix. A token is scored in the state of the
-longest retained suffix of the text before it.
+The tree grows one level per pass over the corpus, in distributed tables too. A context is a candidate if it occurs
+a few times, and is retained if what follows it diverges significantly from what follows its shorter suffix. A token
+is scored in the state of the longest retained suffix of the text before it.
+
+The commonest words and strings travel with the tasks, so that they are no hot keys. All others are joined.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from functools import partial, reduce
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.arrays import Ragged, find, ranges
-from panelcast.llm.batches import BATCH_BYTES, Columns, map_batches
+from panelcast.llm.arrays import Ragged, find, ranges, records
+from panelcast.llm.batches import BATCH_BYTES, Columns, map_batches, with_results
 from panelcast.llm.columns import whole_text
+from panelcast.llm.symbol_strings import SYMBOL_BYTES, StringFilter, has_room, single, spell, symbols_of
 from panelcast.llm.texts import Words, split_words, utf8_bytes
 from panelcast.sources.folders import materialize
 
@@ -39,15 +44,21 @@ READ_BYTES = 2 * BATCH_BYTES
 # Smoothing: what is added to each word's count, what is taken from each count after a context, and how many
 # observations the shorter context's distribution is worth.
 PSEUDOCOUNT, DISCOUNT, PRIOR_WEIGHT = 0.5, 0.75, 5.0
+# Symbols that do not travel are numbered in this many independent shares.
+NUMBERING_SHARES = 4096
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
 class Growth:
     """How the tree grows.
 
-    A string of symbols is frequent if it makes up `min_probability` of the corpus and occurs `min_count` times,
-    so a level holds at most `1 / min_probability` strings. A context is retained if its G-statistic, twice its
-    count times the Kullback-Leibler divergence from its suffix, exceeds `min_divergence` per frequent follower.
+    A string of symbols is frequent if it occurs `min_count` times, however large the corpus is. A context is
+    retained if its G-statistic, twice its count times the Kullback-Leibler divergence from its suffix, exceeds
+    `min_divergence` per frequent follower.
+
+    Frequent strings that make up `min_probability` of the corpus travel with the tasks, at most
+    `1 / min_probability` of each length, and the others are joined. This does not affect any score.
     """
 
     max_context: int = 3
@@ -62,18 +73,16 @@ class Growth:
 
 @dataclass(frozen=True)
 class Level:
-    """The frequent strings of one length, sorted by `keys`: the number of their context, then their last symbol.
+    """The travelling strings of one length, sorted by `keys`: the number of their context, then their last symbol.
 
     `probability` is that of the last symbol after the others. As a context, a string may be `retained`; a
     symbol that is not frequent after it then has `escape` times the probability that the shorter context gives.
     """
 
     keys: np.ndarray
-    counts: np.ndarray
-    suffixes: np.ndarray
     probability: np.ndarray
-    retained: np.ndarray | None = None
-    escape: np.ndarray | None = None
+    retained: np.ndarray
+    escape: np.ndarray
 
 
 def _bounded_words(texts: pa.Array) -> Words:
@@ -95,13 +104,29 @@ def _endings(words: pa.Array) -> np.ndarray:
     return tails.reduce(np.add, tails.values * weights) % ENDINGS
 
 
+def _as_ragged(lists: pa.Array) -> Ragged:
+    return Ragged.of_sizes(lists.flatten().to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
+
+
+def _completed(symbols: pa.Array, joined: pa.Array) -> Ragged:
+    """Each text's symbols, with the `joined` ones of its rare words in place of their endings."""
+    texts, found = _as_ragged(symbols), joined.flatten()
+    starts = np.repeat(texts.offsets[:-1], pc.list_value_length(joined).fill_null(0).to_numpy())
+    texts.values[starts + found.field("at").to_numpy()] = found.field("symbol").to_numpy()
+    return texts
+
+
 @dataclass(frozen=True)
 class SuffixTree:
-    """The part of a model that travels with the tasks. The first `n_frequent` of the `common` words are symbols."""
+    """The part of a model that travels with the tasks. The first `n_frequent` of the `common` words are symbols.
+
+    The endings follow them, and one last symbol stands for all those of words that do not travel.
+    """
 
     common: pa.Array
     common_counts: np.ndarray
     n_frequent: int
+    symbol_counts: np.ndarray
     symbol_weights: np.ndarray
     levels: tuple[Level, ...]
 
@@ -119,14 +144,14 @@ class SuffixTree:
         return texts, common
 
     def _extensions(self, texts: Ragged, strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where a frequent string follows another, and the keys of the longer strings that end there."""
+        """Where a travelling string follows another, and the keys of the longer strings that end there."""
         possible = (strings >= 0) & np.roll(strings >= 0, 1)
         possible[texts.offsets[:-1]] = False
         positions = np.flatnonzero(possible)
         return positions, strings[positions - 1] * len(self.symbol_weights) + texts.values[positions]
 
     def _strings(self, texts: Ragged) -> Iterator[np.ndarray]:
-        """For each level, the number of the frequent string that ends at each position, or -1."""
+        """For each level, the number of the travelling string that ends at each position, or -1."""
         strings = texts.values
         yield strings
         for level in self.levels[1:]:
@@ -135,36 +160,18 @@ class SuffixTree:
             strings[positions] = find(level.keys, keys)
             yield strings
 
-    def count_extensions(self, texts: pa.Array) -> Columns:
-        """Count the strings of the next length that can be frequent."""
-        symbols, _ = self._symbols(_bounded_words(texts))
-        *_, longest = self._strings(symbols)
-        return dict(zip(["key", "count"], np.unique(self._extensions(symbols, longest)[1], return_counts=True)))
-
-    def deepened(self, keys: np.ndarray, counts: np.ndarray, min_divergence: float) -> SuffixTree:
-        """Add a level of frequent strings, and test and smooth the contexts that they follow."""
-        contexts = self.levels[-1]
-        context, symbol = np.divmod(keys, len(self.symbol_weights))
-        suffixes = find(contexts.keys, contexts.suffixes[context] * len(self.symbol_weights) + symbol)
-        expected, seen = contexts.probability[suffixes], contexts.counts
-
-        def per_context(amounts: np.ndarray | None) -> np.ndarray:
-            return np.bincount(context, amounts, len(seen))
-
-        # All followers that are not frequent form one cell of the test.
-        rest, expected_rest = seen - per_context(counts), np.maximum(1 - per_context(expected), 1e-12)
-        divergence = per_context(counts * np.log(counts / (seen[context] * expected)))
-        divergence += rest * np.log(np.maximum(rest, 1) / (np.maximum(seen, 1) * expected_rest))
-        followers = per_context(None)
-        retained = (followers > 0) & (2 * divergence > min_divergence * followers)
-
-        smoothed = (counts - DISCOUNT + PRIOR_WEIGHT * expected) / (seen[context] + PRIOR_WEIGHT)
-        probability = np.where(retained[context], smoothed, expected)
-        tested = replace(contexts, retained=retained, escape=(1 - per_context(probability)) / expected_rest)
-        return replace(self, levels=(*self.levels[:-1], tested, Level(keys, counts, suffixes, probability)))
+    def deepened(self, strings: pa.Table) -> SuffixTree:
+        """Add the next level, from each `string` with its `probability` and, if it is retained, its `escape`."""
+        strings = strings.sort_by("string")
+        keys, *following = symbols_of(strings["string"].combine_chunks()).values.reshape(len(strings), -1).T
+        for level, symbol in zip(self.levels, following):
+            keys = find(level.keys, keys) * len(self.symbol_weights) + symbol
+        probability, escape = strings["probability"].to_numpy(), strings["escape"]
+        level = Level(keys, probability, escape.is_valid().to_numpy(), escape.fill_null(1.0).to_numpy())
+        return replace(self, levels=(*self.levels, level))
 
     def symbol_probabilities(self, texts: Ragged) -> np.ndarray:
-        """The probability of each symbol in the state of the longest retained context before it."""
+        """The probability of each symbol after the longest retained context, as far as travelling strings tell."""
         probability = self.levels[0].probability[texts.values]
         strings = list(self._strings(texts))
         for contexts, longer, states, known in zip(self.levels, self.levels[1:], strings, strings[1:]):
@@ -174,35 +181,89 @@ class SuffixTree:
         return probability
 
     def read(self, texts: pa.Array, doc_ids: pa.Array) -> Columns:
-        """Score texts as far as the common words allow, and list the `rare` words whose counts are still needed."""
+        """Read texts as far as the common words allow, and list the `rare` words that are still to be looked up."""
         words = _bounded_words(texts)
         symbols, common = self._symbols(words)
-        log_shares = np.log10(self.symbol_probabilities(symbols) / self.symbol_weights[symbols.values])
-        log_shares[symbols.offsets[:-1]] = 0
         position, ends = common[words.codes.values], self.common_counts[END]
         log_counts = np.where(position >= 0, np.log10(self.common_counts + PSEUDOCOUNT)[position], 0)
         rare = words.codes.where(position < 0)
+        at = (np.flatnonzero(position < 0) - words.codes.offsets[rare.rows] + 1).astype(np.int32)
         return {
             "doc_id": doc_ids,
             "n_tokens": words.codes.sizes + 1,
             "n_known": words.codes.sizes - rare.sizes + int(ends > 0),
             "log_counts": words.codes.reduce(np.add, log_counts) + math.log10(ends + PSEUDOCOUNT),
-            "log_shares": symbols.reduce(np.add, log_shares),
-            "rare": rare.to_arrow(words.distinct.take(rare.values)),
+            "symbols": symbols.to_arrow(pa.array(symbols.values, pa.int32())),
+            "rare": rare.to_arrow(records(word=words.distinct.take(rare.values), at=at)),
         }
 
+    def weigh(self, symbols: pa.Array, joined: pa.Array, rarer: StringFilter, longest: int) -> Columns:
+        """Score texts by the travelling strings, and list their other `strings` that may be among the `rarer`."""
+        texts = _completed(symbols, joined)
+        own = Ragged(np.minimum(texts.values, len(self.symbol_weights) - 1), texts.offsets)
+        log_shares = np.log10(self.symbol_probabilities(own) / self.symbol_weights[own.values])
+        log_shares[own.offsets[:-1]] = 0
+
+        wanted = np.column_stack([rarer.may_hold(texts, length + 1) for length in range(longest)])
+        for depth, strings in enumerate(self._strings(own)):
+            wanted[:, depth] &= strings < 0 if depth else strings == len(self.symbol_weights) - 1
+        ends, depths = np.nonzero(wanted)
+        listed = Ragged(ends, np.searchsorted(ends, texts.offsets)).to_arrow(spell(texts, ends, depths + 1))
+        return {"log_shares": own.reduce(np.add, log_shares), "strings": listed}
+
+
+def _stored(table: DataFrame, label: str) -> DataFrame:
+    """Materialize a table with Zstandard, since the default codec hardly shrinks symbols."""
+    return materialize(table, label, "zstd")
+
+
+@contextmanager
+def _short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark release a step's shuffle files as soon as its result is stored, so that they do not pile up."""
+    before = spark.conf.get(CLEANUP_SETTING, "false")
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+
+
+def _read(docs: DataFrame, tree: SuffixTree, vocabulary: DataFrame) -> DataFrame:
+    """What the tree reads in each `row`, completed by the counts and the `joined` symbols of its rare words."""
+    layout = "doc_id long, n_tokens long, n_known long, log_counts double, symbols array<int>, "
+    layout += "rare array<struct<word: string, at: int>>"
+    read = map_batches(docs.select(whole_text(), F.col("doc_id").cast("long")), tree.read, layout, READ_BYTES)
+    read = _stored(read.withColumn("row", F.monotonically_increasing_id()), "read-texts")
+
+    rare = read.select("row", F.inline("rare")).join(vocabulary.hint("shuffle_hash"), "word", "left")
+    rest = rare.groupBy("row").agg(
+        F.count("count").alias("rare_known"),
+        F.sum(F.log10(F.zeroifnull("count") + PSEUDOCOUNT)).alias("rare_counts"),
+        F.collect_list(F.when(F.col("symbol").isNotNull(), F.struct("at", "symbol"))).alias("joined"),
+    )
+    totals = {
+        "n_known": F.col("n_known") + F.zeroifnull("rare_known"),
+        "log_counts": F.col("log_counts") + F.zeroifnull("rare_counts"),
+    }
+    whole = read.join(rest.hint("shuffle_hash"), "row", "left").withColumns(totals)
+    return whole.drop("rare", "rare_known", "rare_counts")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
     """A tree, and the `vocabulary` of every training `word` with its `count`: `n_types` rows of `n_tokens` in all.
 
-    A word that is longer than `WORD_BYTES` is listed by its digest.
+    A word that is longer than `WORD_BYTES` is listed by its digest. `strings` holds each `string` that does not
+    travel with the tree, and the `weight` that an occurrence of it adds to a text's score.
     """
 
     tree: SuffixTree
     vocabulary: DataFrame
     n_tokens: int
     n_types: int
+    strings: DataFrame
+    string_filter: StringFilter
+    max_context: int
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of `docs`, with the log10 probability of its whole text as `score`.
@@ -214,22 +275,22 @@ class LanguageModel:
         A null or empty text is just its end. Every row is scored by its own text, whether its `doc_id` is null,
         shared or repeated. Other columns are ignored.
         """
-        layout = "doc_id long, n_tokens long, n_known long, log_counts double, log_shares double, rare array<string>"
-        read = map_batches(docs.select(whole_text(), F.col("doc_id").cast("long")), self.tree.read, layout, READ_BYTES)
-        read = materialize(read.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-
-        rare = read.select("row", F.explode("rare").alias("word")).join(self.vocabulary, "word", "left")
-        log_count = F.log10(F.zeroifnull("count") + PSEUDOCOUNT)
-        rest = rare.groupBy("row").agg(F.count("count").alias("rare_known"), F.sum(log_count).alias("rare_counts"))
-        log_counts = F.col("log_counts") + F.zeroifnull("rare_counts")
+        weigh = partial(self.tree.weigh, rarer=self.string_filter, longest=self.max_context + 1)
+        with _short_lived_shuffles(docs.sparkSession):
+            read, layout = _read(docs, self.tree, self.vocabulary), "log_shares double, strings array<binary>"
+            read = with_results(read, weigh, layout, F.col("symbols"), F.col("joined"))
+            read = _stored(read.drop("symbols", "joined"), "partial-scores")
+
+        rarer = read.select("row", F.explode("strings").alias("string"))
+        rest = rarer.join(self.strings.hint("shuffle_hash"), "string").groupBy("row").agg(F.sum("weight").alias("rest"))
         log_total = math.log10(self.n_tokens + PSEUDOCOUNT * (self.n_types + 1))
-        scored = read.drop("rare").join(rest, "row", "left").select(
+        scored = read.drop("strings").join(rest, "row", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+            "n_known",
             F.lit(self.n_tokens).cast("long").alias("train_tokens"),
-            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
-            (log_counts + F.col("log_shares")).alias("score"),
+            (F.col("log_counts") - F.col("n_tokens") * log_total).alias("base_score"),
+            (F.col("log_counts") + F.col("log_shares") + F.zeroifnull("rest")).alias("score"),
         )
         return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
@@ -247,11 +308,11 @@ def _weigh_endings(words: pa.Array, counts: pa.Array) -> Columns:
     return {"ending": np.arange(ENDINGS), "tokens": tokens, "types": np.bincount(endings, minlength=ENDINGS)}
 
 
-def _root(vocabulary: DataFrame, n_tokens: int, least: int) -> SuffixTree:
-    """The tree without contexts, whose symbols are the words that occur `least` times and the endings of the rest."""
-    is_symbol = (F.col("word") == "") | (F.col("count") >= least)
-    common = vocabulary.where(is_symbol | (F.col("count") >= math.ceil(n_tokens / COMMON_WORDS)))
-    common = common.withColumn("is_symbol", is_symbol).toArrow()
+def _root(vocabulary: DataFrame, n_tokens: int, min_count: int, least_common: int) -> SuffixTree:
+    """The tree without levels, whose symbols are the words that occur `min_count` times and the endings of the rest."""
+    is_symbol = (F.col("word") == "") | (F.col("count") >= min_count)
+    is_common = (F.col("word") == "") | (F.col("count") >= least_common)
+    common = vocabulary.where(is_common).withColumn("is_symbol", is_symbol).toArrow()
     if not n_tokens:
         common = pa.table({"word": [""], "count": [0], "is_symbol": [True]})
     common = common.sort_by([("is_symbol", "descending"), ("word", "ascending")])
@@ -262,10 +323,104 @@ def _root(vocabulary: DataFrame, n_tokens: int, least: int) -> SuffixTree:
     endings = map_batches(vocabulary.where(~is_symbol), _weigh_endings, "ending long, tokens long, types long")
     for ending, *totals in endings.groupBy("ending").sum("tokens", "types").collect():
         tokens[n_frequent + ending], types[n_frequent + ending] = totals
+    (others,) = vocabulary.where(is_symbol & ~is_common).agg(F.zeroifnull(F.sum(F.col("count") + PSEUDOCOUNT))).first()
     # An ending's weight has room for each of its words and for an unseen one.
-    weights = tokens + PSEUDOCOUNT * (types + 1)
-    level = Level(np.arange(len(weights)), tokens, np.zeros_like(tokens), weights / weights.sum())
-    return SuffixTree(common["word"].combine_chunks(), common_counts, n_frequent, weights, (level,))
+    weights = np.append(tokens + PSEUDOCOUNT * (types + 1), others)
+    return SuffixTree(common["word"].combine_chunks(), common_counts, n_frequent, np.append(tokens, 0), weights, ())
+
+
+def _numbered(words: DataFrame, first: int) -> DataFrame:
+    """Give each word a `symbol` of its own, from `first` up."""
+    share = F.pmod(F.hash("word"), F.lit(NUMBERING_SHARES))
+    rank = F.row_number().over(Window.partitionBy(share).orderBy("word")) - 1
+    return _stored(words.withColumn("symbol", first + rank * NUMBERING_SHARES + share), "symbols")
+
+
+def _first_level(tree: SuffixTree, numbered: DataFrame) -> DataFrame:
+    """Every symbol as a `string`, with its `count` and `probability`."""
+    own = {"symbol": np.arange(len(tree.symbol_counts)), "count": tree.symbol_counts, "weight": tree.symbol_weights}
+    others = numbered.select("symbol", "count", (F.col("count") + PSEUDOCOUNT).alias("weight"))
+    level = numbered.sparkSession.createDataFrame(pa.table(own)).unionByName(others).select(
+        single(F.col("symbol")).alias("string"),
+        "count",
+        (F.col("weight") / float(tree.symbol_weights.sum())).alias("probability"),
+        F.lit(0.0).alias("gain"),
+    )
+    return _stored(level, "level")
+
+
+def _count_strings(symbols: pa.Array, length: int, shorter: StringFilter | None) -> Columns:
+    """Count the strings of this length that can be frequent, because they begin and end with a `shorter` one."""
+    texts = _as_ragged(symbols)
+    possible = has_room(texts, length)
+    if shorter:
+        frequent = shorter.may_hold(texts, length - 1)
+        possible &= frequent & np.roll(frequent, 1)
+    ends = np.flatnonzero(possible)
+    counted = pc.value_counts(spell(texts, ends, np.full(len(ends), length)))
+    return {"string": counted.field("values"), "count": counted.field("counts")}
+
+
+def _next_level(texts: DataFrame, shorter: DataFrame, length: int, growth: Growth) -> tuple[DataFrame, DataFrame]:
+    """The frequent strings of this length, and the `escape` of each `shorter` one that is retained as their context.
+
+    A string's `gain` is the log10 of how much likelier its last symbol is than it would be by that escape.
+    """
+    count = partial(_count_strings, length=length, shorter=StringFilter.of(shorter) if length > 2 else None)
+    counted = map_batches(texts, count, "string binary, count long", BATCH_BYTES // SYMBOL_BYTES)
+    frequent = counted.groupBy("string").agg(F.sum("count").alias("count")).where(F.col("count") >= growth.min_count)
+    width = SYMBOL_BYTES * (length - 1)
+    parts = {"context": F.substring("string", 1, width), "suffix": F.substring("string", 1 + SYMBOL_BYTES, width)}
+    strings = frequent.withColumns(parts).join(shorter.selectExpr("string AS context", "count AS seen"), "context")
+    strings = strings.join(shorter.selectExpr("string AS suffix", "probability AS expected"), "suffix")
+    strings = _stored(strings.drop(*parts), "strings").withColumn("context", parts["context"])
+
+    times, seen, expected, followers = map(F.col, ("count", "seen", "expected", "followers"))
+    contexts = strings.groupBy("context", "seen").agg(
+        F.count("*").alias("followers"),
+        F.sum(times).alias("count"),
+        F.sum(expected).alias("expected"),
+        F.sum(times * F.log(times / (seen * expected))).alias("divergence"),
+    )
+    # All followers that are not frequent form one cell of the test.
+    rest, expected_rest = seen - times, F.greatest(1 - expected, F.lit(1e-12))
+    divergence = F.col("divergence") + rest * F.log(F.greatest(rest, F.lit(1)) / (seen * expected_rest))
+    escape = ((rest + DISCOUNT * followers) / expected_rest + PRIOR_WEIGHT) / (seen + PRIOR_WEIGHT)
+    retained = contexts.where(2 * divergence > growth.min_divergence * followers)
+    retained = _stored(retained.select("context", escape.alias("escape")), "contexts")
+
+    smoothed = (times - DISCOUNT + PRIOR_WEIGHT * expected) / (seen + PRIOR_WEIGHT)
+    level = strings.join(retained, "context", "left").select(
+        "string",
+        "count",
+        F.when(F.col("escape").isNull(), expected).otherwise(smoothed).alias("probability"),
+        F.zeroifnull(F.log10(smoothed / (expected * F.col("escape")))).alias("gain"),
+    )
+    return _stored(level, "level"), retained.withColumnRenamed("context", "string")
+
+
+def _grow(texts: DataFrame, level: DataFrame, growth: Growth) -> DataFrame:
+    """The strings of the first `level` and of all longer ones. Only retained contexts have an `escape`."""
+    tested = []
+    for length in range(2, growth.max_context + 2):
+        longer, retained = _next_level(texts, level, length, growth)
+        if longer.isEmpty():
+            break
+        tested.append(level.join(retained, "string", "left"))
+        level = longer
+    last = level.withColumn("escape", F.lit(None).cast("double"))
+    return _stored(reduce(DataFrame.unionByName, tested, last), "tree")
+
+
+def _training_symbols(docs: DataFrame, tree: SuffixTree, numbered: DataFrame) -> DataFrame:
+    """Each text as its `symbols`, stored, so that words are split and looked up once for all levels."""
+
+    def complete(symbols: pa.Array, joined: pa.Array) -> Columns:
+        texts = _completed(symbols, joined)
+        return {"symbols": texts.to_arrow(pa.array(texts.values, pa.int32()))}
+
+    read = _read(docs.select("text", F.lit(None).alias("doc_id")), tree, numbered)
+    return _stored(map_batches(read.select("symbols", "joined"), complete, "symbols array<int>"), "symbol-texts")
 
 
 def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageModel:
@@ -273,18 +428,26 @@ def fit_language_model(docs: DataFrame, growth: Growth = Growth()) -> LanguageMo
 
     All counts are exact. Without any rows, the model gives every symbol the same probability.
     """
-    texts = docs.select(whole_text())
-    counted = map_batches(texts, _count_words, "word string, count long", READ_BYTES)
-    vocabulary = materialize(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    n_tokens, n_types = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-
-    least = max(growth.min_count, math.ceil(growth.min_probability * n_tokens))
-    tree = _root(vocabulary, n_tokens, least)
-    for _ in range(growth.max_context):
-        counted = map_batches(texts, tree.count_extensions, "key long, count long", READ_BYTES)
-        totals = counted.groupBy("key").agg(F.sum("count").alias("count"))
-        frequent = totals.where(F.col("count") >= least).toArrow().sort_by("key")
-        if not len(frequent):
-            break
-        tree = tree.deepened(frequent["key"].to_numpy(), frequent["count"].to_numpy(), growth.min_divergence)
-    return LanguageModel(tree, vocabulary, n_tokens, n_types)
+    with _short_lived_shuffles(docs.sparkSession):
+        counted = map_batches(docs.select(whole_text()), _count_words, "word string, count long", READ_BYTES)
+        vocabulary = _stored(counted.groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
+        n_tokens, n_types = vocabulary.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
+
+        least_travelling = max(growth.min_count, math.ceil(growth.min_probability * n_tokens))
+        least_common = min(least_travelling, math.ceil(n_tokens / COMMON_WORDS))
+        tree = _root(vocabulary, n_tokens, growth.min_count, least_common)
+        is_joined = (F.col("word") != "") & F.col("count").between(growth.min_count, least_common - 1)
+        numbered = _numbered(vocabulary.where(is_joined), len(tree.symbol_weights))
+        strings = _grow(_training_symbols(docs, tree, numbered), _first_level(tree, numbered), growth)
+
+    length, is_own = F.length("string") / SYMBOL_BYTES, F.col("string") < single(F.lit(len(tree.symbol_weights)))
+    travels = F.when(length == 1, is_own).otherwise(F.col("count") >= least_travelling)
+    travelling = strings.where(travels).select("string", "probability", "escape", length.alias("length")).toArrow()
+    for size in np.unique(travelling["length"].to_numpy()):
+        tree = tree.deepened(travelling.filter(pc.equal(travelling["length"], size)))
+
+    # A retained context charges its escape whatever follows it, and a frequent follower's gain makes up for that.
+    weight = F.col("gain") + F.zeroifnull(F.log10("escape"))
+    rarer = strings.where(~travels).select("string", weight.alias("weight")).where(F.col("weight") != 0)
+    vocabulary = vocabulary.where(~is_joined).unionByName(numbered, allowMissingColumns=True)
+    return LanguageModel(tree, vocabulary, n_tokens, n_types, rarer, StringFilter.of(rarer), growth.max_context)

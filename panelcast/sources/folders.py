@@ -101,12 +101,12 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     return application / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(table: DataFrame, label: str) -> DataFrame:
+def materialize(table: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Compute a table once, into the shared folder, and continue from the files.
 
     Unlike a cache this survives the loss of executors, and later steps read only the columns they need.
     """
     spark = table.sparkSession
     path = scratch_folder(spark, label).path
-    table.write.parquet(path)
+    table.write.options(**({"compression": compression} if compression else {})).parquet(path)
     return spark.read.schema(table.schema).parquet(path)

@@ -2,13 +2,14 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from panelcast.llm import suffix_tree
+from panelcast.llm import suffix_tree, symbol_strings
 from panelcast.llm.arrays import Ragged
 from panelcast.llm.suffix_tree import Growth, fit_language_model
 from tests.llm.corpus import frame, odd_rows, prose, with_clashing_columns, words
@@ -48,6 +49,60 @@ def test_counts_and_base_scores_match_brute_force(spark, monkeypatch, common_wor
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def brute_force_scorer(train):
+    """The model as plain dictionaries, scored token by token."""
+    counts, symbols = Counter(word for text in train for word in [*words(text), ""]), range(suffix_tree.ENDINGS)
+
+    def symbol(word):
+        tail = word.encode()[-2:]
+        return word if counts[word] >= 5 else (31 * tail[0] + sum(tail[1:])) % len(symbols)
+
+    weights, after = Counter(dict.fromkeys(symbols, 0.5)), defaultdict(Counter)
+    for word, count in counts.items():
+        weights[symbol(word)] += count + 0.5
+    for text in train:
+        made = ("", *map(symbol, words(text)), "")
+        for at in range(1, len(made)):
+            for start in range(max(at - 3, 0), at):
+                after[made[start:at]][made[at]] += 1
+
+    @cache
+    def chance(context, following):
+        if not context:
+            return weights[following] / weights.total()
+        seen, frequent = after[context].total(), {one: n for one, n in after[context].items() if n >= 5}
+        before = {one: chance(context[1:], one) for one in frequent}
+        cells = [*zip(frequent.values(), before.values()), (seen - sum(frequent.values()), 1 - sum(before.values()))]
+        if 2 * sum(n * math.log(n / (seen * share)) for n, share in cells if n) <= 4 * len(frequent):
+            return chance(context[1:], following)
+        own = {one: (n - 0.75 + 5 * before[one]) / (seen + 5) for one, n in frequent.items()}
+        return own.get(following) or chance(context[1:], following) * (1 - sum(own.values())) / cells[-1][1]
+
+    def score(text):
+        made, total = ("",), 0
+        for word in [*words(text), ""]:
+            total += math.log10(chance(made, symbol(word)) * (counts[word] + 0.5) / weights[symbol(word)])
+            made = (*made[-2:], symbol(word))
+        return total
+
+    return score
+
+
+@pytest.mark.parametrize("saturated", [False, True])
+def test_contexts_too_rare_to_travel_score_as_in_brute_force(spark, monkeypatch, saturated):
+    monkeypatch.setattr(suffix_tree, "COMMON_WORDS", 200)
+    if saturated:
+        monkeypatch.setattr(symbol_strings, "FILTER_WORDS", 1)
+    rng = random.Random(16)
+    phrases = [f"left{number} in the right{number}" for number in range(30)] + [prose(rng, 3) for _ in range(60)]
+    texts = [" ".join([*rng.choices(phrases, k=3), second_order_text(rng, 20), prose(rng, 4)]) for _ in range(300)]
+    rows = list(enumerate([None, "", *texts]))
+    model = fit_language_model(frame(spark, rows[:250]), Growth(min_probability=0.005))
+    score = brute_force_scorer([text for _, text in rows[:250]])
+    found = dict(model.score(frame(spark, rows)).select("doc_id", "score").collect())
+    assert found == pytest.approx({doc_id: score(text) for doc_id, text in rows}, rel=1e-9)
+
+
 def test_a_long_word_of_many_texts_is_scored_without_a_join(spark):
     link = "https://example.org/" + "é" * 5000
     tree = fit_language_model(frame(spark, [(doc_id, f"see {link}") for doc_id in range(30)])).tree
