@@ -1,8 +1,9 @@
 """Finds benchmark items in a corpus, even slightly edited, by q-gram filtering (Rasmussen, Stoye and Myers, 2006).
 
 One edit spoils at most q of a passage's q-grams, so a match within k edits keeps all but k * q of them, on
-diagonals at most k apart. Shared q-grams are counted in bands of that width, and the few regions that reach the
-bound are verified by a banded alignment. No match within the budget is missed.
+diagonals at most k apart. Shared q-grams are counted in bands of that width. A window slides along the few bands
+that reach the bound, and is verified by a banded alignment wherever it reaches the bound too. No match within the
+budget is missed, at whatever offset of its item it starts.
 """
 
 from collections.abc import Iterator
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, portions, ranges
 from panelcast.llm.batches import Columns, map_batches
-from panelcast.llm.columns import place, readable_text, spare_name
+from panelcast.llm.columns import digest, place, readable_text, spare_name
 from panelcast.llm.joins import attach_findings
 from panelcast.llm.texts import SPACE, code_points, folded_characters
 from panelcast.sources.folders import materialize
@@ -25,18 +26,20 @@ from panelcast.sources.folders import materialize
 # A task counts about this many shared q-grams, and aligns this many regions, at a time.
 HITS_AT_ONCE = 1 << 20
 REGIONS_AT_ONCE = 1 << 13
-# A hit is one integer: the passage above this bit, and below it the diagonal, shifted to be positive.
-PASSAGE_BIT = 36
+# A hit is one integer: the section above this bit, and below it the diagonal, shifted to be positive.
+SECTION_BIT = 36
 
 
 @dataclass(frozen=True)
 class Matching:
     """What counts as a leak.
 
-    Items are cut into passages of `passage_chars` characters that overlap by half; a shorter item is one passage,
-    and one under `min_chars` is ignored because it would match by chance. A passage may differ from a document by
-    `error_rate` edits for each of its q-grams. The corpus is searched for `block_passages` passages at a time,
-    which bounds what is sent to the tasks and does not affect the result.
+    Any `passage_chars` consecutive characters of an item are a passage; a shorter item is one passage, and one under
+    `min_chars` is ignored because it would match by chance. A passage may differ from a document by `error_rate`
+    edits for each of its q-grams. Any `verbatim_chars` consecutive characters that match without an edit count too.
+
+    Items are indexed in overlapping sections, one of which holds each passage whole. The corpus is searched for
+    about `block_passages` sections at a time, which bounds what is sent to the tasks and does not affect the result.
     """
 
     passage_chars: int = 100
@@ -44,10 +47,13 @@ class Matching:
     error_rate: float = 0.1
     q: int = 8
     block_passages: int = 20_000
+    verbatim_chars: int = 50
 
     def __post_init__(self) -> None:
         if not 1 <= self.q <= self.min_chars <= self.passage_chars or self.block_passages < 1:
             raise ValueError("1 <= q <= min_chars <= passage_chars and a positive block_passages are required")
+        if self.verbatim_chars < self.q:
+            raise ValueError("verbatim_chars must be at least q")
         if not 0 <= self.error_rate * self.q < 1:
             raise ValueError("error_rate must be below 1 / q, or a match need not share any q-gram")
 
@@ -55,18 +61,17 @@ class Matching:
         """The edits allowed in passages of these lengths."""
         return np.floor(self.error_rate * (lengths - self.q + 1) + 1e-9).astype(np.int64)
 
-    def passages(self, items: pa.Array, item_ids: pa.Array) -> Columns:
-        """The normalised passages of these items."""
+    def sections(self, items: pa.Array, item_ids: pa.Array) -> Columns:
+        """The normalised sections of these items."""
         characters, _ = _normalise(items)
-        rows, passages = [], []
+        rows, sections = [], []
         for row in range(len(characters)):
             text = characters[row].tobytes().decode("utf-32-le").strip()
             if len(text) >= self.min_chars:
-                last = max(len(text) - self.passage_chars, 0)
-                for start in [*range(0, last, (self.passage_chars + 1) // 2), last]:
+                for start in range(0, max(len(text) - self.passage_chars, 0) + 1, self.passage_chars):
                     rows.append(row)
-                    passages.append(text[start : start + self.passage_chars])
-        return {"passage": passages, "item_id": item_ids.take(np.array(rows, np.int64))}
+                    sections.append(text[start : start + 2 * self.passage_chars - 1])
+        return {"section": sections, "item_id": item_ids.take(np.array(rows, np.int64))}
 
 
 def _normalise(texts: pa.Array) -> tuple[Ragged, Ragged]:
@@ -91,27 +96,29 @@ def _gram_slots(characters: np.ndarray, q: int, bits: int) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of one block of passages."""
+    """The q-grams of one block of sections, each of which has a key."""
 
-    def __init__(self, passages: list[str], item_ids: list[int | None], matching: Matching) -> None:
-        characters = code_points(pa.array(passages))
-        self.q, self.lengths, self.item_ids = matching.q, characters.sizes, pa.array(item_ids, pa.int64())
+    def __init__(self, sections: list[str], keys: list[bytes], matching: Matching) -> None:
+        characters = code_points(pa.array(sections))
+        self.q, self.sizes, self.keys = matching.q, characters.sizes, pa.array(keys, pa.binary())
+        self.lengths = np.minimum(self.sizes, matching.passage_chars)
+        self.verbatim = np.minimum(self.lengths, matching.verbatim_chars)
         self.budgets = matching.edit_budget(self.lengths)
-        self.slack, self.longest = int(self.budgets.max()), int(self.lengths.max())
-        grams = self.lengths - self.q + 1
-        self.needed = grams - self.q * self.budgets
-        self.patterns = np.zeros((len(passages), self.longest), np.uint32)
-        self.patterns[np.arange(self.longest) < self.lengths[:, None]] = characters.values
+        self.slack, self.longest = int(self.budgets.max()), int(self.sizes.max())
+        self.needed = np.minimum(self.lengths - self.q * self.budgets, self.verbatim) - self.q + 1
+        self.patterns = np.zeros((len(sections), self.longest + 1), np.uint32)
+        self.patterns[np.arange(self.longest + 1) < self.sizes[:, None]] = characters.values
 
+        grams = self.sizes - self.q + 1
         self.bits = min(int(grams.sum()).bit_length() + 4, 23)
         slots = _gram_slots(characters.values, self.q, self.bits)[ranges(characters.offsets[:-1], grams)]
-        passage, position = np.repeat(np.arange(len(passages)), grams), ranges(np.zeros_like(grams), grams)
-        self.postings = ((passage << PASSAGE_BIT) + self.longest - position)[np.argsort(slots)]
+        section, position = np.repeat(np.arange(len(sections)), grams), ranges(np.zeros_like(grams), grams)
+        self.postings = ((section << SECTION_BIT) + self.longest - position)[np.argsort(slots)]
         self.counts = np.bincount(slots, minlength=1 << self.bits).astype(np.int32)
         self.firsts = np.cumsum(self.counts, dtype=np.int32) - self.counts
 
     def _regions(self, stream: np.ndarray) -> Iterator[np.ndarray]:
-        """The bands, by their first hit number, in which a passage shares as many q-grams as a match would."""
+        """The bands, by their first hit number, in which a section shares as many q-grams as a match would."""
         slots = _gram_slots(stream, self.q, self.bits)
         positions = np.flatnonzero((self.counts > 0)[slots])
         counts, firsts = self.counts[slots[positions]], self.firsts[slots[positions]]
@@ -123,30 +130,59 @@ class PassageIndex:
             hits.sort()
             # Each hit opens a band of `slack + 1` diagonals, whose count shows in how far ahead the n-th hit is.
             opens = np.flatnonzero(hits[fewest - 1 :] - hits[: max(len(hits) - fewest + 1, 0)] <= self.slack)
-            passage = hits[opens] >> PASSAGE_BIT
-            last = opens + self.needed[passage] - 1
-            dense = (last < len(hits)) & (hits.take(last, mode="clip") - hits[opens] <= self.budgets[passage])
-            diagonals = hits[opens[dense]] & ((1 << PASSAGE_BIT) - 1)
+            section = hits[opens] >> SECTION_BIT
+            last = opens + self.needed[section] - 1
+            dense = (last < len(hits)) & (hits.take(last, mode="clip") - hits[opens] <= self.budgets[section])
+            diagonals = hits[opens[dense]] & ((1 << SECTION_BIT) - 1)
             bands = np.unique(hits[opens[dense]] - diagonals % (self.slack + 1))
             for first in range(0, len(bands), REGIONS_AT_ONCE):
                 yield bands[first : first + REGIONS_AT_ONCE]
 
-    def _align(self, stream: np.ndarray, regions: np.ndarray) -> np.ndarray:
-        """Align all regions at once; rows of passage, start, end and edits for those within their budget."""
-        passage, width = regions >> PASSAGE_BIT, 3 * self.slack + 1
-        origin = (regions & ((1 << PASSAGE_BIT) - 1)) - self.longest - self.slack
+    def _matches(self, stream: np.ndarray, regions: np.ndarray) -> Iterator[np.ndarray]:
+        """Rows of section, start, end and edits; -1 edits for a verbatim stretch that is shorter than a passage."""
+        section, width = regions >> SECTION_BIT, 3 * self.slack + 1
+        origin = (regions & ((1 << SECTION_BIT) - 1)) - self.longest - self.slack
         window = stream.take(origin[:, None] + np.arange(self.longest + width), mode="clip")
-        patterns, lengths = self.patterns[passage], self.lengths[passage]
+        patterns, sizes, lengths = self.patterns[section], self.sizes[section, None], self.lengths[section, None]
+        # How many characters in a row have matched on each diagonal, and the most on any up to each character.
+        runs, best = np.zeros((len(regions), width), np.int32), np.zeros(patterns.shape, np.int32)
+        for row in range(sizes.max() + 1):
+            equal = (window[:, row : row + width] == patterns[:, row, None]) & (row < sizes)
+            ended, diagonal = np.nonzero(~equal & (runs >= self.verbatim[section, None]))
+            end, run = origin[ended] + row + diagonal, runs[ended, diagonal]
+            yield np.column_stack([section[ended], end - run, end, np.where(run < lengths[ended, 0], -1, 0)])
+            runs = (runs + 1) * equal
+            best[:, row] = runs.max(axis=1)
+
+        shared, offsets = np.cumsum(best >= self.q, axis=1), np.arange((sizes - lengths).max() + 1)
+        lasts = np.minimum(offsets + lengths - 1, self.longest)
+        dense = np.take_along_axis(shared, lasts, 1) - (shared - (best >= self.q))[:, offsets + self.q - 1]
+        edited = (np.take_along_axis(best, lasts, 1) < lengths) & (lasts < sizes)
+        region, offset = np.nonzero(edited & (dense >= self.needed[section, None]))
+        for first in range(0, len(region), REGIONS_AT_ONCE):
+            part = slice(first, first + REGIONS_AT_ONCE)
+            yield self._align(stream, section[region[part]], offset[part], origin[region[part]] + offset[part])
+
+    def _align(self, stream: np.ndarray, section: np.ndarray, offset: np.ndarray, origin: np.ndarray) -> np.ndarray:
+        """Align the passages at these offsets; rows of section, start, end and edits for those within their budget."""
+        lengths, width = self.lengths[section], 3 * self.slack + 1
+        window = stream.take(origin[:, None] + np.arange(lengths.max() + width), mode="clip")
         # A cell holds edits * width + the diagonal on which its alignment began, so minima carry the start along.
-        cells, steps = np.tile(np.arange(width), (len(regions), 1)), np.arange(width) * width
+        steps = np.arange(width, dtype=np.int32) * width
+        cells = np.tile(steps // width, (len(section), 1))
         for row in range(lengths.max()):
-            below = cells + width * (window[:, row : row + width] != patterns[:, row, None])
+            letters = self.patterns[section, offset + row, None]
+            below = cells + np.int32(width) * (window[:, row : row + width] != letters)
             np.minimum(below[:, :-1], cells[:, 1:] + width, out=below[:, :-1])
             below = np.minimum.accumulate(below - steps, axis=1) + steps
             cells = np.where((row < lengths)[:, None], below, cells)
+            if row % self.q == 0:
+                alive = cells.min(axis=1) // width <= self.budgets[section]
+                state = section, offset, origin, lengths, window, cells
+                section, offset, origin, lengths, window, cells = (part[alive] for part in state)
         edits, began = np.divmod(cells.min(axis=1), width)
-        found = np.column_stack([passage, origin + began, origin + cells.argmin(axis=1) + lengths, edits])
-        return found[edits <= self.budgets[passage]]
+        found = np.column_stack([section, origin + began, origin + cells.argmin(axis=1) + lengths, edits])
+        return found[edits <= self.budgets[section]]
 
     def search(self, texts: pa.Array, places: pa.Array) -> Columns:
         """The matches of the block's passages in a batch of documents."""
@@ -158,33 +194,41 @@ class PassageIndex:
         for row in range(len(characters)):
             stream[starts[row] : starts[row + 1] - gap] = characters[row]
 
-        found = [self._align(stream, regions) for regions in self._regions(stream)]
-        passage, start, end, edits = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
+        found = [rows for regions in self._regions(stream) for rows in self._matches(stream, regions)]
+        section, start, end, edits = np.concatenate([np.zeros((0, 4), np.int64), *found]).T
         row = np.searchsorted(starts - gap // 2, (start + end) // 2, "right") - 1
 
         def in_original(position: np.ndarray) -> np.ndarray:
             return origins.values[origins.offsets[row] + np.clip(position - starts[row], 0, origins.sizes[row] - 1)]
 
-        matches = {"start": in_original(start), "end": in_original(end - 1) + 1, "edits": edits}
-        return {"place": places.take(row), "item_id": self.item_ids.take(passage), **matches}
+        matches = {"start": in_original(start), "end": in_original(end - 1) + 1}
+        edits = pa.array(edits, mask=edits < 0)
+        return {"place": places.take(row), "key": self.keys.take(section), **matches, "edits": edits}
+
+
+def _indexes(sections: DataFrame, matching: Matching) -> Iterator[PassageIndex]:
+    """The index of each block of `sections`, one at a time."""
+    remaining = sections.repartition(sections.count() // matching.block_passages + 1).toLocalIterator()
+    while block := list(islice(remaining, matching.block_passages)):
+        yield PassageIndex([row.section for row in block], [bytes(row.key) for row in block], matching)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """For each contaminated document, its place as `key` and the items in it as `finding`."""
     items = benchmark.select(readable_text(), F.col("item_id").cast("long"))
-    passages = map_batches(items, matching.passages, "passage string, item_id long")
-    passages = materialize(passages.groupBy("passage").agg(F.min("item_id").alias("item_id")), "passages")
+    sections = map_batches(items, matching.sections, "section string, item_id long")
+    sections = materialize(sections.withColumn("key", digest(F.col("section"))), "sections")
 
     texts = docs.select(readable_text(), place().alias("place"))
-    layout = f"place {texts.schema['place'].dataType.simpleString()}, item_id long, start long, end long, edits long"
+    layout = f"place {texts.schema['place'].dataType.simpleString()}, key binary, start long, end long, edits long"
     found = [docs.sparkSession.createDataFrame([], layout).limit(0)]
-    remaining = passages.repartition(passages.count() // matching.block_passages + 1).toLocalIterator()
-    while block := list(islice(remaining, matching.block_passages)):
-        index = PassageIndex([row.passage for row in block], [row.item_id for row in block], matching)
+    for index in _indexes(sections.select("section", "key").distinct(), matching):
         found.append(materialize(map_batches(texts, index.search, layout), "matches"))
 
     extent = [F.min("start").alias("start"), F.max("end").alias("end"), F.min("edits").alias("edits")]
-    leaks = reduce(DataFrame.union, found).groupBy("place", "item_id").agg(*extent)
+    matches = reduce(DataFrame.union, found).groupBy("place", "key").agg(*extent)
+    leaks = matches.join(sections.select("key", "item_id").distinct(), "key").groupBy("place", "item_id").agg(*extent)
+    leaks = leaks.withColumn("edits", F.zeroifnull("edits"))
     listed = F.sort_array(F.collect_list(F.struct("item_id", "start", "end", "edits")))
     return leaks.groupBy(F.col("place").alias("key")).agg(listed.alias("finding"))
 
@@ -194,10 +238,10 @@ def flag_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
     Returns all rows and columns of `docs`, and adds `contaminated`, `n_items` and `leaks`: per item found, the
     `start` and exclusive `end` of the characters that its matches span, and the `edits` of its closest passage.
-    Case, punctuation and white space are ignored on both sides.
+    If only a shorter verbatim stretch matches, `edits` is 0. Case, punctuation and white space are ignored.
 
     Null and empty texts match nothing, and neither does an empty benchmark. A passage that several items share
-    is reported for the smallest `item_id`, and for a null one only if there is no other. Repeated rows get the
+    is reported for each of them, and all items with a null `item_id` count as one. Repeated rows get the
     same result, and rows with a null or shared `doc_id` are judged by their own text.
     """
     finding = spare_name(docs, "finding")
