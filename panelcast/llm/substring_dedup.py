@@ -5,7 +5,7 @@ components. The first paragraph of a component stays, and the others are cut out
 
 A passage that was pasted into the middle of a paragraph, or that spans several short ones, makes no whole
 paragraph similar to another. Such passages are found by their excerpts: runs of words that start where the
-content says, so that every occurrence has the same ones.
+content says, so that every occurrence has the same ones. Repeated excerpts are then extended to the passage's ends.
 """
 
 import math
@@ -124,7 +124,7 @@ def _excerpts(texts: pa.Array, places: pa.Array, min_words: int) -> Columns:
 
 
 def excerpt_words(min_words: int) -> int:
-    """The length of an excerpt. Longer ones follow a passage's ends more closely, but there are more of them."""
+    """The length of an excerpt. Longer ones leave less to extend, but there are more of them."""
     return math.ceil(min_words * 4 / 5)
 
 
@@ -143,6 +143,51 @@ def repeated_excerpts(docs: DataFrame, min_words: int = 50) -> DataFrame:
     return ranked.where(F.col("position") > F.col("first")).select("position.*")
 
 
+def _run_keys(texts: pa.Array, places: pa.Array, length: int) -> Columns:
+    """The hash of every run of `length` words, in text order."""
+    runs = split_words(texts).shingle_hashes(length)
+    return {"place": places, "keys": runs.to_arrow(pa.array(runs.values.view(np.int64)))}
+
+
+def _overhangs(texts: pa.Array, places: pa.Array, starts: pa.Array, min_words: int) -> Columns:
+    """The runs that lie within `min_words` words together with an excerpt at `starts`, and reach beyond all of them."""
+    length = excerpt_words(min_words)
+    reach, runs = min_words - length, split_words(texts).shingle_hashes(length)
+    chosen = np.zeros(len(runs.values), bool)
+    for row, excerpts in enumerate(starts.to_pylist()):
+        own = chosen[runs.offsets[row] : runs.offsets[row + 1]]
+        for before, start, after in zip([-math.inf, *excerpts], excerpts, [*excerpts[1:], math.inf]):
+            if start - before > length:
+                own[max(start - reach, 0) : start] = True
+            if after - start > length:
+                own[start + 1 : start + 1 + reach] = True
+    overhangs = runs.where(chosen)
+    words = (np.flatnonzero(chosen) - runs.offsets[overhangs.rows]).astype(np.int32)
+    return {"key": overhangs.values.view(np.int64), "place": places.take(overhangs.rows), "word": words}
+
+
+def extended_excerpts(docs: DataFrame, min_words: int = 50) -> DataFrame:
+    """The `place` and first `word` of each repeated excerpt, and of each run beside one that occurs earlier too.
+
+    A run may continue any earlier occurrence of its excerpt, not just the first, so it is sought in all texts.
+    """
+    excerpts = materialize(repeated_excerpts(docs, min_words), "later-excerpts")
+    starts = excerpts.groupBy(F.col("place").alias("key")).agg(F.sort_array(F.collect_set("word")).alias("finding"))
+    texts = docs.select(whole_text().alias("text"), place().alias("place"))
+    placed, position = f"place {texts.schema['place'].dataType.simpleString()}", F.struct("place", "word")
+    affected = attach_findings(texts, F.col("place"), starts, "starts").where(F.col("starts").isNotNull())
+    wanted = map_batches(affected, partial(_overhangs, min_words=min_words), f"key long, {placed}, word int")
+    wanted = materialize(wanted.select("key", position.alias("position")), "overhangs")
+
+    runs = map_batches(texts, partial(_run_keys, length=excerpt_words(min_words)), f"{placed}, keys array<long>")
+    runs = runs.select("place", F.posexplode("keys").alias("word", "key"))
+    seen = possible_matches(runs, F.col("key"), wanted.select("key"))
+    rivals = wanted.unionByName(materialize(seen.groupBy("key").agg(F.min(position).alias("position")), "first-runs"))
+    totals = {"first": F.min("position"), "last": F.max("position")}
+    ranked = with_group_totals(rivals, ["key"], "position", F.col("last") > F.col("first"), **totals)
+    return excerpts.unionByName(ranked.where(F.col("position") > F.col("first")).select("position.*"))
+
+
 def _cut(text: str, lines: list[int], starts: list[int], length: int) -> tuple[str, list[tuple[int, int]], int]:
     """The text without these lines and excerpts, the spans of characters that went, and their number of words."""
     words = np.array([word.span() for word in WORD.finditer(text)])
@@ -166,8 +211,8 @@ def remove_repeated_passages(
     Returns all rows and columns of `docs`, with `text` rewritten, and adds `removed_words` and `removed_spans`,
     the `start` and exclusive `end` of each cut in the original's characters. A paragraph goes if it is in a cluster
     with an earlier one; a pair on the threshold is found with the chance `recall`. A word-for-word repeat of
-    `min_words` words always goes, but for at most a fifth of that many words at either end. Nothing shorter than
-    an excerpt ever goes. The case of A to Z and the kind of white space make no difference.
+    `min_words` words always goes, from its first word to its last. Nothing shorter than an excerpt ever goes.
+    The case of A to Z and the kind of white space make no difference.
 
     Documents are ordered by `doc_id`, null ids last and ties by a hash of the text. Rows with the same id and
     text are one document and get the same result. Null and empty texts stay as they are.
@@ -176,7 +221,7 @@ def remove_repeated_passages(
         raise ValueError("min_words must be positive")
     clusters = paragraph_clusters(docs, min_words, similarity, recall)
     paragraphs = clusters.where(F.col("position") > F.col("first")).select("position.*")
-    removals = paragraphs.unionByName(repeated_excerpts(docs, min_words), allowMissingColumns=True)
+    removals = paragraphs.unionByName(extended_excerpts(docs, min_words), allowMissingColumns=True)
     cuts = F.struct(F.collect_set("line").alias("lines"), F.collect_set("word").alias("starts"))
     findings = removals.groupBy(F.col("place").alias("key")).agg(cuts.alias("finding"))
     finding, remainder, length = spare_name(docs, "finding"), spare_name(docs, "remainder"), excerpt_words(min_words)

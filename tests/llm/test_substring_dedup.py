@@ -55,6 +55,21 @@ def test_later_repeats_go_and_everything_else_stays(spark):
     assert " ".join(words(changes[5][start:end])) in pasted and cut[5].removed_words >= 40
 
 
+def test_a_pasted_passage_is_cut_from_its_first_word_to_its_last(spark):
+    rng = random.Random(19)
+    source, rows, seen, expected = prose(rng, 400).split(), [], set(), {}
+    for doc_id in range(40):
+        start = 55 * (doc_id % 4) + 20 - doc_id // 4
+        own = [f"own{doc_id}-{at}" for at in range(200)]
+        parts = own[: rng.choice([0, 3, 100])] + source[start : start + 50 + 2 * (doc_id // 4)] + own[100:]
+        runs = [tuple(parts[at : at + 50]) for at in range(len(parts) - 49)]
+        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(50)}
+        seen.update(runs)
+        rows.append((doc_id, " ".join(parts)))
+        expected[doc_id] = [word for at, word in enumerate(parts) if at not in gone]
+    assert {row.doc_id: words(row.text) for row in remove_repeated_passages(frame(spark, rows)).collect()} == expected
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_tables_without_words(spark, rows):
     found = remove_repeated_passages(frame(spark, rows)).collect()
