@@ -6,10 +6,12 @@ that reach the bound, and is verified by a banded alignment wherever it reaches
 budget is missed, at whatever offset of its item it starts.
 """
 
+import math
+import pickle
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,8 @@ HITS_AT_ONCE = 1 << 20
 REGIONS_AT_ONCE = 1 << 13
 # A hit is one integer: the section above this bit, and below it the diagonal, shifted to be positive.
 SECTION_BIT = 36
+# A stored index is cut into rows of this size.
+PIECE_BYTES = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -207,10 +211,24 @@ class PassageIndex:
 
 
 def _indexes(sections: DataFrame, matching: Matching) -> Iterator[PassageIndex]:
-    """The index of each block of `sections`, one at a time."""
-    remaining = sections.repartition(sections.count() // matching.block_passages + 1).toLocalIterator()
-    while block := list(islice(remaining, matching.block_passages)):
-        yield PassageIndex([row.section for row in block], [bytes(row.key) for row in block], matching)
+    """The index of each block of `sections`. Tasks build and store them all, and they are fetched one at a time."""
+    n_blocks = math.ceil(sections.count() / matching.block_passages)
+    if not n_blocks:
+        return
+
+    def build(block: pa.Table) -> pa.Table:
+        index = PassageIndex(block["section"].to_pylist(), block["key"].to_pylist(), matching)
+        packed = zlib.compress(pickle.dumps(vars(index)), 1)
+        pieces = [packed[start : start + PIECE_BYTES] for start in range(0, len(packed), PIECE_BYTES)]
+        return pa.table({"block": [block["block"][0]] * len(pieces), "number": range(len(pieces)), "piece": pieces})
+
+    blocks = sections.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(n_blocks))).repartition(n_blocks, "block")
+    built = materialize(blocks.groupBy("block").applyInArrow(build, "block long, number long, piece binary"), "indexes")
+    for block in range(n_blocks):
+        if pieces := sorted(built.where(F.col("block") == block).select("number", "piece").collect()):
+            index = object.__new__(PassageIndex)
+            vars(index).update(pickle.loads(zlib.decompress(b"".join(piece for _, piece in pieces))))
+            yield index
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
