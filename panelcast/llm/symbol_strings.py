@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from panelcast.llm.joins import FILTER_WORDS
 from panelcast.llm.texts import as_binary, utf8_bytes
 
 SYMBOL_BYTES = 4
+# Strings are counted in buckets of at most about this many, which bounds a task's memory.
+BUCKET_STRINGS = 1 << 19
 
 
 def single(symbol: Column) -> Column:
@@ -22,10 +25,14 @@ def single(symbol: Column) -> Column:
     return F.unhex(F.lpad(F.hex(symbol), 2 * SYMBOL_BYTES, "0"))
 
 
+def packed(texts: Ragged) -> pa.Array:
+    """Each row of symbols as one string."""
+    return as_binary(Ragged(texts.values.astype(">i4").view(np.uint32), texts.offsets)).cast(pa.binary())
+
+
 def spell(texts: Ragged, ends: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """The strings of these lengths whose last symbols lie at `ends`."""
-    symbols = texts.values[ranges(ends - lengths + 1, lengths)].astype(">i4")
-    return as_binary(Ragged.of_sizes(symbols.view(np.uint32), lengths)).cast(pa.binary())
+    return packed(Ragged.of_sizes(texts.values[ranges(ends - lengths + 1, lengths)], lengths))
 
 
 def symbols_of(strings: pa.Array) -> Ragged:
@@ -39,6 +46,48 @@ def has_room(texts: Ragged, length: int) -> np.ndarray:
     return ranges(np.ones(len(texts), np.int64), texts.sizes) >= length
 
 
+def _summed(entries: np.ndarray) -> np.ndarray:
+    """Merge equal strings. An entry is a column of symbols, followed by their count."""
+    *places, count = names = [str(place) for place in range(len(entries))]
+    sums = pa.table(list(entries), names).group_by(places, use_threads=False).aggregate([(count, "sum")])
+    return np.stack([sums[name].to_numpy() for name in (*places, f"{count}_sum")])
+
+
+def frequent_strings(
+    texts: DataFrame, n_symbols: int, length: int, min_count: int, may_end: Callable[[Ragged], np.ndarray]
+) -> DataFrame:
+    """Each `string` of this length that ends `min_count` times or more where `may_end` allows, with its `count`.
+
+    A batch of the texts, which hold `n_symbols` in all, is counted first, so that a common string is no hot key.
+    Its counts are then shuffled as one block per bucket, which costs a fraction of a row per string.
+    """
+    n_buckets = n_symbols // BUCKET_STRINGS + 1
+
+    def deal(strings: pa.Array) -> Columns:
+        symbols = symbols_of(strings)
+        ends = np.flatnonzero(may_end(symbols) & has_room(symbols, length))
+        places = [symbols.values[ends - back] for back in reversed(range(length))]
+        entries = _summed(np.array([*places, np.ones_like(ends)], np.int32))
+        hashes = np.zeros(entries.shape[1], np.uint64)
+        for place in entries[:-1]:
+            hashes = mix(hashes + place.astype(np.uint64))
+        bucket = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))
+        sizes = np.bincount(bucket)
+        dealt = entries.astype(np.int32).take(np.argsort(bucket, kind="stable"), axis=1)
+        blocks = Ragged.of_sizes(dealt.T.ravel(), sizes[sizes > 0] * len(entries))
+        return {"bucket": np.flatnonzero(sizes), "block": packed(blocks)}
+
+    def total(blocks: pa.Table) -> pa.Table:
+        dealt = np.frombuffer(b"".join(blocks["block"].to_pylist()), ">i4").reshape(-1, length + 1)
+        entries = _summed(np.ascontiguousarray(dealt.T, np.int32))
+        entries = entries[:, entries[-1] >= min_count]
+        strings = Ragged.of_sizes(entries[:-1].T.ravel(), np.full(entries.shape[1], length))
+        return pa.table({"string": packed(strings), "count": entries[-1]})
+
+    blocks = map_batches(texts, deal, "bucket long, block binary")
+    return blocks.groupBy("bucket").applyInArrow(total, "string binary, count long")
+
+
 def _word_and_bit(texts: Ragged, length: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Where a filter notes the string of this length that ends at each position."""
     symbols, hashes = (texts.values + 1).astype(np.uint64), np.zeros(len(texts.values), np.uint64)

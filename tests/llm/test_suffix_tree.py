@@ -147,3 +147,28 @@ def test_empty_tables(spark, model):
     assert model.score(frame(spark, [])).count() == 0
     (row,) = fit_language_model(frame(spark, [])).score(frame(spark, [(1, "two words")])).collect()
     assert row[:5] == (1, 3, 0, 0, pytest.approx(0)) and row.score < 0
+
+
+def test_neither_the_rare_words_nor_the_strings_of_texts_are_stored(spark, model, monkeypatch):
+    layouts, store = [], suffix_tree.materialize
+
+    def recording(table, *arguments):
+        layouts.append(table.schema.simpleString())
+        return store(table, *arguments)
+
+    monkeypatch.setattr(suffix_tree, "materialize", recording)
+    rows = [(1, "a b c unseen"), (2, "a b c unseen"), (2, "a b c unseen"), (None, "a b c unseen")]
+    scores = [row.score for row in model.score(frame(spark, rows)).collect()]
+    assert scores == pytest.approx([scores[0]] * 4, rel=1e-12)
+    assert not [layout for layout in layouts if "word:string" in layout or "array<binary>" in layout]
+
+
+def test_strings_are_counted_exactly_across_buckets(spark, monkeypatch):
+    monkeypatch.setattr(symbol_strings, "BUCKET_STRINGS", 100)
+    symbols = np.random.default_rng(17).integers(0, 7, (40, 50)) * 70_000
+    strings = symbol_strings.packed(Ragged.of_sizes(symbols.ravel(), np.full(40, 50)))
+    texts = spark.createDataFrame(pa.table({"symbols": strings})).repartition(3)
+    found = symbol_strings.frequent_strings(texts, symbols.size, 3, 5, lambda texts: texts.values > 0)
+    ends = [(text, end) for text in symbols.astype(">i4") for end in range(2, 50) if text[end]]
+    counts = Counter(text[end - 2 : end + 1].tobytes() for text, end in ends)
+    assert sorted(found.collect()) == sorted(item for item in counts.items() if item[1] >= 5)
