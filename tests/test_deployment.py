@@ -118,3 +118,13 @@ def test_the_first_plans_bands_hold_about_four_in_five_of_the_orders_that_follow
     assert second.week.max() > first.week.max()
     rows = first.merge(frame("current_demand", medium)).dropna(subset="box_orders")
     assert len(rows) >= 1000 and 0.72 <= rows.box_orders.between(rows.band_low, rows.band_high).mean() <= 0.9
+
+
+def test_the_holdout_is_scored_from_its_last_rows_alone(spark):
+    with_gap = [row for week, row in enumerate(series_rows(range(30), "B")) if not 10 < week < 27]
+    panel = panel_of(spark, series_rows(range(5, 35)), with_gap, series_rows(range(20), market=2))
+    models = deployed.fit(panel, None, QUICK)
+    recent, weeks = deployed.holdout_inputs(panel, [models], QUICK)
+    assert recent.count() == 6 + 5 + 6
+    expected = deployed.score(panel, models, QUICK).where("split = 'test'")
+    assert_same_rows(deployed.score(recent, models, QUICK, weeks).where("split = 'test'"), expected)
