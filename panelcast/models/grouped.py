@@ -41,6 +41,10 @@ def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: boo
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
+def _finite(label: Column) -> Column:
+    return F.when(F.abs(label) < float("inf"), label.cast("double"))
+
+
 def _with_fit(
     rows: DataFrame,
     key: Sequence[str],
@@ -59,7 +63,7 @@ def _with_fit(
         parts = batches.chunks(batches.lengths(labels))
         return pa.concat_arrays([_fit_chunk(labels[part], matrix[part], shape, predict) for part in parts])
 
-    labelled = rows.withColumn("_label", F.when(F.abs(label) < float("inf"), label.cast("double")))
+    labelled = rows.withColumn("_label", _finite(label))
     labels = F.col("rows._label")
     trainable = batches.gather(labelled, key).where(F.array_max(labels).isNotNull())
     if alongside is not None:
@@ -151,6 +155,49 @@ def fit_and_apply(
     return _unfold(groups, F.col("fit.predictions"), output).select(*rows.columns, output, *once)
 
 
+def _test_chunk(roles: pa.Array, matrix: pa.Array, shape: Boosting) -> pa.Array:
+    sizes, x = batches.lengths(roles.field(0)), batches.matrix_values(matrix)
+    y, trains_until, tested_in = batches.matrix_values(roles)
+    model = np.repeat(np.arange(len(sizes)), sizes)
+    scores, scored = np.zeros(len(y)), np.zeros(len(y), bool)
+    for fold in np.unique(tested_in[~np.isnan(tested_in)]):
+        trains = ~np.isnan(y) & (trains_until >= fold)
+        if trains.any():
+            fitted, train_rows = np.unique(model[trains], return_counts=True)
+            forests, _ = boosting.fit(x[:, trains], y[trains], train_rows, shape)
+            tests = (tested_in == fold) & np.isin(model, fitted)
+            test_rows = np.bincount(model[tests], minlength=len(sizes))[fitted]
+            scores[tests], scored[tests] = boosting.predict(forests, x[:, tests], test_rows), True
+    return batches.to_lists(pa.array(scores, mask=~scored), sizes)
+
+
+def fit_and_test_folds(
+    rows: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    label: Column,
+    output: str,
+    shape: Boosting = Boosting(),
+) -> DataFrame:
+    """Fit a model per key and fold, and return the rows that they are tested on, with the prediction as `output`.
+
+    A row trains the folds up to its `trains_until` and is tested in its `fold`; either may be null. A key's rows
+    are shuffled and handed to Python once, however many folds there are.
+    """
+    require_columns(rows.columns, features, "the training table")
+
+    @F.arrow_udf("array<double>")
+    def fit_trees(roles: pa.Array, matrix: pa.Array) -> pa.Array:
+        parts = batches.chunks(batches.lengths(roles.field(0)))
+        return pa.concat_arrays([_test_chunk(roles[part], matrix[part], shape) for part in parts])
+
+    roles = batches.as_matrix("rows", ["_label", "trains_until", "fold"])
+    groups = batches.gather(rows.withColumn("_label", _finite(label)), key)
+    groups = groups.withColumn(output, fit_trees(roles, batches.as_matrix("rows", features)))
+    tested = F.filter(F.arrays_zip("rows", output), lambda pair: pair[output].isNotNull())
+    return groups.select(*key, F.inline(tested)).select(*key, "rows.*", output).select(*rows.columns, output)
+
+
 def rank_features(fitted: DataFrame, key: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per model and feature: `importance`, the number of splits on it, and its rank within the model."""
     entries = (

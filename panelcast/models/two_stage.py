@@ -106,18 +106,18 @@ def _with_holdout_start(weeks: DataFrame, key: Sequence[str]) -> DataFrame:
     return weeks.withColumn("holdout_start", F.min(F.when(is_test(), F.col("week"))).over(all_weeks(key)))
 
 
-def _rows_to_forecast(rows: DataFrame, settings: Settings, key: Sequence[str] = SERIES) -> DataFrame:
+def _rows_to_forecast(rows: DataFrame, settings: Settings) -> DataFrame:
     """The `share_rows` that have orders, with their rolling baseline.
 
     Windows belong here and not after the fit, which would cost another shuffle: Spark forgets the partitioning
     of rows that have passed through Python.
     """
-    return with_rolling_baseline(rows.where(F.col("box_orders").isNotNull()), key, settings)
+    return with_rolling_baseline(rows.where(F.col("box_orders").isNotNull()), SERIES, settings)
 
 
-def _predict_boxes(rows: DataFrame, settings: Settings, key: Sequence[str] = SERIES) -> DataFrame:
+def _predict_boxes(rows: DataFrame, settings: Settings) -> DataFrame:
     label = _training_label("box_share")
-    shares = grouped.fit_and_apply(rows, key, settings.share_features, label, "predicted_share", settings.boosting)
+    shares = grouped.fit_and_apply(rows, SERIES, settings.share_features, label, "predicted_share", settings.boosting)
     return shares.withColumn("predicted_box_orders", F.col("predicted_share") * F.col("total_pred"))
 
 
@@ -196,8 +196,8 @@ def backtest(
 ) -> DataFrame:
     """Holdout accuracy per market and fold, where fold f ends f horizons before the market's last week.
 
-    Features look only backwards, so they serve every fold. The fold joins the models' key, which lets one
-    job per stage fit all folds.
+    Features look only backwards, so they serve every fold. Only the weekly totals are copied per fold;
+    a series reaches its task once and is refitted there for each.
     """
     key = [*MARKET, "fold"]
     later_weeks = F.count("*").over(all_weeks(MARKET)) - F.row_number().over(by_week(MARKET))
@@ -209,8 +209,13 @@ def backtest(
         .transform(hierarchy.fill_and_split, key, settings)
         .transform(_with_holdout_start, key)
     )
-    totals = predict_totals(weeks, settings, key).select(*_PREDICTED_WEEK, "fold")
-    rows = _scorable(hierarchy.with_shares(hierarchy.only_listed(features, listed), totals), totals, None, settings)
-    series = [*SERIES, "fold"]
-    boxes = _predict_boxes(_rows_to_forecast(batches.spread(rows, series), settings, series), settings, series)
-    return metrics.accuracy(boxes.where(is_test()), [*key, "holdout_start"])
+    tested = (F.max(F.when(is_test(), F.col(name))).alias(name) for name in ("fold", "holdout_start", "total_pred"))
+    totals = predict_totals(weeks, settings, key).groupBy(*MARKET_WEEK).agg(
+        F.max("total_orders").alias("total_orders"),
+        F.max(F.when(is_train(), F.col("fold"))).alias("trains_until"),
+        *tested,
+    )
+    rows, label = _rows_to_forecast(share_rows(features, totals, listed, settings), settings), F.col("box_share")
+    shares = grouped.fit_and_test_folds(rows, SERIES, settings.share_features, label, "share", settings.boosting)
+    boxes = shares.withColumn("predicted_box_orders", F.col("share") * F.col("total_pred"))
+    return metrics.accuracy(boxes, [*key, "holdout_start"])
