@@ -53,14 +53,14 @@ def prepare(
 ) -> DataFrame:
     """Publish an export's feature table and quality findings under `run_name`; return the saved features."""
     with store.begin(run_name) as draft:
-        draft.save(with_features(clean_panel(export, draft, strict), settings), FEATURES_TABLE)
+        draft.save(with_features(clean_panel(export, draft, strict), settings), FEATURES_TABLE, gzip=True)
     return store.read(run_name, FEATURES_TABLE)
 
 
 def save_snapshot(features: DataFrame, store: RunStore, run_name: str) -> None:
     """Publish a feature table that was built some other way."""
     with store.begin(run_name) as draft:
-        draft.save(features, FEATURES_TABLE)
+        draft.save(features, FEATURES_TABLE, gzip=True)
 
 
 def latest_snapshot(store: RunStore, export: Export, settings: Settings = DEFAULTS) -> tuple[str, DataFrame]:

@@ -2,6 +2,7 @@
 
 import gzip
 
+from panelcast.plans import preparation
 from panelcast.sources.runs import RunStore
 from tests.support import assert_same_rows, panel_of, series_rows
 
@@ -24,3 +25,8 @@ def test_a_compressed_result_is_headed_csv(spark, tmp_path):
         draft.save(panel, "panel", gzip=True)
     assert_headed_and_compressed(tmp_path)
     assert_same_rows(store.read("001", "panel"), panel)
+
+
+def test_snapshots_are_compressed(spark, tmp_path):
+    preparation.save_snapshot(example_panel(spark), RunStore(spark, str(tmp_path)), "001")
+    assert_headed_and_compressed(tmp_path)
