@@ -60,11 +60,12 @@ def read_own_csv(spark: SparkSession, path: str, schema: StructType | str) -> Da
     return spark.read.schema(schema).options(**_READ_OPTIONS).csv(path)
 
 
-def deliver_csv(table: DataFrame, path: str) -> None:
+def deliver_csv(table: DataFrame, path: str, gzip: bool = False) -> None:
     """Add a table to a folder of raw input for `read_csv`, setting apart the rows that hold a line break."""
     text = F.concat_ws("", *(name for name, kind in table.dtypes if kind == "string"))
     kind = F.when(text.contains("\n") | text.contains("\r"), _MULTILINE).otherwise(_PLAIN)
-    table.withColumn(_KIND, kind).write.options(**_WRITE_OPTIONS).partitionBy(_KIND).mode("append").csv(path)
+    options = _GZIP_OPTIONS if gzip else _WRITE_OPTIONS
+    table.withColumn(_KIND, kind).write.options(**options).partitionBy(_KIND).mode("append").csv(path)
 
 
 def literal_path(uri: str) -> str:

@@ -71,9 +71,9 @@ def _over_all_cores(table: DataFrame) -> DataFrame:
 
 
 def stage_export(feed: DataFrame, listed: DataFrame | None = None) -> Export:
-    """Write a stored feed out as an input folder in the shared scratch space."""
+    """Write a stored feed out as an input folder of compressed files in the shared scratch space."""
     folder = scratch_folder(feed.sparkSession, "export")
-    deliver_csv(_over_all_cores(feed), (folder / FEED_FOLDER).path)
+    deliver_csv(_over_all_cores(feed), (folder / FEED_FOLDER).path, gzip=True)
     if listed is not None:
         deliver_csv(listed, (folder / LISTED_FOLDER).path)
     return Export(feed.sparkSession, folder.path)

@@ -1,8 +1,10 @@
 """Large CSV tables are stored compressed, and read back unchanged."""
 
 import gzip
+from pathlib import Path
 
 from panelcast.plans import preparation
+from panelcast.sources.exports import stage_export
 from panelcast.sources.runs import RunStore
 from tests.support import assert_same_rows, panel_of, series_rows
 
@@ -30,3 +32,10 @@ def test_a_compressed_result_is_headed_csv(spark, tmp_path):
 def test_snapshots_are_compressed(spark, tmp_path):
     preparation.save_snapshot(example_panel(spark), RunStore(spark, str(tmp_path)), "001")
     assert_headed_and_compressed(tmp_path)
+
+
+def test_a_staged_export_is_compressed(spark):
+    feed = example_panel(spark).where("box_type != ''").selectExpr("7L AS line_id", "*")
+    export = stage_export(feed)
+    assert_headed_and_compressed(Path(export.path))
+    assert_same_rows(export.feed.select("line_id", "box_type"), feed.select("line_id", "box_type"))
