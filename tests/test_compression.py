@@ -39,3 +39,9 @@ def test_a_staged_export_is_compressed(spark):
     export = stage_export(feed)
     assert_headed_and_compressed(Path(export.path))
     assert_same_rows(export.feed.select("line_id", "box_type"), feed.select("line_id", "box_type"))
+
+
+def test_prepared_features_are_compressed(spark, tmp_path):
+    feed = panel_of(spark, series_rows([1, 2, 3])).selectExpr("7L AS line_id", "*")
+    assert preparation.prepare(stage_export(feed), RunStore(spark, str(tmp_path))).count() == 3
+    assert_headed_and_compressed(tmp_path / "run-001/attempt-0001/features")
