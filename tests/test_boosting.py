@@ -92,3 +92,26 @@ def test_a_very_long_series_gets_a_chunk_of_its_own():
 def test_impossible_shapes_are_refused():
     with pytest.raises(ValueError, match="max_leaves"):
         Boosting(max_leaves=300)
+
+
+@pytest.mark.parametrize("labels", ["smooth", "coarse", "outliers"])
+@pytest.mark.parametrize("min_rows, sizes", [(20, [128, 40, 97, 41]), (20, [255, 256, 339]), (1, [2, 9, 16])])
+def test_short_series_get_the_same_models_without_regrouping_their_rows(monkeypatch, labels, min_rows, sizes):
+    x, y, sizes = examples(4, sizes * 3)
+    x[0, ::17] = np.nan
+    y = {"smooth": y, "coarse": np.round(y), "outliers": np.where(y > 4, 1e9, y)}[labels]
+    shape, unseen = Boosting(trees=12, min_leaf_rows=min_rows), examples(5, sizes)[0]
+    with monkeypatch.context() as patch:
+        patch.setattr(boosting, "_grow", None)
+        forests, residuals = boosting.fit(x, y, sizes, shape)
+    monkeypatch.setattr(boosting, "FEW_LEAVES", 0)
+    by_level, expected = boosting.fit(x, y, sizes, shape)
+    assert np.array_equal(residuals, expected)
+    assert np.array_equal(boosting.predict(forests, unseen, sizes), boosting.predict(by_level, unseen, sizes))
+    for one, other in zip(forests, by_level):
+        assert np.array_equal(boosting.split_counts(one, 4), boosting.split_counts(other, 4))
+
+
+def test_features_that_cannot_be_cut_give_the_mean():
+    x, y, sizes = np.ones((2, 50)), np.arange(50.0), np.array([50])
+    assert boosting.predict(boosting.fit(x, y, sizes, Boosting())[0], x, sizes) == pytest.approx(24.5)
