@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import Ragged, mix, ranges
-from panelcast.llm.batches import Columns, map_batches
+from panelcast.llm.batches import Columns, map_batches, map_stream
 from panelcast.llm.joins import FILTER_WORDS
 from panelcast.llm.texts import as_binary, utf8_bytes
 
 SYMBOL_BYTES = 4
 # Strings are counted in buckets of at most about this many, which bounds a task's memory.
 BUCKET_STRINGS = 1 << 19
+# A filter is built in parts of this many words, each by one task.
+FILTER_PART_WORDS = 1 << 14
 
 
 def single(symbol: Column) -> Column:
@@ -43,7 +46,9 @@ def symbols_of(strings: pa.Array) -> Ragged:
 
 def has_room(texts: Ragged, length: int) -> np.ndarray:
     """Whether a string of this length can end at each position without leaving its text."""
-    return ranges(np.ones(len(texts), np.int64), texts.sizes) >= length
+    room = np.ones(len(texts.values), bool)
+    room[ranges(texts.offsets[:-1], np.minimum(texts.sizes, length - 1))] = False
+    return room
 
 
 def _summed(entries: np.ndarray) -> np.ndarray:
@@ -88,12 +93,18 @@ def frequent_strings(
     return blocks.groupBy("bucket").applyInArrow(total, "string binary, count long")
 
 
-def _word_and_bit(texts: Ragged, length: int, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where a filter notes the string of this length that ends at each position."""
+def _hashes(texts: Ragged) -> Iterator[np.ndarray]:
+    """For each length from 1 up, a hash of the string that ends at each position."""
     symbols, hashes = (texts.values + 1).astype(np.uint64), np.zeros(len(texts.values), np.uint64)
-    for _ in range(length):
+    while True:
         hashes = mix(np.roll(hashes, 1) + symbols)
-    return (hashes >> np.uint64(6)).view(np.int64) % n_words, np.uint64(1) << (hashes & np.uint64(63))
+        yield hashes
+
+
+def _word_and_bits(hashes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where a filter notes the strings with these hashes."""
+    one = np.uint64(1)
+    return ((hashes >> 32) * n_words >> 32).view(np.int64), one << (hashes & 63) | one << (hashes >> 6 & 63)
 
 
 @dataclass(frozen=True)
@@ -109,22 +120,40 @@ class StringFilter:
     def of(cls, table: DataFrame) -> StringFilter:
         """The filter of a table's `string` column."""
         n_words = min(table.count() // 2 + 1, FILTER_WORDS)
+        n_parts = (n_words - 1) // FILTER_PART_WORDS + 1
 
-        def locate(strings: pa.Array) -> Columns:
-            symbols, (words, bits) = symbols_of(strings), np.zeros((2, len(strings)), np.int64)
-            for length in np.unique(symbols.sizes):
+        def deal(strings: pa.Array) -> Columns:
+            symbols, hashes = symbols_of(strings), np.zeros(len(strings), np.uint64)
+            for length, ending in enumerate(islice(_hashes(symbols), symbols.sizes.max()), 1):
                 rows = np.flatnonzero(symbols.sizes == length)
-                (word, bit), ends = _word_and_bit(symbols, length, n_words), symbols.offsets[rows + 1] - 1
-                words[rows], bits[rows] = word[ends], bit[ends].view(np.int64)
-            return {"word": words, "bit": bits}
-
-        located = map_batches(table.select("string"), locate, "word long, bit long")
-        filled = located.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-        return cls(words.view(np.uint64))
+                hashes[rows] = ending[symbols.offsets[rows + 1] - 1]
+            hashes.sort()
+            parts, sizes = np.unique(_word_and_bits(hashes, n_words)[0] // FILTER_PART_WORDS, return_counts=True)
+            return {"part": parts, "hashes": as_binary(Ragged.of_sizes(hashes, sizes)).cast(pa.binary())}
+
+        def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+            words = np.zeros((n_parts, FILTER_PART_WORDS), np.uint64)
+            for batch in batches:
+                hashes = utf8_bytes(batch["hashes"]).values.view(np.uint64)
+                np.bitwise_or.at(words.ravel(), *_word_and_bits(hashes, n_words))
+            for part in np.flatnonzero(words.any(axis=1)):
+                yield {"part": [part], "words": [words[part].tobytes()]}
+
+        dealt = map_batches(table.select("string"), deal, "part long, hashes binary").repartition("part")
+        words = np.zeros((n_parts, FILTER_PART_WORDS), np.uint64)
+        for part, filled in map_stream(dealt, fill, "part long, words binary").collect():
+            words[part] = np.frombuffer(filled, np.uint64)
+        return cls(words.ravel()[:n_words])
+
+    def _holds(self, hashes: np.ndarray) -> np.ndarray:
+        word, bits = _word_and_bits(hashes, len(self.words))
+        return self.words[word] & bits == bits
 
     def may_hold(self, texts: Ragged, length: int) -> np.ndarray:
         """Whether the table may hold the string of this length that ends at each position."""
-        word, bit = _word_and_bit(texts, length, len(self.words))
-        return ((self.words[word] & bit) != 0) & has_room(texts, length)
+        return self._holds(next(islice(_hashes(texts), length - 1, None))) & has_room(texts, length)
+
+    def may_hold_each(self, texts: Ragged, longest: int) -> np.ndarray:
+        """`may_hold`, with a column for each length up to the `longest`."""
+        by_length = enumerate(islice(_hashes(texts), longest), 1)
+        return np.column_stack([self._holds(hashes) & has_room(texts, length) for length, hashes in by_length])

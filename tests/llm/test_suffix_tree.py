@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.llm import suffix_tree, symbol_strings
 from panelcast.llm.arrays import Ragged
@@ -172,3 +173,15 @@ def test_strings_are_counted_exactly_across_buckets(spark, monkeypatch):
     ends = [(text, end) for text in symbols.astype(">i4") for end in range(2, 50) if text[end]]
     counts = Counter(text[end - 2 : end + 1].tobytes() for text, end in ends)
     assert sorted(found.collect()) == sorted(item for item in counts.items() if item[1] >= 5)
+
+
+def test_scoring_reads_each_text_once(spark, model):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        reads.add(1)
+        return text
+
+    docs = frame(spark, [(doc_id, "a b c unseen") for doc_id in range(5)])
+    assert len(model.score(docs.withColumn("text", counted("text"))).collect()) == reads.value == 5
