@@ -133,6 +133,23 @@ def summed_counts(rows: DataFrame, count: Callable, batch_bytes: int = BATCH_BYT
     return map_stream(_by_bucket(map_batches(rows, deal, _BLOCKS, batch_bytes)), total, "key binary, count long")
 
 
+def _squeezed(data: pa.Buffer | np.ndarray) -> bytes:
+    """Compress data that is made of four-byte numbers, with their first bytes together, then their second, and so on.
+
+    The shuffle's own codec only finds repeats, and hardly shrinks small numbers in no particular order.
+    """
+    sink = pa.BufferOutputStream()
+    with pa.CompressedOutputStream(sink, "zstd") as stream:
+        stream.write(np.frombuffer(data, np.uint8).reshape(-1, 4).T.copy())
+    return sink.getvalue().to_pybytes()
+
+
+def _restored(squeezed: pa.Scalar) -> np.ndarray:
+    """The bytes that were `_squeezed`."""
+    with pa.CompressedInputStream(squeezed.as_buffer(), "zstd") as stream:
+        return np.column_stack(np.frombuffer(stream.read(), np.uint8).reshape(4, -1)).ravel()
+
+
 def _answer(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[Columns]:
     """Replace the keys of each block that asks by their values. Blocks of no bucket pass as they are."""
     held = None
@@ -173,18 +190,19 @@ def looked_up(
             if len(order):
                 yield blocks
             # One more block, of no bucket, has the columns to carry and tells where each key's answer will lie.
+            # It is the largest, and lies in both shuffles at once.
             places = np.empty(len(order), np.int32)
             places[order] = np.arange(len(order))
             with pa.ipc.new_stream(sink, carried.schema) as stream:
                 stream.write_batch(carried)
-            own = {"keys": [places[keys.indices.to_numpy()].tobytes()], "values": [sink.getvalue().to_pybytes()]}
+            own = {"keys": [_squeezed(places[keys.indices.to_numpy()])], "values": [_squeezed(sink.getvalue())]}
             yield {"bucket": [-1 - number], "batch": [number], "sizes": [None], **own}
 
     def gather(blocks: pa.Table) -> pa.Table:
         blocks = blocks.sort_by("bucket")
-        carried = pa.ipc.open_stream(blocks["values"][0].as_py()).read_next_batch()
+        carried = pa.ipc.open_stream(pa.py_buffer(_restored(blocks["values"][0]))).read_next_batch()
         found = _numbers(blocks[1:], "values", float).reshape(-1, width)
-        found = found.take(_numbers(blocks[:1], "keys", np.int32), axis=0)
+        found = found.take(_restored(blocks["keys"][0]).view(np.int32), axis=0)
         return pa.Table.from_pydict(finish(dict(zip(carried.column_names, carried.columns)), found), layout)
 
     held = map_batches(table, lambda keys, *values: _table_blocks(keys, values, n_buckets), _BLOCKS)

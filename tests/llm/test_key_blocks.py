@@ -2,7 +2,9 @@
 
 from collections import Counter
 
+import numpy as np
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 
 from panelcast.llm import key_blocks
 from tests.llm.corpus import frame
@@ -34,3 +36,23 @@ def test_every_key_gets_its_own_numbers_or_zeros(spark, monkeypatch):
     rows, schema = frame(spark, TEXTS).select("text", "doc_id"), "doc_id long, word string, number double, half double"
     expected = [(doc_id, word, *known.get(word, (0, 0))) for doc_id, text in TEXTS for word in text.split(" ")]
     assert sorted(key_blocks.looked_up(rows, table, ask, finish, schema, 2000).collect()) == sorted(expected)
+
+
+def test_carried_numbers_are_shuffled_compressed_and_arrive_unchanged(spark, monkeypatch):
+    numbers = np.random.default_rng(3).integers(0, 4096, 200_000, np.int32)
+    shuffled, by_bucket = [], key_blocks._by_bucket
+
+    def measured(blocks):
+        shuffled.extend(blocks.agg(F.sum(F.length("keys") + F.length("values"))).first())
+        return by_bucket(blocks)
+
+    def ask(texts):
+        return texts[:0], {"number": numbers}
+
+    def finish(asked, found):
+        return {"unchanged": [np.array_equal(asked["number"], numbers)], "answers": [len(found)]}
+
+    monkeypatch.setattr(key_blocks, "_by_bucket", measured)
+    rows, table = frame(spark, [(1, "a")]).select("text"), frame(spark, [("a", 1)], "word string, n long")
+    assert key_blocks.looked_up(rows, table, ask, finish, "unchanged boolean, answers long").collect() == [(True, 0)]
+    assert sum(shuffled) < numbers.nbytes / 2
