@@ -178,7 +178,7 @@ class _LeafGrower:
         self._lanes = Lanes.of(self._order, self._values, sizes, min_rows)
 
     def _close_cuts(self, residuals: np.ndarray, models: np.ndarray, inside: np.ndarray) -> np.ndarray:
-        """Settle the leaves of these `models` by `_best_cuts`. The result is laid out like `Lanes.clear_cuts`."""
+        """Settle the leaves of these `models` by `_best_cuts`. The cuts are laid out as in `Lanes.clear_cuts`."""
         order, sizes = self._order[models].swapaxes(0, 1), inside[models].sum(axis=1)
         kept = np.flatnonzero(_pick(inside, order + models[:, None] * inside.shape[1])).reshape(len(order), -1)
         rows = _pick(order, kept) + _starts(self._sizes)[models].repeat(sizes)
@@ -201,10 +201,9 @@ class _LeafGrower:
             unsearched[parents, np.arange(len(trees))] = 0
             inside = leaf_of_row == np.where(is_open, parents, _NO_LEAF).astype(np.uint8)[:, None]
             lanes = lanes.covering(is_open)
-            cuts = lanes.clear_cuts(rounded, inside, np.maximum(sizes, least))
-            is_open[cuts[0]] = False
-            if is_open.any():
-                cuts = np.hstack((cuts, self._close_cuts(residuals, np.flatnonzero(is_open), inside)))
+            cuts, close = lanes.clear_cuts(rounded, inside, np.maximum(sizes, least))
+            if len(close):
+                cuts = np.hstack((cuts, self._close_cuts(residuals, close, inside)))
 
             models, feature, left, low, high = cuts
             parent, leaf = parents[models], leaves_used[models]

@@ -88,10 +88,11 @@ class Lanes:
             np.maximum.reduce(self._merits(running[strip], self.blocked[strip], sizes, spare), out=of_strip)
         return greatest
 
-    def clear_cuts(self, rounded: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """The best cuts of those leaves that have a clear one. Each model's leaf is the `sizes` rows `inside` it.
+    def clear_cuts(self, rounded: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best cuts of those leaves that have a clear one, and the models whose cuts are too close to call.
 
-        A column of the result holds the model, the feature, the rows to the left, and places of the values on
+        Each model's leaf is the `sizes` rows `inside` it. A leaf that equal values leave no cut is in neither result.
+        A column of the cuts holds the model, the feature, the rows to the left, and places of the values on
         either side. A model with no row inside is passed over, but its size too must allow a cut.
         """
         within = inside.view(np.uint8).astype(np.int32)
@@ -118,6 +119,8 @@ class Lanes:
         first, last = np.full(len(sizes), np.iinfo(np.intp).max), np.full(len(sizes), -1)
         np.minimum.at(first, self.model[lane], keys)
         np.maximum.at(last, self.model[lane], keys)
-        models = np.flatnonzero(first // self.step == last // self.step)
+        is_clear = first // self.step == last // self.step
+        # The running sum at a cut includes its rows to the left and so is never zero: any cut has a positive merit.
+        models, close = np.flatnonzero(is_clear), np.flatnonzero(~is_clear & (best > 0))
         lane, left, low = np.unravel_index(first[models], grid)
-        return np.array([models, self.feature[lane], left, low, last[models] % self.step + 1])
+        return np.array([models, self.feature[lane], left, low, last[models] % self.step + 1]), close

@@ -115,3 +115,11 @@ def test_short_series_get_the_same_models_without_regrouping_their_rows(monkeypa
 def test_features_that_cannot_be_cut_give_the_mean():
     x, y, sizes = np.ones((2, 50)), np.arange(50.0), np.array([50])
     assert boosting.predict(boosting.fit(x, y, sizes, Boosting())[0], x, sizes) == pytest.approx(24.5)
+
+
+def test_a_leaf_of_equal_values_is_searched_only_once(monkeypatch):
+    x, y, sizes = np.repeat([[0.0, 1.0]], 50, axis=1), np.repeat([1.0, 3.0], 50), np.array([100])
+    monkeypatch.setattr(boosting, "_best_cuts", None)
+    forests, residuals = boosting.fit(x, y, sizes, Boosting(trees=5))
+    assert boosting.split_counts(forests[0], 1).tolist() == [5]
+    assert residuals == pytest.approx((y - 2) * 0.9**5)
