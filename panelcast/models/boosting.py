@@ -21,8 +21,8 @@ from panelcast.settings import Boosting
 LEAF = np.dtype([("parent", "u1"), ("feature", "<u2"), ("threshold", "<f8"), ("value", "<f8")])
 # A series is short if its rows suffice for at most this many leaves, each of which costs a pass over all of them.
 FEW_LEAVES = 16
-# Short series are fitted in blocks of about this many rows, which is enough to outweigh NumPy's calls.
-BLOCK_ROWS = 100_000
+# Short series are fitted in blocks of about this many rows: enough to outweigh NumPy's calls, few enough to be cached.
+BLOCK_ROWS = 50_000
 _NO_LEAF, _PADDING = np.uint8(254), np.uint8(255)
 
 

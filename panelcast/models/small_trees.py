@@ -14,22 +14,22 @@ from dataclasses import dataclass
 import numpy as np
 
 # Lanes are worked through this many places at a time, which keeps the work in the CPU's cache.
-STRIP = 6
+STRIP = 12
 
 
 @dataclass(frozen=True)
 class Lanes:
     """A column for each `model` and `feature`, with its `rows` in sorted order.
 
-    `blocked` has the type in which rows are counted, and all bits set at the places after which there is no cut.
     A row's mark is its residual as a multiple of `step`, plus one. No count reaches `step`, so a single `running`
-    sum of marks tells both the residuals and the number of rows to the left of a cut.
+    sum of marks tells both the residuals and the number of rows to the left of a cut. `count_bits` picks out that
+    number, or 0 at the places after which there is no cut. Its type just holds rows left × rows right.
     """
 
     model: np.ndarray
     feature: np.ndarray
     rows: np.ndarray
-    blocked: np.ndarray
+    count_bits: np.ndarray
     running: np.ndarray
     step: int
     min_rows: int
@@ -42,18 +42,21 @@ class Lanes:
         cuts = (values != np.roll(values, -1, axis=2))[:, :, left - 1]
         cuts &= (left >= min_rows) & (left <= sizes[:, None, None] - min_rows)
         model, feature = cuts.any(axis=2).nonzero()
-        rows = np.ascontiguousarray(order[model, feature].T[left - 1] + model * width)
-        blocked = np.ascontiguousarray(cuts[model, feature].T, np.min_scalar_type(width + 1)) - np.uint8(1)
-        return cls(model, feature, rows, blocked, np.empty(rows.shape, np.int32), 1 << width.bit_length(), min_rows)
+        # Every search reads all lanes, and busy cores wait for memory, so their types are as narrow as can be.
+        row_type, count_type = np.min_scalar_type(len(order) * width), np.min_scalar_type(-(width**2 // 4) - 1)
+        rows = np.ascontiguousarray(order[model, feature].T[left - 1] + model * width, row_type)
+        step = 1 << width.bit_length()
+        count_bits = np.ascontiguousarray(cuts[model, feature].T, count_type) * (step - 1)
+        return cls(model, feature, rows, count_bits, np.empty(rows.shape, np.int32), step, min_rows)
 
     def covering(self, wanted: np.ndarray) -> Lanes:
         """The lanes of at least the `wanted` models. The others are dropped only once that repays the copying."""
         kept = np.flatnonzero(wanted[self.model])
         if 2 * len(kept) >= len(self.model):
             return self
-        rows, blocked = (columns.take(kept, axis=1, mode="wrap") for columns in (self.rows, self.blocked))
+        rows, count_bits = (columns.take(kept, axis=1, mode="wrap") for columns in (self.rows, self.count_bits))
         running = self.running.ravel()[: rows.size].reshape(rows.shape)
-        return Lanes(self.model[kept], self.feature[kept], rows, blocked, running, self.step, self.min_rows)
+        return Lanes(self.model[kept], self.feature[kept], rows, count_bits, running, self.step, self.min_rows)
 
     def rounded(self, residuals: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Each run of `sizes` residuals as multiples of `step`, whose absolute values sum to at most 2**30."""
@@ -62,30 +65,32 @@ class Lanes:
         scaled *= residuals
         return scaled.astype(np.int32) * np.int32(self.step)
 
-    def _merits(self, running: np.ndarray, blocked: np.ndarray, sizes: np.ndarray, spare: np.ndarray) -> np.ndarray:
-        """The squared sum over rows left × rows right. A forbidden cut gets too many on the left, which negates it."""
-        left = running.astype(blocked.dtype)
-        left &= self.step - 1
-        left |= -(left - self.min_rows > spare).view(np.uint8).astype(left.dtype, copy=False)
-        left |= blocked
-        product = left.astype(np.float32)
-        product *= sizes - product
+    @staticmethod
+    def _merits(running: np.ndarray, count_bits: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
+        """The squared sum over rows left × rows right. A product below the `smallest` allowed becomes -1."""
+        product = running.astype(count_bits.dtype)
+        product &= count_bits
+        spare = sizes - product
+        product *= spare
+        np.subtract(product, smallest, out=spare)
+        spare >>= 8 * spare.itemsize - 1
+        product |= spare
         merits = running.astype(np.float32)
         merits *= merits
-        merits /= product
+        merits /= product.astype(np.float32)
         return merits
 
-    def _sweep(self, marks: np.ndarray, sizes: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    def _sweep(self, marks: np.ndarray, sizes: np.ndarray, smallest: np.ndarray) -> np.ndarray:
         """Fill `running`, and return the greatest of the `_merits` in each strip of each lane."""
         running, start, stops = self.running, 0, range(self.min_rows - 1 + STRIP, len(self.rows) + 1, STRIP)
         greatest, places = np.empty((len(stops), len(self.model)), np.float32), list(running)
-        sizes, spare = np.tile(sizes, (STRIP, 1)), np.tile(spare, (STRIP, 1))
+        sizes, smallest = np.tile(sizes, (STRIP, 1)), np.tile(smallest, (STRIP, 1))
         for of_strip, stop in zip(greatest, stops):
             marks.take(self.rows[start:stop], out=running[start:stop], mode="wrap")
             for place in range(max(start, 1), stop):
                 places[place] += places[place - 1]
             strip, start = slice(stop - STRIP, stop), stop
-            np.maximum.reduce(self._merits(running[strip], self.blocked[strip], sizes, spare), out=of_strip)
+            np.maximum.reduce(self._merits(running[strip], self.count_bits[strip], sizes, smallest), out=of_strip)
         return greatest
 
     def clear_cuts(self, rounded: np.ndarray, inside: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -99,9 +104,9 @@ class Lanes:
         means = np.einsum("ij,ij->i", rounded, within) // (sizes * self.step) * self.step
         marks = rounded - (means - 1).astype(np.int32)[:, None]
         marks *= within
-        size = sizes.astype(np.float32)[self.model]
-        spare = (size - 2 * self.min_rows).astype(self.blocked.dtype)
-        greatest, best = self._sweep(marks, size, spare), np.zeros(len(sizes), np.float32)
+        size = sizes.astype(self.count_bits.dtype)[self.model]
+        smallest = self.min_rows * (size - self.min_rows)
+        greatest, best = self._sweep(marks, size, smallest), np.zeros(len(sizes), np.float32)
         np.maximum.at(best, self.model, greatest.max(axis=0))
 
         # The most by which rounding, here and in an exact search together, moves the root of a merit.
@@ -110,7 +115,7 @@ class Lanes:
         bar = np.where(least > 0, least**2, np.inf).astype(np.float32)[self.model]
         strip, lane = np.unravel_index(np.flatnonzero(greatest >= bar), greatest.shape)
         at = (self.min_rows - 1 + STRIP * strip + np.arange(STRIP)[:, None]) * len(self.model) + lane
-        at = at[self._merits(self.running.take(at), self.blocked.take(at), size[lane], spare[lane]) >= bar[lane]]
+        at = at[self._merits(self.running.take(at), self.count_bits.take(at), size[lane], smallest[lane]) >= bar[lane]]
         place, lane = np.unravel_index(at, self.rows.shape)
 
         # A cut shows at every place between its two rows, so it is clear if the first and the last agree.

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 
 from panelcast import Boosting
 from panelcast.models import batches, boosting
+from panelcast.models.small_trees import Lanes
 from tests import brute_force
 
 
@@ -123,3 +124,20 @@ def test_a_leaf_of_equal_values_is_searched_only_once(monkeypatch):
     forests, residuals = boosting.fit(x, y, sizes, Boosting(trees=5))
     assert boosting.split_counts(forests[0], 1).tolist() == [5]
     assert residuals == pytest.approx((y - 2) * 0.9**5)
+
+
+def test_the_lanes_of_a_block_take_eight_bytes_a_place():
+    sizes = np.full(boosting.BLOCK_ROWS // 124, 124)
+    values = np.random.default_rng(6).normal(size=(len(sizes), 2, 124))
+    lanes = Lanes.of(values.argsort(), np.sort(values), sizes, 20)
+    tables = [table for table in vars(lanes).values() if np.ndim(table) == 2]
+    assert sum(table.itemsize for table in tables) == 8
+
+
+@pytest.mark.parametrize("min_rows, longest", [(2, 22), (2, 23), (11, 22), (25, 362), (25, 363), (181, 362)])
+def test_narrow_counts_give_the_same_models_at_the_limits_of_their_types(monkeypatch, min_rows, longest):
+    x, y, sizes = examples(7, [longest, 2 * min_rows, longest])
+    shape = Boosting(trees=12, min_leaf_rows=min_rows)
+    _, residuals = boosting.fit(x, y, sizes, shape)
+    monkeypatch.setattr(boosting, "FEW_LEAVES", 0)
+    assert np.array_equal(residuals, boosting.fit(x, y, sizes, shape)[1])
