@@ -141,3 +141,14 @@ def test_narrow_counts_give_the_same_models_at_the_limits_of_their_types(monkeyp
     _, residuals = boosting.fit(x, y, sizes, shape)
     monkeypatch.setattr(boosting, "FEW_LEAVES", 0)
     assert np.array_equal(residuals, boosting.fit(x, y, sizes, shape)[1])
+
+
+def test_many_blocks_share_each_search_and_keep_their_models(monkeypatch):
+    x, y, sizes = examples(8, [124] * 900 + [40, 57, 83, 101] * 50)
+    x[:, : 124 * 300] = 1
+    shape, searches, search = Boosting(trees=3), [], Lanes.clear_cuts
+    monkeypatch.setattr(Lanes, "clear_cuts", lambda *arguments: searches.append(1) or search(*arguments))
+    _, residuals = boosting.fit(x, y, sizes, shape)
+    assert len(searches) <= shape.trees * (124 // shape.min_leaf_rows - 1)
+    monkeypatch.setattr(boosting, "FEW_LEAVES", 0)
+    assert np.array_equal(residuals, boosting.fit(x, y, sizes, shape)[1])
