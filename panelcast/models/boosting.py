@@ -246,8 +246,11 @@ def _groups(sizes: np.ndarray, shape: Boosting) -> Iterator[tuple[np.ndarray, Ca
         yield long, _level_grower
 
 
-def _boost(grow: Callable, residuals: np.ndarray, sizes: np.ndarray, leaves: int, shape: Boosting) -> np.ndarray:
-    """All trees of a group of models. Their predictions are taken off the `residuals`."""
+def _boost(
+    grow: Callable, y: np.ndarray, means: np.ndarray, sizes: np.ndarray, leaves: int, shape: Boosting
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All trees of a group of models, the first with the label `means`, and each row's residual and score."""
+    residuals, scores = y - means.repeat(sizes), means.repeat(sizes)
     forests = np.empty((len(sizes), shape.trees, leaves), _LEAF_BYTES)
     first_slot = (np.arange(len(sizes)) * leaves).repeat(sizes)
     for number in range(shape.trees):
@@ -256,9 +259,13 @@ def _boost(grow: Callable, residuals: np.ndarray, sizes: np.ndarray, leaves: int
         counts = np.bincount(slot, minlength=trees.size)
         values = shape.learning_rate * (np.bincount(slot, residuals, trees.size) / np.maximum(counts, 1))
         trees["value"] = values.reshape(trees.shape)
+        if number == 0:
+            trees["value"] += means[:, None]
         forests[:, number] = trees.view(_LEAF_BYTES)
-        residuals -= _pick(values, slot)
-    return forests.view(LEAF)
+        steps = _pick(values, slot)
+        residuals -= steps
+        scores += steps
+    return forests.view(LEAF), residuals, scores
 
 
 def fit(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, shape: Boosting) -> tuple[list, np.ndarray]:
@@ -267,23 +274,29 @@ def fit(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, shape: Boosting) -> tup
     `x` has one row per feature; NaN sorts below every number. Returns each model's trees as an array
     of `LEAF`, the label mean being part of the first tree, and the residual of every training row.
     """
+    return fit_and_score(x, y, sizes, shape)[:2]
+
+
+def fit_and_score(
+    x: np.ndarray, y: np.ndarray, sizes: np.ndarray, shape: Boosting
+) -> tuple[list, np.ndarray, np.ndarray]:
+    """`fit`, which also returns the score of every training row, exactly as `predict` would give it."""
     x = np.where(np.isnan(x), -np.inf, x)
     means = np.add.reduceat(y, _starts(sizes)) / sizes
-    residuals = y - means.repeat(sizes)
+    residuals, scores = y - means.repeat(sizes), means.repeat(sizes)
     leaves = np.clip(sizes // shape.min_leaf_rows, 1, shape.max_leaves)
-    forests = list(_blank_trees(len(sizes), shape.trees, 1))
+    unsplit = _blank_trees(len(sizes), shape.trees, 1)
+    unsplit["value"][:, 0] += means[:, None]
+    forests = list(unsplit)
 
     for models, grower in _groups(sizes, shape):
         lengths = sizes[models]
         rows = _starts(sizes)[models].repeat(lengths) + _places(lengths)
-        grow, remaining = grower(x.take(rows, axis=1), lengths, shape.min_leaf_rows), residuals[rows]
-        for model, forest in zip(models, _boost(grow, remaining, lengths, leaves[models].max(), shape)):
+        grow, most = grower(x.take(rows, axis=1), lengths, shape.min_leaf_rows), leaves[models].max()
+        grown, residuals[rows], scores[rows] = _boost(grow, y[rows], means[models], lengths, most, shape)
+        for model, forest in zip(models, grown):
             forests[model] = forest[:, : leaves[model]]
-        residuals[rows] = remaining
-
-    for forest, mean in zip(forests, means):
-        forest["value"][0] += mean
-    return forests, residuals
+    return forests, residuals, scores
 
 
 def predict(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:

@@ -33,19 +33,33 @@ def _predictions(forests: list[np.ndarray], matrix: pa.Array) -> pa.Array:
     return batches.to_lists(np.concatenate(scores), sizes)
 
 
+def _row_scores(forests: list[np.ndarray], x: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """Score the rows of `x`, each by the forest that the ascending `model` names for it."""
+    models, starts, sizes = np.unique(model, return_index=True, return_counts=True)
+    scores = np.empty(len(model))
+    for part in batches.chunks(sizes):
+        rows = slice(starts[part.start], starts[part.start] + sizes[part].sum())
+        scores[rows] = boosting.predict([forests[number] for number in models[part]], x[:, rows], sizes[part])
+    return scores
+
+
 def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: bool) -> pa.Array:
     sizes, x, y = batches.lengths(labels), batches.matrix_values(matrix), batches.values(labels)
     trains = ~np.isnan(y)
-    model = np.repeat(np.arange(len(sizes)), sizes)[trains]
-    train_rows = np.bincount(model)
-    forests, residuals = boosting.fit(x[:, trains], y[trains], train_rows, shape)
+    model = np.repeat(np.arange(len(sizes)), sizes)
+    train_rows = np.bincount(model[trains])
+    forests, residuals, fitted = boosting.fit_and_score(x[:, trains], y[trains], train_rows, shape)
     fields = {
         "train_rows": pa.array(train_rows),
-        "train_rmse": pa.array(np.sqrt(np.bincount(model, residuals**2) / train_rows)),
+        "train_rmse": pa.array(np.sqrt(np.bincount(model[trains], residuals**2) / train_rows)),
         "importances": pa.array([boosting.split_counts(forest, len(x)) for forest in forests]),
     }
     if predict:
-        fields["predictions"] = _predictions(forests, matrix)
+        scores = np.empty(len(y))
+        scores[trains] = fitted
+        if not trains.all():
+            scores[~trains] = _row_scores(forests, x[:, ~trains], model[~trains])
+        fields["predictions"] = batches.to_lists(scores, sizes)
     else:
         fields["trees"] = pa.array([forest.tobytes() for forest in forests])
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))

@@ -1,12 +1,13 @@
 """The batched booster, against a one-model-at-a-time version."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast import Boosting
-from panelcast.models import batches, boosting
+from panelcast.models import batches, boosting, grouped
 from panelcast.models.small_trees import Lanes
 from tests import brute_force
 
@@ -152,3 +153,16 @@ def test_many_blocks_share_each_search_and_keep_their_models(monkeypatch):
     assert len(searches) <= shape.trees * (124 // shape.min_leaf_rows - 1)
     monkeypatch.setattr(boosting, "FEW_LEAVES", 0)
     assert np.array_equal(residuals, boosting.fit(x, y, sizes, shape)[1])
+
+
+@pytest.mark.parametrize("held_out", [[], [0, 5, 123, 126, 500, 501]])
+def test_only_rows_without_a_label_pass_through_the_finished_trees(monkeypatch, held_out):
+    x, y, sizes = examples(9, [124, 8, 61, 700])
+    x[0, ::17], x[0, 1::19], y[held_out] = np.nan, np.inf, np.nan
+    shape, trains, scored, predict = Boosting(trees=6), ~np.isnan(y), [], boosting.predict
+    forests, _ = boosting.fit(x[:, trains], y[trains], np.array([trains[rows].sum() for rows in runs(sizes)]), shape)
+    matrix = pa.StructArray.from_arrays([batches.to_lists(values, sizes) for values in x], list("abcd"))
+    monkeypatch.setattr(boosting, "predict", lambda *arguments: scored.extend(arguments[2]) or predict(*arguments))
+    fitted = grouped._fit_chunk(batches.to_lists(y, sizes), matrix, shape, predict=True)
+    assert np.array_equal(batches.values(fitted.field("predictions")), predict(forests, x, sizes))
+    assert sum(scored) == len(held_out)
