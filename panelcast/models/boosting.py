@@ -26,6 +26,8 @@ _LEAF_BYTES = np.dtype((np.void, LEAF.itemsize))
 FEW_LEAVES = 16
 # Short series with this many rows grow their trees in step, and share the calls that pick winners and record splits.
 GROUP_ROWS = 5 * BLOCK_ROWS
+# This many models score their rows together, which keeps their trees in the CPU's cache.
+SCORED_MODELS = 64
 _NO_LEAF, _PADDING = np.uint8(254), np.uint8(255)
 
 
@@ -299,26 +301,42 @@ def fit_and_score(
     return forests, residuals, scores
 
 
+def _score(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """`predict` for a few models. A tree's rows are compared only for the leaves that it uses."""
+    trees, leaves = np.max([forest.shape for forest in forests], axis=0)
+    stacked = _blank_trees(trees, len(forests), leaves)
+    for target, forest in zip(stacked.view(_LEAF_BYTES).swapaxes(0, 1), forests):
+        target[: forest.shape[0], : forest.shape[1]] = forest.view(_LEAF_BYTES)
+    model, place, width = np.arange(len(forests)).repeat(sizes), _places(sizes), max(1, sizes.max())
+    padded = np.zeros((len(x), len(forests), width))
+    padded[:, model, place] = x
+
+    scores = np.zeros((len(forests), width))
+    at_once = max(1, 2 * BLOCK_ROWS // scores.size)
+    for first in range(0, trees, at_once):
+        some = stacked[first : first + at_once].reshape(-1, leaves)
+        leaf = np.zeros((len(some), width), np.uint8)
+        for number in range(1, leaves):
+            used = np.flatnonzero(some["threshold"][:, number] < np.inf)
+            parent, feature, threshold = (some[name][:, number][used] for name in ("parent", "feature", "threshold"))
+            columns, before = feature.astype(np.intp) * len(forests) + used % len(forests), leaf.take(used, axis=0)
+            moves = padded.reshape(-1, width).take(columns, axis=0) > threshold[:, None]
+            moves &= before == parent[:, None]
+            leaf[used] = np.maximum(before, moves.view(np.uint8) * np.uint8(number))
+        slots = leaf + np.arange(0, some.size, leaves)[:, None]
+        for values in _pick(some["value"], slots).reshape(-1, *scores.shape):
+            scores += values
+    return scores[model, place]
+
+
 def predict(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Score each run of `sizes` rows of `x` with its own model."""
-    stacked = _blank_trees(len(forests), *np.max([forest.shape for forest in forests], axis=0))
-    for target, forest in zip(stacked, forests):
-        target[: forest.shape[0], : forest.shape[1]] = forest
-    models = np.arange(len(forests))
-    model, place = models.repeat(sizes), _places(sizes)
-    padded = np.zeros((len(forests), len(x), sizes.max()))
-    padded[model, :, place] = x.T
-
-    scores = np.zeros((len(forests), sizes.max()))
-    for trees in stacked.swapaxes(0, 1):
-        leaf = np.zeros(scores.shape, np.uint8)
-        for number in range(1, trees.shape[1]):
-            split = trees[:, number]
-            moves = padded[models, split["feature"]] > split["threshold"][:, None]
-            moves &= leaf == split["parent"][:, None]
-            np.maximum(leaf, moves * np.uint8(number), out=leaf)
-        scores += _pick(trees["value"], leaf + models[:, None] * trees.shape[1])
-    return scores[model, place]
+    scores, starts = np.empty(x.shape[1]), _starts(sizes)
+    for first in range(0, len(forests), SCORED_MODELS):
+        models = slice(first, first + SCORED_MODELS)
+        rows = slice(starts[first], starts[first] + sizes[models].sum())
+        scores[rows] = _score(forests[models], x[:, rows], sizes[models])
+    return scores
 
 
 def split_counts(forest: np.ndarray, features: int) -> np.ndarray:

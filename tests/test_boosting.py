@@ -1,5 +1,7 @@
 """The batched booster, against a one-model-at-a-time version."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -166,3 +168,20 @@ def test_only_rows_without_a_label_pass_through_the_finished_trees(monkeypatch,
     fitted = grouped._fit_chunk(batches.to_lists(y, sizes), matrix, shape, predict=True)
     assert np.array_equal(batches.values(fitted.field("predictions")), predict(forests, x, sizes))
     assert sum(scored) == len(held_out)
+
+
+def with_peak_bytes(function, *arguments):
+    """What a call returns, and the most memory that Python and NumPy held for it."""
+    tracemalloc.start()
+    try:
+        return function(*arguments), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_scoring_many_models_does_not_copy_all_their_trees_at_once():
+    x, y, sizes = examples(10, [124, 8, 61])
+    forests, rows = boosting.fit(x, y, sizes, Boosting())[0], np.array([2, 0, 1])
+    scores, peak = with_peak_bytes(boosting.predict, forests * 1000, np.tile(x[:, :3], 1000), np.tile(rows, 1000))
+    assert np.array_equal(scores, np.tile(boosting.predict(forests, x[:, :3], rows), 1000))
+    assert peak < sum(forest.nbytes for forest in forests * 1000) / 4
