@@ -339,6 +339,15 @@ def predict(forests: list, x: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return scores
 
 
+def as_bytes(forests: list) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of these models end to end, and the offsets that bound each."""
+    offsets = np.cumsum([0, *(forest.nbytes for forest in forests)])
+    data = np.empty(offsets[-1], np.uint8)
+    for forest, start, stop in zip(forests, offsets, offsets[1:]):
+        data[start:stop].view(_LEAF_BYTES).reshape(forest.shape)[:] = forest.view(_LEAF_BYTES)
+    return data, offsets
+
+
 def split_counts(forest: np.ndarray, features: int) -> np.ndarray:
     """How often a model splits on each feature."""
     return np.bincount(forest["feature"][forest["threshold"] < np.inf], minlength=features)

@@ -15,6 +15,13 @@ from panelcast.schema import require_columns
 from panelcast.settings import Boosting
 
 
+def encode_forests(forests: list[np.ndarray]) -> pa.Array:
+    """Models as the column `trees` of a model table, copied once."""
+    data, offsets = boosting.as_bytes(forests)
+    buffers = [None, pa.array(offsets, pa.int32()).buffers()[1], pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(forests), buffers)
+
+
 def decode_forests(trees: pa.Array, n_trees: pa.Array) -> list[np.ndarray]:
     """The models of a model table's columns `trees` and `n_trees`."""
     return [
@@ -61,7 +68,7 @@ def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: boo
             scores[~trains] = _row_scores(forests, x[:, ~trains], model[~trains])
         fields["predictions"] = batches.to_lists(scores, sizes)
     else:
-        fields["trees"] = pa.array([forest.tobytes() for forest in forests])
+        fields["trees"] = encode_forests(forests)
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 

@@ -185,3 +185,12 @@ def test_scoring_many_models_does_not_copy_all_their_trees_at_once():
     scores, peak = with_peak_bytes(boosting.predict, forests * 1000, np.tile(x[:, :3], 1000), np.tile(rows, 1000))
     assert np.array_equal(scores, np.tile(boosting.predict(forests, x[:, :3], rows), 1000))
     assert peak < sum(forest.nbytes for forest in forests * 1000) / 4
+
+
+def test_models_are_encoded_with_one_copy_and_in_the_saved_layout():
+    forests = boosting.fit(*examples(11, [124, 8, 61]), Boosting())[0] * 100
+    grouped.encode_forests(forests[:1])
+    trees, peak = with_peak_bytes(grouped.encode_forests, forests)
+    assert trees.equals(pa.array([forest.tobytes() for forest in forests]))
+    assert peak < 1.1 * trees.nbytes
+    assert all(map(np.array_equal, grouped.decode_forests(trees, pa.array([100] * len(forests))), forests))
