@@ -50,7 +50,7 @@ def _row_scores(forests: list[np.ndarray], x: np.ndarray, model: np.ndarray) ->
     return scores
 
 
-def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: bool) -> pa.Array:
+def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: bool, trees: bool = False) -> pa.Array:
     sizes, x, y = batches.lengths(labels), batches.matrix_values(matrix), batches.values(labels)
     trains = ~np.isnan(y)
     model = np.repeat(np.arange(len(sizes)), sizes)
@@ -67,7 +67,7 @@ def _fit_chunk(labels: pa.Array, matrix: pa.Array, shape: Boosting, predict: boo
         if not trains.all():
             scores[~trains] = _row_scores(forests, x[:, ~trains], model[~trains])
         fields["predictions"] = batches.to_lists(scores, sizes)
-    else:
+    if trees:
         fields["trees"] = encode_forests(forests)
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
@@ -82,17 +82,18 @@ def _with_fit(
     features: Sequence[str],
     label: Column,
     shape: Boosting,
-    predict: bool,
+    predict: bool = False,
+    trees: bool = False,
     alongside: DataFrame | None = None,
 ) -> DataFrame:
-    """One row per key with its `rows` and the struct `fit`, which ends in predictions or else in trees."""
+    """One row per key with its `rows` and the struct `fit`, which has predictions and trees only if asked to."""
     require_columns(rows.columns, features, "the training table")
-    outcome = "predictions array<double>" if predict else "trees binary"
+    outcome = (", predictions array<double>" if predict else "") + (", trees binary" if trees else "")
 
-    @F.arrow_udf(f"train_rows bigint, train_rmse double, importances array<bigint>, {outcome}")
+    @F.arrow_udf(f"train_rows bigint, train_rmse double, importances array<bigint>{outcome}")
     def fit_trees(labels: pa.Array, matrix: pa.Array) -> pa.Array:
         parts = batches.chunks(batches.lengths(labels), batches.FIT_ROWS)
-        return pa.concat_arrays([_fit_chunk(labels[part], matrix[part], shape, predict) for part in parts])
+        return pa.concat_arrays([_fit_chunk(labels[part], matrix[part], shape, predict, trees) for part in parts])
 
     labelled = rows.withColumn("_label", _finite(label))
     labels = F.col("rows._label")
@@ -109,16 +110,18 @@ def fit_models(
     label: Column,
     shape: Boosting = Boosting(),
     alongside: DataFrame | None = None,
+    with_trees: bool = True,
 ) -> DataFrame:
     """A model table, which can be saved as Parquet: one row per key with its `trees` and how they were fitted.
 
     `alongside`, a table with one row per key, is inner-joined before the fit, which spares the trees a shuffle.
+    Spark cannot prune what Python returns, so a caller that reads no `trees` can leave them out by `with_trees`.
     """
     training = rows.where(label.isNotNull())
     labels, n = F.col("rows._label"), F.col("fit.train_rows")
     squares = F.aggregate(labels, F.lit(0.0), lambda total, value: total + (value - F.col("label_mean")) ** 2)
     return (
-        _with_fit(training, key, features, label, shape, predict=False, alongside=alongside)
+        _with_fit(training, key, features, label, shape, trees=with_trees, alongside=alongside)
         .withColumn("label_mean", F.aggregate(labels, F.lit(0.0), lambda total, value: total + value) / n)
         .select(
             *key,
@@ -130,7 +133,7 @@ def fit_models(
             "fit.train_rmse",
             "fit.importances",
             F.lit(shape.trees).alias("n_trees"),
-            "fit.trees",
+            *(["fit.trees"] if with_trees else []),
             *([] if alongside is None else alongside.drop(*key).columns),
         )
     )

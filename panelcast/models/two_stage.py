@@ -90,10 +90,12 @@ def share_rows_of_panel(
     return _scorable(features_for_fitting(hierarchy.with_shares(panel, weeks), settings), weeks, listed, settings)
 
 
-def fit_shares(rows: DataFrame, settings: Settings = DEFAULTS, alongside: DataFrame | None = None) -> DataFrame:
+def fit_shares(
+    rows: DataFrame, settings: Settings = DEFAULTS, alongside: DataFrame | None = None, with_trees: bool = True
+) -> DataFrame:
     """The model table of all series, fitted to the training part of `share_rows`."""
     label = _training_label("box_share")
-    models = grouped.fit_models(rows, SERIES, settings.share_features, label, settings.boosting, alongside)
+    models = grouped.fit_models(rows, SERIES, settings.share_features, label, settings.boosting, alongside, with_trees)
     return models.withColumnsRenamed({"label_mean": "mean_share", "label_std": "std_share"})
 
 

@@ -95,7 +95,7 @@ def share_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features that drive each series' share model, ranked by their numbers of splits."""
     tables = Tables(spark, folder)
     rows = two_stage.share_rows_of_panel(tables["demand_history"], tables["listed_boxes"])
-    return grouped.rank_features(two_stage.fit_shares(rows), SERIES, DEFAULTS.share_features)
+    return grouped.rank_features(two_stage.fit_shares(rows, with_trees=False), SERIES, DEFAULTS.share_features)
 
 
 def forecast_demand(spark: SparkSession, folder: str) -> DataFrame:
